@@ -75,7 +75,7 @@ def year_start(year) -> Column:
 
 def position_timestamp(start, position, step_minutes) -> Column:
     """``start + (position - 1) * step`` for position-coded series."""
-    return F.timestampadd("MINUTE", (_c(position) - 1) * _c(step_minutes), _c(start))
+    return F.timestamp_add("MINUTE", (_c(position) - 1) * _c(step_minutes), _c(start))
 
 
 def utc_text(ts, pattern: str = "yyyyMMddHHmm") -> Column:

@@ -97,8 +97,7 @@ def read_csv_parts(spark: SparkSession, path: str, schema: StructType,
     being realigned by position.
     """
     reader = (spark.read.schema(schema).option("header", True)
-              .option("enforceSchema", False).option("mode", "FAILFAST")
-              .option("recursiveFileLookup", True))
+              .option("enforceSchema", False).option("mode", "FAILFAST"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.csv(path)
