@@ -267,7 +267,7 @@ def compact(spark: SparkSession, checkpoints: str, out: str) -> DataFrame:
 def air_compaction(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Checkpoint every station-year, then rebuild the consolidated table."""
     stations, blocks = _tables(spark, root)
-    out = out or output_dir(spark, "air_compaction")
+    out = out or output_dir(spark, "air_compaction", root)
     ckpt = os.path.join(out, "checkpoints")
     write_checkpoints(spark, stations, blocks, ckpt)
     return compact(spark, ckpt, out)
@@ -278,7 +278,7 @@ def air_full_run(spark: SparkSession, root: str, out: str | None = None) -> Data
     consolidated readings. Station-years already checkpointed are skipped,
     so a run after a stop finishes the rest and a rerun changes nothing."""
     stations, blocks = _tables(spark, root)
-    out = out or output_dir(spark, "air")
+    out = out or output_dir(spark, "air", root)
     write_parquet(air_stations_from(stations), os.path.join(out, "stations"))
     write_parquet(pending_units_from(stations, blocks), os.path.join(out, "pending_units"))
     ckpt = os.path.join(out, "checkpoints")

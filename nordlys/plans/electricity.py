@@ -365,7 +365,7 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     same input gives identical outputs. Returns the realised generation table.
     """
     docs = _docs(spark, root)
-    out = out or output_dir(spark, "electricity")
+    out = out or output_dir(spark, "electricity", root)
     areas = read_table(spark, root, "grid_areas")
     write_csv(area_codes_from(areas), os.path.join(out, "area_codes"))
     write_csv(request_manifest_from(areas), os.path.join(out, "request_manifest"))

@@ -408,7 +408,7 @@ def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None)
     the panel CSV is rebuilt from all checkpoints. Returns the panel.
     """
     use_utc(spark)
-    out = out or output_dir(spark, "municipal_panel")
+    out = out or output_dir(spark, "municipal_panel", root)
     cells = read_table(spark, root, "region_cells")
     changes = read_table(spark, root, "code_changes")
     classes = read_table(spark, root, "class_items")

@@ -389,7 +389,7 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     appends exactly the new keys. Returns the hourly total table.
     """
     use_utc(spark)
-    out = out or output_dir(spark, "traffic")
+    out = out or output_dir(spark, "traffic", root)
     points = read_table(spark, root, "road_points")
     payloads = read_table(spark, root, "road_payloads")
 

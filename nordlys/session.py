@@ -6,6 +6,7 @@ session time zone to UTC before it builds a plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,17 +63,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, job: str) -> str:
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Where a job writes its tables: ``spark.nordlys.outputDir``/<job>.
 
-    Falls back to a folder beside the checkpoint directory, which is shared
-    storage on a cluster.
+    With ``source`` (the landed-table folder the job reads), the folder is
+    also keyed by that source, so checkpoints and progress of one input are
+    never mixed with another's. Falls back to a folder beside the checkpoint
+    directory, which is shared storage on a cluster.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
         root = os.path.join(checkpoint_dir(spark).rstrip("/"), "nordlys-output")
         spark.conf.set(OUTPUT_DIR_KEY, root)
-    return os.path.join(root, job)
+    if source is None:
+        return os.path.join(root, job)
+    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    return os.path.join(root, job, digest)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

@@ -157,7 +157,7 @@ def _replace_partitions(df: DataFrame, path: str, part_col: str) -> None:
 
 def traffic_incremental_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly totals kept current from the landed responses under ``root``."""
-    out = out or output_dir(spark, "traffic_stream")
+    out = out or output_dir(spark, "traffic_stream", root)
     ingest_traffic(spark, _source(root, "road_payloads"), out)
     return (spark.read.parquet(os.path.join(out, "hourly"))
             .select("npra_id", "time", "volume", "coverage"))
@@ -165,7 +165,7 @@ def traffic_incremental_ingest(spark: SparkSession, root: str, out: str | None =
 
 def traffic_daily_totals_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily totals kept current, including days that receive late hours."""
-    out = out or output_dir(spark, "traffic_stream")
+    out = out or output_dir(spark, "traffic_stream", root)
     ingest_traffic(spark, _source(root, "road_payloads"), out)
     return (spark.read.parquet(os.path.join(out, "daily"))
             .select("npra_id", "day", "hours", "volume", "hours_full"))
@@ -230,7 +230,7 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
 
 
 def generation_upsert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "generation_stream")
+    out = out or output_dir(spark, "generation_stream", root)
     ingest_generation(spark, _source(root, "grid_documents"), out)
     return (spark.read.parquet(os.path.join(out, "rows")).filter(~F.col("marker"))
             .select("bzn", "prodtype", "timestamp", "quantity"))
@@ -271,7 +271,7 @@ def ingest_air(spark: SparkSession, stations_path: str, source: str, out: str,
 
 
 def air_incremental_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    out = out or output_dir(spark, "air_stream")
+    out = out or output_dir(spark, "air_stream", root)
     ingest_air(spark, _source(root, "aq_stations"), _source(root, "aq_blocks"), out)
     blocks = spark.read.parquet(os.path.join(out, "blocks"))
     return air_plans.readings_from_blocks(blocks).select(*air_plans.READING_COLUMNS)
