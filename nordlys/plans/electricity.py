@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nordlys.dimensions import AREA_TAGS, REQUEST_PAIRS, psr_short_name
-from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_ratio, utc_text, \
-    year_start
+from nordlys.functions import clean_double, count_where, day_at_offset, parse_timestamp, \
+    safe_ratio, split_unit_label, utc_text, year_start
 from nordlys.operators.payloads import market_points, parse_market, parse_traffic
 from nordlys.operators.relational import pick_per_key
 from nordlys.session import output_dir, use_utc
-from nordlys.sources import read_table, write_csv
+from nordlys.sources import read_table, write_csv, write_monthly_csv
 
 REQUEST_KEYS = ["area", "document_type", "process_type", "period_start", "period_end"]
 MANIFEST_YEARS = (2015, 2024)
@@ -154,6 +154,94 @@ def poisoned_batches_from(unit_frames: DataFrame) -> DataFrame:
                        .filter(F.col("bad_cells") > 0))
 
 
+UNIT_COLUMNS = ["datetime", "country", "Type", "Generation Unit", "generation_MW"]
+
+# Per-unit documents list their units as RegisteredResource elements.
+UNIT_ROSTER_SCHEMA = ("TimeSeries array<struct<MktPSRType: struct<RegisteredResource: "
+                      "array<struct<name: string, productionType: string>>>>>, "
+                      "_corrupt_record string")
+
+
+def unit_readings_from(unit_frames: DataFrame) -> DataFrame:
+    """Per-unit hourly readings from the download batches.
+
+    Batches with an error message in any cell are discarded whole. Each cell
+    label splits into production type and unit; values are parsed strictly
+    (``NaN``, ``n/e`` and empty text become NULL, the row is kept).
+    """
+    poisoned = poisoned_batches_from(unit_frames).select("batch_id")
+    good = unit_frames.join(poisoned, "batch_id", "left_anti")
+    cells = good.select("country", "datetime", F.explode("cells").alias("c"))
+    kind, unit = split_unit_label(F.col("c.label"))
+    return cells.select("datetime", "country", kind.alias("Type"), unit.alias("Generation Unit"),
+                        clean_double(F.col("c.value")).alias("generation_MW"))
+
+
+def _unit_day(ts) -> F.Column:
+    """The delivery day of an instant; days run from 23:00 UTC."""
+    return day_at_offset(ts)
+
+
+def unit_rosters_from_documents(docs: DataFrame) -> DataFrame:
+    """Units ``country, day, Type, Generation Unit`` listed in the latest
+    counting per-unit document of each country-day. A missing name or type
+    becomes ``Unknown``; a unit with neither is skipped."""
+    sel = docs.filter((F.col("document_type") == "A73") & (F.col("process_type") == "A16"))
+    counting = parse_market(sel.select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body")) \
+        .filter("counting").select(*REQUEST_KEYS, "doc_id", "fetched_at", "body")
+    best = pick_per_key(counting, REQUEST_KEYS, ["fetched_at", "doc_id"], latest=True)
+    units = (best.select(F.col("area").alias("country"), _unit_day("period_start").alias("day"),
+                         F.from_xml("body", UNIT_ROSTER_SCHEMA, {"ignoreNamespace": "true"})
+                          .alias("x"))
+                 .select("country", "day", F.explode("x.TimeSeries").alias("ts"))
+                 .select("country", "day", F.explode("ts.MktPSRType.RegisteredResource").alias("u")))
+    return (units.filter(F.col("u.name").isNotNull() | F.col("u.productionType").isNotNull())
+                 .select("country", "day",
+                         F.coalesce("u.productionType", F.lit("Unknown")).alias("Type"),
+                         F.coalesce("u.name", F.lit("Unknown")).alias("Generation Unit"))
+                 .distinct())
+
+
+def unit_generation_from(unit_frames: DataFrame, docs: DataFrame) -> DataFrame:
+    """Hourly generation per unit and country, with gaps filled.
+
+    Expected country-days are those requested (per-unit documents) or
+    downloaded (batches). A day without usable readings is filled with NULL
+    readings for the units of the latest earlier day of the same
+    country-month that had readings; failing that, for the units listed in
+    that day's per-unit document; failing that, for one NULL unit. A filled
+    day has 24 hours.
+    """
+    readings = unit_readings_from(unit_frames).withColumn("day", _unit_day("datetime"))
+    read_days = readings.select("country", "day").distinct().withColumn("has", F.lit(True))
+    requested = (docs.filter((F.col("document_type") == "A73") & (F.col("process_type") == "A16"))
+                     .select(F.col("area").alias("country"), _unit_day("period_start").alias("day")))
+    spine = (requested.unionByName(read_days.select("country", "day")).distinct()
+             .join(read_days, ["country", "day"], "left")
+             .withColumn("month", F.trunc("day", "month")))
+    earlier = (Window.partitionBy("country", "month").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    spine = spine.withColumn("src_day", F.last(F.when(F.col("has"), F.col("day")), True).over(earlier))
+    missing = spine.filter(F.col("has").isNull()).select("country", "day", "src_day")
+
+    rosters = readings.select("country", F.col("day").alias("src_day"), "Type",
+                              "Generation Unit").distinct()
+    from_cache = missing.join(rosters, ["country", "src_day"], "inner").select(
+        "country", "day", "Type", "Generation Unit")
+    no_cache = missing.filter(F.col("src_day").isNull()).select("country", "day")
+    from_docs = no_cache.join(unit_rosters_from_documents(docs), ["country", "day"], "inner")
+    no_roster = (no_cache.join(from_docs.select("country", "day").distinct(), ["country", "day"],
+                               "left_anti")
+                 .select("country", "day", F.lit(None).cast("string").alias("Type"),
+                         F.lit(None).cast("string").alias("Generation Unit")))
+    fills = from_cache.unionByName(from_docs).unionByName(no_roster)
+    start = F.to_timestamp(F.date_sub("day", 1)) + F.expr("INTERVAL 23 HOURS")
+    hours = F.sequence(start, start + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))
+    filled = fills.select(F.explode(hours).alias("datetime"), "country", "Type", "Generation Unit",
+                          F.lit(None).cast("double").alias("generation_MW"))
+    return readings.select(*UNIT_COLUMNS).unionByName(filled)
+
+
 # --------------------------------------------------------- landed payloads
 
 def payload_classification_from(grid_documents: DataFrame, road_payloads: DataFrame) -> DataFrame:
@@ -351,6 +439,10 @@ def forecast_vs_actual_generation(spark: SparkSession, root: str) -> DataFrame:
     return forecast_vs_actual_from(generation_forecast_from(docs), generation_by_type_from(docs))
 
 
+def unit_generation(spark: SparkSession, root: str) -> DataFrame:
+    return unit_generation_from(read_table(spark, root, "unit_frames"), _docs(spark, root))
+
+
 def zone_hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
     return zone_hourly_load_profile_from(total_load(spark, root))
 
@@ -374,6 +466,9 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     write_csv(installed_capacity_from(docs), os.path.join(out, "installed_capacity"))
     write_csv(generation_forecast_from(docs), os.path.join(out, "generation_forecast"))
     write_csv(total_load_from(docs), os.path.join(out, "total_load"))
+    write_monthly_csv(unit_generation_from(read_table(spark, root, "unit_frames"), docs),
+                      os.path.join(out, "unit_generation"), "datetime",
+                      ["datetime", "country", "Type", "Generation Unit"])
     gen_path = os.path.join(out, "generation_by_type")
     write_csv(generation_by_type_from(docs), gen_path)
     return (spark.read.schema("bzn string, prodtype string, timestamp timestamp, quantity double")
