@@ -27,6 +27,15 @@ def traffic_schema(with_lengths: bool) -> str:
             f"edges: array<struct<node: {node}>>>>>>, _corrupt_record string")
 
 
+# Schema used when only well-formedness matters: no field is read, so the
+# parser only tokenizes the body.
+VALIDITY_SCHEMA = "_never_present_ int, _corrupt_record string"
+# Schema used when only the number of edges matters.
+EDGE_COUNT_SCHEMA = ("data struct<trafficData: struct<volume: struct<byHour: struct<"
+                     "edges: array<struct<node: struct<`from`: string>>>>>>>, "
+                     "_corrupt_record string")
+
+
 # Vehicle-length ranges reported when a response carries no length breakdown
 # (labels exactly as the feed writes them).
 DEFAULT_LENGTH_RANGES = [
@@ -45,18 +54,28 @@ def json_well_formed(body: Column, parsed: Column) -> Column:
     parse instead.
     """
     is_array = F.ltrim(body).startswith("[")
+    # from_json gives a NULL row only for blank input, so a non-blank body
+    # without a corrupt record is well-formed; the parse is referenced once.
     return (F.when(is_array, F.try_parse_json(body).isNotNull())
-             .otherwise(parsed.isNotNull() & parsed["_corrupt_record"].isNull()))
+             .otherwise((F.length(F.trim(body)) > 0) & parsed["_corrupt_record"].isNull()))
+
 
+def parse_traffic(payloads: DataFrame, with_lengths: bool = False,
+                  schema: str | None = None) -> DataFrame:
+    """Add ``well_formed`` and ``edges`` (NULL unless status 200 and well-formed).
 
-def parse_traffic(payloads: DataFrame, with_lengths: bool = False) -> DataFrame:
-    """Add ``well_formed`` and ``edges`` (NULL unless status 200 and well-formed)."""
-    parsed = F.from_json(F.col("body"), traffic_schema(with_lengths), _JSON_OPTS)
+    The body is parsed once per row. Callers filter on plain columns (such
+    as ``status``) before calling, so those filters reach the scan, and keep
+    filters on the parsed columns after any ``explode``: a filter placed on
+    them directly would be pushed below the parse and evaluate it again.
+    """
+    parsed = F.from_json(F.col("body"), schema or traffic_schema(with_lengths), _JSON_OPTS)
     staged = payloads.withColumn("_j", parsed)
     ok = json_well_formed(F.col("body"), F.col("_j"))
+    edges = (F.col("_j.data.trafficData.volume.byHour.edges")
+             if schema != VALIDITY_SCHEMA else F.lit(None))
     return (staged.withColumn("well_formed", ok)
-                  .withColumn("edges", F.when((F.col("status") == 200) & ok,
-                                              F.col("_j.data.trafficData.volume.byHour.edges")))
+                  .withColumn("edges", F.when((F.col("status") == 200) & ok, edges))
                   .drop("_j"))
 
 
@@ -68,10 +87,12 @@ def traffic_edges(payloads: DataFrame, with_lengths: bool = False) -> DataFrame:
     ``node.from`` (offset honoured); edges whose ``from`` does not parse are
     dropped.
     """
-    parsed = parse_traffic(payloads.select("request_id", "npra_id", "fetched_at", "status", "body"),
-                           with_lengths)
-    exploded = parsed.select("request_id", "npra_id", "fetched_at",
-                             F.posexplode("edges").alias("pos", "e"))
+    landed = payloads.select("request_id", "npra_id", "fetched_at", "status", "body") \
+        .filter(F.col("status") == 200)
+    parsed = parse_traffic(landed, with_lengths)
+    exploded = (parsed.select("request_id", "npra_id", "fetched_at",
+                              F.posexplode_outer("edges").alias("pos", "e"))
+                      .filter(F.col("pos").isNotNull()))
     node = F.col("e.node")
     cols = [
         "request_id", "npra_id", "fetched_at", "pos",
@@ -122,7 +143,8 @@ def length_rows(hours: DataFrame) -> DataFrame:
 
 MARKET_SCHEMA = (
     "TimeSeries array<struct<"
-    "MktPSRType: struct<psrType: string>, "
+    "MktPSRType: struct<psrType: string, RegisteredResource: "
+    "array<struct<name: string, productionType: string>>>, "
     "Period: array<struct<timeInterval: struct<start: string>, resolution: string, "
     "Point: array<struct<position: string, quantity: string>>>>>>, "
     "_corrupt_record string")
@@ -137,10 +159,16 @@ _ACK_ROOT = r"^\s*(<\?xml[^>]*\?>)?\s*<([A-Za-z_][\w.-]*:)?Acknowledgement_Marke
 
 def parse_market(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed document), ``well_formed``, ``is_ack`` and
-    ``counting`` (status 200, well-formed, not an acknowledgement)."""
+    ``counting`` (status 200, well-formed, not an acknowledgement).
+
+    The body is parsed once per row as long as no filter on the parsed
+    columns sits directly above: select with ``counting`` as an ordering
+    (``max_by`` skips NULL orderings) or in ``market_points``, not with a
+    filter.
+    """
     head = F.substring(F.col("body"), 1, 512)
     staged = docs.withColumn("doc", F.from_xml(F.col("body"), MARKET_SCHEMA, _XML_OPTS))
-    well_formed = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
+    well_formed = (F.length(F.trim("body")) > 0) & F.col("doc._corrupt_record").isNull()
     return (staged.withColumn("well_formed", well_formed)
                   .withColumn("is_ack", head.rlike(_ACK_ROOT))
                   .withColumn("counting", (F.col("status") == 200) & F.col("well_formed")
@@ -156,25 +184,34 @@ def _to_double(c: Column) -> Column:
                   F.trim(c).try_cast("double"))
 
 
-def market_points(parsed: DataFrame, keep: list[str]) -> DataFrame:
+def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = False) -> DataFrame:
     """One row per Point of the parsed documents.
 
     Each Period uses its own start and step (``PT15M`` is 15 minutes, any
     other resolution one hour). Periods without a parsable start and points
     without position or quantity are skipped. Adds ``psr_type``,
     ``step_minutes``, ``timestamp``, ``quantity`` and the document order
-    ``ts_pos, period_pos, point_pos``.
+    ``ts_pos, period_pos, point_pos``. With ``only_counting`` the points
+    of non-counting documents are left out. Outer explodes with filters
+    after them keep Catalyst from inferring filters that would re-run the
+    parse below the generators.
     """
-    series = parsed.select(*keep, F.posexplode("doc.TimeSeries").alias("ts_pos", "ts"))
-    periods = series.select(*keep, "ts_pos", F.col("ts.MktPSRType.psrType").alias("psr_type"),
-                            F.posexplode("ts.Period").alias("period_pos", "p"))
+    ts_arr = F.col("doc.TimeSeries")
+    if only_counting:
+        ts_arr = F.when(F.col("counting"), ts_arr)
+    series = (parsed.select(*keep, F.posexplode_outer(ts_arr).alias("ts_pos", "ts"))
+                    .filter(F.col("ts_pos").isNotNull()))
+    periods = (series.select(*keep, "ts_pos", F.col("ts.MktPSRType.psrType").alias("psr_type"),
+                             F.posexplode_outer("ts.Period").alias("period_pos", "p"))
+                     .filter(F.col("period_pos").isNotNull()))
     periods = (periods
                .withColumn("start", parse_timestamp(F.trim(F.col("p.timeInterval.start"))))
                .withColumn("step_minutes",
                            F.when(F.trim(F.col("p.resolution")) == "PT15M", F.lit(15)).otherwise(60))
                .filter(F.col("start").isNotNull()))
-    points = periods.select(*keep, "ts_pos", "psr_type", "period_pos", "start", "step_minutes",
-                            F.posexplode("p.Point").alias("point_pos", "pt"))
+    points = (periods.select(*keep, "ts_pos", "psr_type", "period_pos", "start", "step_minutes",
+                             F.posexplode_outer("p.Point").alias("point_pos", "pt"))
+                     .filter(F.col("point_pos").isNotNull()))
     points = (points.withColumn("position", _to_int(F.col("pt.position")))
                     .withColumn("quantity", _to_double(F.col("pt.quantity")))
                     .filter(F.col("position").isNotNull() & F.col("quantity").isNotNull()))

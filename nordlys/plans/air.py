@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_ratio
 from nordlys.operators.timeseries import expand_years
 from nordlys.session import output_dir, use_utc
-from nordlys.sources import compact_checkpoints, done_partitions, read_table, write_csv, \
+from nordlys.sources import compact_checkpoints, done_partitions, read_payloads, read_table, write_csv, \
     write_parquet, write_partitioned_checkpoints
 
 READING_COLUMNS = ["value", "qualityControlled", "component", "id", "time"]
@@ -236,7 +236,7 @@ def air_data_capture(spark: SparkSession, root: str) -> DataFrame:
 def air_traffic_correlation(spark: SparkSession, root: str) -> DataFrame:
     from nordlys.plans.traffic import daily_volume_at_offset, traffic_stations_from
     stations, blocks = _tables(spark, root)
-    payloads = read_table(spark, root, "road_payloads")
+    payloads = read_payloads(spark, root, "road_payloads", "request_id")
     points = traffic_stations_from(read_table(spark, root, "road_points"))
     return no2_traffic_correlation_from(stations, blocks, daily_volume_at_offset(payloads), points)
 
@@ -285,3 +285,64 @@ def air_full_run(spark: SparkSession, root: str, out: str | None = None) -> Data
     write_checkpoints(spark, stations, blocks, ckpt)
     write_csv(failure_ledger_from(stations, blocks), os.path.join(out, "failure_ledger"))
     return compact(spark, ckpt, out)
+
+
+# --------------------------------------------------------- station groups
+
+CLUSTERS = 3
+
+
+def station_profiles(readings: DataFrame) -> DataFrame:
+    """Shape of each station's concentrations: for every component, the mean
+    by local weekday (7 values) and by month (12 values), each divided by the
+    station-component mean so that only the shape remains. Missing slots
+    are 1 (the mean). One row per (id, component) with ``features``."""
+    from pyspark.ml.functions import array_to_vector
+
+    local = F.from_utc_timestamp("time", "+01:00")
+    valid = readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
+    overall = valid.groupBy("id", "component").agg(F.avg("value").alias("_m"),
+                                                   F.count(F.lit(1)).alias("n_values"))
+    by_dow = (valid.groupBy("id", "component", ((F.dayofweek(local) + 5) % 7).alias("slot"))
+                   .agg(F.avg("value").alias("v")))
+    by_month = (valid.groupBy("id", "component", (F.month(local) + 6).alias("slot"))
+                     .agg(F.avg("value").alias("v")))
+    slots = by_dow.unionByName(by_month).join(overall, ["id", "component"])
+    shaped = slots.withColumn("r", F.try_divide(F.col("v"), F.when(F.col("_m") != 0, F.col("_m"))))
+    vec = (shaped.groupBy("id", "component", "n_values")
+                 .agg(F.map_from_entries(F.collect_list(F.struct("slot", "r"))).alias("_m")))
+    arr = F.transform(F.sequence(F.lit(0), F.lit(18)),
+                      lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(1.0)))
+    return vec.select("id", "component", "n_values", array_to_vector(arr).alias("features"))
+
+
+def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int = CLUSTERS,
+                          min_values: int = 60) -> DataFrame:
+    """Group stations by the shape of their weekly and seasonal profiles.
+
+    A station's shape is the mean of its component shapes (components with
+    at least ``min_values`` readings), weighted by reading count, so that
+    stations measuring different components remain comparable. k-means
+    (Spark ML, distributed) assigns each station to one of ``k`` groups.
+    Returns ``id, cluster, n_components, n_values, profile``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    profiles = (station_profiles(air_measurements_from(aq_stations, aq_blocks))
+                .filter(F.col("n_values") >= min_values)
+                .withColumn("p", vector_to_array("features")))
+    dims = 19
+    weighted = [F.sum(F.col("p")[i] * F.col("n_values")) / F.sum("n_values") for i in range(dims)]
+    per_station = (profiles.groupBy("id")
+                   .agg(F.array(*weighted).alias("profile"),
+                        F.count(F.lit(1)).alias("n_components"),
+                        F.sum("n_values").alias("n_values"))
+                   .withColumn("features", array_to_vector("profile")))
+    fitted = KMeans(k=k, seed=11, predictionCol="cluster").fit(per_station)
+    return fitted.transform(per_station).select(
+        "id", F.col("cluster").cast("int").alias("cluster"), "n_components", "n_values", "profile")
+
+
+def air_station_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return station_clusters_from(*_tables(spark, root))

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from nordlys.dimensions import AREA_TAGS, REQUEST_PAIRS, psr_short_name
 from nordlys.functions import clean_double, count_where, day_at_offset, parse_timestamp, \
     safe_ratio, split_unit_label, utc_text, year_start
-from nordlys.operators.payloads import market_points, parse_market, parse_traffic
+from nordlys.operators.payloads import EDGE_COUNT_SCHEMA, market_points, parse_market, \
+    parse_traffic
 from nordlys.operators.relational import pick_per_key
 from nordlys.session import output_dir, use_utc
-from nordlys.sources import read_table, write_csv, write_monthly_csv
+from nordlys.sources import read_payloads, read_table, write_csv, write_monthly_csv
 
 REQUEST_KEYS = ["area", "document_type", "process_type", "period_start", "period_end"]
 MANIFEST_YEARS = (2015, 2024)
@@ -90,10 +91,13 @@ def latest_counting_documents(docs: DataFrame, document_type: str,
     before the shuffle.
     """
     sel = docs.filter((F.col("document_type") == document_type)
-                      & F.col("process_type").isin(*process_types))
+                      & F.col("process_type").isin(*process_types) & (F.col("status") == 200))
     parsed = parse_market(sel.select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body"))
-    counting = parsed.filter("counting").select(*REQUEST_KEYS, "doc_id", "fetched_at", "doc")
-    return pick_per_key(counting, REQUEST_KEYS, ["fetched_at", "doc_id"], latest=True)
+    rank = F.when(F.col("counting"), F.struct("fetched_at", "doc_id"))
+    picked = (parsed.groupBy(*REQUEST_KEYS)
+                    .agg(F.max_by(F.struct("doc_id", "fetched_at", "doc"), rank).alias("_r")))
+    return (picked.filter(F.col("_r").isNotNull())
+                  .select(*REQUEST_KEYS, "_r.doc_id", "_r.fetched_at", "_r.doc"))
 
 
 def document_points(docs: DataFrame, document_type: str, process_types: list[str]) -> DataFrame:
@@ -156,12 +160,6 @@ def poisoned_batches_from(unit_frames: DataFrame) -> DataFrame:
 
 UNIT_COLUMNS = ["datetime", "country", "Type", "Generation Unit", "generation_MW"]
 
-# Per-unit documents list their units as RegisteredResource elements.
-UNIT_ROSTER_SCHEMA = ("TimeSeries array<struct<MktPSRType: struct<RegisteredResource: "
-                      "array<struct<name: string, productionType: string>>>>>, "
-                      "_corrupt_record string")
-
-
 def unit_readings_from(unit_frames: DataFrame) -> DataFrame:
     """Per-unit hourly readings from the download batches.
 
@@ -186,14 +184,9 @@ def unit_rosters_from_documents(docs: DataFrame) -> DataFrame:
     """Units ``country, day, Type, Generation Unit`` listed in the latest
     counting per-unit document of each country-day. A missing name or type
     becomes ``Unknown``; a unit with neither is skipped."""
-    sel = docs.filter((F.col("document_type") == "A73") & (F.col("process_type") == "A16"))
-    counting = parse_market(sel.select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body")) \
-        .filter("counting").select(*REQUEST_KEYS, "doc_id", "fetched_at", "body")
-    best = pick_per_key(counting, REQUEST_KEYS, ["fetched_at", "doc_id"], latest=True)
+    best = latest_counting_documents(docs, "A73", ["A16"])
     units = (best.select(F.col("area").alias("country"), _unit_day("period_start").alias("day"),
-                         F.from_xml("body", UNIT_ROSTER_SCHEMA, {"ignoreNamespace": "true"})
-                          .alias("x"))
-                 .select("country", "day", F.explode("x.TimeSeries").alias("ts"))
+                         F.explode("doc.TimeSeries").alias("ts"))
                  .select("country", "day", F.explode("ts.MktPSRType.RegisteredResource").alias("u")))
     return (units.filter(F.col("u.name").isNotNull() | F.col("u.productionType").isNotNull())
                  .select("country", "day",
@@ -229,12 +222,10 @@ def unit_generation_from(unit_frames: DataFrame, docs: DataFrame) -> DataFrame:
     from_cache = missing.join(rosters, ["country", "src_day"], "inner").select(
         "country", "day", "Type", "Generation Unit")
     no_cache = missing.filter(F.col("src_day").isNull()).select("country", "day")
-    from_docs = no_cache.join(unit_rosters_from_documents(docs), ["country", "day"], "inner")
-    no_roster = (no_cache.join(from_docs.select("country", "day").distinct(), ["country", "day"],
-                               "left_anti")
-                 .select("country", "day", F.lit(None).cast("string").alias("Type"),
-                         F.lit(None).cast("string").alias("Generation Unit")))
-    fills = from_cache.unionByName(from_docs).unionByName(no_roster)
+    # A left join gives the document's units, or one NULL unit when the day
+    # has no document roster either.
+    from_docs = no_cache.join(unit_rosters_from_documents(docs), ["country", "day"], "left")
+    fills = from_cache.unionByName(from_docs)
     start = F.to_timestamp(F.date_sub("day", 1)) + F.expr("INTERVAL 23 HOURS")
     hours = F.sequence(start, start + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))
     filled = fills.select(F.explode(hours).alias("datetime"), "country", "Type", "Generation Unit",
@@ -253,7 +244,7 @@ def payload_classification_from(grid_documents: DataFrame, road_payloads: DataFr
                  .when(F.coalesce(F.size("doc.TimeSeries"), F.lit(0)) <= 0, "no_data")
                  .otherwise("ok"))
     road = parse_traffic(road_payloads.select(F.col("request_id").alias("response_id"),
-                                              "status", "body"))
+                                              "status", "body"), schema=EDGE_COUNT_SCHEMA)
     road = road.withColumn("_n", F.size("edges"))
     road_cls = (F.when(ack, "no_data").when(F.col("status") != 200, "http_error")
                  .when(~F.col("well_formed"), "malformed")
@@ -268,13 +259,15 @@ def payload_classification_from(grid_documents: DataFrame, road_payloads: DataFr
 
 def ingest_row_counts_from(grid_documents: DataFrame, road_payloads: DataFrame) -> DataFrame:
     """Parsed rows per landed response, before any cross-response selection."""
-    parsed = parse_market(grid_documents.select("doc_id", "status", "body"))
-    pts = market_points(parsed.filter("counting"), ["doc_id"])
+    parsed = parse_market(grid_documents.select("doc_id", "status", "body")
+                          .filter(F.col("status") == 200))
+    pts = market_points(parsed, ["doc_id"], only_counting=True)
     per_doc = pts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     grid = (grid_documents.select("doc_id").join(per_doc, "doc_id", "left")
             .select(F.lit("grid").alias("feed"), F.col("doc_id").alias("response_id"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
-    road = parse_traffic(road_payloads.select("request_id", "status", "body"))
+    road = parse_traffic(road_payloads.select("request_id", "status", "body"),
+                         schema=EDGE_COUNT_SCHEMA)
     road = road.select(F.lit("traffic").alias("feed"), F.col("request_id").alias("response_id"),
                        F.coalesce(F.size("edges"), F.lit(0)).cast("bigint").alias("rows"))
     road = road.withColumn("rows", F.greatest("rows", F.lit(0)).cast("bigint"))
@@ -370,7 +363,7 @@ def zone_hourly_load_profile_from(load: DataFrame) -> DataFrame:
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "grid_documents")
+    return read_payloads(spark, root, "grid_documents", "doc_id")
 
 
 def area_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -405,15 +398,15 @@ def poisoned_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_classification(spark: SparkSession, root: str) -> DataFrame:
-    return payload_classification_from(_docs(spark, root), read_table(spark, root, "road_payloads"))
+    return payload_classification_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_row_counts_from(_docs(spark, root), read_table(spark, root, "road_payloads"))
+    return ingest_row_counts_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def landing_lag_report(spark: SparkSession, root: str) -> DataFrame:
-    return landing_lag_report_from(_docs(spark, root), read_table(spark, root, "road_payloads"),
+    return landing_lag_report_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"),
                                    read_table(spark, root, "aq_blocks"))
 
 
@@ -461,7 +454,7 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     areas = read_table(spark, root, "grid_areas")
     write_csv(area_codes_from(areas), os.path.join(out, "area_codes"))
     write_csv(request_manifest_from(areas), os.path.join(out, "request_manifest"))
-    classes = payload_classification_from(docs, read_table(spark, root, "road_payloads"))
+    classes = payload_classification_from(docs, read_payloads(spark, root, "road_payloads", "request_id"))
     write_csv(classes.filter(F.col("feed") == "grid"), os.path.join(out, "document_classes"))
     write_csv(installed_capacity_from(docs), os.path.join(out, "installed_capacity"))
     write_csv(generation_forecast_from(docs), os.path.join(out, "generation_forecast"))
@@ -473,3 +466,72 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     write_csv(generation_by_type_from(docs), gen_path)
     return (spark.read.schema("bzn string, prodtype string, timestamp timestamp, quantity double")
             .option("header", True).csv(gen_path))
+
+
+# ------------------------------------------------------------ load model
+
+FORECAST_TEST_SHARE = 0.2
+
+
+def load_features(load: DataFrame) -> DataFrame:
+    """Calendar features and past load for each actual load point.
+
+    ``lag_day`` is the actual load 24 hours earlier and ``lag_week`` 168
+    hours earlier (NULL when not landed). Local time is UTC+01:00.
+    """
+    actual = load.filter(F.col("Actual").isNotNull()).select("bzn", "datetime", "Actual")
+    local = F.from_utc_timestamp("datetime", "+01:00")
+    base = actual.select("bzn", "datetime", "Actual", F.to_date(local).alias("day"),
+                         F.hour(local).alias("hour"), ((F.dayofweek(local) + 5) % 7 + 1).alias("weekday"),
+                         F.month(local).alias("month"))
+
+    def lagged(hours: int, name: str) -> DataFrame:
+        return actual.select("bzn", (F.col("datetime") + F.expr(f"INTERVAL {hours} HOURS"))
+                             .alias("datetime"), F.col("Actual").alias(name))
+
+    return (base.join(lagged(24, "lag_day"), ["bzn", "datetime"], "left")
+                .join(lagged(168, "lag_week"), ["bzn", "datetime"], "left"))
+
+
+def load_forecast_model_from(load: DataFrame, test_share: float = FORECAST_TEST_SHARE) -> DataFrame:
+    """Train a next-day hourly load model per zone and score it on held-out days.
+
+    Days are split by time: the last ``test_share`` of each zone's days are
+    held out. A shallow gradient-boosted tree model (Spark ML) learns actual
+    load from the zone's mean load and its mean at that local hour (both
+    over training days), the load 24 and 168 hours earlier where landed
+    (else the zone-hour mean, with a flag), and hour, weekday and month.
+    Returns one row per point with the prediction, the split, and the
+    zone-mean baseline for comparison.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    feats = load_features(load)
+    day_rank = F.percent_rank().over(Window.partitionBy("bzn").orderBy("day"))
+    days = feats.select("bzn", "day").distinct().withColumn("_q", day_rank)
+    feats = feats.join(days, ["bzn", "day"]).withColumn(
+        "split", F.when(F.col("_q") >= 1 - test_share, F.lit("test")).otherwise(F.lit("train")))
+    train = feats.filter(F.col("split") == "train")
+    zone_hour = train.groupBy("bzn", "hour").agg(F.avg("Actual").alias("zone_hour_mean"))
+    zone = train.groupBy("bzn").agg(F.avg("Actual").alias("zone_mean"))
+    feats = (feats.join(zone_hour, ["bzn", "hour"], "left").join(zone, "bzn", "inner")
+                  .withColumn("zone_hour_mean", F.coalesce("zone_hour_mean", "zone_mean"))
+                  .withColumn("has_lag", F.col("lag_day").isNotNull().cast("int"))
+                  .withColumn("lag_day_f", F.coalesce("lag_day", "zone_hour_mean"))
+                  .withColumn("lag_week_f", F.coalesce("lag_week", "zone_hour_mean")))
+    assembler = VectorAssembler(
+        inputCols=["zone_mean", "zone_hour_mean", "lag_day_f", "lag_week_f", "has_lag",
+                   "hour", "weekday", "month"], outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol="Actual", maxIter=20, maxDepth=2, seed=7)
+    model = Pipeline(stages=[assembler, gbt]).fit(feats.filter(F.col("split") == "train"))
+    scored = model.transform(feats)
+    return scored.select("bzn", "datetime", "split", F.col("Actual").alias("actual"),
+                         F.col("prediction").alias("predicted"),
+                         F.col("zone_mean").alias("baseline"),
+                         (F.col("prediction") - F.col("Actual")).alias("error"))
+
+
+def load_forecast_model(spark: SparkSession, root: str) -> DataFrame:
+    return load_forecast_model_from(total_load(spark, root))

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from nordlys.functions import count_where, day_at_offset, format_hour_at_offset, \
     local_date_of_iso, local_wall_time_of_iso, parse_timestamp, safe_ratio
-from nordlys.operators.payloads import LONG_RANGE, SHORT_RANGE, first_landing_per_hour, \
-    length_rows, parse_traffic, traffic_edges
+from nordlys.operators.payloads import LONG_RANGE, SHORT_RANGE, VALIDITY_SCHEMA, \
+    first_landing_per_hour, length_rows, parse_traffic, traffic_edges
 from nordlys.operators.relational import global_rank, pick_per_key
 from nordlys.operators.timeseries import chunk_intervals, hourly_spine, interpolate_linear
 from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import append_new_keys, read_table, write_csv, write_parquet
+from nordlys.sources import append_new_keys, read_payloads, read_table, write_csv, write_parquet
 
 AS_OF = "2025-01-01 00:00:00"
 WINDOW_HOURS = 100
@@ -100,8 +100,9 @@ def pending_windows_from(windows: DataFrame, road_payloads: DataFrame) -> DataFr
     A landing is usable when its status is 200 and its body well-formed JSON
     (an empty edge list still counts as done).
     """
-    landed = parse_traffic(road_payloads.select("npra_id", "window_from", "status", "body"))
-    done = (landed.filter((F.col("status") == 200) & F.col("well_formed"))
+    landed = parse_traffic(road_payloads.select("npra_id", "window_from", "status", "body")
+                           .filter(F.col("status") == 200), schema=VALIDITY_SCHEMA)
+    done = (landed.filter(F.col("well_formed"))
                   .select("npra_id", parse_timestamp("window_from").alias("window_start")))
     return (windows.join(done, ["npra_id", "window_start"], "left_anti")
                    .select("npra_id", "window_start", "window_end"))
@@ -141,7 +142,7 @@ def payload_rerun_audit_from(road_payloads: DataFrame) -> DataFrame:
     32 bytes per landing instead of the body.
     """
     landed = parse_traffic(road_payloads.select("npra_id", "window_from", "fetched_at",
-                                                "status", "body"))
+                                                "status", "body"), schema=VALIDITY_SCHEMA)
     usable = (F.col("status") == 200) & F.col("well_formed")
     return (landed.groupBy("npra_id", "window_from")
                   .agg(F.count(F.lit(1)).alias("landings"),
@@ -295,12 +296,12 @@ def traffic_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_volume(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return traffic_volume_from(read_table(spark, root, "road_payloads"))
+    return traffic_volume_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_volume_by_length(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return traffic_volume_by_length_from(read_table(spark, root, "road_payloads"))
+    return traffic_volume_by_length_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_request_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +312,7 @@ def traffic_request_windows(spark: SparkSession, root: str) -> DataFrame:
 def traffic_pending_windows(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return pending_windows_from(traffic_request_windows(spark, root),
-                                read_table(spark, root, "road_payloads"))
+                                read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_resume_slice(spark: SparkSession, root: str) -> DataFrame:
@@ -321,60 +322,60 @@ def traffic_resume_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def traffic_hourly_complete(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return hourly_complete_from(read_table(spark, root, "road_payloads"))
+    return hourly_complete_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return gap_interpolation_from(read_table(spark, root, "road_payloads"))
+    return gap_interpolation_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def payload_rerun_audit(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return payload_rerun_audit_from(read_table(spark, root, "road_payloads"))
+    return payload_rerun_audit_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return daily_totals_from(read_table(spark, root, "road_payloads"))
+    return daily_totals_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_aadt(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return aadt_from(read_table(spark, root, "road_payloads"))
+    return aadt_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def heavy_vehicle_share(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return heavy_vehicle_share_from(read_table(spark, root, "road_payloads"))
+    return heavy_vehicle_share_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_per_capita(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return per_capita_from(read_table(spark, root, "road_points"),
-                           read_table(spark, root, "road_payloads"),
+                           read_payloads(spark, root, "road_payloads", "request_id"),
                            read_table(spark, root, "region_cells"))
 
 
 def traffic_hourly_quantiles(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return hourly_quantiles_from(read_table(spark, root, "road_payloads"))
+    return hourly_quantiles_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def distinct_points_approx(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return distinct_points_approx_from(read_table(spark, root, "road_points"),
-                                       read_table(spark, root, "road_payloads"))
+                                       read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_completeness(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return completeness_from(read_table(spark, root, "road_payloads"))
+    return completeness_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def traffic_weekly_profile(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return weekly_profile_from(read_table(spark, root, "road_payloads"))
+    return weekly_profile_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 # --------------------------------------------------------------- job run
@@ -391,7 +392,7 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     use_utc(spark)
     out = out or output_dir(spark, "traffic", root)
     points = read_table(spark, root, "road_points")
-    payloads = read_table(spark, root, "road_payloads")
+    payloads = read_payloads(spark, root, "road_payloads", "request_id")
 
     stations = traffic_stations_from(points)
     write_parquet(stations, os.path.join(out, "stations"))
@@ -415,3 +416,122 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
 def write_length_csv(df: DataFrame, path: str) -> None:
     """CSV of length rows; labels such as ``[5.6,7.6)`` are quoted by the writer."""
     write_csv(df, path)
+
+
+# ------------------------------------------------------ learned patterns
+
+ANOMALY_SCORE = 6.0
+STUCK_MIN_EXPECTED = 50
+
+
+def _local_slots(hours: DataFrame) -> DataFrame:
+    wall = local_wall_time_of_iso("from_text")
+    return hours.withColumn("weekday", ((F.dayofweek(wall) + 5) % 7 + 1)) \
+                .withColumn("hour", F.hour(wall))
+
+
+def weekly_pattern(hours: DataFrame) -> DataFrame:
+    """Robust normal level per point, local weekday and hour: the median
+    volume and the median absolute deviation from it (both by sketch)."""
+    slots = _local_slots(hours.filter(F.col("volume").isNotNull()))
+    med = (slots.groupBy("npra_id", "weekday", "hour")
+                .agg(F.percentile_approx("volume", 0.5, 10000).alias("expected"),
+                     F.count(F.lit(1)).alias("n_slot")))
+    dev = (slots.join(med, ["npra_id", "weekday", "hour"])
+                .withColumn("_d", F.abs(F.col("volume") - F.col("expected")))
+                .groupBy("npra_id", "weekday", "hour")
+                .agg(F.percentile_approx("_d", 0.5, 10000).alias("mad")))
+    return med.join(dev, ["npra_id", "weekday", "hour"])
+
+
+def anomaly_flags_from_hours(hours: DataFrame, threshold: float = ANOMALY_SCORE,
+                             stuck_min: int = STUCK_MIN_EXPECTED) -> DataFrame:
+    """Score each hourly count against its point's weekly pattern.
+
+    ``score`` is the distance from the slot median in robust standard
+    deviations: 1.4826 x MAD, but at least the square root of the median
+    (the counting noise of a Poisson count) and at least 1 vehicle, so that
+    a very regular slot is not flagged for ordinary variation. An hour is
+    flagged when
+    the score exceeds ``threshold``, or when it reads 0 where the slot
+    normally carries at least ``stuck_min`` vehicles (a stuck counter).
+    Slots with fewer than 4 observations are never flagged.
+    """
+    slots = _local_slots(hours.filter(F.col("volume").isNotNull()))
+    scored = slots.join(weekly_pattern(hours), ["npra_id", "weekday", "hour"])
+    spread = F.greatest(F.col("mad") * 1.4826, F.sqrt(F.col("expected")), F.lit(1.0))
+    score = F.abs(F.col("volume") - F.col("expected")) / spread
+    flag = (F.col("n_slot") >= 4) & ((score > threshold)
+                                      | ((F.col("volume") == 0) & (F.col("expected") >= stuck_min)))
+    return scored.select("npra_id", "time", "weekday", "hour", "volume", "expected",
+                         F.col("mad").cast("double").alias("mad"), score.alias("score"),
+                         flag.alias("flagged"))
+
+
+def anomaly_flags_from(road_payloads: DataFrame) -> DataFrame:
+    return anomaly_flags_from_hours(hourly_rows_from(road_payloads))
+
+
+def volume_imputation_from_hours(hours: DataFrame, stations: DataFrame) -> DataFrame:
+    """Fill missing hourly volumes from similar hours and neighbouring points.
+
+    On each point's complete hourly spine a missing hour gets the point's
+    weekly profile (mean volume of that local weekday and hour) scaled by a
+    day factor: the ratio of observed volume to profile volume over the
+    observed hours of the same local day. When the day has no observed hour,
+    the mean day factor of the other points in the same municipality on
+    that day is used, else 1. Observed volumes are kept as they are.
+    ``method`` says which source filled the hour.
+    """
+    known = hours.filter(F.col("volume").isNotNull())
+    bounds = hours.groupBy("npra_id").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
+    spine = bounds.select("npra_id", F.explode(hourly_spine(F.col("lo"), F.col("hi"))).alias("time"))
+    local = F.from_utc_timestamp("time", "Europe/Oslo")
+    grid = (spine.join(hours.select("npra_id", "time", "volume"), ["npra_id", "time"], "left")
+                 .withColumn("day", F.to_date(local))
+                 .withColumn("weekday", ((F.dayofweek(local) + 5) % 7 + 1))
+                 .withColumn("hour", F.hour(local)))
+    profile = (grid.filter(F.col("volume").isNotNull())
+                   .groupBy("npra_id", "weekday", "hour").agg(F.avg("volume").alias("profile")))
+    grid = grid.join(profile, ["npra_id", "weekday", "hour"], "left")
+    obs = grid.filter(F.col("volume").isNotNull() & F.col("profile").isNotNull())
+    day_factor = (obs.groupBy("npra_id", "day")
+                     .agg(F.try_divide(F.sum("volume").cast("double"), F.sum("profile"))
+                          .alias("day_factor")))
+    muni = (stations.filter(F.col("municipality").isNotNull())
+            .select("npra_id", "municipality"))
+    muni_factor = (day_factor.join(muni, "npra_id")
+                   .groupBy("municipality", "day").agg(F.avg("day_factor").alias("muni_factor"),
+                                                       F.count(F.lit(1)).alias("muni_n")))
+    staged = (grid.join(day_factor, ["npra_id", "day"], "left")
+                  .join(muni, "npra_id", "left")
+                  .join(muni_factor, ["municipality", "day"], "left"))
+    own_point_only = F.col("muni_n") == 1
+    neighbour = F.when(F.col("day_factor").isNull() & ~own_point_only, F.col("muni_factor"))
+    factor = F.coalesce(F.col("day_factor"), neighbour, F.lit(1.0))
+    method = (F.when(F.col("volume").isNotNull(), F.lit("observed"))
+               .when(F.col("profile").isNull(), F.lit("none"))
+               .when(F.col("day_factor").isNotNull(), F.lit("profile_day"))
+               .when(neighbour.isNotNull(), F.lit("profile_neighbours"))
+               .otherwise(F.lit("profile")))
+    filled = F.when(F.col("volume").isNotNull(), F.col("volume").cast("double")) \
+        .otherwise(F.col("profile") * factor)
+    return staged.select("npra_id", "time", "volume", filled.alias("volume_imputed"),
+                         method.alias("method"))
+
+
+def volume_imputation_from(road_points: DataFrame, road_payloads: DataFrame) -> DataFrame:
+    hours = hourly_rows_from(road_payloads)
+    return volume_imputation_from_hours(hours.select("npra_id", "time", "volume"),
+                                        traffic_stations_from(road_points))
+
+
+def traffic_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return anomaly_flags_from(read_payloads(spark, root, "road_payloads", "request_id"))
+
+
+def traffic_volume_imputation(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return volume_imputation_from(read_table(spark, root, "road_points"),
+                                  read_payloads(spark, root, "road_payloads", "request_id"))

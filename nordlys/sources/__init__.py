@@ -5,7 +5,9 @@ from nordlys.sources.io import (
     compact_checkpoints,
     done_partitions,
     read_csv_parts,
+    read_payloads,
     read_table,
+    spread_for_parsing,
     write_csv,
     write_monthly_csv,
     write_parquet,
@@ -14,6 +16,6 @@ from nordlys.sources.io import (
 
 __all__ = [
     "append_new_keys", "compact_checkpoints", "done_partitions", "read_csv_parts",
-    "read_table", "write_csv", "write_monthly_csv", "write_parquet",
+    "read_payloads", "read_table", "spread_for_parsing", "write_csv", "write_monthly_csv", "write_parquet",
     "write_partitioned_checkpoints",
 ]

@@ -31,7 +31,7 @@ from nordlys.plans import air as air_plans
 from nordlys.plans.electricity import REQUEST_KEYS, latest_counting_documents
 from nordlys.plans.traffic import daily_totals_from_hours
 from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import write_csv
+from nordlys.sources import spread_for_parsing, write_csv
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -130,7 +130,7 @@ def ingest_traffic(spark: SparkSession, source: str, out: str,
     daily_path = os.path.join(out, "daily")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        edges = traffic_edges(batch, with_lengths=True)
+        edges = traffic_edges(spread_for_parsing(batch, "request_id"), with_lengths=True)
         rows = first_landing_per_hour(edges).withColumn("month", F.substring("from_text", 1, 7))
         merged = merge_partitions(rows, hourly_path, "month", first_landing_per_hour)
         if merged is None:
@@ -192,7 +192,7 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
     rows_path = os.path.join(out, "rows")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        latest = latest_counting_documents(batch, "A75", ["A16"])
+        latest = latest_counting_documents(spread_for_parsing(batch, "doc_id"), "A75", ["A16"])
         latest = latest.withColumn("pmonth", F.date_format("period_start", "yyyy-MM"))
         reqs = merge_partitions(latest.select(*REQUEST_KEYS, "fetched_at", "doc_id", "pmonth"),
                                 req_path, "pmonth", _latest_landing)
