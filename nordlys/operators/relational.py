@@ -26,9 +26,10 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
                  latest: bool = True) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order``.
 
-    Runs as a hash aggregate with map-side partial aggregation, so a key that
-    holds a large share of the rows is reduced before the shuffle instead of
-    landing whole in one task.
+    Runs as an aggregate with map-side partial aggregation (a sort-based one,
+    since the buffer holds a struct), so a key that holds a large share of
+    the rows is reduced before the shuffle instead of landing whole in one
+    task.
     """
     cols = [c for c in df.columns if c not in keys]
     payload = F.struct(*[F.col(c) for c in cols])
@@ -38,23 +39,28 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
               .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
-def global_rank(df: DataFrame, order_cols: Sequence[str], name: str = "rank") -> DataFrame:
-    """0-based position of each row in the total order of ``order_cols``.
+def global_rank(df: DataFrame, order_col: str, name: str = "rank",
+                bucket_width: int = 100_000) -> DataFrame:
+    """0-based position of each row in the order of the integer ``order_col``.
 
-    Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the partitions before them. Only the
-    per-partition counts (one row per partition) are gathered and broadcast,
-    so no step moves the table into a single partition.
+    Rows fall into buckets of ``bucket_width`` consecutive values; a row's
+    rank is the number of rows in lower buckets plus its row number inside
+    its bucket. Buckets depend only on the values, so the result does not
+    depend on partitioning or on re-execution, and no step gathers the table
+    into one partition: windows run per bucket (at most ``bucket_width``
+    distinct values), and the offsets are one row per non-empty bucket,
+    which AQE broadcasts when small.
     """
-    ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)) - 1)
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
+    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint")
+    staged = df.withColumn("_bucket", bucket)
+    local = staged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)) - 1)
+    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, "_bucket")
                  .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-                 .drop("_pid", "_local", "_off"))
+                 .drop("_bucket", "_local", "_off"))
 
 
 def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str, value_col: str,
@@ -116,3 +122,18 @@ def reconcile_totals(parts: DataFrame, controls: DataFrame, keys: Sequence[str],
     c = controls.groupBy(*keys).agg(F.sum(value).cast("bigint").alias("control_total"))
     return (p.join(c, list(keys), "left")
              .withColumn("abs_diff", F.abs(F.col("parts_total") - F.col("control_total"))))
+
+
+def lookup_required(df: DataFrame, dim: DataFrame, key: str, what: str = "key") -> DataFrame:
+    """Join ``dim`` on ``key`` and fail the job when a key has no match.
+
+    For mappings that must be complete (a request naming an unknown zone is
+    a configuration error, not missing data).
+    """
+    tagged = dim.withColumn("_found", F.lit(True))
+    joined = df.join(tagged, key, "left")
+    # The check replaces the key column itself, so it cannot be pruned away.
+    checked = F.when(F.col("_found").isNull() & F.col(key).isNotNull(),
+                     F.raise_error(F.concat(F.lit(f"unknown {what}: "), F.col(key).cast("string")))) \
+        .otherwise(F.col(key))
+    return joined.withColumn(key, checked).drop("_found")

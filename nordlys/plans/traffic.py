@@ -59,7 +59,7 @@ def traffic_stations_from(road_points: DataFrame) -> DataFrame:
         F.col("operationalStatus").eqNullSafe("RETIRED").alias("retired"),
         F.col("operationalStatus").eqNullSafe("TEMPORARILY_OUT_OF_SERVICE").alias("tempout"),
     )
-    return global_rank(flat, ["listed_pos"], "id").select(*STATION_COLUMNS)
+    return global_rank(flat, "listed_pos", "id").select(*STATION_COLUMNS)
 
 
 # ---------------------------------------------------------- hourly tables
@@ -111,7 +111,7 @@ def pending_windows_from(windows: DataFrame, road_payloads: DataFrame) -> DataFr
 def resume_slice_from(stations: DataFrame, n: int = RESUME_AFTER) -> DataFrame:
     """Eligible points (with a first data time) after the first ``n`` by id."""
     eligible = stations.filter(F.col("firsttime").isNotNull()).select("id", "npra_id")
-    ranked = global_rank(eligible, ["id"], "_pos")
+    ranked = global_rank(eligible, "id", "_pos")
     return ranked.filter(F.col("_pos") >= n).select("id", "npra_id")
 
 

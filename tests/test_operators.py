@@ -96,8 +96,11 @@ def test_windows_tile_the_span(spark):
 
 def test_global_rank_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
-    ranked = global_rank(df, ["k"], "r").collect()
+    ranked = global_rank(df, "k", "r", bucket_width=300).collect()
     assert sorted((r.k, r.r) for r in ranked) == [(i, i) for i in range(5000)]
+    sparse = spark.range(0, 3000).select((F.col("id") * 37 - 20000).alias("k")).repartition(5)
+    got = sorted((r.k, r.r) for r in global_rank(sparse, "k", "r", bucket_width=1000).collect())
+    assert [r for _, r in got] == list(range(3000)) and [k for k, _ in got] == sorted(k for k, _ in got)
 
 
 def test_pick_per_key_takes_order_extreme(spark):
@@ -120,3 +123,17 @@ def test_text_parsing(spark):
     assert rows[0] == (dt.datetime(2020, 1, 1, 23, 0), 54, 105, dt.date(1997, 10, 1), None, 12.5)
     assert rows[1] == (dt.datetime(2020, 10, 25, 1, 0), None, 7, None, dt.date(2020, 2, 1), None)
     assert rows[2] == (None, None, None, None, None, None)
+
+
+def test_lookup_required_fails_on_unknown_key(spark):
+    import pytest
+
+    from nordlys.dimensions import code_table
+    from nordlys.operators.relational import lookup_required
+
+    ok = spark.createDataFrame([("B16",), ("B19",)], "code string")
+    got = {r.code: r.short_name for r in lookup_required(ok, code_table(spark, "psr"), "code").collect()}
+    assert got == {"B16": "Solar", "B19": "WindOn"}
+    bad = spark.createDataFrame([("B16",), ("B99",)], "code string")
+    with pytest.raises(Exception):
+        lookup_required(bad, code_table(spark, "psr"), "code").collect()
