@@ -74,17 +74,21 @@ def done_partitions(spark: SparkSession, path: str, keys: list[str],
                     schema: StructType | None = None) -> DataFrame | None:
     """Distinct partition values already written under ``path``.
 
-    Reads only partition directory names (the file listing), not the data.
-    Returns None when nothing has been written yet.
+    Uses the ``binaryFile`` source without its ``content`` column, so only
+    the file listing is read (distributed), never the files themselves.
+    ``schema`` gives the key types. Returns None when nothing is written yet.
     """
     if not _exists(spark, path):
         return None
     try:
-        reader = spark.read.option("basePath", path)
-        df = reader.schema(schema).csv(path) if schema is not None else reader.parquet(path)
+        listed = spark.read.format("binaryFile").option("basePath", path).load(path)
     except AnalysisException:
         return None
-    return df.select(*keys).distinct()
+    if not set(keys) <= set(listed.columns):
+        return None
+    cols = [F.col(k).cast(schema[k].dataType).alias(k) if schema is not None else F.col(k)
+            for k in keys]
+    return listed.select(*cols).distinct()
 
 
 def write_partitioned_checkpoints(df: DataFrame, path: str, keys: list[str],
