@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -53,8 +54,13 @@ def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
     spark = batch_rows.sparkSession
     checkpoint_dir(spark)
     part_type = batch_rows.schema[part_col].dataType
+    # The batch is read twice (touched partitions, then the merge); keep it
+    # so the landed bodies are parsed once. A lost block is recomputed from
+    # the batch's files.
+    batch_rows = batch_rows.persist(StorageLevel.MEMORY_AND_DISK)
     touched = [r[0] for r in batch_rows.select(part_col).distinct().collect()]
     if not touched:
+        batch_rows.unpersist()
         return None
     combined = batch_rows
     if _exists(spark, path):
@@ -66,6 +72,7 @@ def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
         except AnalysisException:
             combined = batch_rows
     merged = reduce(combined).select(*batch_rows.columns).checkpoint(eager=True)
+    batch_rows.unpersist()
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -193,10 +200,12 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         latest = latest_counting_documents(spread_for_parsing(batch, "doc_id"), "A75", ["A16"])
-        latest = latest.withColumn("pmonth", F.date_format("period_start", "yyyy-MM"))
+        latest = (latest.withColumn("pmonth", F.date_format("period_start", "yyyy-MM"))
+                        .persist(StorageLevel.MEMORY_AND_DISK))
         reqs = merge_partitions(latest.select(*REQUEST_KEYS, "fetched_at", "doc_id", "pmonth"),
                                 req_path, "pmonth", _latest_landing)
         if reqs is None:
+            latest.unpersist()
             return
         pts = market_points(latest, [*REQUEST_KEYS, "fetched_at", "doc_id"])
         point_rows = pts.select(*REQUEST_KEYS, "fetched_at", "doc_id",
@@ -224,6 +233,7 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
         merged = (combined.join(winners, [*REQUEST_KEYS, "fetched_at", "doc_id"], "left_semi")
                           .checkpoint(eager=True))
         _replace_partitions(merged, rows_path, "pmonth")
+        latest.unpersist()
 
     progress = os.path.join(out, "_progress")
     run_available(landed_stream(spark, source, like, max_files), handle, progress)
