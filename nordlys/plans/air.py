@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_ratio
 from nordlys.operators.timeseries import expand_years
-from nordlys.session import output_dir, use_utc
+from nordlys.session import checkpoint_dir, output_dir, use_utc
 from nordlys.sources import compact_checkpoints, done_partitions, read_payloads, read_table, write_csv, \
     write_parquet, write_partitioned_checkpoints
 
@@ -193,7 +193,8 @@ def no2_traffic_correlation_from(aq_stations: DataFrame, aq_blocks: DataFrame,
 
 def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     use_utc(spark)
-    return read_table(spark, root, "aq_stations"), read_table(spark, root, "aq_blocks")
+    return (read_table(spark, root, "aq_stations"),
+            read_payloads(spark, root, "aq_blocks", "station_id", "year"))
 
 
 def air_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -296,24 +297,22 @@ def station_profiles(readings: DataFrame) -> DataFrame:
     """Shape of each station's concentrations: for every component, the mean
     by local weekday (7 values) and by month (12 values), each divided by the
     station-component mean so that only the shape remains. Missing slots
-    are 1 (the mean). One row per (id, component) with ``features``."""
+    are 1 (the mean). One row per (id, component) with ``features``, from a
+    single aggregation pass over the readings."""
     from pyspark.ml.functions import array_to_vector
 
     local = F.from_utc_timestamp("time", "+01:00")
-    valid = readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
-    overall = valid.groupBy("id", "component").agg(F.avg("value").alias("_m"),
-                                                   F.count(F.lit(1)).alias("n_values"))
-    by_dow = (valid.groupBy("id", "component", ((F.dayofweek(local) + 5) % 7).alias("slot"))
-                   .agg(F.avg("value").alias("v")))
-    by_month = (valid.groupBy("id", "component", (F.month(local) + 6).alias("slot"))
-                     .agg(F.avg("value").alias("v")))
-    slots = by_dow.unionByName(by_month).join(overall, ["id", "component"])
-    shaped = slots.withColumn("r", F.try_divide(F.col("v"), F.when(F.col("_m") != 0, F.col("_m"))))
-    vec = (shaped.groupBy("id", "component", "n_values")
-                 .agg(F.map_from_entries(F.collect_list(F.struct("slot", "r"))).alias("_m")))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(18)),
-                      lambda i: F.coalesce(F.try_element_at("_m", i), F.lit(1.0)))
-    return vec.select("id", "component", "n_values", array_to_vector(arr).alias("features"))
+    valid = (readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
+                     .withColumn("_dow", (F.dayofweek(local) + 5) % 7)
+                     .withColumn("_mon", F.month(local)))
+    slots = ([F.avg(F.when(F.col("_dow") == d, F.col("value"))).alias(f"d{d}") for d in range(7)]
+             + [F.avg(F.when(F.col("_mon") == m, F.col("value"))).alias(f"m{m}") for m in range(1, 13)])
+    agg = valid.groupBy("id", "component").agg(F.avg("value").alias("_mean"),
+                                                F.count(F.lit(1)).alias("n_values"), *slots)
+    names = [f"d{d}" for d in range(7)] + [f"m{m}" for m in range(1, 13)]
+    shape = F.array(*[F.coalesce(F.try_divide(F.col(n), F.when(F.col("_mean") != 0, F.col("_mean"))),
+                                 F.lit(1.0)) for n in names])
+    return agg.select("id", "component", "n_values", array_to_vector(shape).alias("features"))
 
 
 def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int = CLUSTERS,
@@ -339,6 +338,10 @@ def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int =
                         F.count(F.lit(1)).alias("n_components"),
                         F.sum("n_values").alias("n_values"))
                    .withColumn("features", array_to_vector("profile")))
+    # One row per station: cut the lineage so the k-means passes and the
+    # final assignment do not recompute the readings.
+    checkpoint_dir(per_station.sparkSession)
+    per_station = per_station.checkpoint(eager=True)
     fitted = KMeans(k=k, seed=11, predictionCol="cluster").fit(per_station)
     return fitted.transform(per_station).select(
         "id", F.col("cluster").cast("int").alias("cluster"), "n_components", "n_values", "profile")

@@ -22,23 +22,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def read_payloads(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+def read_payloads(spark: SparkSession, root: str, name: str, *keys: str) -> DataFrame:
     """Read a landed payload table whose bodies are parsed downstream.
 
     Parsing XML or JSON costs far more CPU per byte than reading it, so when
     the scan yields fewer tasks than the session's default parallelism (a
-    few small landed files), rows are hash-spread on ``key`` before parsing.
+    few small landed files), rows are hash-spread on ``keys`` before parsing.
     A large landed table already scans in many tasks and is left as it is.
     """
-    return spread_for_parsing(read_table(spark, root, name), key)
+    return spread_for_parsing(read_table(spark, root, name), *keys)
 
 
-def spread_for_parsing(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows on ``key`` when there are fewer partitions than the
-    default parallelism, so that CPU-heavy parsing uses every core."""
+def spread_for_parsing(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-spread rows on ``keys`` when there are fewer partitions than the
+    default parallelism, so that CPU-heavy parsing uses every core. When the
+    keys are those of the next aggregation, that aggregation reuses the
+    partitioning instead of shuffling again."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, key)
+        return df.repartition(parallelism, *keys)
     return df
 
 
