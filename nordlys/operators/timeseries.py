@@ -32,32 +32,60 @@ def hourly_spine(first: Column, last: Column) -> Column:
 
 
 def interpolate_linear(df: DataFrame, series: Sequence[str], x: str, y: str,
-                       out: str, x_numeric: Column | None = None) -> DataFrame:
+                       out: str, x_numeric: Column | None = None,
+                       chunk: Column | None = None) -> DataFrame:
     """Linear interpolation of ``y`` over ``x`` within each series.
 
     Between two known points a NULL becomes the straight-line value; NULLs
     after the last known point repeat it; NULLs before the first stay NULL.
     Known values never change. Uses two running frames (one ascending, one
-    descending) so the cost is linear in the series length.
+    descending), so the cost is linear in the series length.
+
+    With ``chunk`` (a column that grows with ``x``, such as the year), the
+    windows run per (series, chunk): the last known point before a chunk
+    and the first known point after it come from a small per-chunk
+    aggregate, so a very long series is split into bounded pieces instead
+    of being sorted in one task.
     """
     xn = x_numeric if x_numeric is not None else F.col(x)
-    known = F.when(F.col(y).isNotNull(), F.struct(xn.cast("double").alias("x"),
-                                                   F.col(y).cast("double").alias("y")))
-    part = Window.partitionBy(*series)
+    staged = df.withColumn("_xn", xn.cast("double")).withColumn("_yn", F.col(y).cast("double"))
+    known = F.when(F.col("_yn").isNotNull(), F.struct(F.col("_xn").alias("x"), F.col("_yn").alias("y")))
+    staged = staged.withColumn("_k", known)
+    keys = list(series)
+    if chunk is not None:
+        staged = staged.withColumn("_chunk", chunk)
+        keys = keys + ["_chunk"]
+    part = Window.partitionBy(*keys)
     asc = part.orderBy(F.col(x).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     desc = part.orderBy(F.col(x).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = (df.withColumn("_k", known)
-                .withColumn("_prev", F.last("_k", ignorenulls=True).over(asc))
-                .withColumn("_next", F.last("_k", ignorenulls=True).over(desc))
-                .withColumn("_xn", xn.cast("double")))
+    staged = (staged.withColumn("_prev", F.last("_k", ignorenulls=True).over(asc))
+                    .withColumn("_next", F.last("_k", ignorenulls=True).over(desc)))
+    if chunk is not None:
+        ends = staged.groupBy(*keys).agg(F.max_by("_k", F.when(F.col("_k").isNotNull(), F.col("_xn")))
+                                          .alias("_last"),
+                                          F.min_by("_k", F.when(F.col("_k").isNotNull(), F.col("_xn")))
+                                          .alias("_first"))
+        # One row per chunk: carry the nearest known point across chunks.
+        earlier = (Window.partitionBy(*series).orderBy(F.col("_chunk").asc())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        later = (Window.partitionBy(*series).orderBy(F.col("_chunk").desc())
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        ends = ends.select(
+            *keys,
+            F.last("_last", ignorenulls=True).over(earlier).alias("_carry_prev"),
+            F.last("_first", ignorenulls=True).over(later).alias("_carry_next"))
+        staged = (staged.join(ends, keys, "left")
+                        .withColumn("_prev", F.coalesce("_prev", "_carry_prev"))
+                        .withColumn("_next", F.coalesce("_next", "_carry_next"))
+                        .drop("_carry_prev", "_carry_next", "_chunk"))
     p, n = F.col("_prev"), F.col("_next")
     between = p.y + (n.y - p.y) * (F.col("_xn") - p.x) / (n.x - p.x)
-    filled = (F.when(F.col(y).isNotNull(), F.col(y).cast("double"))
+    filled = (F.when(F.col("_yn").isNotNull(), F.col("_yn"))
                .when(p.isNull(), F.lit(None).cast("double"))
                .when(n.isNull(), p.y)
                .when(n.x == p.x, p.y)
                .otherwise(between))
-    return staged.withColumn(out, filled).drop("_k", "_prev", "_next", "_xn")
+    return staged.withColumn(out, filled).drop("_k", "_prev", "_next", "_xn", "_yn")
 
 
 def splice(old: DataFrame, new: DataFrame, time_col: str, cutover) -> DataFrame:

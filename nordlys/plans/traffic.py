@@ -131,7 +131,8 @@ def gap_interpolation_from(road_payloads: DataFrame) -> DataFrame:
     """Linear interpolation of missing hourly volumes between known hours."""
     complete = hourly_complete_from(road_payloads)
     filled = interpolate_linear(complete, ["npra_id"], "time", "volume", "volume_filled",
-                                x_numeric=F.unix_seconds(F.col("time")))
+                                x_numeric=F.unix_seconds(F.col("time")),
+                                chunk=F.date_trunc("month", F.col("time")))
     return filled.select("npra_id", "time", "volume", "volume_filled")
 
 

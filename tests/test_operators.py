@@ -137,3 +137,16 @@ def test_lookup_required_fails_on_unknown_key(spark):
     bad = spark.createDataFrame([("B16",), ("B99",)], "code string")
     with pytest.raises(Exception):
         lookup_required(bad, code_table(spark, "psr"), "code").collect()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=1, max_size=30),
+       st.integers(1, 7))
+def test_chunked_interpolation_matches_whole_series(spark, values, width):
+    df = spark.createDataFrame([("s", i, None if v is None else float(v)) for i, v in enumerate(values)],
+                               "s string, x int, y double")
+    whole = interpolate_linear(df, ["s"], "x", "y", "f").orderBy("x").collect()
+    chunked = interpolate_linear(df, ["s"], "x", "y", "f",
+                                 chunk=F.floor(F.col("x") / width)).orderBy("x").collect()
+    for a, b in zip(whole, chunked):
+        assert (a.f is None and b.f is None) or abs(a.f - b.f) < 1e-9
