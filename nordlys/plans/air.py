@@ -34,11 +34,6 @@ CHECKPOINT_SCHEMA = StructType([
     StructField("component", StringType()), StructField("time", TimestampType()),
     StructField("id", LongType()), StructField("year", LongType()),
 ])
-READING_SCHEMA = StructType([
-    StructField("value", DoubleType()), StructField("qualityControlled", BooleanType()),
-    StructField("component", StringType()), StructField("id", LongType()),
-    StructField("time", TimestampType()),
-])
 
 
 def air_stations_from(aq_stations: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from nordlys.functions import clean_double, count_where, day_at_offset, parse_ti
     safe_ratio, split_unit_label, utc_text, year_start
 from nordlys.operators.payloads import EDGE_COUNT_SCHEMA, market_points, parse_market, \
     parse_traffic
-from nordlys.operators.relational import pick_per_key
 from nordlys.session import output_dir, use_utc
 from nordlys.sources import read_payloads, read_table, write_csv, write_monthly_csv
 

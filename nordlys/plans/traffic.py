@@ -386,9 +386,10 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
 
     Writes the station table (with its id), the request windows and the
     still-pending windows (the resume point of a download run), then appends
-    hourly totals and length-range rows whose keys are not yet loaded. A
-    rerun on the same input appends nothing; a run after more responses land
-    appends exactly the new keys. Returns the hourly total table.
+    hourly totals and length-range rows whose keys are not yet loaded, and
+    exports both tables as CSV. A rerun on the same input appends nothing; a
+    run after more responses land appends exactly the new keys. Returns the
+    hourly total table.
     """
     use_utc(spark)
     out = out or output_dir(spark, "traffic", root)
@@ -409,15 +410,16 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     totals_path = os.path.join(out, "hourly_volume")
     append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage"),
                     totals_path, ["npra_id", "time"])
+    lengths_path = os.path.join(out, "hourly_volume_by_length")
     append_new_keys(spark, length_rows(hours).select("npra_id", "time", "length", "volume", "coverage"),
-                    os.path.join(out, "hourly_volume_by_length"), ["npra_id", "time", "length"])
+                    lengths_path, ["npra_id", "time", "length"])
+    # CSV exports of both tables; labels such as "[5.6,7.6)" contain the
+    # separator and are quoted by the writer.
+    write_csv(spark.read.parquet(totals_path), os.path.join(out, "csv", "hourly_volume"))
+    write_csv(spark.read.parquet(lengths_path), os.path.join(out, "csv", "hourly_volume_by_length"))
     return spark.read.parquet(totals_path).select("npra_id", "time", "volume", "coverage")
 
 
-def write_length_csv(df: DataFrame, path: str) -> None:
-    """CSV of length rows; labels such as ``[5.6,7.6)`` are quoted by the writer."""
-    write_csv(df, path)
-
 
 # ------------------------------------------------------ learned patterns
 

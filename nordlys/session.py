@@ -9,7 +9,6 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,8 +78,3 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
         return os.path.join(root, job)
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return os.path.join(root, job, digest)
-
-
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job`` under the output root."""
-    return os.path.join(output_dir(spark, job), uuid.uuid4().hex)

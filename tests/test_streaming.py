@@ -99,6 +99,9 @@ def test_traffic_full_run_is_idempotent(spark, scratch_dir):
     assert first == second == traffic.traffic_volume(spark, root).count()
     lengths = spark.read.parquet(os.path.join(out, "hourly_volume_by_length"))
     assert lengths.count() == traffic.traffic_volume_by_length(spark, root).count()
+    exported = spark.read.option("header", True).csv(os.path.join(out, "csv", "hourly_volume_by_length"))
+    labels = {r.length for r in exported.select("length").distinct().collect()}
+    assert "[5.6,7.6)" in labels and exported.count() == lengths.count()
 
 
 def test_air_full_run_resumes_and_reruns(spark, scratch_dir):
