@@ -453,8 +453,14 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     areas = read_table(spark, root, "grid_areas")
     write_csv(area_codes_from(areas), os.path.join(out, "area_codes"))
     write_csv(request_manifest_from(areas), os.path.join(out, "request_manifest"))
-    classes = payload_classification_from(docs, read_payloads(spark, root, "road_payloads", "request_id"))
+    payloads = read_payloads(spark, root, "road_payloads", "request_id")
+    classes = payload_classification_from(docs, payloads)
     write_csv(classes.filter(F.col("feed") == "grid"), os.path.join(out, "document_classes"))
+    counts_path = os.path.join(out, "ingest_row_counts")
+    write_csv(ingest_row_counts_from(docs, payloads), counts_path)
+    counts = spark.read.schema("feed string, response_id bigint, rows bigint") \
+        .option("header", True).csv(counts_path)
+    write_csv(ingest_totals_from(counts), os.path.join(out, "ingest_totals"))
     write_csv(installed_capacity_from(docs), os.path.join(out, "installed_capacity"))
     write_csv(generation_forecast_from(docs), os.path.join(out, "generation_forecast"))
     write_csv(total_load_from(docs), os.path.join(out, "total_load"))

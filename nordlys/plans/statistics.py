@@ -402,6 +402,8 @@ POPULATION_CHECKPOINT_SCHEMA = StructType([
 def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Centrality, harmonised population with its check, then harmonised income.
 
+    Also writes the patched change log with its code snapshots and span of
+    years, and the quarantine of cells whose code is not on the valid list.
     The change log and crosswalk are built once and shared by population and
     income. Population years that already have a checkpoint under ``out``
     are not recomputed; each year's checkpoint is a compressed CSV folder and
@@ -428,4 +430,22 @@ def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None)
 
     income = income_harmonised_from(cells, changes, crosswalk=cw)
     write_csv(income, os.path.join(out, "income_panel"))
+    write_code_history(spark, root, out)
+    write_region_quarantine(spark, root, out)
     return panel
+
+
+def macro_tables_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Price-index and national-accounts job: writes the monthly index (sorted
+    by date, NULL dates last), the yearly index and quarterly GDP with
+    population as headed CSV, replacing earlier outputs. Returns the monthly
+    index as written."""
+    use_utc(spark)
+    out = out or output_dir(spark, "macro_tables", root)
+    macro = read_table(spark, root, "macro_cells")
+    monthly_path = os.path.join(out, "cpi_monthly")
+    write_csv(cpi_monthly_from(macro), monthly_path)
+    write_csv(cpi_yearly_from(macro), os.path.join(out, "cpi_yearly"))
+    write_csv(gdp_population_from(macro), os.path.join(out, "gdp_population"))
+    return (spark.read.schema("date date, cpi double").option("header", True).csv(monthly_path)
+            .orderBy(F.col("date").asc_nulls_last()))

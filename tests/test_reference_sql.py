@@ -26,6 +26,7 @@ JOBS = {
     "gdp_per_capita": statistics.gdp_per_capita,
     "region_code_validation": statistics.region_code_validation,
     "municipal_panel_run": statistics.municipal_panel_run,
+    "macro_tables_run": statistics.macro_tables_run,
     "traffic_stations": traffic.traffic_stations,
     "traffic_volume": traffic.traffic_volume,
     "traffic_volume_by_length": traffic.traffic_volume_by_length,
