@@ -49,7 +49,7 @@ _JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_recor
 def json_well_formed(body: Column, parsed: Column) -> Column:
     """True when ``body`` is well-formed JSON.
 
-    Objects are judged by the ``from_json`` parse itself; a top-level array
+    Objects are checked by the ``from_json`` parse itself; a top-level array
     (which an object schema reports as corrupt) is checked with a variant
     parse instead.
     """
@@ -218,3 +218,46 @@ def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = Fals
     return (points.withColumn("timestamp", F.timestamp_add(
                 "MINUTE", (F.col("position") - 1) * F.col("step_minutes"), F.col("start")))
                   .drop("pt", "start"))
+
+
+# ------------------------------------------------------ tables in payloads
+
+def csv_payload_rows(payloads: DataFrame, body: str, columns: list[str],
+                     keep: list[str] | None = None) -> DataFrame:
+    """Rows of headed CSV text held in a payload column, all values as text.
+
+    Published statistics come as CSV text (long form: dimension columns and
+    a value column). Each line after the header becomes a row; the header
+    names are replaced by ``columns``, so every value is read as a string
+    (codes such as ``0301`` keep their zeros). Blank lines are skipped. The
+    line position is kept as ``line`` to preserve the published order.
+    """
+    keep = keep or []
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    lines = payloads.select(*keep, F.posexplode(F.split(F.col(body), r"\r?\n")).alias("line", "text"))
+    rows = lines.filter((F.col("line") > 0) & (F.length(F.trim("text")) > 0))
+    parsed = rows.select(*keep, "line", F.from_csv("text", schema).alias("r"))
+    return parsed.select(*keep, "line", *[F.col(f"r.`{c}`").alias(c) for c in columns])
+
+
+def json_records(payloads: DataFrame, body: str, record_schema: str, path: str | None = None,
+                 keep: list[str] | None = None) -> DataFrame:
+    """One row per element of a JSON array, at the root or under ``path``.
+
+    ``record_schema`` is the DDL of one element; ``path`` is a dotted path of
+    object fields leading to the array (for example ``correspondenceItems``).
+    """
+    keep = keep or []
+    array_type = f"array<struct<{record_schema}>>"
+    if path:
+        parts = path.split(".")
+        inner = array_type
+        for part in reversed(parts[1:]):
+            inner = f"struct<`{part}`: {inner}>"
+        parsed = F.from_json(F.col(body), f"`{parts[0]}` {inner}")
+        arr = parsed
+        for part in parts:
+            arr = arr[part]
+    else:
+        arr = F.from_json(F.col(body), array_type)
+    return payloads.select(*keep, F.inline(arr))

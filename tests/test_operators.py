@@ -150,3 +150,28 @@ def test_chunked_interpolation_matches_whole_series(spark, values, width):
                                  chunk=F.floor(F.col("x") / width)).orderBy("x").collect()
     for a, b in zip(whole, chunked):
         assert (a.f is None and b.f is None) or abs(a.f - b.f) < 1e-9
+
+
+def test_csv_payload_rows_keep_codes_as_text(spark):
+    from nordlys.operators.payloads import csv_payload_rows
+
+    # Made-up statistics response in long CSV form.
+    body = '"region","age","year","value"\r\n"0301","105+","2020","12"\n\n"03","000","2020","."\n'
+    df = spark.createDataFrame([("07459", body)], "table_id string, body string")
+    rows = csv_payload_rows(df, "body", ["Region", "Alder", "Tid", "value"], keep=["table_id"]).collect()
+    assert [(r.Region, r.Alder, r.Tid, r.value) for r in rows] == [
+        ("0301", "105+", "2020", "12"), ("03", "000", "2020", ".")]
+    assert rows[0].line < rows[1].line
+
+
+def test_json_records_under_path(spark):
+    from nordlys.operators.payloads import json_records
+
+    # Made-up correspondence document.
+    body = '{"correspondenceItems": [{"sourceCode": "0301", "targetCode": "01"}, {"sourceCode": "1101"}]}'
+    df = spark.createDataFrame([(1, body), (2, "[]")], "id int, body string")
+    rows = json_records(df, "body", "sourceCode string, targetCode string", "correspondenceItems",
+                        keep=["id"]).collect()
+    assert [(r.id, r.sourceCode, r.targetCode) for r in rows] == [(1, "0301", "01"), (1, "1101", None)]
+    root = spark.createDataFrame([(3, '[{"sourceCode": "5001"}]')], "id int, body string")
+    assert [r.sourceCode for r in json_records(root, "body", "sourceCode string").collect()] == ["5001"]
