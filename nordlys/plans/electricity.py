@@ -529,7 +529,7 @@ def load_forecast_model_from(load: DataFrame, test_share: float = FORECAST_TEST_
     assembler = VectorAssembler(
         inputCols=["zone_mean", "zone_hour_mean", "lag_day_f", "lag_week_f", "has_lag",
                    "hour", "weekday", "month"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="Actual", maxIter=20, maxDepth=2, seed=7)
+    gbt = GBTRegressor(featuresCol="features", labelCol="Actual", maxIter=10, maxDepth=2, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(feats.filter(F.col("split") == "train"))
     scored = model.transform(feats)
     return scored.select("bzn", "datetime", "split", F.col("Actual").alias("actual"),

@@ -97,21 +97,17 @@ def write_partitioned_checkpoints(df: DataFrame, path: str, keys: list[str],
                                   fmt: str = "csv") -> None:
     """Write one compressed file per unit (distinct ``keys``) under ``path``.
 
-    Dynamic partition overwrite replaces only the units present in ``df``, so
-    a rerun never duplicates a unit. Rows of a unit go to one task, so each
-    unit folder holds a single file.
+    Callers pass only units that are not written yet (see
+    ``done_partitions``), so the rows are appended as new unit folders and
+    no existing folder is touched or renamed. Rows of a unit go to one task,
+    so each unit folder holds a single file; the commit protocol keeps the
+    units of a failed job invisible.
     """
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        w = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
-        if fmt == "csv":
-            w.option("header", True).option("compression", "gzip").csv(path)
-        else:
-            w.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    w = df.repartition(*keys).write.mode("append").partitionBy(*keys)
+    if fmt == "csv":
+        w.option("header", True).option("compression", "gzip").csv(path)
+    else:
+        w.parquet(path)
 
 
 def read_csv_parts(spark: SparkSession, path: str, schema: StructType,
@@ -134,11 +130,12 @@ def compact_checkpoints(spark: SparkSession, parts_path: str, schema: StructType
     """Consolidate all checkpoint parts into one Parquet and one CSV table.
 
     The union is written to Parquet first and the CSV is produced from that
-    Parquet copy, so both hold exactly the same rows.
+    Parquet copy, so both hold exactly the same rows. ``sort_cols`` order
+    the rows inside each output file.
     """
     parts = read_csv_parts(spark, parts_path, schema, glob="*.csv.gz")
     cols = [f.name for f in schema.fields]
-    parts.select(*cols).repartitionByRange(*sort_cols).write.mode("overwrite").parquet(parquet_path)
+    parts.select(*cols).sortWithinPartitions(*sort_cols).write.mode("overwrite").parquet(parquet_path)
     consolidated = spark.read.parquet(parquet_path)
     write_csv(consolidated, csv_path)
     return consolidated
