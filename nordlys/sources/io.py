@@ -38,8 +38,13 @@ def spread_for_parsing(df: DataFrame, *keys: str) -> DataFrame:
     default parallelism, so that CPU-heavy parsing uses every core. When the
     keys are those of the next aggregation, that aggregation reuses the
     partitioning instead of shuffling again."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): keep the scan as is.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism, *keys)
     return df
 
