@@ -136,12 +136,12 @@ def monthly_component_stats_from(aq_stations: DataFrame, aq_blocks: DataFrame) -
 
 def component_quantiles_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFrame:
     """Approximate median and 98th percentile per component and year
-    (``percentile_approx``, rank error at most 0.01% of the group)."""
+    (``percentile_approx``, rank error at most 0.1% of the group)."""
     readings = _valid_readings(aq_stations, aq_blocks)
     return (readings.groupBy("component", F.year(day_at_offset("time")).alias("year"))
                     .agg(F.count(F.lit(1)).alias("n_values"),
-                         F.percentile_approx("value", 0.5, 10000).alias("p50"),
-                         F.percentile_approx("value", 0.98, 10000).alias("p98")))
+                         F.percentile_approx("value", 0.5, 1000).alias("p50"),
+                         F.percentile_approx("value", 0.98, 1000).alias("p98")))
 
 
 def data_capture_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFrame:

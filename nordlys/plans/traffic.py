@@ -237,26 +237,31 @@ def per_capita_from(road_points: DataFrame, road_payloads: DataFrame,
 def hourly_quantiles_from(road_payloads: DataFrame) -> DataFrame:
     """Approximate median and 95th percentile of hourly volume.
 
-    ``percentile_approx`` at accuracy 10000 bounds the rank error by 0.01% of
+    ``percentile_approx`` at accuracy 1000 bounds the rank error by 0.1% of
     the group size; it aggregates partially on the map side, so large groups
     are merged from sketches instead of being sorted in one task.
     """
     hours = _local_hours(road_payloads).filter(F.col("volume").isNotNull())
     return (hours.groupBy("npra_id", F.year("day").alias("year"))
                  .agg(F.count(F.lit(1)).alias("n_hours"),
-                      F.percentile_approx("volume", 0.5, 10000).cast("bigint").alias("p50"),
-                      F.percentile_approx("volume", 0.95, 10000).cast("bigint").alias("p95")))
+                      F.percentile_approx("volume", 0.5, 1000).cast("bigint").alias("p50"),
+                      F.percentile_approx("volume", 0.95, 1000).cast("bigint").alias("p95")))
 
 
 def distinct_points_approx_from(road_points: DataFrame, road_payloads: DataFrame) -> DataFrame:
-    """Approximate distinct reporting points per municipality and month (HLL++)."""
+    """Approximate distinct reporting points per municipality and month.
+
+    HLL++ at 2% relative standard deviation keeps the 5% bound at 2.5 sigma
+    with a 4096-register sketch per group; small counts use linear counting,
+    which is exact in practice.
+    """
     stations = (traffic_stations_from(road_points).filter(F.col("municipality").isNotNull())
                 .select("npra_id", F.lpad(F.col("municipality").cast("string"), 4, "0").alias("code")))
     hours = (_local_hours(road_payloads).filter(F.col("volume").isNotNull())
              .select("npra_id", F.trunc("day", "month").alias("month")))
     return (hours.join(stations, "npra_id", "inner")
                  .groupBy("code", "month")
-                 .agg(F.approx_count_distinct("npra_id", 0.01).alias("points_approx")))
+                 .agg(F.approx_count_distinct("npra_id", 0.02).alias("points_approx")))
 
 
 def completeness_from(road_payloads: DataFrame) -> DataFrame:
@@ -438,12 +443,12 @@ def weekly_pattern(hours: DataFrame) -> DataFrame:
     volume and the median absolute deviation from it (both by sketch)."""
     slots = _local_slots(hours.filter(F.col("volume").isNotNull()))
     med = (slots.groupBy("npra_id", "weekday", "hour")
-                .agg(F.percentile_approx("volume", 0.5, 10000).alias("expected"),
+                .agg(F.percentile_approx("volume", 0.5, 1000).alias("expected"),
                      F.count(F.lit(1)).alias("n_slot")))
     dev = (slots.join(med, ["npra_id", "weekday", "hour"])
                 .withColumn("_d", F.abs(F.col("volume") - F.col("expected")))
                 .groupBy("npra_id", "weekday", "hour")
-                .agg(F.percentile_approx("_d", 0.5, 10000).alias("mad")))
+                .agg(F.percentile_approx("_d", 0.5, 1000).alias("mad")))
     return med.join(dev, ["npra_id", "weekday", "hour"])
 
 
