@@ -118,8 +118,12 @@ def resume_slice_from(stations: DataFrame, n: int = RESUME_AFTER) -> DataFrame:
 # --------------------------------------------------------------- gaps
 
 def hourly_complete_from(road_payloads: DataFrame) -> DataFrame:
+    return hourly_complete_from_hours(traffic_volume_from(road_payloads))
+
+
+def hourly_complete_from_hours(hours: DataFrame) -> DataFrame:
     """Each point's hours on a complete hourly spine; missing hours are explicit."""
-    hours = traffic_volume_from(road_payloads)
+    hours = hours.select("npra_id", "time", "volume", "coverage")
     bounds = hours.groupBy("npra_id").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
     spine = bounds.select("npra_id", F.explode(hourly_spine(F.col("lo"), F.col("hi"))).alias("time"))
     return (spine.join(hours.withColumn("present", F.lit(True)), ["npra_id", "time"], "left")
@@ -128,8 +132,12 @@ def hourly_complete_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def gap_interpolation_from(road_payloads: DataFrame) -> DataFrame:
+    return gap_interpolation_from_hours(traffic_volume_from(road_payloads))
+
+
+def gap_interpolation_from_hours(hours: DataFrame) -> DataFrame:
     """Linear interpolation of missing hourly volumes between known hours."""
-    complete = hourly_complete_from(road_payloads)
+    complete = hourly_complete_from_hours(hours)
     filled = interpolate_linear(complete, ["npra_id"], "time", "volume", "volume_filled",
                                 x_numeric=F.unix_seconds(F.col("time")),
                                 chunk=F.date_trunc("month", F.col("time")))
@@ -156,8 +164,9 @@ def payload_rerun_audit_from(road_payloads: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- indicators
 
-def _local_hours(road_payloads: DataFrame) -> DataFrame:
-    return hourly_rows_from(road_payloads).withColumn("day", local_date_of_iso("from_text"))
+def _local_hours(hours: DataFrame) -> DataFrame:
+    """Hourly rows with the local date written in their ``from`` text."""
+    return hours.withColumn("day", local_date_of_iso("from_text"))
 
 
 def daily_totals_from_hours(hours: DataFrame) -> DataFrame:
@@ -183,8 +192,12 @@ def _hours_in_local_day(day) -> F.Column:
 
 
 def aadt_from(road_payloads: DataFrame) -> DataFrame:
+    return aadt_from_hours(hourly_rows_from(road_payloads))
+
+
+def aadt_from_hours(hourly: DataFrame) -> DataFrame:
     """Annual average daily traffic over complete local days."""
-    hours = _local_hours(road_payloads)
+    hours = _local_hours(hourly)
     good = F.col("volume").isNotNull() & (F.col("coverage") == 1.0)
     days = (hours.groupBy("npra_id", "day")
                  .agg(count_where(good).alias("good"), F.count(F.lit(1)).alias("n"),
@@ -196,8 +209,15 @@ def aadt_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def heavy_vehicle_share_from(road_payloads: DataFrame) -> DataFrame:
-    """Monthly share of vehicles of 5.6 m and over (complementary ranges only)."""
-    rows = length_rows(hourly_rows_from(road_payloads, with_lengths=True))
+    return heavy_vehicle_share_from_lengths(length_rows(hourly_rows_from(road_payloads,
+                                                                         with_lengths=True)))
+
+
+def heavy_vehicle_share_from_lengths(rows: DataFrame) -> DataFrame:
+    """Monthly share of vehicles of 5.6 m and over (complementary ranges only).
+
+    ``rows`` are length-range rows with ``npra_id, time, from_text, length,
+    volume``."""
     two = rows.filter(F.col("length").isin(SHORT_RANGE, LONG_RANGE))
     per_hour = (two.groupBy("npra_id", "time", "from_text")
                    .agg(F.sum(F.when(F.col("length") == SHORT_RANGE, F.col("volume"))).alias("s"),
@@ -214,10 +234,16 @@ def heavy_vehicle_share_from(road_payloads: DataFrame) -> DataFrame:
 
 def per_capita_from(road_points: DataFrame, road_payloads: DataFrame,
                     region_cells: DataFrame) -> DataFrame:
+    return per_capita_from_hours(traffic_stations_from(road_points),
+                                 hourly_rows_from(road_payloads), region_cells)
+
+
+def per_capita_from_hours(stations: DataFrame, hourly: DataFrame,
+                          region_cells: DataFrame) -> DataFrame:
     """Yearly traffic volume per municipality against its population."""
-    stations = (traffic_stations_from(road_points).filter(F.col("municipality").isNotNull())
+    stations = (stations.filter(F.col("municipality").isNotNull())
                 .select("npra_id", F.lpad(F.col("municipality").cast("string"), 4, "0").alias("code")))
-    hours = _local_hours(road_payloads).withColumn("year", F.year("day"))
+    hours = _local_hours(hourly).withColumn("year", F.year("day"))
     per_point = (hours.groupBy("npra_id", "year").agg(F.sum("volume").alias("v"))
                       .join(stations, "npra_id", "inner"))
     traffic = per_point.groupBy("code", "year").agg(
@@ -235,13 +261,17 @@ def per_capita_from(road_points: DataFrame, road_payloads: DataFrame,
 
 
 def hourly_quantiles_from(road_payloads: DataFrame) -> DataFrame:
+    return hourly_quantiles_from_hours(hourly_rows_from(road_payloads))
+
+
+def hourly_quantiles_from_hours(hourly: DataFrame) -> DataFrame:
     """Approximate median and 95th percentile of hourly volume.
 
     ``percentile_approx`` at accuracy 1000 bounds the rank error by 0.1% of
     the group size; it aggregates partially on the map side, so large groups
     are merged from sketches instead of being sorted in one task.
     """
-    hours = _local_hours(road_payloads).filter(F.col("volume").isNotNull())
+    hours = _local_hours(hourly).filter(F.col("volume").isNotNull())
     return (hours.groupBy("npra_id", F.year("day").alias("year"))
                  .agg(F.count(F.lit(1)).alias("n_hours"),
                       F.percentile_approx("volume", 0.5, 1000).cast("bigint").alias("p50"),
@@ -249,15 +279,20 @@ def hourly_quantiles_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def distinct_points_approx_from(road_points: DataFrame, road_payloads: DataFrame) -> DataFrame:
+    return distinct_points_from_hours(traffic_stations_from(road_points),
+                                      hourly_rows_from(road_payloads))
+
+
+def distinct_points_from_hours(stations: DataFrame, hourly: DataFrame) -> DataFrame:
     """Approximate distinct reporting points per municipality and month.
 
     HLL++ at 2% relative standard deviation keeps the 5% bound at 2.5 sigma
     with a 4096-register sketch per group; small counts use linear counting,
     which is exact in practice.
     """
-    stations = (traffic_stations_from(road_points).filter(F.col("municipality").isNotNull())
+    stations = (stations.filter(F.col("municipality").isNotNull())
                 .select("npra_id", F.lpad(F.col("municipality").cast("string"), 4, "0").alias("code")))
-    hours = (_local_hours(road_payloads).filter(F.col("volume").isNotNull())
+    hours = (_local_hours(hourly).filter(F.col("volume").isNotNull())
              .select("npra_id", F.trunc("day", "month").alias("month")))
     return (hours.join(stations, "npra_id", "inner")
                  .groupBy("code", "month")
@@ -265,7 +300,11 @@ def distinct_points_approx_from(road_points: DataFrame, road_payloads: DataFrame
 
 
 def completeness_from(road_payloads: DataFrame) -> DataFrame:
-    hours = traffic_volume_from(road_payloads)
+    return completeness_from_hours(hourly_rows_from(road_payloads))
+
+
+def completeness_from_hours(hours: DataFrame) -> DataFrame:
+    """Span of each point's hourly data and the share of its hours present."""
     agg = hours.groupBy("npra_id").agg(F.min("time").alias("first_time"),
                                        F.max("time").alias("last_time"),
                                        F.count(F.lit(1)).alias("hours_present"))
@@ -275,8 +314,12 @@ def completeness_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def weekly_profile_from(road_payloads: DataFrame) -> DataFrame:
+    return weekly_profile_from_hours(hourly_rows_from(road_payloads))
+
+
+def weekly_profile_from_hours(hourly: DataFrame) -> DataFrame:
     """Mean hourly volume by local weekday (1 = Monday) and clock hour."""
-    hours = hourly_rows_from(road_payloads).filter(F.col("volume").isNotNull())
+    hours = hourly.filter(F.col("volume").isNotNull())
     wall = local_wall_time_of_iso("from_text")
     staged = hours.select("npra_id", "volume",
                           F.year(wall).alias("year"),
@@ -287,8 +330,12 @@ def weekly_profile_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def daily_volume_at_offset(road_payloads: DataFrame) -> DataFrame:
+    return daily_volume_from_hours(hourly_rows_from(road_payloads))
+
+
+def daily_volume_from_hours(hourly: DataFrame) -> DataFrame:
     """Daily sum of non-null volume per point, days at UTC+01:00."""
-    hours = traffic_volume_from(road_payloads).filter(F.col("volume").isNotNull())
+    hours = hourly.filter(F.col("volume").isNotNull())
     return (hours.groupBy("npra_id", day_at_offset("time").alias("day"))
                  .agg(F.sum("volume").alias("volume")))
 
@@ -391,8 +438,9 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
 
     Writes the station table (with its id), the request windows and the
     still-pending windows (the resume point of a download run), then appends
-    hourly totals and length-range rows whose keys are not yet loaded, and
-    exports both tables as CSV. A rerun on the same input appends nothing; a
+    hourly totals and length-range rows whose keys are not yet loaded (with
+    the hour's ``from`` text, so the ``*_from_hours`` indicators can run on
+    the stored tables without parsing again), and exports both tables as CSV. A rerun on the same input appends nothing; a
     run after more responses land appends exactly the new keys. Returns the
     hourly total table.
     """
@@ -413,15 +461,18 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     checkpoint_dir(spark)
     hours = hourly_rows_from(payloads, with_lengths=True).checkpoint(eager=True)
     totals_path = os.path.join(out, "hourly_volume")
-    append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage"),
+    append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage", "from_text"),
                     totals_path, ["npra_id", "time"])
     lengths_path = os.path.join(out, "hourly_volume_by_length")
-    append_new_keys(spark, length_rows(hours).select("npra_id", "time", "length", "volume", "coverage"),
+    append_new_keys(spark, length_rows(hours).select("npra_id", "time", "length", "volume", "coverage",
+                                                     "from_text"),
                     lengths_path, ["npra_id", "time", "length"])
     # CSV exports of both tables; labels such as "[5.6,7.6)" contain the
     # separator and are quoted by the writer.
-    write_csv(spark.read.parquet(totals_path), os.path.join(out, "csv", "hourly_volume"))
-    write_csv(spark.read.parquet(lengths_path), os.path.join(out, "csv", "hourly_volume_by_length"))
+    write_csv(spark.read.parquet(totals_path).select("npra_id", "time", "volume", "coverage"),
+              os.path.join(out, "csv", "hourly_volume"))
+    write_csv(spark.read.parquet(lengths_path).select("npra_id", "time", "length", "volume", "coverage"),
+              os.path.join(out, "csv", "hourly_volume_by_length"))
     return spark.read.parquet(totals_path).select("npra_id", "time", "volume", "coverage")
 
 

@@ -125,3 +125,21 @@ def test_compaction_rejects_reordered_header(spark, scratch_dir):
         f.write("component,value,qualityControlled,time\nNO2,1.0,true,2000-01-01T00:00:00.000Z\n")
     with pytest.raises(Exception):
         air.compact(spark, os.path.join(out, "checkpoints"), os.path.join(scratch_dir, "again"))
+
+
+def test_indicators_run_on_stored_hourly_tables(spark, scratch_dir):
+    root = data_root("sf0.01")
+    out = os.path.join(scratch_dir, "traffic")
+    traffic.traffic_full_run(spark, root, out)
+    stored = spark.read.parquet(os.path.join(out, "hourly_volume"))
+    lengths = spark.read.parquet(os.path.join(out, "hourly_volume_by_length"))
+    assert_same_rows(traffic.aadt_from_hours(stored), traffic.traffic_aadt(spark, root).collect(), "aadt")
+    assert_same_rows(traffic.weekly_profile_from_hours(stored),
+                     traffic.traffic_weekly_profile(spark, root).collect(), "weekly")
+    assert_same_rows(traffic.heavy_vehicle_share_from_lengths(lengths),
+                     traffic.heavy_vehicle_share(spark, root).collect(), "heavy")
+    streamed = os.path.join(scratch_dir, "stream")
+    ingest.ingest_traffic(spark, f"{root}/road_payloads.parquet", streamed)
+    hourly = spark.read.parquet(os.path.join(streamed, "hourly"))
+    assert_same_rows(traffic.completeness_from_hours(hourly),
+                     traffic.traffic_completeness(spark, root).collect(), "completeness")
