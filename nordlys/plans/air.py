@@ -123,8 +123,12 @@ def limit_exceedances_from(daily: DataFrame, component: str = LIMIT_COMPONENT,
 
 
 def monthly_component_stats_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFrame:
+    return monthly_stats_from_readings(aq_stations, air_measurements_from(aq_stations, aq_blocks))
+
+
+def monthly_stats_from_readings(aq_stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Monthly statistics per municipality and component over its stations."""
-    readings = _valid_readings(aq_stations, aq_blocks)
+    readings = readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
     muni = aq_stations.select("id", "municipality")
     month = F.trunc(day_at_offset("time"), "month")
     return (readings.join(muni, "id", "left")
@@ -135,9 +139,13 @@ def monthly_component_stats_from(aq_stations: DataFrame, aq_blocks: DataFrame) -
 
 
 def component_quantiles_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFrame:
+    return quantiles_from_readings(air_measurements_from(aq_stations, aq_blocks))
+
+
+def quantiles_from_readings(readings: DataFrame) -> DataFrame:
     """Approximate median and 98th percentile per component and year
     (``percentile_approx``, rank error at most 0.1% of the group)."""
-    readings = _valid_readings(aq_stations, aq_blocks)
+    readings = readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
     return (readings.groupBy("component", F.year(day_at_offset("time")).alias("year"))
                     .agg(F.count(F.lit(1)).alias("n_values"),
                          F.percentile_approx("value", 0.5, 1000).alias("p50"),
@@ -145,8 +153,12 @@ def component_quantiles_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> Da
 
 
 def data_capture_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFrame:
+    return data_capture_from_readings(aq_stations, air_measurements_from(aq_stations, aq_blocks))
+
+
+def data_capture_from_readings(aq_stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Readings received against readings expected at the station's time step."""
-    readings = _valid_readings(aq_stations, aq_blocks)
+    readings = readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
     counts = (readings.groupBy("id", "component", F.year(day_at_offset("time")).alias("year"))
                       .agg(F.count(F.lit(1)).alias("n_values")))
     steps = aq_stations.select("id", "timestep")

@@ -143,3 +143,13 @@ def test_indicators_run_on_stored_hourly_tables(spark, scratch_dir):
     hourly = spark.read.parquet(os.path.join(streamed, "hourly"))
     assert_same_rows(traffic.completeness_from_hours(hourly),
                      traffic.traffic_completeness(spark, root).collect(), "completeness")
+
+
+def test_air_indicators_run_on_consolidated_readings(spark, scratch_dir):
+    root = data_root("sf0.01")
+    readings = air.air_compaction(spark, root, os.path.join(scratch_dir, "air"))
+    stations = spark.read.parquet(f"{root}/aq_stations.parquet")
+    assert_same_rows(air.data_capture_from_readings(stations, readings),
+                     air.air_data_capture(spark, root).collect(), "capture")
+    assert_same_rows(air.monthly_stats_from_readings(stations, readings),
+                     air.air_monthly_component_stats(spark, root).collect(), "monthly")
