@@ -153,7 +153,8 @@ _XML_OPTS = {"ignoreNamespace": "true", "mode": "PERMISSIVE",
              "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Root element of an acknowledgement ("no data") document, with or without a
-# namespace prefix.
+# namespace prefix. The pattern is anchored at the start of the body, so the
+# match over the whole text stops right after the root tag.
 _ACK_ROOT = r"^\s*(<\?xml[^>]*\?>)?\s*<([A-Za-z_][\w.-]*:)?Acknowledgement_MarketDocument[\s/>]"
 
 
@@ -166,11 +167,10 @@ def parse_market(docs: DataFrame) -> DataFrame:
     (``max_by`` skips NULL orderings) or in ``market_points``, not with a
     filter.
     """
-    head = F.substring(F.col("body"), 1, 512)
     staged = docs.withColumn("doc", F.from_xml(F.col("body"), MARKET_SCHEMA, _XML_OPTS))
     well_formed = (F.length(F.trim("body")) > 0) & F.col("doc._corrupt_record").isNull()
     return (staged.withColumn("well_formed", well_formed)
-                  .withColumn("is_ack", head.rlike(_ACK_ROOT))
+                  .withColumn("is_ack", F.col("body").rlike(_ACK_ROOT))
                   .withColumn("counting", (F.col("status") == 200) & F.col("well_formed")
                               & ~F.col("is_ack")))
 
