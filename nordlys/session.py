@@ -13,6 +13,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.nordlys.outputDir"
+# Version of the layout of job output tables; part of every output folder
+# name, so tables written by an older layout are never appended to.
+OUTPUT_LAYOUT = "layout2"
 
 
 def build_session(master: str = "local[*]", app: str = "nordlys",
@@ -77,4 +80,4 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     if source is None:
         return os.path.join(root, job)
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(root, job, digest)
+    return os.path.join(root, job, f"{OUTPUT_LAYOUT}-{digest}")
