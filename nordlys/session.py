@@ -52,17 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     mode, where it is often unset, a fresh folder is created for this session.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    current = sc.getConf().get("spark.checkpoint.dir", None)
     if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
+        sc.setCheckpointDir(current)
+        return sc.getCheckpointDir() or current
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
     path = tempfile.mkdtemp(prefix="nordlys-ckpt-")
     sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return sc.getCheckpointDir() or path
 
 
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
