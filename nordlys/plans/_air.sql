@@ -12,10 +12,10 @@ in_manifest AS (
     WHERE EXISTS (SELECT 1 FROM manifest m WHERE m.station_id = b.station_id AND m.year = b.year)
 ),
 counting AS (
-    SELECT DISTINCT station_id, year, fetched_at, component, "values"
-    FROM in_manifest b
-    WHERE fetched_at = (SELECT min(fetched_at) FROM in_manifest x
-                        WHERE x.station_id = b.station_id AND x.year = b.year)
+    SELECT station_id, year, fetched_at, component, "values"
+    FROM (SELECT DISTINCT * FROM in_manifest b
+          WHERE fetched_at = (SELECT min(fetched_at) FROM in_manifest x
+                              WHERE x.station_id = b.station_id AND x.year = b.year))
 ),
 readings AS (
     SELECT v.value AS value, v.qualityControlled AS qualityControlled, component,

@@ -56,15 +56,15 @@ def counting_blocks_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFr
     """Blocks of the earliest landing of each manifest station-year, once each.
 
     The earliest landing per station-year is found with an aggregate on the
-    light key columns and joined back; identical landed rows collapse with
-    a distinct.
+    light key columns and joined back; landed rows identical in every column
+    collapse with a distinct.
     """
     manifest = manifest_from(aq_stations)
     blocks = aq_blocks.join(manifest, ["station_id", "year"], "left_semi")
     first = blocks.groupBy("station_id", "year").agg(F.min("fetched_at").alias("fetched_at"))
     return (blocks.join(first, ["station_id", "year", "fetched_at"], "left_semi")
-                  .select("station_id", "year", "fetched_at", "component", "values")
-                  .distinct())
+                  .distinct()
+                  .select("station_id", "year", "fetched_at", "component", "values"))
 
 
 def readings_from_blocks(blocks: DataFrame, keep_year: bool = False) -> DataFrame:

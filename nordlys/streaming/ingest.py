@@ -264,8 +264,9 @@ def ingest_air(spark: SparkSession, stations_path: str, source: str, out: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         stations = spark.read.parquet(stations_path)
         manifest = air_plans.manifest_from(stations)
-        rows = (batch.join(manifest, ["station_id", "year"], "left_semi")
-                     .select("station_id", "year", "fetched_at", "component", "values"))
+        # All landed columns are kept, so that only rows identical in every
+        # column collapse.
+        rows = batch.join(manifest, ["station_id", "year"], "left_semi")
         merge_partitions(rows, blocks_path, "year", _first_landing_blocks)
 
     progress = os.path.join(out, "_progress")

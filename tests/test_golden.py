@@ -93,3 +93,26 @@ def test_population_splice(spark):
     rows = statistics.gdp_population_from(macro).orderBy("time").collect()
     assert [r.population for r in rows] == [100.0, 110.0, 120.0, 130.0, 140.0, 150.0]
     assert rows[0].time == dt.date(1996, 10, 1) and rows[0].gdp_mainland is None
+
+
+def test_air_rows_differing_in_any_column_both_count(spark):
+    stations = spark.createDataFrame(
+        [(1, "S1", "2020-06-01T00:00:00Z", "2020-07-01T00:00:00Z")],
+        "id bigint, station string, firstMeasurment string, lastMeasurment string")
+    v = "array<struct<fromTime: string, toTime: string, value: double, qualityControlled: boolean>>"
+    schema = (f"station_id bigint, station string, year int, fetched_at timestamp, component string, "
+              f"unit string, values {v}")
+    fetched = dt.datetime(2025, 1, 1)
+    reading = [("2020-06-02T00:00:00Z", None, 3.0, True)]
+    # Made-up landing: two blocks equal except for the unit, and one exact copy.
+    blocks = spark.createDataFrame([
+        (1, "S1", 2020, fetched, "NO2", "ug/m3", reading),
+        (1, "S1", 2020, fetched, "NO2", "ppb", reading),
+        (1, "S1", 2020, fetched, "NO2", "ppb", reading),
+    ], schema)
+    stations = stations.selectExpr("*", "null as zone", "null as municipality", "null as area",
+                                   "null as eoi", "null as type", "cast(null as double) as latitude",
+                                   "cast(null as double) as longitude", "3600 as timestep",
+                                   "true as isVisible")
+    rows = air.air_measurements_from(stations, blocks).collect()
+    assert len(rows) == 2
