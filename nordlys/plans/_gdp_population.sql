@@ -15,10 +15,11 @@ gdp AS (
            max(CASE WHEN Makrost = 'bnpb.nr23_9fn' THEN value END) AS gdp_mainland
     FROM quarters WHERE table_id = '09190' GROUP BY time
 ),
-quarterly AS (SELECT time, value AS population FROM quarters WHERE table_id = '01222'),
+quarterly AS (SELECT time, max(value) AS population FROM quarters WHERE table_id = '01222' GROUP BY time),
 yearly AS (
-    SELECT make_date(CAST(trim(Tid) AS INTEGER) - 1, 10, 1) AS time, value AS population
+    SELECT make_date(CAST(trim(Tid) AS INTEGER) - 1, 10, 1) AS time, max(value) AS population
     FROM quarters WHERE table_id = '06913' AND regexp_matches(Tid, '^\s*[+-]?[0-9]+\s*$')
+    GROUP BY 1
 ),
 override AS (SELECT * FROM quarterly WHERE time = DATE '1997-10-01'),
 placed AS (

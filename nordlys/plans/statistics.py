@@ -222,6 +222,15 @@ def _quarter_ordinal(d):
     return F.year(d) * 4 + F.quarter(d) - 1
 
 
+def _one_value_per_time(series: DataFrame) -> DataFrame:
+    """Collapse repeated cells of a series: identical values count once,
+    different values for one period are an error."""
+    return series.groupBy("time").agg(
+        F.when(F.count_distinct("population") > 1,
+               F.raise_error(F.lit("conflicting population values for one period")).cast("double"))
+         .otherwise(F.max("population")).alias("population"))
+
+
 def gdp_population_from(macro_cells: DataFrame) -> DataFrame:
     """Quarterly GDP, mainland GDP and population.
 
@@ -237,11 +246,13 @@ def gdp_population_from(macro_cells: DataFrame) -> DataFrame:
     gdp = pivot_strict(gdp_cells, ["time"], "Makrost", "value", [GDP_TOTAL, GDP_MAINLAND],
                        ["gdp", "gdp_mainland"])
 
-    quarterly = (macro_cells.filter(F.col("table_id") == POP_QUARTERLY_TABLE)
-                 .select(quarter_start("Tid").alias("time"), clean_double("value").alias("population")))
-    yearly = (macro_cells.filter(F.col("table_id") == POP_YEARLY_TABLE)
-              .select(F.make_date(clean_int("Tid") - 1, F.lit(10), F.lit(1)).alias("time"),
-                      clean_double("value").alias("population")))
+    quarterly = _one_value_per_time(
+        macro_cells.filter(F.col("table_id") == POP_QUARTERLY_TABLE)
+                   .select(quarter_start("Tid").alias("time"), clean_double("value").alias("population")))
+    yearly = _one_value_per_time(
+        macro_cells.filter(F.col("table_id") == POP_YEARLY_TABLE)
+                   .select(F.make_date(clean_int("Tid") - 1, F.lit(10), F.lit(1)).alias("time"),
+                           clean_double("value").alias("population")))
     cut = F.to_date(F.lit("1997-10-01"))
     override = quarterly.filter(F.col("time") == cut)
     placed = (yearly.join(override.select("time"), "time", "left_anti")
