@@ -159,6 +159,7 @@ def poisoned_batches_from(unit_frames: DataFrame) -> DataFrame:
 
 UNIT_COLUMNS = ["datetime", "country", "Type", "Generation Unit", "generation_MW"]
 
+
 def unit_readings_from(unit_frames: DataFrame) -> DataFrame:
     """Per-unit hourly readings from the download batches.
 
@@ -397,15 +398,18 @@ def poisoned_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_classification(spark: SparkSession, root: str) -> DataFrame:
-    return payload_classification_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"))
+    return payload_classification_from(_docs(spark, root),
+                                       read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_row_counts_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"))
+    return ingest_row_counts_from(_docs(spark, root),
+                                  read_payloads(spark, root, "road_payloads", "request_id"))
 
 
 def landing_lag_report(spark: SparkSession, root: str) -> DataFrame:
-    return landing_lag_report_from(_docs(spark, root), read_payloads(spark, root, "road_payloads", "request_id"),
+    return landing_lag_report_from(_docs(spark, root),
+                                   read_payloads(spark, root, "road_payloads", "request_id"),
                                    read_table(spark, root, "aq_blocks"))
 
 

@@ -440,9 +440,10 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     still-pending windows (the resume point of a download run), then appends
     hourly totals and length-range rows whose keys are not yet loaded (with
     the hour's ``from`` text, so the ``*_from_hours`` indicators can run on
-    the stored tables without parsing again), and exports both tables as CSV. A rerun on the same input appends nothing; a
-    run after more responses land appends exactly the new keys. Returns the
-    hourly total table.
+    the stored tables without parsing again), and exports both tables as
+    CSV. A rerun on the same input appends nothing; a run after more
+    responses land appends exactly the new keys. Returns the hourly total
+    table.
     """
     use_utc(spark)
     out = out or output_dir(spark, "traffic", root)
