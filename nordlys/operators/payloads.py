@@ -184,14 +184,17 @@ def _to_double(c: Column) -> Column:
                   F.trim(c).try_cast("double"))
 
 
-def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = False) -> DataFrame:
+def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = False,
+                  fixed_step_minutes: int | None = None) -> DataFrame:
     """One row per Point of the parsed documents.
 
     Each Period uses its own start and step (``PT15M`` is 15 minutes, any
     other resolution one hour). Periods without a parsable start and points
     without position or quantity are skipped. Adds ``psr_type``,
     ``step_minutes``, ``timestamp``, ``quantity`` and the document order
-    ``ts_pos, period_pos, point_pos``. With ``only_counting`` the points
+    ``ts_pos, period_pos, point_pos``. ``fixed_step_minutes`` forces one
+    step for every period whatever its resolution (for comparisons with
+    series built under that assumption). With ``only_counting`` the points
     of non-counting documents are left out. Outer explodes with filters
     after them keep Catalyst from inferring filters that would re-run the
     parse below the generators.
@@ -207,6 +210,7 @@ def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = Fals
     periods = (periods
                .withColumn("start", parse_timestamp(F.trim(F.col("p.timeInterval.start"))))
                .withColumn("step_minutes",
+                           F.lit(fixed_step_minutes) if fixed_step_minutes is not None else
                            F.when(F.trim(F.col("p.resolution")) == "PT15M", F.lit(15)).otherwise(60))
                .filter(F.col("start").isNotNull()))
     points = (periods.select(*keep, "ts_pos", "psr_type", "period_pos", "start", "step_minutes",

@@ -99,22 +99,30 @@ def latest_counting_documents(docs: DataFrame, document_type: str,
                   .select(*REQUEST_KEYS, "_r.doc_id", "_r.fetched_at", "_r.doc"))
 
 
-def document_points(docs: DataFrame, document_type: str, process_types: list[str]) -> DataFrame:
+def document_points(docs: DataFrame, document_type: str, process_types: list[str],
+                    fixed_step_minutes: int | None = None) -> DataFrame:
     """Points of the latest counting documents with ``bzn``, ``prodtype`` and
     the document order columns."""
     latest = latest_counting_documents(docs, document_type, process_types)
-    pts = market_points(latest, ["area", "process_type", "doc_id", "period_start"])
+    pts = market_points(latest, ["area", "process_type", "doc_id", "period_start"],
+                        fixed_step_minutes=fixed_step_minutes)
     return (pts.withColumnRenamed("area", "bzn")
                .withColumn("prodtype", psr_short_name(F.col("psr_type"))))
 
 
-def generation_table(docs: DataFrame, document_type: str, process_type: str) -> DataFrame:
-    return document_points(docs, document_type, [process_type]).select(*GENERATION_COLUMNS)
+def generation_table(docs: DataFrame, document_type: str, process_type: str,
+                     fixed_step_minutes: int | None = None) -> DataFrame:
+    return document_points(docs, document_type, [process_type],
+                           fixed_step_minutes).select(*GENERATION_COLUMNS)
 
 
-def generation_by_type_from(docs: DataFrame) -> DataFrame:
-    """Realised generation per zone, production type and time (A75, A16)."""
-    return generation_table(docs, "A75", "A16")
+def generation_by_type_from(docs: DataFrame, fixed_step_minutes: int | None = None) -> DataFrame:
+    """Realised generation per zone, production type and time (A75, A16).
+
+    Each period uses its own resolution; ``fixed_step_minutes=60`` instead
+    reads every point as hourly, as series built under that assumption do.
+    """
+    return generation_table(docs, "A75", "A16", fixed_step_minutes)
 
 
 def installed_capacity_from(docs: DataFrame) -> DataFrame:

@@ -178,10 +178,16 @@ def income_per_code_from(region_cells: DataFrame) -> DataFrame:
 
 def income_harmonised_from(region_cells: DataFrame, code_changes: DataFrame,
                            anchor: str = ANCHOR_DATE,
-                           crosswalk: DataFrame | None = None) -> DataFrame:
-    """Households and household-weighted income per year and rolled-forward code."""
+                           crosswalk: DataFrame | None = None,
+                           roll_back: bool = False) -> DataFrame:
+    """Households and household-weighted income per year and harmonised code.
+
+    Codes are rolled forward to the anchor date only; ``roll_back=True``
+    also undoes later changes, as the population panel does.
+    """
     cw = crosswalk if crosswalk is not None else code_crosswalk_from(code_changes, region_cells, anchor)
-    mapped = apply_crosswalk(income_per_code_from(region_cells), cw, "Region", "code_forward")
+    target = "code_anchor" if roll_back else "code_forward"
+    mapped = apply_crosswalk(income_per_code_from(region_cells), cw, "Region", target)
     return (weighted_mean(mapped, ["year", "munid"], "h", "i", "nhouseholds", "income")
             .select("year", "munid", "nhouseholds", "income"))
 

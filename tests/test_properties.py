@@ -44,3 +44,16 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
     assert few == many
+
+
+def test_income_roll_back_option_uses_anchor_codes(spark):
+    root = data_root("sf0.01")
+    cells = spark.read.parquet(f"{root}/region_cells.parquet")
+    changes = spark.read.parquet(f"{root}/code_changes.parquet")
+    forward = statistics.income_harmonised_from(cells, changes)
+    both = statistics.income_harmonised_from(cells, changes, roll_back=True)
+    totals = [d.groupBy("year").agg(F.sum("nhouseholds").alias("n")).orderBy("year").collect()
+              for d in (forward, both)]
+    assert totals[0] == totals[1]
+    anchor_codes = {r.code_anchor for r in statistics.code_crosswalk_table(spark, root).collect()}
+    assert {r.munid for r in both.select("munid").distinct().collect()} <= anchor_codes
