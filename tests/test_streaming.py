@@ -153,3 +153,22 @@ def test_air_indicators_run_on_consolidated_readings(spark, scratch_dir):
                      air.air_data_capture(spark, root).collect(), "capture")
     assert_same_rows(air.monthly_stats_from_readings(stations, readings),
                      air.air_monthly_component_stats(spark, root).collect(), "monthly")
+
+
+def test_electricity_run_writes_plain_csv(spark, scratch_dir):
+    import glob
+
+    root = data_root("sf0.01")
+    out = os.path.join(scratch_dir, "electricity")
+    rows = electricity.electricity_full_run(spark, root, out)
+    assert rows.count() == electricity.generation_by_type(spark, root).count()
+    for table in ("area_codes", "total_load", "generation_by_type", "ingest_totals"):
+        parts = glob.glob(os.path.join(out, table, "part-*.csv"))
+        assert parts, table
+        with open(parts[0], "rb") as f:
+            head = f.read(3)
+        assert head != b"\xef\xbb\xbf", table
+    months = glob.glob(os.path.join(out, "unit_generation", "month=*"))
+    assert months
+    totals = spark.read.option("header", True).csv(os.path.join(out, "ingest_totals")).collect()
+    assert {r.feed for r in totals} == {"grid", "traffic"}
