@@ -172,3 +172,24 @@ def test_electricity_run_writes_plain_csv(spark, scratch_dir):
     assert months
     totals = spark.read.option("header", True).csv(os.path.join(out, "ingest_totals")).collect()
     assert {r.feed for r in totals} == {"grid", "traffic"}
+
+
+def test_municipal_run_skips_checkpointed_years(spark, scratch_dir):
+    import glob
+
+    from nordlys.plans import statistics
+
+    root = data_root("sf0.01")
+    out = os.path.join(scratch_dir, "municipal")
+    first = statistics.municipal_panel_run(spark, root, out).collect()
+    files = sorted(glob.glob(os.path.join(out, "population_checkpoints", "year=*", "*.csv.gz")))
+    stamps = [os.path.getmtime(f) for f in files]
+    second = statistics.municipal_panel_run(spark, root, out).collect()
+    assert sorted(glob.glob(os.path.join(out, "population_checkpoints", "year=*", "*.csv.gz"))) == files
+    assert [os.path.getmtime(f) for f in files] == stamps
+    assert sorted(first) == sorted(second)
+    years = {r.year for r in first}
+    assert len(files) == len(years)
+    for name in ("centrality", "income_panel", "code_history", "code_snapshots",
+                 "population_reconciliation", "region_quarantine"):
+        assert os.path.isdir(os.path.join(out, name)), name
