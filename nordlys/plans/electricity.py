@@ -359,6 +359,18 @@ def forecast_vs_actual_from(forecast: DataFrame, actual: DataFrame) -> DataFrame
     return agg.withColumn("error", F.col("forecast") - F.col("actual"))
 
 
+def load_peaks_from(load: DataFrame) -> DataFrame:
+    """Per bidding zone and month (at UTC+01:00), the hour of the highest
+    actual load and that load; ties go to the earliest hour."""
+    actual = load.filter(F.col("Actual").isNotNull())
+    month = F.trunc(day_at_offset("datetime"), "month")
+    peak = F.max_by(F.struct("Actual", F.col("datetime")),
+                    F.struct(F.col("Actual"), F.unix_micros("datetime") * -1))
+    return (actual.groupBy("bzn", month.alias("month")).agg(peak.alias("_p"))
+                  .select("bzn", "month", F.col("_p.datetime").alias("peak_time"),
+                          F.col("_p.Actual").alias("peak_mw")))
+
+
 def zone_hourly_load_profile_from(load: DataFrame) -> DataFrame:
     local = F.from_utc_timestamp("datetime", "+01:00")
     return (load.filter(F.col("Actual").isNotNull())
@@ -447,6 +459,10 @@ def unit_generation(spark: SparkSession, root: str) -> DataFrame:
     return unit_generation_from(read_table(spark, root, "unit_frames"), _docs(spark, root))
 
 
+def load_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return load_peaks_from(total_load(spark, root))
+
+
 def zone_hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
     return zone_hourly_load_profile_from(total_load(spark, root))
 
