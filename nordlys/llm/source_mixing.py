@@ -77,6 +77,10 @@ def _reduce_groups(last: bool):
     rounded to the nearer whole number.
     """
 
+    def with_copies(batch: pa.RecordBatch, copies: np.ndarray) -> pa.RecordBatch:
+        place = batch.schema.get_field_index("copies")
+        return batch.set_column(place, batch.schema.field(place), pa.array(copies))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
         for batch in batches:
@@ -95,7 +99,7 @@ def _reduce_groups(last: bool):
                     if last and held is not None:
                         copies[held] = round(copies[held])
                     held = i
-            batch = batch.set_column(batch.schema.get_field_index("copies"), "copies", pa.array(copies))
+            batch = with_copies(batch, copies)
             if held is None:
                 waiting = None
                 yield batch
@@ -104,8 +108,7 @@ def _reduce_groups(last: bool):
                 yield from (batch.slice(0, held), batch.slice(held + 1))
         if waiting is not None:
             if last:
-                rounded = pa.array(np.round(np.array(waiting.column("copies"))))
-                waiting = waiting.set_column(waiting.schema.get_field_index("copies"), "copies", rounded)
+                waiting = with_copies(waiting, np.round(np.array(waiting.column("copies"))))
             yield waiting
 
     return run

@@ -45,6 +45,19 @@ def test_trades_keep_words_and_expected_copies():
     assert np.allclose(np.mean(results, axis=0), (1.3, 0.6), atol=0.01)
 
 
+def test_groups_that_span_batches(spark):
+    rows = spark.range(5000).selectExpr("id as key", "'a' as source", "double(1 + id % 90) as size", "0.37D as copies")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = sm.whole_copies(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(found) == 5000 and {r["copies"] for r in found} == {0, 1}
+    total = sum(r["size"] for r in found)
+    assert abs(sum(r["size"] * r["copies"] for r in found) - 0.37 * total) <= 45
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, prose(i, 20 + i % 60), "en", None if i % 9 == 0 else f"s{i % 3 if i % 2 else 0}", 1)
             for i in range(3000)]
