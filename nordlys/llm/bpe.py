@@ -51,6 +51,7 @@ class WordEncoder:
         model, suffix = spec["model"], spec["model"]["end_of_word_suffix"]
         marked = lambda t: t[:-len(suffix)] + _END if t.endswith(suffix) else t
         self.ids = {marked(token): i for token, i in model["vocab"].items()}
+        self._packed = {token: i.to_bytes(4, "little") for token, i in self.ids.items()}
         self.ranks = {(marked(a), marked(b)): rank for rank, (a, b) in enumerate(model["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = regex.compile(
@@ -70,11 +71,14 @@ class WordEncoder:
         for (left, right) in self.ranks:
             if left + right not in self._halves and self._side_by_side(left, right, joined=True):
                 self._halves[left + right] = (left, right)
+        usable = {t for t in self.ids if len(t.removesuffix(_END)) == 1 or t in self._halves}
         self._automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            if len(token.removesuffix(_END)) == 1 or token in self._halves:
-                self._automaton.add_word(token, len(token))
+        for token in usable:
+            self._automaton.add_word(token, len(token))
         self._automaton.make_automaton()
+        # The next shorter token that starts like each token.
+        self._shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in usable), None)
+                         for t in usable}
 
     def _side_by_side(self, left: str, right: str, joined: bool = False) -> bool:
         """Whether no merge joins parts of the two before both are complete.
@@ -98,74 +102,82 @@ class WordEncoder:
             gone, part = (self.ranks[halves], halves[1]) if halves else (0, None)
         return True
 
-    def fits(self, left: str, right: str) -> bool:
-        """Pair-compatibility table, filled as pairs are met."""
-        known = self._fits.get((left, right))
-        if known is None:
-            if len(self._fits) > 4 * _CACHED_WORDS:
-                self._fits.clear()
-            known = self._fits[left, right] = self._side_by_side(left, right)
-        return known
+    def _longest(self, word: str, at: int) -> str | None:
+        """Longest token that starts at a place of the word; none stands for the
+        end mark alone."""
+        for _, length in self._automaton.iter_long(word, at):
+            return word[at:at + length]
+        return None
 
     def split_word(self, word: str) -> list[str]:
         """Tokens of one word, spelt in byte letters with the end mark."""
-        lengths: list[list[int]] = [[] for _ in word]
-        for end, length in self._automaton.iter(word):
-            lengths[end - length + 1].append(length)
-        for options in lengths:
-            options.sort()
-        # A place that was reached and left again cannot be part of the result:
-        # what can follow depends on the token before it, so options are kept
-        # per place and previous token.
-        tokens, open_options, at = [], [list(lengths[0])], 0
-        dead: set[tuple[int, int]] = set()
-        while at < len(word):
-            options = open_options[-1]
-            while options:
-                length = options.pop()
-                token = word[at:at + length]
-                if (at, length) not in dead and (not tokens or self.fits(tokens[-1], token)):
-                    tokens.append(token)
-                    at += length
-                    open_options.append(list(lengths[at]) if at < len(word) else [])
+        tokens, at, last, token = [], 0, None, self._longest(word, 0)
+        # Tokens that were tried at a place and led nowhere.
+        dead: set[tuple[int, str]] = set()
+        # The pair-compatibility table is filled as pairs are met.
+        fits = self._fits
+        while True:
+            while token:
+                if last is not None:
+                    known = fits.get((last, token))
+                    if known is None:
+                        known = fits[last, token] = self._side_by_side(last, token)
+                else:
+                    known = True
+                if known and not (dead and (at, token) in dead):
+                    break
+                token = self._shorter[token]
+            if token:
+                tokens.append(token)
+                at += len(token)
+                if at == len(word):
                     break
+                last, token = token, self._longest(word, at)
             else:
-                open_options.pop()
-                last = tokens.pop()
                 at -= len(last)
-                dead.add((at, len(last)))
+                dead.add((at, last))
+                token = self._shorter[tokens.pop()]
+                last = tokens[-1] if tokens else None
+        if len(fits) > 4 * _CACHED_WORDS:
+            fits.clear()
         return tokens
 
     def _encode_word(self, word: str) -> bytes:
-        spelt = "".join(map(self._letters.__getitem__, word.encode("utf-8", "surrogatepass"))) + _END
-        return np.array([self.ids[t] for t in self.split_word(spelt)], dtype="<u4").tobytes()
+        if not (word.isascii() and word.isprintable()):
+            word = "".join(map(self._letters.__getitem__, word.encode("utf-8", "surrogatepass")))
+        return b"".join(map(self._packed.__getitem__, self.split_word(word + _END)))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        if chunk.isascii():
+            chunk = chunk.lower()
+            if chunk.isalpha() and len(chunk) <= _LONG_WORD:
+                return self._short_word(chunk)
+        else:
+            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
         return b"".join((self._short_word if len(word) <= _LONG_WORD else self._encode_word)(word)
                         for word in self._words.findall(chunk))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers.
 
-        Special tokens that are spelt out in the text are recognised first.
+        Special tokens that are spelt out in the text are recognised first. No
+        other token spans a space, so texts are looked up chunk by chunk.
         """
         found, cache = [], self._cache
         pieces = self._special_split.split(text) if self._special_split and "<|" in text else [text]
         for piece in pieces:
             if piece in self.special:
-                found.append(np.uint32(self.special[piece]).tobytes())
+                found.append(self.special[piece].to_bytes(4, "little"))
                 continue
-            # No token spans a space, so texts are looked up chunk by chunk.
-            for chunk in piece.split(" "):
-                ids = cache.get(chunk)
-                if ids is None:
-                    ids = self._encode_chunk(chunk)
-                    if len(chunk) <= _LONG_WORD:
-                        if len(cache) >= _CACHED_WORDS:
-                            cache.clear()
-                        cache[chunk] = ids
-                found.append(ids)
+            chunks = piece.split(" ")
+            ids = list(map(cache.get, chunks))
+            for i in (i for i, known in enumerate(ids) if known is None):
+                ids[i] = self._encode_chunk(chunks[i])
+                if len(chunks[i]) <= _LONG_WORD:
+                    cache[chunks[i]] = ids[i]
+            if len(cache) > _CACHED_WORDS:
+                cache.clear()
+            found += ids
         return b"".join(found)
 
     def _build_offsets(self, vocabulary: dict[str, int]) -> None:
