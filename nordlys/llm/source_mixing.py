@@ -22,8 +22,8 @@ from nordlys.llm.common import document_key, durable, word_count
 from nordlys.sources.io import read_table
 
 # Rank prefixes of the reduction tree, finest first: each level pairs what up
-# to 4,096 groups of the level below have left over.
-TREE_BITS = (24, 12, 0)
+# to 512 groups of the level below have left over.
+TREE_BITS = (27, 18, 9, 0)
 _WHOLE = 1e-9
 
 
