@@ -33,28 +33,3 @@ def literal_map(pairs) -> Column:
 def psr_short_name(code: Column) -> Column:
     """Short name of a production type code; unknown or NULL gives NULL."""
     return F.try_element_at(literal_map(PSR_TYPES), F.trim(code))
-
-
-# Process type codes and their short names, in code order.
-PROCESS_TYPES = [
-    ("A01", "DA"), ("A02", "IDI"), ("A16", "Real"), ("A18", "IDT"), ("A31", "WA"), ("A32", "MA"),
-    ("A33", "YA"), ("A39", "Sync"), ("A40", "ID"), ("A46", "RR"), ("A47", "mFRR_man"),
-    ("A51", "aFRR"), ("A52", "FCR"), ("A56", "FRR"), ("A60", "mFRR_sched"), ("A61", "mFRR_dir"),
-    ("A67", "aFRR_cen"), ("A68", "aFRR_loc"),
-]
-
-# Document type codes the jobs read, and their short names.
-DOCUMENT_TYPES = [
-    ("A65", "SysLoad"), ("A68", "GenType"), ("A71", "GenForecast"), ("A73", "ActGen"),
-    ("A75", "ActGenType"),
-]
-
-
-def code_table(spark, kind: str):
-    """A code list as a small DataFrame ``code, short_name``.
-
-    ``kind`` is ``psr``, ``process`` or ``document``. The lists are fixed
-    and tiny, so joins against them may broadcast them safely.
-    """
-    rows = {"psr": PSR_TYPES, "process": PROCESS_TYPES, "document": DOCUMENT_TYPES}[kind]
-    return spark.createDataFrame(rows, "code string, short_name string")

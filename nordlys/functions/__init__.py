@@ -13,7 +13,6 @@ from nordlys.functions.scalars import (
     month_date,
     parse_timestamp,
     percent_to_fraction,
-    position_timestamp,
     quarter_start,
     safe_ratio,
     split_unit_label,
@@ -25,7 +24,6 @@ from nordlys.functions.scalars import (
 __all__ = [
     "clean_double", "clean_int", "clean_long", "count_where", "day_at_offset",
     "format_hour_at_offset", "local_date_of_iso", "local_wall_time_of_iso",
-    "month_date", "parse_timestamp", "percent_to_fraction", "position_timestamp",
-    "quarter_start", "safe_ratio", "split_unit_label", "top_coded_age", "utc_text",
+    "month_date", "parse_timestamp", "percent_to_fraction", "quarter_start", "safe_ratio", "split_unit_label", "top_coded_age", "utc_text",
     "year_start",
 ]

@@ -73,11 +73,6 @@ def year_start(year) -> Column:
     return F.make_timestamp(y, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
-def position_timestamp(start, position, step_minutes) -> Column:
-    """``start + (position - 1) * step`` for position-coded series."""
-    return F.timestamp_add("MINUTE", (_c(position) - 1) * _c(step_minutes), _c(start))
-
-
 def utc_text(ts, pattern: str = "yyyyMMddHHmm") -> Column:
     """Format a UTC instant (the session zone is UTC)."""
     return F.date_format(_c(ts), pattern)

@@ -8,10 +8,9 @@ anchor, newest first, mapping ``to -> from``. When a date has two edges for
 the same key, the one with the highest ``ord`` wins.
 
 The substitution is computed on the distinct codes only, never on the facts.
-A change log of bounded size is folded in one projection; otherwise each
-round of the join-based method follows, for every code, the first edge dated strictly after the
-date of its last change; rounds repeat until no code moves, so the number of
-rounds is the longest chain of changes, not the number of dates. The state
+Each round follows, for every code, the first edge dated strictly after the
+date of its last change; rounds repeat until no code moves. Dates only move on,
+so this ends after the longest chain of changes, whatever its length. The state
 of each round is checkpointed, which keeps the plan from growing with the
 rounds. Facts then join the small code map once.
 """
@@ -23,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nordlys.session import checkpoint_dir
+from nordlys.session import stored
 
 # Edges removed from the published change log before harmonising
 # (old code, new code): corrections to the published municipality history.
@@ -65,83 +64,43 @@ def one_edge_per_key(edges: DataFrame, key: str, value: str) -> DataFrame:
                  .agg(F.max_by(F.col(value), F.col("ord")).alias(value)))
 
 
-def _roll(codes: DataFrame, steps: DataFrame, key: str, value: str, forward: bool,
-          max_rounds: int = 1000) -> DataFrame:
+def _roll(codes: DataFrame, steps: DataFrame, key: str, value: str, forward: bool) -> DataFrame:
     """Apply dated substitutions ``key -> value`` to the column ``cur``.
 
     ``codes`` has ``code, cur``; ``steps`` has ``date, key, value`` with one
     row per (date, key). ``forward`` applies dates in ascending order.
     """
-    checkpoint_dir(codes.sparkSession)
-    state = codes.withColumn("_at", F.lit(None).cast("date")).checkpoint(eager=True)
-    st = steps.select(F.col("date").alias("_d"), F.col(key).alias("_k"), F.col(value).alias("_v"))
-    for _ in range(max_rounds):
+    state = stored(codes.withColumn("_at", F.lit(None).cast("date")))
+    st = stored(steps.select(F.col("date").alias("_d"), F.col(key).alias("_k"), F.col(value).alias("_v")))
+    moved = True
+    while moved:
         after = (F.col("_at").isNull() | (F.col("_d") > F.col("_at"))) if forward else \
                 (F.col("_at").isNull() | (F.col("_d") < F.col("_at")))
         hits = (state.join(st, (F.col("cur") == F.col("_k")) & after, "inner")
                      .groupBy("code")
                      .agg((F.min_by if forward else F.max_by)(
                           F.struct("_d", "_v"), F.col("_d")).alias("_h")))
-        if hits.isEmpty():
-            return state.select("code", "cur")
-        state = (state.join(hits, "code", "left")
-                      .select("code",
-                              F.coalesce(F.col("_h._v"), F.col("cur")).alias("cur"),
-                              F.coalesce(F.col("_h._d"), F.col("_at")).alias("_at"))
-                      .checkpoint(eager=True))
-    raise RuntimeError("code changes did not converge; the change log has a cycle")
+        state = stored(state.join(hits, "code", "left")
+                       .select("code", F.coalesce(F.col("_h._v"), F.col("cur")).alias("cur"),
+                               F.coalesce(F.col("_h._d"), F.col("_at")).alias("_at"),
+                               F.col("_h").isNotNull().alias("_moved")))
+        moved = not state.where("_moved").isEmpty()
+    return state.select("code", "cur")
 
 
-# Change logs up to this many edges are folded in one projection; longer
-# logs use the round-based join, which has no size limit.
-FOLD_MAX_EDGES = 100_000
-
-
-def _steps_value(steps: DataFrame, key: str, value: str, ascending: bool):
-    """The dated maps ``key -> value`` as one sorted array (a scalar subquery).
-
-    Maps cannot be sorted, so entries are sorted by date first and turned
-    into maps afterwards.
-    """
-    per_date = steps.groupBy("date").agg(
-        F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).alias("e"))
-    ordered = per_date.agg(F.sort_array(F.collect_list(F.struct("date", "e")), asc=ascending)
-                           .alias("s"))
-    as_maps = ordered.select(F.transform("s", lambda x: F.map_from_entries(x["e"])).alias("m"))
-    return as_maps.scalar()
-
-
-def _fold(code, maps):
-    return F.aggregate(F.coalesce(maps, F.array()), code,
-                       lambda c, m: F.coalesce(F.try_element_at(m, c), c))
-
-
-def code_crosswalk(codes: DataFrame, log: DataFrame, anchor: str,
-                   fold_max_edges: int = FOLD_MAX_EDGES) -> DataFrame:
+def code_crosswalk(codes: DataFrame, log: DataFrame, anchor: str) -> DataFrame:
     """Map each code to its code at ``anchor``.
 
     ``codes`` has one column ``code``; ``log`` is a patched change log.
     Returns ``code, code_forward, code_anchor``: the code after the forward
     pass (changes dated on or before the anchor) and after the backward pass
     (changes dated after the anchor undone).
-
-    A change log of bounded size (checked against ``fold_max_edges``) is
-    evaluated once as a scalar subquery holding the dated maps, and each
-    code folds through them in a plain projection. Larger logs fall back to
-    round-based joins.
     """
     anchor_d = F.to_date(F.lit(anchor))
+    log = stored(log)
     fwd = one_edge_per_key(log.filter(F.col("date") <= anchor_d), "munid_from", "munid_to")
     back = one_edge_per_key(log.filter(F.col("date") > anchor_d), "munid_to", "munid_from")
-    distinct = codes.select("code").distinct()
-    if log.count() <= fold_max_edges:
-        staged = (distinct
-                  .withColumn("_fwd", _steps_value(fwd, "munid_from", "munid_to", True))
-                  .withColumn("_back", _steps_value(back, "munid_to", "munid_from", False)))
-        return (staged.withColumn("code_forward", _fold(F.col("code"), F.col("_fwd")))
-                      .withColumn("code_anchor", _fold(F.col("code_forward"), F.col("_back")))
-                      .select("code", "code_forward", "code_anchor"))
-    start = distinct.withColumn("cur", F.col("code"))
+    start = codes.select("code").distinct().withColumn("cur", F.col("code"))
     forward = _roll(start, fwd, "munid_from", "munid_to", forward=True)
     forward = forward.withColumnRenamed("cur", "code_forward")
     backward = _roll(forward.select("code", F.col("code_forward").alias("cur")),

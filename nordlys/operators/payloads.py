@@ -1,9 +1,9 @@
 """Landed payload parsing: JSON traffic responses and XML market documents.
 
 A landed payload table has one row per response with its request keys,
-``status`` and ``body``. Parsing is done with ``from_json`` / ``from_xml``
-and a declared, minimal schema, followed by ``explode``; nothing runs in
-Python. Well-formedness comes from the parser's corrupt-record field.
+``status`` and ``body``. Bodies are parsed with ``try_parse_json`` or
+``from_xml`` into a declared, minimal type, followed by ``explode``; nothing
+runs in Python.
 """
 
 from __future__ import annotations
@@ -19,21 +19,14 @@ _MEASURE = "struct<volumeNumbers: struct<volume: bigint>, coverage: struct<perce
 _LENGTHS = f"array<struct<lengthRange: struct<representation: string>, total: {_MEASURE}>>"
 
 
-def traffic_schema(with_lengths: bool) -> str:
-    """``from_json`` schema of an hourly-volume response (fields we read only)."""
-    lengths = f", byLengthRange: {_LENGTHS}" if with_lengths else ""
-    node = f"struct<`from`: string, total: {_MEASURE}{lengths}>"
-    return ("data struct<trafficData: struct<volume: struct<byHour: struct<"
-            f"edges: array<struct<node: {node}>>>>>>, _corrupt_record string")
+_EDGES = "$.data.trafficData.volume.byHour.edges"
+COUNT_ONLY = "array<variant>"
 
 
-# Schema used when only well-formedness matters: no field is read, so the
-# parser only tokenizes the body.
-VALIDITY_SCHEMA = "_never_present_ int, _corrupt_record string"
-# Schema used when only the number of edges matters.
-EDGE_COUNT_SCHEMA = ("data struct<trafficData: struct<volume: struct<byHour: struct<"
-                     "edges: array<struct<node: struct<`from`: string>>>>>>>, "
-                     "_corrupt_record string")
+def edges_type(with_lengths: bool = False) -> str:
+    """Type of the edges of an hourly-volume response (fields we read only)."""
+    lengths = f", byLengthRange: {_LENGTHS}" if with_lengths else ""
+    return f"array<struct<node: struct<`from`: string, total: {_MEASURE}{lengths}>>>"
 
 
 # Vehicle-length ranges reported when a response carries no length breakdown
@@ -43,53 +36,41 @@ DEFAULT_LENGTH_RANGES = [
 ]
 SHORT_RANGE, LONG_RANGE = "[...,5.6)", "[5.6,...)"
 
-_JSON_OPTS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-
 
-def json_well_formed(body: Column, parsed: Column) -> Column:
-    """True when ``body`` is well-formed JSON.
+def parse_traffic(payloads: DataFrame, edges: str | None = None) -> DataFrame:
+    """Add ``well_formed`` and, with the type ``edges``, the column ``edges``
+    (NULL unless status 200 and well-formed).
 
-    Objects are checked by the ``from_json`` parse itself; a top-level array
-    (which an object schema reports as corrupt) is checked with a variant
-    parse instead.
+    Well-formedness is a matter of JSON alone: a value of another type than
+    expected becomes NULL and leaves its neighbours as they are. The body is
+    parsed once per row. Callers filter on plain columns (such as ``status``)
+    before calling, so those filters reach the scan, and keep filters on the
+    parsed columns after any ``explode``: a filter placed on them directly
+    would be pushed below the parse and evaluate it again.
     """
-    is_array = F.ltrim(body).startswith("[")
-    # from_json gives a NULL row only for blank input, so a non-blank body
-    # without a corrupt record is well-formed; the parse is referenced once.
-    return (F.when(is_array, F.try_parse_json(body).isNotNull())
-             .otherwise((F.length(F.trim(body)) > 0) & parsed["_corrupt_record"].isNull()))
+    staged = payloads.withColumn("_j", F.try_parse_json("body"))
+    parsed = staged.withColumn("well_formed", F.col("_j").isNotNull())
+    if edges:
+        parsed = parsed.withColumn("edges", F.when(
+            F.col("status") == 200, F.try_variant_get("_j", _EDGES, edges)))
+    return parsed.drop("_j")
 
 
-def parse_traffic(payloads: DataFrame, with_lengths: bool = False,
-                  schema: str | None = None) -> DataFrame:
-    """Add ``well_formed`` and ``edges`` (NULL unless status 200 and well-formed).
-
-    The body is parsed once per row. Callers filter on plain columns (such
-    as ``status``) before calling, so those filters reach the scan, and keep
-    filters on the parsed columns after any ``explode``: a filter placed on
-    them directly would be pushed below the parse and evaluate it again.
-    """
-    parsed = F.from_json(F.col("body"), schema or traffic_schema(with_lengths), _JSON_OPTS)
-    staged = payloads.withColumn("_j", parsed)
-    ok = json_well_formed(F.col("body"), F.col("_j"))
-    edges = (F.col("_j.data.trafficData.volume.byHour.edges")
-             if schema != VALIDITY_SCHEMA else F.lit(None))
-    return (staged.withColumn("well_formed", ok)
-                  .withColumn("edges", F.when((F.col("status") == 200) & ok, edges))
-                  .drop("_j"))
+def traffic_edges(payloads: DataFrame, with_lengths: bool = False) -> DataFrame:
+    """One row per edge of every counting response (status 200, well-formed)."""
+    landed = payloads.select("request_id", "npra_id", "fetched_at", "status", "body") \
+        .filter(F.col("status") == 200)
+    return edge_rows(parse_traffic(landed, edges_type(with_lengths)), with_lengths)
 
 
-def traffic_edges(payloads: DataFrame, with_lengths: bool = False) -> DataFrame:
-    """One row per edge of every counting response (status 200, well-formed).
+def edge_rows(parsed: DataFrame, with_lengths: bool = False) -> DataFrame:
+    """One row per edge of parsed responses.
 
     Columns: ``request_id, npra_id, fetched_at, pos, from_text, time, volume,
     coverage`` and ``lengths`` when requested. ``time`` is the instant of
     ``node.from`` (offset honoured); edges whose ``from`` does not parse are
     dropped.
     """
-    landed = payloads.select("request_id", "npra_id", "fetched_at", "status", "body") \
-        .filter(F.col("status") == 200)
-    parsed = parse_traffic(landed, with_lengths)
     exploded = (parsed.select("request_id", "npra_id", "fetched_at",
                               F.posexplode_outer("edges").alias("pos", "e"))
                       .filter(F.col("pos").isNotNull()))
@@ -153,9 +134,11 @@ _XML_OPTS = {"ignoreNamespace": "true", "mode": "PERMISSIVE",
              "columnNameOfCorruptRecord": "_corrupt_record"}
 
 # Root element of an acknowledgement ("no data") document, with or without a
-# namespace prefix. The pattern is anchored at the start of the body, so the
-# match over the whole text stops right after the root tag.
-_ACK_ROOT = r"^\s*(<\?xml[^>]*\?>)?\s*<([A-Za-z_][\w.-]*:)?Acknowledgement_MarketDocument[\s/>]"
+# namespace prefix. Declarations, comments and a document type may stand before
+# it. The pattern is anchored at the start of the body, so the match over the
+# whole text stops right after the root tag.
+_ACK_ROOT = (r"^\uFEFF?\s*(?:(?:<\?[\s\S]*?\?>|<!--[\s\S]*?-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>)\s*)*"
+             r"<(?:[A-Za-z_][\w.-]*:)?Acknowledgement_MarketDocument[\s/>]")
 
 
 def parse_market(docs: DataFrame) -> DataFrame:

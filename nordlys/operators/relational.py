@@ -1,4 +1,4 @@
-"""Relational building blocks: column conforming, per-key selection,
+"""Relational building blocks: per-key selection,
 distributed ranking, pivots and weighted re-aggregation."""
 
 from __future__ import annotations
@@ -7,19 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-
-def conform_columns(df: DataFrame, columns: Sequence[tuple[str, DataType]],
-                    renames: dict[str, str] | None = None) -> DataFrame:
-    """Rename, then select ``columns`` in order; absent ones become typed NULLs."""
-    if renames:
-        df = df.withColumnsRenamed({k: v for k, v in renames.items() if k in df.columns})
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-        for n, t in columns
-    ])
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -63,15 +50,6 @@ def global_rank(df: DataFrame, order_col: str, name: str = "rank",
                  .drop("_bucket", "_local", "_off"))
 
 
-def pivot_sum(df: DataFrame, keys: Sequence[str], pivot_col: str, value_col: str,
-              values: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
-    """Long to wide, summing duplicates; an absent cell is NULL."""
-    names = list(names or values)
-    aggs = [F.sum(F.when(F.col(pivot_col) == v, F.col(value_col))).alias(n)
-            for v, n in zip(values, names)]
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def pivot_strict(df: DataFrame, keys: Sequence[str], pivot_col: str, value_col: str,
                  values: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Long to wide with one value per cell.
@@ -115,15 +93,6 @@ def drop_zero_groups(df: DataFrame, group_keys: Sequence[str], value: str) -> Da
     return df.withColumn("_group_total", total).filter(F.col("_group_total") != 0).drop("_group_total")
 
 
-def reconcile_totals(parts: DataFrame, controls: DataFrame, keys: Sequence[str],
-                     value: str) -> DataFrame:
-    """Sum of parts against a control total per key, with the absolute gap."""
-    p = parts.groupBy(*keys).agg(F.sum(value).cast("bigint").alias("parts_total"))
-    c = controls.groupBy(*keys).agg(F.sum(value).cast("bigint").alias("control_total"))
-    return (p.join(c, list(keys), "left")
-             .withColumn("abs_diff", F.abs(F.col("parts_total") - F.col("control_total"))))
-
-
 def lookup_required(df: DataFrame, dim: DataFrame, key: str, what: str = "key") -> DataFrame:
     """Join ``dim`` on ``key`` and fail the job when a key has no match.
 

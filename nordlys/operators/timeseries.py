@@ -24,13 +24,6 @@ def expand_years(first_year: Column, last_year: Column) -> Column:
     return F.when(first_year <= last_year, F.sequence(first_year, last_year)).otherwise(F.array())
 
 
-def hourly_spine(first: Column, last: Column) -> Column:
-    """Every whole hour from ``first`` to ``last`` inclusive (use with explode)."""
-    lo = F.date_trunc("hour", first)
-    lo = F.when(lo < first, lo + F.expr("INTERVAL 1 HOUR")).otherwise(lo)
-    return F.when(lo <= last, F.sequence(lo, last, F.expr("INTERVAL 1 HOUR"))).otherwise(F.array())
-
-
 def interpolate_linear(df: DataFrame, series: Sequence[str], x: str, y: str,
                        out: str, x_numeric: Column | None = None,
                        chunk: Column | None = None) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_ratio
 from nordlys.operators.timeseries import expand_years
-from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import compact_checkpoints, done_partitions, read_payloads, read_table, write_csv, \
+from nordlys.session import output_dir, stored, use_utc
+from nordlys.sources import compact_checkpoints, done_partitions, publish, read_payloads, read_table, write_csv, \
     write_parquet, write_partitioned_checkpoints
 
 READING_COLUMNS = ["value", "qualityControlled", "component", "id", "time"]
@@ -205,12 +205,15 @@ def _tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def air_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the station table."""
     use_utc(spark)
-    return air_stations_from(read_table(spark, root, "aq_stations"))
+    return publish(air_stations_from(read_table(spark, root, "aq_stations")),
+                   output_dir(spark, "air_stations", root))
 
 
 def air_measurements(spark: SparkSession, root: str) -> DataFrame:
-    return air_measurements_from(*_tables(spark, root))
+    """All readings, through the station-year checkpoints of the air job."""
+    return air_full_run(spark, root)
 
 
 def air_pending_units(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +221,8 @@ def air_pending_units(spark: SparkSession, root: str) -> DataFrame:
 
 
 def air_failure_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return failure_ledger_from(*_tables(spark, root))
+    """Write and return the station-years without readings."""
+    return publish(failure_ledger_from(*_tables(spark, root)), output_dir(spark, "air_failure_ledger", root))
 
 
 def air_daily_means(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +247,7 @@ def air_data_capture(spark: SparkSession, root: str) -> DataFrame:
 
 def air_traffic_correlation(spark: SparkSession, root: str) -> DataFrame:
     from nordlys.plans.traffic import daily_volume_at_offset, traffic_stations_from
+
     stations, blocks = _tables(spark, root)
     payloads = read_payloads(spark, root, "road_payloads", "request_id")
     points = traffic_stations_from(read_table(spark, root, "road_points"))
@@ -298,11 +303,13 @@ def air_full_run(spark: SparkSession, root: str, out: str | None = None) -> Data
 # --------------------------------------------------------- station groups
 
 CLUSTERS = 3
+# Hours, weekdays and months of a station's profile.
+PROFILE_PARTS = (("_h", 24), ("_d", 7), ("_m", 12))
 
 
 def station_profiles(readings: DataFrame) -> DataFrame:
     """Shape of each station's concentrations: for every component, the mean
-    by local weekday (7 values) and by month (12 values), each divided by the
+    by local hour (24 values), weekday (7) and month (12), each divided by the
     station-component mean so that only the shape remains. Missing slots
     are 1 (the mean). One row per (id, component) with ``features``, from a
     single aggregation pass over the readings."""
@@ -310,24 +317,23 @@ def station_profiles(readings: DataFrame) -> DataFrame:
 
     local = F.from_utc_timestamp("time", "+01:00")
     valid = (readings.filter(F.col("time").isNotNull() & F.col("value").isNotNull())
-                     .withColumn("_dow", (F.dayofweek(local) + 5) % 7)
-                     .withColumn("_mon", F.month(local)))
-    slots = ([F.avg(F.when(F.col("_dow") == d, F.col("value"))).alias(f"d{d}") for d in range(7)]
-             + [F.avg(F.when(F.col("_mon") == m, F.col("value"))).alias(f"m{m}") for m in range(1, 13)])
+                     .withColumns({"_h": F.hour(local), "_d": (F.dayofweek(local) + 5) % 7,
+                                   "_m": F.month(local) - 1}))
+    slots = [F.avg(F.when(F.col(part) == i, F.col("value"))).alias(f"{part}{i}")
+             for part, size in PROFILE_PARTS for i in range(size)]
     agg = valid.groupBy("id", "component").agg(F.avg("value").alias("_mean"),
                                                 F.count(F.lit(1)).alias("n_values"), *slots)
-    names = [f"d{d}" for d in range(7)] + [f"m{m}" for m in range(1, 13)]
+    names = [f"{part}{i}" for part, size in PROFILE_PARTS for i in range(size)]
     shape = F.array(*[F.coalesce(F.try_divide(F.col(n), F.when(F.col("_mean") != 0, F.col("_mean"))),
                                  F.lit(1.0)) for n in names])
     return agg.select("id", "component", "n_values", array_to_vector(shape).alias("features"))
 
 
-def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int = CLUSTERS,
-                          min_values: int = 60) -> DataFrame:
-    """Group stations by the shape of their weekly and seasonal profiles.
+def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int = CLUSTERS) -> DataFrame:
+    """Group all stations with readings by the shape of their daily, weekly and
+    seasonal profiles.
 
-    A station's shape is the mean of its component shapes (components with
-    at least ``min_values`` readings), weighted by reading count, so that
+    A station's shape is the mean of its component shapes, weighted by reading count, so that
     stations measuring different components remain comparable. k-means
     (Spark ML, distributed) assigns each station to one of ``k`` groups.
     Returns ``id, cluster, n_components, n_values, profile``.
@@ -336,9 +342,8 @@ def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int =
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     profiles = (station_profiles(air_measurements_from(aq_stations, aq_blocks))
-                .filter(F.col("n_values") >= min_values)
                 .withColumn("p", vector_to_array("features")))
-    dims = 19
+    dims = sum(size for _, size in PROFILE_PARTS)
     weighted = [F.sum(F.col("p")[i] * F.col("n_values")) / F.sum("n_values") for i in range(dims)]
     per_station = (profiles.groupBy("id")
                    .agg(F.array(*weighted).alias("profile"),
@@ -347,8 +352,7 @@ def station_clusters_from(aq_stations: DataFrame, aq_blocks: DataFrame, k: int =
                    .withColumn("features", array_to_vector("profile")))
     # One row per station: cut the lineage so the k-means passes and the
     # final assignment do not recompute the readings.
-    checkpoint_dir(per_station.sparkSession)
-    per_station = per_station.checkpoint(eager=True)
+    per_station = stored(per_station)
     fitted = KMeans(k=k, seed=11, predictionCol="cluster").fit(per_station)
     return fitted.transform(per_station).select(
         "id", F.col("cluster").cast("int").alias("cluster"), "n_components", "n_values", "profile")

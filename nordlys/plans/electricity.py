@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from nordlys.dimensions import AREA_TAGS, REQUEST_PAIRS, psr_short_name
 from nordlys.functions import clean_double, count_where, day_at_offset, parse_timestamp, \
     safe_ratio, split_unit_label, utc_text, year_start
-from nordlys.operators.payloads import EDGE_COUNT_SCHEMA, market_points, parse_market, \
-    parse_traffic
-from nordlys.session import output_dir, use_utc
-from nordlys.sources import read_payloads, read_table, write_csv, write_monthly_csv
+from nordlys.operators.payloads import COUNT_ONLY, market_points, parse_market, parse_traffic
+from nordlys.session import output_dir, stored, use_utc
+from nordlys.sources import publish, read_payloads, read_table, write_csv, write_monthly_csv
 
 REQUEST_KEYS = ["area", "document_type", "process_type", "period_start", "period_end"]
 MANIFEST_YEARS = (2015, 2024)
@@ -82,8 +81,9 @@ def request_manifest_from(grid_areas: DataFrame, years: tuple[int, int] = MANIFE
 # ------------------------------------------------------- market documents
 
 def latest_counting_documents(docs: DataFrame, document_type: str,
-                              process_types: list[str]) -> DataFrame:
-    """Parsed counting documents, the latest landing per request.
+                              process_types: list[str], *extra: str) -> DataFrame:
+    """Parsed counting documents, the latest landing per request, with the
+    ``extra`` columns. ``docs`` may be parsed already.
 
     Selection is an aggregate (``max_by`` on (fetched_at, doc_id)), which
     combines on the map side, so a request landed many times is reduced
@@ -91,12 +91,13 @@ def latest_counting_documents(docs: DataFrame, document_type: str,
     """
     sel = docs.filter((F.col("document_type") == document_type)
                       & F.col("process_type").isin(*process_types) & (F.col("status") == 200))
-    parsed = parse_market(sel.select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body"))
+    parsed = sel if "counting" in sel.columns else parse_market(
+        sel.select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body"))
     rank = F.when(F.col("counting"), F.struct("fetched_at", "doc_id"))
     picked = (parsed.groupBy(*REQUEST_KEYS)
-                    .agg(F.max_by(F.struct("doc_id", "fetched_at", "doc"), rank).alias("_r")))
+                    .agg(F.max_by(F.struct("doc_id", "fetched_at", "doc", *extra), rank).alias("_r")))
     return (picked.filter(F.col("_r").isNotNull())
-                  .select(*REQUEST_KEYS, "_r.doc_id", "_r.fetched_at", "_r.doc"))
+                  .select(*REQUEST_KEYS, "_r.doc_id", "_r.fetched_at", "_r.doc", *[f"_r.{c}" for c in extra]))
 
 
 def document_points(docs: DataFrame, document_type: str, process_types: list[str],
@@ -165,22 +166,30 @@ def poisoned_batches_from(unit_frames: DataFrame) -> DataFrame:
                        .filter(F.col("bad_cells") > 0))
 
 
+# First and last day of the unit table.
+UNIT_DAYS = ("2015-01-01", "2024-12-31")
 UNIT_COLUMNS = ["datetime", "country", "Type", "Generation Unit", "generation_MW"]
 
 
 def unit_readings_from(unit_frames: DataFrame) -> DataFrame:
-    """Per-unit hourly readings from the download batches.
+    """Per-unit hourly readings from the download batches, with their ``day``.
 
     Batches with an error message in any cell are discarded whole. Each cell
     label splits into production type and unit; values are parsed strictly
-    (``NaN``, ``n/e`` and empty text become NULL, the row is kept).
+    (``NaN``, ``n/e`` and empty text become NULL, the row is kept). An hour of
+    a unit that was downloaded again counts once, with the latest reading.
     """
-    poisoned = poisoned_batches_from(unit_frames).select("batch_id")
-    good = unit_frames.join(poisoned, "batch_id", "left_anti")
-    cells = good.select("country", "datetime", F.explode("cells").alias("c"))
+    bad = F.exists("cells", lambda c: F.lower(c["value"]).contains("error"))
+    # A batch covers one country and day, so its window is small.
+    poisoned = F.bool_or(F.coalesce(bad, F.lit(False))).over(Window.partitionBy("batch_id"))
+    good = unit_frames.withColumn("_bad", poisoned).filter(~F.col("_bad"))
+    cells = good.select("country", "datetime", "fetched_at", "batch_id", F.explode("cells").alias("c"))
     kind, unit = split_unit_label(F.col("c.label"))
-    return cells.select("datetime", "country", kind.alias("Type"), unit.alias("Generation Unit"),
-                        clean_double(F.col("c.value")).alias("generation_MW"))
+    latest = F.max_by(F.struct(clean_double(F.col("c.value")).alias("v")), F.struct("fetched_at", "batch_id"))
+    return (cells.groupBy("datetime", "country", kind.alias("Type"), unit.alias("Generation Unit"))
+                 .agg(latest.alias("_r"))
+                 .select("datetime", "country", "Type", "Generation Unit", F.col("_r.v").alias("generation_MW"),
+                         _unit_day("datetime").alias("day")))
 
 
 def _unit_day(ts) -> F.Column:
@@ -188,14 +197,21 @@ def _unit_day(ts) -> F.Column:
     return day_at_offset(ts)
 
 
+# A unit of a per-unit document, at any depth and with any prefix.
+_RESOURCE = (r"(?s)<(?:[\w.-]+:)?RegisteredResource(?:\s[^>]*)?>(.*?)"
+             r"</(?:[\w.-]+:)?RegisteredResource\s*>")
+
+
 def unit_rosters_from_documents(docs: DataFrame) -> DataFrame:
     """Units ``country, day, Type, Generation Unit`` listed in the latest
     counting per-unit document of each country-day. A missing name or type
     becomes ``Unknown``; a unit with neither is skipped."""
-    best = latest_counting_documents(docs, "A73", ["A16"])
-    units = (best.select(F.col("area").alias("country"), _unit_day("period_start").alias("day"),
-                         F.explode("doc.TimeSeries").alias("ts"))
-                 .select("country", "day", F.explode("ts.MktPSRType.RegisteredResource").alias("u")))
+    best = latest_counting_documents(docs, "A73", ["A16"], "body")
+    body = F.regexp_replace("body", r"(?s)<!--.*?-->", "")
+    found = best.select(F.col("area").alias("country"), _unit_day("period_start").alias("day"),
+                        F.explode(F.regexp_extract_all(body, F.lit(_RESOURCE), F.lit(1))).alias("text"))
+    plain = F.concat(F.lit("<unit>"), F.regexp_replace("text", r"<(/?)[\w.-]+:", "<$1"), F.lit("</unit>"))
+    units = found.select("country", "day", F.from_xml(plain, "name string, productionType string").alias("u"))
     return (units.filter(F.col("u.name").isNotNull() | F.col("u.productionType").isNotNull())
                  .select("country", "day",
                          F.coalesce("u.productionType", F.lit("Unknown")).alias("Type"),
@@ -203,66 +219,93 @@ def unit_rosters_from_documents(docs: DataFrame) -> DataFrame:
                  .distinct())
 
 
-def unit_generation_from(unit_frames: DataFrame, docs: DataFrame) -> DataFrame:
-    """Hourly generation per unit and country, with gaps filled.
+def filled_units_from(unit_frames: DataFrame, docs: DataFrame, first_day: str = UNIT_DAYS[0],
+                      last_day: str = UNIT_DAYS[1]) -> DataFrame:
+    """The unit table with ``day`` and ``filled``.
 
-    Expected country-days are those requested (per-unit documents) or
-    downloaded (batches). A day without usable readings is filled with NULL
-    readings for the units of the latest earlier day of the same
-    country-month that had readings; failing that, for the units listed in
-    that day's per-unit document; failing that, for one NULL unit. A filled
-    day has 24 hours.
+    Every day from ``first_day`` to ``last_day`` of every country is present.
+    A day without usable readings has 24 hours of NULL readings for the units
+    of the latest earlier day of the same country-month that had readings;
+    failing that, for the units listed in that day's per-unit document;
+    failing that, for one NULL unit.
     """
-    readings = unit_readings_from(unit_frames).withColumn("day", _unit_day("datetime"))
-    read_days = readings.select("country", "day").distinct().withColumn("has", F.lit(True))
-    requested = (docs.filter((F.col("document_type") == "A73") & (F.col("process_type") == "A16"))
-                     .select(F.col("area").alias("country"), _unit_day("period_start").alias("day")))
-    spine = (requested.unionByName(read_days.select("country", "day")).distinct()
-             .join(read_days, ["country", "day"], "left")
-             .withColumn("month", F.trunc("day", "month")))
-    earlier = (Window.partitionBy("country", "month").orderBy("day")
+    readings = stored(unit_readings_from(unit_frames))
+    unit = F.struct("Type", "Generation Unit")
+    reported = readings.groupBy("country", "day").agg(F.collect_set(unit).alias("units"))
+    listed = (unit_rosters_from_documents(docs).groupBy("country", "day")
+              .agg(F.collect_set(unit).alias("listed")))
+    requested = docs.filter(F.col("document_type") == "A73").select(F.col("area").alias("country"))
+    span = F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+    days = (unit_frames.select("country").unionByName(requested).distinct()
+            .select("country", F.explode(span).alias("day")))
+    earlier = (Window.partitionBy("country", F.trunc("day", "month")).orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
-    spine = spine.withColumn("src_day", F.last(F.when(F.col("has"), F.col("day")), True).over(earlier))
-    missing = spine.filter(F.col("has").isNull()).select("country", "day", "src_day")
-
-    rosters = readings.select("country", F.col("day").alias("src_day"), "Type",
-                              "Generation Unit").distinct()
-    from_cache = missing.join(rosters, ["country", "src_day"], "inner").select(
-        "country", "day", "Type", "Generation Unit")
-    no_cache = missing.filter(F.col("src_day").isNull()).select("country", "day")
-    # A left join gives the document's units, or one NULL unit when the day
-    # has no document roster either.
-    from_docs = no_cache.join(unit_rosters_from_documents(docs), ["country", "day"], "left")
-    fills = from_cache.unionByName(from_docs)
+    nobody = F.array(F.struct(F.lit(None).cast("string").alias("Type"),
+                              F.lit(None).cast("string").alias("Generation Unit")))
+    missing = (days.join(reported, ["country", "day"], "left").join(listed, ["country", "day"], "left")
+               .withColumn("before", F.last("units", True).over(earlier)).filter(F.col("units").isNull())
+               .select("country", "day", F.explode(F.coalesce("before", "listed", nobody)).alias("u")))
     start = F.to_timestamp(F.date_sub("day", 1)) + F.expr("INTERVAL 23 HOURS")
     hours = F.sequence(start, start + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))
-    filled = fills.select(F.explode(hours).alias("datetime"), "country", "Type", "Generation Unit",
-                          F.lit(None).cast("double").alias("generation_MW"))
-    return readings.select(*UNIT_COLUMNS).unionByName(filled)
+    filled = missing.select(F.explode(hours).alias("datetime"), "country", "u.*",
+                            F.lit(None).cast("double").alias("generation_MW"), "day", F.lit(True).alias("filled"))
+    return readings.withColumn("filled", F.lit(False)).unionByName(filled)
+
+
+def unit_generation_from(unit_frames: DataFrame, docs: DataFrame, first_day: str = UNIT_DAYS[0],
+                         last_day: str = UNIT_DAYS[1]) -> DataFrame:
+    """Hourly generation per unit and country, with missing days filled."""
+    return filled_units_from(unit_frames, docs, first_day, last_day).select(*UNIT_COLUMNS)
+
+
+def unit_generation_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the unit table as one sorted CSV file per month, and report days
+    reported and filled, rows and discarded batches per country and month."""
+    frames, docs = read_table(spark, root, "unit_frames"), _docs(spark, root)
+    out = out or output_dir(spark, "unit_generation", root)
+    table = stored(filled_units_from(frames, docs))
+    write_monthly_csv(table.select(*UNIT_COLUMNS), os.path.join(out, "months"), "datetime",
+                      ["datetime", "country", "Type", "Generation Unit"])
+    month = F.trunc("day", "month").alias("month")
+    distinct = lambda filled: F.count_distinct(F.when(F.col("filled") == filled, F.col("day")))
+    report = table.groupBy("country", month).agg(distinct(False).alias("days_reported"),
+                                                 distinct(True).alias("days_filled"),
+                                                 F.count(F.lit(1)).alias("n_rows"))
+    bad = (poisoned_batches_from(frames)
+           .groupBy("country", F.trunc(_unit_day("first_hour"), "month").alias("month"))
+           .agg(F.count(F.lit(1)).alias("bad_batches")))
+    return report.join(bad, ["country", "month"], "left").withColumn(
+        "bad_batches", F.coalesce("bad_batches", F.lit(0)).cast("bigint"))
 
 
 # --------------------------------------------------------- landed payloads
 
+def _is_acknowledgement() -> F.Column:
+    return F.col("body").contains("<Acknowledgement_MarketDocument") & F.col("status").isin(200, 400)
+
+
+def document_classes_from(grid_documents: DataFrame) -> DataFrame:
+    """Label landed market documents, parsed already or not."""
+    parsed = grid_documents if "counting" in grid_documents.columns else parse_market(
+        grid_documents.select("doc_id", "status", "body"))
+    label = (F.when(_is_acknowledgement(), "no_data").when(F.col("status") != 200, "http_error")
+              .when(~F.col("well_formed"), "malformed")
+              .when(F.coalesce(F.size("doc.TimeSeries"), F.lit(0)) <= 0, "no_data")
+              .otherwise("ok"))
+    return parsed.select(F.lit("grid").alias("feed"), F.col("doc_id").cast("bigint").alias("response_id"),
+                         "status", label.alias("class"))
+
+
 def payload_classification_from(grid_documents: DataFrame, road_payloads: DataFrame) -> DataFrame:
     """Label every landed response ok, no_data, http_error or malformed."""
-    ack = F.col("body").contains("<Acknowledgement_MarketDocument") & F.col("status").isin(200, 400)
-    grid = parse_market(grid_documents.select(F.col("doc_id").alias("response_id"), "status", "body"))
-    grid_cls = (F.when(ack, "no_data").when(F.col("status") != 200, "http_error")
-                 .when(~F.col("well_formed"), "malformed")
-                 .when(F.coalesce(F.size("doc.TimeSeries"), F.lit(0)) <= 0, "no_data")
-                 .otherwise("ok"))
-    road = parse_traffic(road_payloads.select(F.col("request_id").alias("response_id"),
-                                              "status", "body"), schema=EDGE_COUNT_SCHEMA)
-    road = road.withColumn("_n", F.size("edges"))
-    road_cls = (F.when(ack, "no_data").when(F.col("status") != 200, "http_error")
-                 .when(~F.col("well_formed"), "malformed")
-                 .when(F.coalesce(F.col("_n"), F.lit(-1)) <= 0, "no_data")
-                 .otherwise("ok"))
-    return (grid.select(F.lit("grid").alias("feed"), F.col("response_id").cast("bigint"),
-                        "status", grid_cls.alias("class"))
-                .unionByName(road.select(F.lit("traffic").alias("feed"),
-                                         F.col("response_id").cast("bigint"), "status",
-                                         road_cls.alias("class"))))
+    road = parse_traffic(road_payloads.select("request_id", "status", "body"), edges=COUNT_ONLY)
+    label = (F.when(_is_acknowledgement(), "no_data").when(F.col("status") != 200, "http_error")
+              .when(~F.col("well_formed"), "malformed")
+              .when(F.coalesce(F.size("edges"), F.lit(0)) <= 0, "no_data")
+              .otherwise("ok"))
+    return document_classes_from(grid_documents).unionByName(
+        road.select(F.lit("traffic").alias("feed"), F.col("request_id").cast("bigint").alias("response_id"),
+                    "status", label.alias("class")))
 
 
 def ingest_row_counts_from(grid_documents: DataFrame, road_payloads: DataFrame) -> DataFrame:
@@ -275,7 +318,7 @@ def ingest_row_counts_from(grid_documents: DataFrame, road_payloads: DataFrame)
             .select(F.lit("grid").alias("feed"), F.col("doc_id").alias("response_id"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("rows")))
     road = parse_traffic(road_payloads.select("request_id", "status", "body"),
-                         schema=EDGE_COUNT_SCHEMA)
+                         edges=COUNT_ONLY)
     road = road.select(F.lit("traffic").alias("feed"), F.col("request_id").alias("response_id"),
                        F.coalesce(F.size("edges"), F.lit(0)).cast("bigint").alias("rows"))
     road = road.withColumn("rows", F.greatest("rows", F.lit(0)).cast("bigint"))
@@ -387,8 +430,9 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the area table."""
     use_utc(spark)
-    return area_codes_from(read_table(spark, root, "grid_areas"))
+    return publish(area_codes_from(read_table(spark, root, "grid_areas")), output_dir(spark, "area_codes", root))
 
 
 def grid_request_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -397,19 +441,23 @@ def grid_request_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_by_type(spark: SparkSession, root: str) -> DataFrame:
-    return generation_by_type_from(_docs(spark, root))
+    """Write and return the realised generation table."""
+    return publish(generation_by_type_from(_docs(spark, root)), output_dir(spark, "generation_by_type", root))
 
 
 def installed_capacity(spark: SparkSession, root: str) -> DataFrame:
-    return installed_capacity_from(_docs(spark, root))
+    """Write and return the installed capacity table."""
+    return publish(installed_capacity_from(_docs(spark, root)), output_dir(spark, "installed_capacity", root))
 
 
 def generation_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return generation_forecast_from(_docs(spark, root))
+    """Write and return the generation forecast table."""
+    return publish(generation_forecast_from(_docs(spark, root)), output_dir(spark, "generation_forecast", root))
 
 
 def total_load(spark: SparkSession, root: str) -> DataFrame:
-    return total_load_from(_docs(spark, root))
+    """Write and return the total load table."""
+    return publish(total_load_from(_docs(spark, root)), output_dir(spark, "total_load", root))
 
 
 def poisoned_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -423,8 +471,12 @@ def payload_classification(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_row_counts_from(_docs(spark, root),
-                                  read_payloads(spark, root, "road_payloads", "request_id"))
+    """Write the totals per feed and return the counts per response."""
+    out = output_dir(spark, "ingest_row_counts", root)
+    counts = publish(ingest_row_counts_from(_docs(spark, root), read_payloads(
+        spark, root, "road_payloads", "request_id")), os.path.join(out, "responses"))
+    write_csv(ingest_totals_from(counts), os.path.join(out, "totals"))
+    return counts
 
 
 def landing_lag_report(spark: SparkSession, root: str) -> DataFrame:
@@ -438,11 +490,11 @@ def generation_daily_energy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_mix_share(spark: SparkSession, root: str) -> DataFrame:
-    return generation_mix_share_from(generation_by_type(spark, root))
+    return generation_mix_share_from(generation_by_type_from(_docs(spark, root)))
 
 
 def load_forecast_error(spark: SparkSession, root: str) -> DataFrame:
-    return load_forecast_error_from(total_load(spark, root))
+    return load_forecast_error_from(total_load_from(_docs(spark, root)))
 
 
 def capacity_factor(spark: SparkSession, root: str) -> DataFrame:
@@ -460,11 +512,11 @@ def unit_generation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_peaks(spark: SparkSession, root: str) -> DataFrame:
-    return load_peaks_from(total_load(spark, root))
+    return load_peaks_from(total_load_from(_docs(spark, root)))
 
 
 def zone_hourly_load_profile(spark: SparkSession, root: str) -> DataFrame:
-    return zone_hourly_load_profile_from(total_load(spark, root))
+    return zone_hourly_load_profile_from(total_load_from(_docs(spark, root)))
 
 
 # ----------------------------------------------------------------- job run
@@ -473,32 +525,20 @@ def electricity_full_run(spark: SparkSession, root: str, out: str | None = None)
     """Area table, request manifest, classification of every landed
     document, and the generation, capacity, forecast and load tables.
 
-    Every output replaces its previous version whole, so a rerun on the
-    same input gives identical outputs. Returns the realised generation table.
+    Documents are parsed once. Every output replaces its previous version
+    whole, so a rerun on the same input gives identical outputs. Returns the
+    realised generation table.
     """
-    docs = _docs(spark, root)
     out = out or output_dir(spark, "electricity", root)
+    docs = stored(parse_market(_docs(spark, root).select(*REQUEST_KEYS, "doc_id", "fetched_at", "status", "body")))
     areas = read_table(spark, root, "grid_areas")
     write_csv(area_codes_from(areas), os.path.join(out, "area_codes"))
     write_csv(request_manifest_from(areas), os.path.join(out, "request_manifest"))
-    payloads = read_payloads(spark, root, "road_payloads", "request_id")
-    classes = payload_classification_from(docs, payloads)
-    write_csv(classes.filter(F.col("feed") == "grid"), os.path.join(out, "document_classes"))
-    counts_path = os.path.join(out, "ingest_row_counts")
-    write_csv(ingest_row_counts_from(docs, payloads), counts_path)
-    counts = spark.read.schema("feed string, response_id bigint, rows bigint") \
-        .option("header", True).csv(counts_path)
-    write_csv(ingest_totals_from(counts), os.path.join(out, "ingest_totals"))
+    write_csv(document_classes_from(docs), os.path.join(out, "document_classes"))
     write_csv(installed_capacity_from(docs), os.path.join(out, "installed_capacity"))
     write_csv(generation_forecast_from(docs), os.path.join(out, "generation_forecast"))
     write_csv(total_load_from(docs), os.path.join(out, "total_load"))
-    write_monthly_csv(unit_generation_from(read_table(spark, root, "unit_frames"), docs),
-                      os.path.join(out, "unit_generation"), "datetime",
-                      ["datetime", "country", "Type", "Generation Unit"])
-    gen_path = os.path.join(out, "generation_by_type")
-    write_csv(generation_by_type_from(docs), gen_path)
-    return (spark.read.schema("bzn string, prodtype string, timestamp timestamp, quantity double")
-            .option("header", True).csv(gen_path))
+    return publish(generation_by_type_from(docs), os.path.join(out, "generation_by_type"))
 
 
 # ------------------------------------------------------------ load model
@@ -541,7 +581,7 @@ def load_forecast_model_from(load: DataFrame, test_share: float = FORECAST_TEST_
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    feats = load_features(load)
+    feats = load_features(stored(load))
     day_rank = F.percent_rank().over(Window.partitionBy("bzn").orderBy("day"))
     days = feats.select("bzn", "day").distinct().withColumn("_q", day_rank)
     feats = feats.join(days, ["bzn", "day"]).withColumn(
@@ -557,7 +597,7 @@ def load_forecast_model_from(load: DataFrame, test_share: float = FORECAST_TEST_
     assembler = VectorAssembler(
         inputCols=["zone_mean", "zone_hour_mean", "lag_day_f", "lag_week_f", "has_lag",
                    "hour", "weekday", "month"], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="Actual", maxIter=10, maxDepth=2, seed=7)
+    gbt = GBTRegressor(featuresCol="features", labelCol="Actual", maxIter=20, maxDepth=2, seed=7)
     model = Pipeline(stages=[assembler, gbt]).fit(feats.filter(F.col("split") == "train"))
     scored = model.transform(feats)
     return scored.select("bzn", "datetime", "split", F.col("Actual").alias("actual"),
@@ -567,4 +607,4 @@ def load_forecast_model_from(load: DataFrame, test_share: float = FORECAST_TEST_
 
 
 def load_forecast_model(spark: SparkSession, root: str) -> DataFrame:
-    return load_forecast_model_from(total_load(spark, root))
+    return load_forecast_model_from(total_load_from(_docs(spark, root)))

@@ -22,8 +22,8 @@ from nordlys.functions import clean_double, clean_int, clean_long, month_date, q
 from nordlys.operators.crosswalk import apply_crosswalk, code_crosswalk, patch_change_log
 from nordlys.operators.relational import drop_zero_groups, pivot_strict, weighted_mean
 from nordlys.operators.timeseries import interpolate_linear
-from nordlys.session import output_dir, use_utc
-from nordlys.sources import done_partitions, read_table, write_csv, write_parquet, \
+from nordlys.session import output_dir, stored, use_utc
+from nordlys.sources import done_partitions, publish, read_table, write_csv, write_parquet, \
     write_partitioned_checkpoints
 
 ANCHOR_DATE = "2020-01-01"
@@ -91,6 +91,15 @@ def code_crosswalk_from(code_changes: DataFrame, region_cells: DataFrame,
     return code_crosswalk(codes, log, anchor)
 
 
+def changed_codes_from(code_changes: DataFrame, anchor: str = ANCHOR_DATE) -> DataFrame:
+    """The codes of the change log mapped forward and to the anchor; all other
+    codes stay as they are."""
+    log = patch_change_log(change_log_from(code_changes))
+    codes = (log.select(F.col("munid_from").alias("code"))
+             .unionByName(log.select(F.col("munid_to").alias("code"))))
+    return code_crosswalk(codes, log, anchor)
+
+
 # ------------------------------------------------------------- population
 
 def population_cells_from(region_cells: DataFrame) -> DataFrame:
@@ -119,7 +128,7 @@ def harmonise_population_cells(cells: DataFrame, crosswalk: DataFrame) -> DataFr
 def population_harmonised_from(region_cells: DataFrame, code_changes: DataFrame,
                                anchor: str = ANCHOR_DATE) -> DataFrame:
     """Population by year, anchor-date municipality and single age."""
-    cw = code_crosswalk_from(code_changes, region_cells, anchor)
+    cw = changed_codes_from(code_changes, anchor)
     return harmonise_population_cells(population_cells_from(region_cells), cw)
 
 
@@ -185,7 +194,7 @@ def income_harmonised_from(region_cells: DataFrame, code_changes: DataFrame,
     Codes are rolled forward to the anchor date only; ``roll_back=True``
     also undoes later changes, as the population panel does.
     """
-    cw = crosswalk if crosswalk is not None else code_crosswalk_from(code_changes, region_cells, anchor)
+    cw = crosswalk if crosswalk is not None else changed_codes_from(code_changes, anchor)
     target = "code_anchor" if roll_back else "code_forward"
     mapped = apply_crosswalk(income_per_code_from(region_cells), cw, "Region", target)
     return (weighted_mean(mapped, ["year", "munid"], "h", "i", "nhouseholds", "income")
@@ -296,11 +305,10 @@ def region_code_validation_from(region_cells: DataFrame, class_items: DataFrame)
              .withColumn("_jan1", F.make_date(clean_int("Tid"), F.lit(1), F.lit(1))))
     lists = (class_items.filter(F.col("classification") == "municipality")
              .select(F.to_date("valid_from").alias("_list"), F.col("code").alias("Region")))
-    list_dates = lists.select("_list").distinct()
-    years = cells.select("_jan1").distinct()
-    valid_list = (years.join(list_dates, F.col("_list") <= F.col("_jan1"), "left")
-                       .groupBy("_jan1").agg(F.max("_list").alias("_list")))
-    tagged = cells.join(valid_list, "_jan1", "left")
+    dates = lists.agg(F.collect_set("_list")).scalar()
+    tagged = (cells.withColumn("_dates", dates)
+              .withColumn("_list", F.array_max(F.filter("_dates", lambda d: d <= F.col("_jan1"))))
+              .drop("_dates"))
     known = tagged.join(lists, ["_list", "Region"], "left_semi")
     flagged = tagged.join(known.select("table_id", "Region", "Tid"),
                           ["table_id", "Region", "Tid"], "left_anti")
@@ -317,8 +325,10 @@ def centrality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def code_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the change log, its code snapshots and its span of years; return
+    the log."""
     use_utc(spark)
-    return code_history_from(read_table(spark, root, "code_changes"))
+    return write_code_history(spark, root, output_dir(spark, "code_history", root))
 
 
 def code_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -334,9 +344,12 @@ def code_crosswalk_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_harmonised(spark: SparkSession, root: str) -> DataFrame:
+    """Write the population panel by way of its yearly checkpoints, with the
+    reconciliation against control totals; return the panel."""
     use_utc(spark)
-    return population_harmonised_from(read_table(spark, root, "region_cells"),
-                                      read_table(spark, root, "code_changes"))
+    changes = read_table(spark, root, "code_changes")
+    return write_population(spark, read_table(spark, root, "region_cells"), stored(changed_codes_from(changes)),
+                            output_dir(spark, "population", root))
 
 
 def population_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -344,47 +357,68 @@ def population_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return population_reconciliation_from(read_table(spark, root, "region_cells"))
 
 
+def _population(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return population_harmonised_from(read_table(spark, root, "region_cells"),
+                                      read_table(spark, root, "code_changes"))
+
+
 def population_age_bands(spark: SparkSession, root: str) -> DataFrame:
-    return population_age_bands_from(population_harmonised(spark, root))
+    return population_age_bands_from(_population(spark, root))
 
 
 def population_growth(spark: SparkSession, root: str) -> DataFrame:
-    return population_growth_from(population_harmonised(spark, root))
+    return population_growth_from(_population(spark, root))
 
 
 def income_harmonised(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the income panel."""
+    return publish(_income(spark, root), output_dir(spark, "income_harmonised", root))
+
+
+def _income(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return income_harmonised_from(read_table(spark, root, "region_cells"),
                                   read_table(spark, root, "code_changes"))
 
 
 def cpi_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the monthly index, sorted by date."""
     use_utc(spark)
-    return cpi_monthly_from(read_table(spark, root, "macro_cells"))
+    return publish(cpi_monthly_from(read_table(spark, root, "macro_cells")),
+                   output_dir(spark, "cpi_monthly", root), [F.col("date").asc_nulls_last()])
 
 
 def cpi_yearly(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return the yearly index."""
     use_utc(spark)
-    return cpi_yearly_from(read_table(spark, root, "macro_cells"))
+    return publish(cpi_yearly_from(read_table(spark, root, "macro_cells")), output_dir(spark, "cpi_yearly", root))
 
 
 def income_real_terms(spark: SparkSession, root: str) -> DataFrame:
-    return income_real_terms_from(income_harmonised(spark, root), cpi_yearly(spark, root))
+    return income_real_terms_from(
+        _income(spark, root), cpi_yearly_from(read_table(spark, root, "macro_cells")))
 
 
 def gdp_population(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return quarterly GDP with population."""
+    return publish(_gdp(spark, root), output_dir(spark, "gdp_population", root))
+
+
+def _gdp(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return gdp_population_from(read_table(spark, root, "macro_cells"))
 
 
 def gdp_per_capita(spark: SparkSession, root: str) -> DataFrame:
-    return gdp_per_capita_from(gdp_population(spark, root))
+    return gdp_per_capita_from(_gdp(spark, root))
 
 
 def region_code_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cells with unknown codes to a quarantine table and return a
+    summary of them."""
     use_utc(spark)
-    return region_code_validation_from(read_table(spark, root, "region_cells"),
-                                       read_table(spark, root, "class_items"))
+    return write_region_quarantine(spark, root, output_dir(spark, "region_quarantine", root))
 
 
 # --------------------------------------------------------------- job runs
@@ -403,8 +437,8 @@ def write_code_history(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def write_region_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Keep flagged statistics cells apart in a quarantine table."""
-    flagged = region_code_validation(spark, root)
     cells = read_table(spark, root, "region_cells")
+    flagged = stored(region_code_validation_from(cells, read_table(spark, root, "class_items")))
     quarantine = cells.join(flagged.select("table_id", "Region", "Tid", "reason"),
                             ["table_id", "Region", "Tid"], "inner")
     write_parquet(quarantine, os.path.join(out, "region_quarantine"))
@@ -416,6 +450,21 @@ POPULATION_CHECKPOINT_SCHEMA = StructType([
     StructField("population", LongType()), StructField("year", IntegerType())])
 
 
+def write_population(spark: SparkSession, cells: DataFrame, crosswalk: DataFrame, out: str) -> DataFrame:
+    """Write years without a checkpoint, then the panel from all checkpoints and
+    its reconciliation; return the panel."""
+    ckpt = os.path.join(out, "population_checkpoints")
+    kept = population_cells_from(cells)
+    done = done_partitions(spark, ckpt, ["year"], POPULATION_CHECKPOINT_SCHEMA)
+    todo = kept if done is None else kept.join(done, "year", "left_anti")
+    write_partitioned_checkpoints(harmonise_population_cells(todo, crosswalk), ckpt, ["year"], fmt="csv")
+    panel = (spark.read.schema(POPULATION_CHECKPOINT_SCHEMA).option("header", True).csv(ckpt)
+             .select("year", "munid", "age", "population"))
+    write_csv(panel, os.path.join(out, "population_panel"))
+    write_csv(population_reconciliation_from(cells), os.path.join(out, "population_reconciliation"))
+    return panel
+
+
 def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Centrality, harmonised population with its check, then harmonised income.
 
@@ -434,17 +483,8 @@ def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None)
 
     write_csv(centrality_from(classes), os.path.join(out, "centrality"))
 
-    cw = code_crosswalk_from(changes, cells).checkpoint(eager=True)
-    ckpt = os.path.join(out, "population_checkpoints")
-    kept = population_cells_from(cells)
-    done = done_partitions(spark, ckpt, ["year"], POPULATION_CHECKPOINT_SCHEMA)
-    todo = kept if done is None else kept.join(done, "year", "left_anti")
-    write_partitioned_checkpoints(harmonise_population_cells(todo, cw), ckpt, ["year"], fmt="csv")
-    panel = (spark.read.schema(POPULATION_CHECKPOINT_SCHEMA).option("header", True).csv(ckpt)
-             .select("year", "munid", "age", "population"))
-    write_csv(panel, os.path.join(out, "population_panel"))
-    write_csv(population_reconciliation_from(cells), os.path.join(out, "population_reconciliation"))
-
+    cw = stored(changed_codes_from(changes))
+    panel = write_population(spark, cells, cw, out)
     income = income_harmonised_from(cells, changes, crosswalk=cw)
     write_csv(income, os.path.join(out, "income_panel"))
     write_code_history(spark, root, out)

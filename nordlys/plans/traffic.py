@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nordlys.functions import count_where, day_at_offset, format_hour_at_offset, \
     local_date_of_iso, local_wall_time_of_iso, parse_timestamp, safe_ratio
-from nordlys.operators.payloads import LONG_RANGE, SHORT_RANGE, VALIDITY_SCHEMA, \
+from nordlys.operators.payloads import LONG_RANGE, SHORT_RANGE, edge_rows, edges_type, \
     first_landing_per_hour, length_rows, parse_traffic, traffic_edges
 from nordlys.operators.relational import global_rank, pick_per_key
-from nordlys.operators.timeseries import chunk_intervals, hourly_spine, interpolate_linear
-from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import append_new_keys, read_payloads, read_table, write_csv, write_parquet
+from nordlys.operators.timeseries import chunk_intervals, interpolate_linear
+from nordlys.session import output_dir, stored, use_utc
+from nordlys.sources import append_new_keys, publish, read_payloads, read_table, table_exists, \
+    write_csv, write_parquet
 
 AS_OF = "2025-01-01 00:00:00"
 WINDOW_HOURS = 100
@@ -101,9 +102,13 @@ def pending_windows_from(windows: DataFrame, road_payloads: DataFrame) -> DataFr
     (an empty edge list still counts as done).
     """
     landed = parse_traffic(road_payloads.select("npra_id", "window_from", "status", "body")
-                           .filter(F.col("status") == 200), schema=VALIDITY_SCHEMA)
-    done = (landed.filter(F.col("well_formed"))
-                  .select("npra_id", parse_timestamp("window_from").alias("window_start")))
+                           .filter(F.col("status") == 200))
+    return unsettled_windows(windows, landed.filter(F.col("well_formed")))
+
+
+def unsettled_windows(windows: DataFrame, usable: DataFrame) -> DataFrame:
+    """Windows without any of the ``usable`` landings (npra_id, window_from)."""
+    done = usable.select("npra_id", parse_timestamp("window_from").alias("window_start"))
     return (windows.join(done, ["npra_id", "window_start"], "left_anti")
                    .select("npra_id", "window_start", "window_end"))
 
@@ -122,13 +127,20 @@ def hourly_complete_from(road_payloads: DataFrame) -> DataFrame:
 
 
 def hourly_complete_from_hours(hours: DataFrame) -> DataFrame:
-    """Each point's hours on a complete hourly spine; missing hours are explicit."""
-    hours = hours.select("npra_id", "time", "volume", "coverage")
-    bounds = hours.groupBy("npra_id").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    spine = bounds.select("npra_id", F.explode(hourly_spine(F.col("lo"), F.col("hi"))).alias("time"))
-    return (spine.join(hours.withColumn("present", F.lit(True)), ["npra_id", "time"], "left")
-                 .select("npra_id", "time", "volume", "coverage",
-                         F.coalesce(F.col("present"), F.lit(False)).alias("present")))
+    """Each point's hours on a complete hourly spine; missing hours are explicit.
+
+    Every hour brings along the missing ones up to the point's next hour, so
+    the hourly rows are computed once. The window holds the hours of one point.
+    """
+    step = F.expr("INTERVAL 1 HOUR")
+    following = F.lead("time").over(Window.partitionBy("npra_id").orderBy("time"))
+    own = F.struct("time", "volume", "coverage", F.lit(True).alias("present"))
+    missing = F.when(F.col("_next") > F.col("time") + step, F.transform(
+        F.sequence(F.col("time") + step, F.col("_next") - step, step),
+        lambda t: F.struct(t.alias("time"), F.lit(None).cast("bigint").alias("volume"),
+                           F.lit(None).cast("double").alias("coverage"), F.lit(False).alias("present"))))
+    return (hours.select("npra_id", "time", "volume", "coverage", following.alias("_next"))
+                 .select("npra_id", F.inline(F.concat(F.array(own), F.coalesce(missing, F.array())))))
 
 
 def gap_interpolation_from(road_payloads: DataFrame) -> DataFrame:
@@ -139,8 +151,7 @@ def gap_interpolation_from_hours(hours: DataFrame) -> DataFrame:
     """Linear interpolation of missing hourly volumes between known hours."""
     complete = hourly_complete_from_hours(hours)
     filled = interpolate_linear(complete, ["npra_id"], "time", "volume", "volume_filled",
-                                x_numeric=F.unix_seconds(F.col("time")),
-                                chunk=F.date_trunc("month", F.col("time")))
+                                x_numeric=F.unix_seconds(F.col("time")))
     return filled.select("npra_id", "time", "volume", "volume_filled")
 
 
@@ -151,7 +162,7 @@ def payload_rerun_audit_from(road_payloads: DataFrame) -> DataFrame:
     32 bytes per landing instead of the body.
     """
     landed = parse_traffic(road_payloads.select("npra_id", "window_from", "fetched_at",
-                                                "status", "body"), schema=VALIDITY_SCHEMA)
+                                                "status", "body"))
     usable = (F.col("status") == 200) & F.col("well_formed")
     return (landed.groupBy("npra_id", "window_from")
                   .agg(F.count(F.lit(1)).alias("landings"),
@@ -342,35 +353,43 @@ def daily_volume_from_hours(hourly: DataFrame) -> DataFrame:
 
 # ------------------------------------------------ entry points (spark, root)
 
-def traffic_stations(spark: SparkSession, root: str) -> DataFrame:
+def _stations(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return traffic_stations_from(read_table(spark, root, "road_points"))
 
 
-def traffic_volume(spark: SparkSession, root: str) -> DataFrame:
+def _landed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return traffic_volume_from(read_payloads(spark, root, "road_payloads", "request_id"))
+    return read_payloads(spark, root, "road_payloads", "request_id")
 
 
-def traffic_volume_by_length(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return traffic_volume_by_length_from(read_payloads(spark, root, "road_payloads", "request_id"))
+def traffic_stations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and return the station table."""
+    return publish(_stations(spark, root), os.path.join(out or output_dir(spark, "traffic_stations", root)))
+
+
+def traffic_volume(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add landed hours to the hourly table and return it."""
+    return load_hourly_tables(spark, root, out or output_dir(spark, "traffic_hours", root))[0]
+
+
+def traffic_volume_by_length(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add landed hours to the length-range table and return it."""
+    return load_hourly_tables(spark, root, out or output_dir(spark, "traffic_hours", root))[1]
 
 
 def traffic_request_windows(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return request_windows_from(traffic_stations(spark, root))
+    return request_windows_from(_stations(spark, root))
 
 
 def traffic_pending_windows(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
-    return pending_windows_from(traffic_request_windows(spark, root),
-                                read_payloads(spark, root, "road_payloads", "request_id"))
+    return pending_windows_from(traffic_request_windows(spark, root), _landed(spark, root))
 
 
 def traffic_resume_slice(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return resume_slice_from(traffic_stations(spark, root))
+    return resume_slice_from(_stations(spark, root))
 
 
 def traffic_hourly_complete(spark: SparkSession, root: str) -> DataFrame:
@@ -433,49 +452,59 @@ def traffic_weekly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------- job run
 
+def load_hourly_tables(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Load landed responses that are not loaded yet; return the hourly totals
+    and the length-range rows.
+
+    ``landings`` records every response already taken in and whether it was
+    usable. Only new ones are parsed, once, and only hours and length ranges
+    whose keys are missing are appended (with the hour's ``from`` text, so the
+    ``*_from_hours`` indicators run on the stored tables). Both tables are
+    partitioned by month. The record is written last: after a stop in between,
+    the same responses are taken again and add nothing twice.
+    """
+    totals_path, lengths_path, landings_path = (
+        os.path.join(out, name) for name in ("hourly_volume", "hourly_volume_by_length", "landings"))
+    landed = _landed(spark, root).select("request_id", "npra_id", "window_from", "fetched_at", "status", "body")
+    if table_exists(spark, landings_path):
+        landed = landed.join(spark.read.parquet(landings_path).select("request_id"), "request_id", "left_anti")
+    parsed = stored(parse_traffic(landed, edges_type(with_lengths=True)).drop("body"))
+    month = F.date_format("time", "yyyy-MM").alias("month")
+    hours = stored(first_landing_per_hour(edge_rows(parsed, with_lengths=True)))
+    append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage", "from_text", month),
+                    totals_path, ["npra_id", "time"], partition_by="month")
+    lengths = length_rows(hours).select("npra_id", "time", "length", "volume", "coverage", "from_text", month)
+    append_new_keys(spark, lengths, lengths_path, ["npra_id", "time", "length"], partition_by="month")
+    usable = ((F.col("status") == 200) & F.col("well_formed")).alias("usable")
+    write_parquet(parsed.select("request_id", "npra_id", "window_from", usable), landings_path, mode="append")
+    read = lambda path, like, *columns: spark.read.schema(like.schema).parquet(path).select(*columns)
+    return (read(totals_path, hours.select("npra_id", "time", "volume", "coverage", "from_text"),
+                 "npra_id", "time", "volume", "coverage"),
+            read(lengths_path, lengths.drop("month"), "npra_id", "time", "length", "volume", "coverage"))
+
+
 def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Refresh stations, plan windows, and load both hourly tables.
-
-    Writes the station table (with its id), the request windows and the
-    still-pending windows (the resume point of a download run), then appends
-    hourly totals and length-range rows whose keys are not yet loaded (with
-    the hour's ``from`` text, so the ``*_from_hours`` indicators can run on
-    the stored tables without parsing again), and exports both tables as
-    CSV. A rerun on the same input appends nothing; a run after more
-    responses land appends exactly the new keys. Returns the hourly total
-    table.
+    """Refresh stations, load both hourly tables and plan what is left to fetch.
+
+    Writes the station table (with its id), the request windows, the hourly
+    totals and length-range rows, their CSV exports, and the windows that
+    still lack a usable response, from which the next download resumes.
+    Responses of earlier runs are not parsed again: a rerun on the same input
+    changes nothing, a run after more responses land adds exactly the new
+    keys. Returns the hourly total table.
     """
     use_utc(spark)
     out = out or output_dir(spark, "traffic", root)
-    points = read_table(spark, root, "road_points")
-    payloads = read_payloads(spark, root, "road_payloads", "request_id")
-
-    stations = traffic_stations_from(points)
-    write_parquet(stations, os.path.join(out, "stations"))
-    stations = spark.read.parquet(os.path.join(out, "stations"))
-    windows = request_windows_from(stations)
-    write_parquet(windows, os.path.join(out, "request_windows"))
-    write_parquet(pending_windows_from(spark.read.parquet(os.path.join(out, "request_windows")),
-                                       payloads),
-                  os.path.join(out, "pending_windows"))
-
-    checkpoint_dir(spark)
-    hours = hourly_rows_from(payloads, with_lengths=True).checkpoint(eager=True)
-    totals_path = os.path.join(out, "hourly_volume")
-    append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage", "from_text"),
-                    totals_path, ["npra_id", "time"])
-    lengths_path = os.path.join(out, "hourly_volume_by_length")
-    append_new_keys(spark, length_rows(hours).select("npra_id", "time", "length", "volume", "coverage",
-                                                     "from_text"),
-                    lengths_path, ["npra_id", "time", "length"])
-    # CSV exports of both tables; labels such as "[5.6,7.6)" contain the
-    # separator and are quoted by the writer.
-    write_csv(spark.read.parquet(totals_path).select("npra_id", "time", "volume", "coverage"),
-              os.path.join(out, "csv", "hourly_volume"))
-    write_csv(spark.read.parquet(lengths_path).select("npra_id", "time", "length", "volume", "coverage"),
-              os.path.join(out, "csv", "hourly_volume_by_length"))
-    return spark.read.parquet(totals_path).select("npra_id", "time", "volume", "coverage")
-
+    stations = publish(_stations(spark, root), os.path.join(out, "stations"))
+    write_parquet(request_windows_from(stations), os.path.join(out, "request_windows"))
+    windows = spark.read.parquet(os.path.join(out, "request_windows"))
+    totals, lengths = load_hourly_tables(spark, root, out)
+    usable = spark.read.parquet(os.path.join(out, "landings")).where("usable")
+    write_parquet(unsettled_windows(windows, usable), os.path.join(out, "pending_windows"))
+    # Labels such as "[5.6,7.6)" contain the separator and are quoted.
+    write_csv(totals, os.path.join(out, "csv", "hourly_volume"))
+    write_csv(lengths, os.path.join(out, "csv", "hourly_volume_by_length"))
+    return totals
 
 
 # ------------------------------------------------------ learned patterns
@@ -495,8 +524,7 @@ def weekly_pattern(hours: DataFrame) -> DataFrame:
     volume and the median absolute deviation from it (both by sketch)."""
     slots = _local_slots(hours.filter(F.col("volume").isNotNull()))
     med = (slots.groupBy("npra_id", "weekday", "hour")
-                .agg(F.percentile_approx("volume", 0.5, 1000).alias("expected"),
-                     F.count(F.lit(1)).alias("n_slot")))
+                .agg(F.percentile_approx("volume", 0.5, 1000).alias("expected")))
     dev = (slots.join(med, ["npra_id", "weekday", "hour"])
                 .withColumn("_d", F.abs(F.col("volume") - F.col("expected")))
                 .groupBy("npra_id", "weekday", "hour")
@@ -515,21 +543,19 @@ def anomaly_flags_from_hours(hours: DataFrame, threshold: float = ANOMALY_SCORE,
     flagged when
     the score exceeds ``threshold``, or when it reads 0 where the slot
     normally carries at least ``stuck_min`` vehicles (a stuck counter).
-    Slots with fewer than 4 observations are never flagged.
     """
     slots = _local_slots(hours.filter(F.col("volume").isNotNull()))
     scored = slots.join(weekly_pattern(hours), ["npra_id", "weekday", "hour"])
     spread = F.greatest(F.col("mad") * 1.4826, F.sqrt(F.col("expected")), F.lit(1.0))
     score = F.abs(F.col("volume") - F.col("expected")) / spread
-    flag = (F.col("n_slot") >= 4) & ((score > threshold)
-                                      | ((F.col("volume") == 0) & (F.col("expected") >= stuck_min)))
+    flag = (score > threshold) | ((F.col("volume") == 0) & (F.col("expected") >= stuck_min))
     return scored.select("npra_id", "time", "weekday", "hour", "volume", "expected",
                          F.col("mad").cast("double").alias("mad"), score.alias("score"),
                          flag.alias("flagged"))
 
 
 def anomaly_flags_from(road_payloads: DataFrame) -> DataFrame:
-    return anomaly_flags_from_hours(hourly_rows_from(road_payloads))
+    return anomaly_flags_from_hours(stored(hourly_rows_from(road_payloads)))
 
 
 def volume_imputation_from_hours(hours: DataFrame, stations: DataFrame) -> DataFrame:
@@ -543,14 +569,12 @@ def volume_imputation_from_hours(hours: DataFrame, stations: DataFrame) -> DataF
     that day is used, else 1. Observed volumes are kept as they are.
     ``method`` says which source filled the hour.
     """
-    known = hours.filter(F.col("volume").isNotNull())
-    bounds = hours.groupBy("npra_id").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    spine = bounds.select("npra_id", F.explode(hourly_spine(F.col("lo"), F.col("hi"))).alias("time"))
     local = F.from_utc_timestamp("time", "Europe/Oslo")
-    grid = (spine.join(hours.select("npra_id", "time", "volume"), ["npra_id", "time"], "left")
-                 .withColumn("day", F.to_date(local))
-                 .withColumn("weekday", ((F.dayofweek(local) + 5) % 7 + 1))
-                 .withColumn("hour", F.hour(local)))
+    complete = hourly_complete_from_hours(hours.withColumn("coverage", F.lit(None).cast("double")))
+    grid = stored(complete.select("npra_id", "time", "volume")
+                  .withColumn("day", F.to_date(local))
+                  .withColumn("weekday", ((F.dayofweek(local) + 5) % 7 + 1))
+                  .withColumn("hour", F.hour(local)))
     profile = (grid.filter(F.col("volume").isNotNull())
                    .groupBy("npra_id", "weekday", "hour").agg(F.avg("volume").alias("profile")))
     grid = grid.join(profile, ["npra_id", "weekday", "hour"], "left")

@@ -10,12 +10,12 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.nordlys.outputDir"
 # Version of the layout of job output tables; part of every output folder
 # name, so tables written by an older layout are never appended to.
-OUTPUT_LAYOUT = "layout2"
+OUTPUT_LAYOUT = "layout3"
 
 
 def build_session(master: str = "local[*]", app: str = "nordlys",
@@ -65,18 +65,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from
+    there: for tables that later steps use more than once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     """Where a job writes its tables: ``spark.nordlys.outputDir``/<job>.
 
     With ``source`` (the landed-table folder the job reads), the folder is
     also keyed by that source, so checkpoints and progress of one input are
-    never mixed with another's. Falls back to a folder beside the checkpoint
-    directory, which is shared storage on a cluster.
+    never mixed with another's. Without that setting, outputs go to
+    ``nordlys-output`` in the folder that ``spark.checkpoint.dir`` names,
+    which stays the same from one session to the next: a job started in a new
+    session goes on where the last one stopped.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark).rstrip("/"), "nordlys-output")
-        spark.conf.set(OUTPUT_DIR_KEY, root)
+        # Spark checkpoints of a session go to a new folder inside the named one.
+        own = checkpoint_dir(spark).rstrip("/")
+        named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or os.path.dirname(own)
+        root = os.path.join(named.rstrip("/"), "nordlys-output")
     if source is None:
         return os.path.join(root, job)
     digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]

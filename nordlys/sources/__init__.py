@@ -4,10 +4,12 @@ from nordlys.sources.io import (
     append_new_keys,
     compact_checkpoints,
     done_partitions,
+    publish,
     read_csv_parts,
     read_payloads,
     read_table,
     spread_for_parsing,
+    table_exists,
     write_csv,
     write_monthly_csv,
     write_parquet,
@@ -15,7 +17,7 @@ from nordlys.sources.io import (
 )
 
 __all__ = [
-    "append_new_keys", "compact_checkpoints", "done_partitions", "read_csv_parts",
-    "read_payloads", "read_table", "spread_for_parsing", "write_csv", "write_monthly_csv", "write_parquet",
+    "append_new_keys", "compact_checkpoints", "done_partitions", "publish", "read_csv_parts",
+    "read_payloads", "read_table", "spread_for_parsing", "table_exists", "write_csv", "write_monthly_csv", "write_parquet",
     "write_partitioned_checkpoints",
 ]

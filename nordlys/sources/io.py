@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from nordlys.functions import day_at_offset
+
+PARSE_TASKS_KEY = "spark.nordlys.parseTasks"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table ``<root>/<name>.parquet``."""
@@ -23,30 +27,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, root: str, name: str, *keys: str) -> DataFrame:
-    """Read a landed payload table whose bodies are parsed downstream.
-
-    Parsing XML or JSON costs far more CPU per byte than reading it, so when
-    the scan yields fewer tasks than the session's default parallelism (a
-    few small landed files), rows are hash-spread on ``keys`` before parsing.
-    A large landed table already scans in many tasks and is left as it is.
-    """
+    """Read a landed payload table whose bodies are parsed downstream."""
     return spread_for_parsing(read_table(spark, root, name), *keys)
 
 
 def spread_for_parsing(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-spread rows on ``keys`` when there are fewer partitions than the
-    default parallelism, so that CPU-heavy parsing uses every core. When the
-    keys are those of the next aggregation, that aggregation reuses the
-    partitioning instead of shuffling again."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect): keep the scan as is.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism, *keys)
-    return df
+    """Deal rows to ``spark.nordlys.parseTasks`` tasks, if that option is set.
+
+    Parsing XML or JSON costs far more CPU per byte than reading it. Landed
+    tables of a few small files scan in a few tasks, so sessions that work on
+    such tables set the option; large tables scan in many tasks as they are.
+    """
+    tasks = df.sparkSession.conf.get(PARSE_TASKS_KEY, None)
+    return df.repartition(int(tasks), *keys) if tasks else df
+
+
+def publish(df: DataFrame, path: str, order: list[Column] | None = None) -> DataFrame:
+    """Write a job's table, replacing its previous version, and return it.
+
+    The rows are computed once into ``path``/parquet; the headed CSV beside it
+    is written from that copy, sorted by ``order`` where given.
+    """
+    write_parquet(df, os.path.join(path, "parquet"))
+    table = df.sparkSession.read.schema(df.schema).parquet(os.path.join(path, "parquet"))
+    table = table.orderBy(*order) if order else table
+    write_csv(table, os.path.join(path, "csv"))
+    return table
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -64,13 +70,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_monthly_csv(df: DataFrame, path: str, time_col: str, sort_cols: list[str]) -> None:
-    """One sorted CSV folder per calendar month of ``time_col``."""
-    out = df.withColumn("month", F.date_format(F.col(time_col), "yyyy-MM"))
+    """One sorted CSV file per month of ``time_col`` at UTC+01:00.
+
+    One file per month means one task per month, so this is for tables whose
+    months stay small, such as the units of a few countries.
+    """
+    out = df.withColumn("month", F.date_format(day_at_offset(time_col), "yyyy-MM"))
     (out.repartition("month").sortWithinPartitions("month", *sort_cols)
         .write.mode("overwrite").option("header", True).partitionBy("month").csv(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -85,7 +96,7 @@ def done_partitions(spark: SparkSession, path: str, keys: list[str],
     the file listing is read (distributed), never the files themselves.
     ``schema`` gives the key types. Returns None when nothing is written yet.
     """
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         return None
     try:
         listed = spark.read.format("binaryFile").option("basePath", path).load(path)
@@ -147,17 +158,24 @@ def compact_checkpoints(spark: SparkSession, parts_path: str, schema: StructType
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> None:
+                    partition_by: str | None = None) -> None:
     """Append rows whose key is not yet in the Parquet table at ``path``.
 
+    With ``partition_by`` (a column that the key determines) only the
+    partitions that ``df`` touches are looked at.
+
     A rerun over the same input appends nothing. The anti-join reads only the
     key columns of the existing table (the file listing is fixed when the plan
     is built, so the files being appended are never read back). Assumes a
     single writer per table.
     """
-    if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
+    if table_exists(spark, path):
+        existing = spark.read.parquet(path)
+        if partition_by:
+            touched = [r[0] for r in df.select(partition_by).distinct().collect()]
+            existing = existing.where(F.col(partition_by).cast("string").isin(touched))
+        existing = existing.select(*keys)
         new = df.join(existing, on=keys, how="left_anti")
     else:
         new = df
-    write_parquet(new, path, mode="append", partition_by=partition_by)
+    write_parquet(new, path, mode="append", partition_by=[partition_by] if partition_by else None)

@@ -32,14 +32,12 @@ from nordlys.plans import air as air_plans
 from nordlys.plans.electricity import REQUEST_KEYS, latest_counting_documents
 from nordlys.plans.traffic import daily_totals_from_hours
 from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import spread_for_parsing, write_csv
+from nordlys.sources import spread_for_parsing, table_exists, write_csv
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+# Landed files taken into one micro-batch, and files written per time partition.
+BATCH_FILES = 1000
+FILES_PER_PARTITION = 8
 
 
 def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
@@ -63,7 +61,7 @@ def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
         batch_rows.unpersist()
         return None
     combined = batch_rows
-    if _exists(spark, path):
+    if table_exists(spark, path):
         try:
             current = (spark.read.option("basePath", path).parquet(path)
                        .withColumn(part_col, F.col(part_col).cast(part_type))
@@ -76,12 +74,19 @@ def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy(part_col).parquet(path)
+        _few_files(merged, part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
     return merged
 
 
+def _few_files(df: DataFrame, part_col: str) -> DataFrame:
+    """Deal each time partition to at most ``FILES_PER_PARTITION`` tasks, so that
+    it is written as a few files by more than one task."""
+    spread = F.pmod(F.xxhash64(*[c for c in df.columns[:2]]), F.lit(FILES_PER_PARTITION))
+    return df.repartition(part_col, spread)
+
+
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                   progress: str) -> None:
     """Process every landed file not yet committed, then stop."""
@@ -99,15 +104,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def landed_stream(spark: SparkSession, source: str, like: DataFrame,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int = BATCH_FILES) -> DataFrame:
     """A file stream over ``source`` with the schema of ``like``.
 
     ``source`` is a folder that receives landed Parquet files, or a single
     landed file, which is then watched by name inside its folder.
     """
-    reader = spark.readStream.schema(like.schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", max_files)
     if _is_dir(spark, source):
         return reader.parquet(source)
     folder, name = os.path.split(source.rstrip("/"))
@@ -121,7 +124,7 @@ def _source(root: str, name: str) -> str:
 # ------------------------------------------------------------------ traffic
 
 def ingest_traffic(spark: SparkSession, source: str, out: str,
-                   max_files: int | None = None) -> None:
+                   max_files: int = BATCH_FILES) -> None:
     """Keep the hourly total, length-range and daily tables current.
 
     The hourly table keeps, per (point, hour), the row of the earliest
@@ -157,7 +160,7 @@ def _replace_partitions(df: DataFrame, path: str, part_col: str) -> None:
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(part_col).parquet(path)
+        _few_files(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -185,7 +188,7 @@ def _latest_landing(rows: DataFrame) -> DataFrame:
 
 
 def ingest_generation(spark: SparkSession, source: str, out: str,
-                      max_files: int | None = None) -> None:
+                      max_files: int = BATCH_FILES) -> None:
     """Upsert realised generation by request as documents land.
 
     ``requests`` holds the latest counting landing per request; ``rows``
@@ -225,7 +228,7 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
         winners = reqs.select(*REQUEST_KEYS, "fetched_at", "doc_id")
         touched = reqs.select("pmonth").distinct()
         combined = new_rows
-        if _exists(spark, rows_path):
+        if table_exists(spark, rows_path):
             current = (spark.read.option("basePath", rows_path).parquet(rows_path)
                        .withColumn("pmonth", F.col("pmonth").cast("string"))
                        .join(touched, "pmonth", "left_semi"))
@@ -254,7 +257,7 @@ def _first_landing_blocks(df: DataFrame) -> DataFrame:
 
 
 def ingest_air(spark: SparkSession, stations_path: str, source: str, out: str,
-               max_files: int | None = None) -> None:
+               max_files: int = BATCH_FILES) -> None:
     """Keep the counting blocks (earliest landing per station-year, identical
     rows once) current, partitioned by year, and refresh the failure ledger."""
     use_utc(spark)
@@ -262,18 +265,16 @@ def ingest_air(spark: SparkSession, stations_path: str, source: str, out: str,
     blocks_path = os.path.join(out, "blocks")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        stations = spark.read.parquet(stations_path)
-        manifest = air_plans.manifest_from(stations)
-        # All landed columns are kept, so that only rows identical in every
-        # column collapse.
-        rows = batch.join(manifest, ["station_id", "year"], "left_semi")
-        merge_partitions(rows, blocks_path, "year", _first_landing_blocks)
+        # Every block is kept, also those of station-years that the station
+        # table does not list yet. All landed columns stay, so that only rows
+        # identical in every column collapse.
+        merge_partitions(batch, blocks_path, "year", _first_landing_blocks)
 
     progress = os.path.join(out, "_progress")
     run_available(landed_stream(spark, source, like, max_files), handle, progress)
     stations = spark.read.parquet(stations_path)
-    if _exists(spark, blocks_path):
-        produced = (spark.read.parquet(blocks_path).filter(F.size("values") > 0)
+    if table_exists(spark, blocks_path):
+        produced = (current_blocks(spark, stations_path, blocks_path).filter(F.size("values") > 0)
                     .select("station_id", F.col("year").cast("int").alias("year")).distinct())
         ledger = air_plans.manifest_from(stations).join(produced, ["station_id", "year"], "left_anti")
     else:
@@ -281,8 +282,14 @@ def ingest_air(spark: SparkSession, stations_path: str, source: str, out: str,
     write_csv(ledger, os.path.join(out, "failure_ledger"))
 
 
+def current_blocks(spark: SparkSession, stations_path: str, blocks_path: str) -> DataFrame:
+    """Stored blocks of the station-years that the station table lists now."""
+    manifest = air_plans.manifest_from(spark.read.parquet(stations_path))
+    return spark.read.parquet(blocks_path).join(manifest, ["station_id", "year"], "left_semi")
+
+
 def air_incremental_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or output_dir(spark, "air_stream", root)
     ingest_air(spark, _source(root, "aq_stations"), _source(root, "aq_blocks"), out)
-    blocks = spark.read.parquet(os.path.join(out, "blocks"))
+    blocks = current_blocks(spark, _source(root, "aq_stations"), os.path.join(out, "blocks"))
     return air_plans.readings_from_blocks(blocks).select(*air_plans.READING_COLUMNS)

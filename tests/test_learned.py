@@ -80,4 +80,4 @@ def test_station_clusters_cover_stations(spark):
     assert len(out) >= 3
     assert {r.cluster for r in out} <= {0, 1, 2}
     assert len({r.id for r in out}) == len(out)
-    assert all(len(r.profile) == 19 for r in out)
+    assert all(len(r.profile) == 43 for r in out)

@@ -32,15 +32,15 @@ def test_crosswalk_dated_substitution(spark):
     assert got == {"1": "2", "2": "4", "3": "4", "5": "7", "8": "8", "9": "8", "10": "10"}
 
 
-def test_crosswalk_join_rounds_agree_with_fold(spark):
-    log = _log(spark, [(1, "1", "2", "1997-01-01"), (2, "2", "3", "1997-01-01"),
-                       (3, "3", "4", "1998-01-01"), (4, "5", "6", "2000-01-01"),
-                       (5, "5", "7", "2000-01-01"), (6, "8", "9", "2001-01-01"),
-                       (7, "9", "1", "2002-01-01")])
-    codes = spark.createDataFrame([(str(c),) for c in range(12)], "code string")
-    fold = sorted(code_crosswalk(codes, log, "2000-01-01").collect())
-    rounds = sorted(code_crosswalk(codes, log, "2000-01-01", fold_max_edges=0).collect())
-    assert fold == rounds
+def test_crosswalk_follows_long_chains(spark):
+    """A code that changes every year for 12 years ends at its last code."""
+    log = _log(spark, [(i, f"{i:04d}", f"{i + 1:04d}", f"{1950 + i}-01-01") for i in range(12)])
+    codes = spark.createDataFrame([("0000",), ("0011",), ("9999",)], "code string")
+    got = {r.code: r.code_forward for r in code_crosswalk(codes, log, "2000-01-01").collect()}
+    assert got == {"0000": "0012", "0011": "0012", "9999": "9999"}
+    back = {r.code: r.code_anchor for r in code_crosswalk(
+        spark.createDataFrame([("0012",)], "code string"), log, "1949-01-01").collect()}
+    assert back == {"0012": "0000"}
 
 
 def test_weighted_mean_rules(spark):
@@ -128,15 +128,15 @@ def test_text_parsing(spark):
 def test_lookup_required_fails_on_unknown_key(spark):
     import pytest
 
-    from nordlys.dimensions import code_table
     from nordlys.operators.relational import lookup_required
 
+    types = spark.createDataFrame([("B16", "Solar"), ("B19", "WindOn")], "code string, short_name string")
     ok = spark.createDataFrame([("B16",), ("B19",)], "code string")
-    got = {r.code: r.short_name for r in lookup_required(ok, code_table(spark, "psr"), "code").collect()}
+    got = {r.code: r.short_name for r in lookup_required(ok, types, "code").collect()}
     assert got == {"B16": "Solar", "B19": "WindOn"}
     bad = spark.createDataFrame([("B16",), ("B99",)], "code string")
     with pytest.raises(Exception):
-        lookup_required(bad, code_table(spark, "psr"), "code").collect()
+        lookup_required(bad, types, "code").collect()
 
 
 @settings(max_examples=10, deadline=None)

@@ -83,7 +83,7 @@ def test_air_stream_in_runs_equals_batch(spark, scratch_dir, scale):
     for i, part in _land_in_chunks(f"{root}/aq_blocks.parquet", landing, "fetched_at", 3):
         pq.write_table(part, os.path.join(landing, f"part-{i}.parquet"))
         ingest.ingest_air(spark, f"{root}/aq_stations.parquet", landing, out)
-    blocks = spark.read.parquet(os.path.join(out, "blocks"))
+    blocks = ingest.current_blocks(spark, f"{root}/aq_stations.parquet", os.path.join(out, "blocks"))
     got = air.readings_from_blocks(blocks).select(*air.READING_COLUMNS)
     assert_same_rows(got, air.air_measurements(spark, root).collect(), "readings")
     ledger = spark.read.option("header", True).schema("station_id bigint, year int").csv(
@@ -162,16 +162,23 @@ def test_electricity_run_writes_plain_csv(spark, scratch_dir):
     out = os.path.join(scratch_dir, "electricity")
     rows = electricity.electricity_full_run(spark, root, out)
     assert rows.count() == electricity.generation_by_type(spark, root).count()
-    for table in ("area_codes", "total_load", "generation_by_type", "ingest_totals"):
+    for table in ("area_codes", "total_load", "generation_by_type/csv", "document_classes"):
         parts = glob.glob(os.path.join(out, table, "part-*.csv"))
         assert parts, table
         with open(parts[0], "rb") as f:
             head = f.read(3)
         assert head != b"\xef\xbb\xbf", table
-    months = glob.glob(os.path.join(out, "unit_generation", "month=*"))
-    assert months
-    totals = spark.read.option("header", True).csv(os.path.join(out, "ingest_totals")).collect()
-    assert {r.feed for r in totals} == {"grid", "traffic"}
+
+
+def test_block_that_lands_before_its_station_is_kept(spark, scratch_dir):
+    root = data_root("sf0.01")
+    stations, early = spark.read.parquet(f"{root}/aq_stations.parquet"), os.path.join(scratch_dir, "early")
+    out = os.path.join(scratch_dir, "out")
+    stations.limit(0).write.parquet(early)
+    ingest.ingest_air(spark, early, f"{root}/aq_blocks.parquet", out)
+    blocks = ingest.current_blocks(spark, f"{root}/aq_stations.parquet", os.path.join(out, "blocks"))
+    assert_same_rows(air.readings_from_blocks(blocks).select(*air.READING_COLUMNS),
+                     air.air_measurements_from(stations, spark.read.parquet(f"{root}/aq_blocks.parquet")).collect())
 
 
 def test_municipal_run_skips_checkpointed_years(spark, scratch_dir):
