@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows
-from nordlys.operators.payloads import DEFAULT_LENGTH_RANGES
-from nordlys.plans import air, statistics, traffic
+from nordlys.operators.payloads import DEFAULT_LENGTH_RANGES, parse_market
+from nordlys.plans import air, electricity, statistics, traffic
 
 ROAD_SCHEMA = ("request_id bigint, npra_id string, window_from string, window_to string, "
                "fetched_at timestamp, status int, body string")
@@ -116,3 +118,50 @@ def test_air_rows_differing_in_any_column_both_count(spark):
                                    "true as isVisible")
     rows = air.air_measurements_from(stations, blocks).collect()
     assert len(rows) == 2
+
+
+def test_a_mistyped_value_costs_only_itself(spark):
+    node = '{"node": {"from": "2024-01-01T0%d:00:00+01:00", "total": {"volumeNumbers": {"volume": %s}, "coverage": {"percentage": %s}}}}'
+    edges = ", ".join(node % (i, v, c) for i, (v, c) in enumerate(
+        [("7", "100"), ('"n/a"', "100"), ("5.0", '"50"'), ("null", "{}")]))
+    body = '{"data": {"trafficData": {"volume": {"byHour": {"edges": [%s]}}}}}' % edges
+    landed = spark.createDataFrame([_road(1, body), _road(2, '{"data": []}'), _road(3, '{"data": ')], ROAD_SCHEMA)
+    rows = traffic.traffic_volume_from(landed).orderBy("time").collect()
+    assert [(r.volume, r.coverage) for r in rows] == [(7, 1.0), (None, 1.0), (5, 0.5), (None, None)]
+    grid = spark.createDataFrame([], "doc_id bigint, status int, body string")
+    classes = electricity.payload_classification_from(grid, landed).collect()
+    assert {r.response_id: r["class"] for r in classes} == {1: "ok", 2: "no_data", 3: "malformed"}
+
+
+def test_acknowledgement_behind_a_comment(spark):
+    ack = "<Acknowledgement_MarketDocument><x/></Acknowledgement_MarketDocument>"
+    bodies = [ack, "<?xml version='1.0'?><!-- a > b --> " + ack, "<!-- " + ack + " --><GL_MarketDocument/>"]
+    parsed = parse_market(spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)],
+                                                "doc_id bigint, status int, body string"))
+    assert {r.doc_id: r.is_ack for r in parsed.collect()} == {0: True, 1: True, 2: False}
+
+
+def test_unit_days_are_filled(spark):
+    """A day with readings, a day whose only batch holds an error, a day with a
+    listed unit only, and a day without anything."""
+    cell = lambda v: [("Gas | North", v)]
+    hour = lambda d: dt.datetime(2023, d[0], d[1], 12)
+    frames = spark.createDataFrame(
+        [(1, "XA", hour((1, 2)), hour((1, 2)), cell("5")), (2, "XA", hour((1, 3)), hour((1, 3)), cell("An Error"))],
+        "batch_id bigint, country string, fetched_at timestamp, datetime timestamp, "
+        "cells array<struct<label string, value string>>")
+    body = ("<m:Doc xmlns:m='u'><m:TimeSeries><m:Deep><m:RegisteredResource><m:name>South &amp; East</m:name>"
+            "</m:RegisteredResource></m:Deep></m:TimeSeries></m:Doc>")
+    start = dt.datetime(2023, 1, 31, 23)
+    docs = spark.createDataFrame(
+        [(1, "XA", "A73", "A16", start, start + dt.timedelta(days=1), start, 200, body)],
+        "doc_id bigint, area string, document_type string, process_type string, period_start timestamp, "
+        "period_end timestamp, fetched_at timestamp, status int, body string")
+    table = electricity.filled_units_from(frames, docs, "2023-01-01", "2023-02-01")
+    days = {str(r.day): (r["Generation Unit"], r.filled, r.n) for r in table.groupBy(
+        "day", "Generation Unit", "filled").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len(days) == 32
+    assert days["2023-01-01"] == (None, True, 24)
+    assert days["2023-01-02"] == ("North", False, 1)
+    assert days["2023-01-03"] == ("North", True, 24)
+    assert days["2023-02-01"] == ("South & East", True, 24)

@@ -81,3 +81,37 @@ def test_station_clusters_cover_stations(spark):
     assert {r.cluster for r in out} <= {0, 1, 2}
     assert len({r.id for r in out}) == len(out)
     assert all(len(r.profile) == 43 for r in out)
+
+
+def test_load_model_learns_a_daily_pattern(spark):
+    """Made-up load with a clear daily curve: the zone mean cannot follow it."""
+    load = spark.sql("""
+        SELECT 'Z' AS bzn, timestamp '2023-01-01' + make_interval(0, 0, 0, 0, cast(id AS int)) AS datetime,
+               cast(null AS double) AS DayAhead, 1000 + 300 * sin(pi() * (id % 24) / 12) + id % 7 AS Actual
+        FROM range(24 * 60)""")
+    scored = electricity.load_forecast_model_from(load).filter("split = 'test'")
+    res = scored.agg(F.avg(F.abs("error")).alias("mae"),
+                     F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("base")).first()
+    assert res.mae < 0.3 * res.base
+
+
+def test_stations_with_the_same_day_shape_share_a_cluster(spark):
+    """Made-up stations that peak in the morning, in the evening, or at night,
+    one of them with a single day of readings."""
+    stations = spark.range(9).selectExpr("id", "'2023-01-01T00:00:00Z' AS firstMeasurment",
+                                         "'2023-12-31T00:00:00Z' AS lastMeasurment", *[
+        f"cast(null AS {t}) AS {c}" for c, t in [
+            ("station", "string"), ("zone", "string"), ("municipality", "string"), ("area", "string"),
+            ("eoi", "string"), ("type", "string"), ("latitude", "double"), ("longitude", "double"),
+            ("timestep", "int"), ("isVisible", "boolean")]])
+    blocks = spark.sql("""
+        SELECT id AS station_id, 2023 AS year, timestamp '2024-01-01' AS fetched_at, 'NO2' AS component,
+               transform(sequence(0, if(id = 8, 23, 24 * 20 - 1)), h -> named_struct(
+                   'fromTime', date_format(timestamp '2023-02-01' + make_interval(0, 0, 0, 0, h), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+                   'toTime', cast(null AS string),
+                   'value', cast(if(h % 24 BETWEEN (id % 3) * 8 AND (id % 3) * 8 + 3, 50, 5) AS double),
+                   'qualityControlled', true)) AS `values`
+        FROM range(9)""")
+    groups = {r.id: r.cluster for r in air.station_clusters_from(stations, blocks).collect()}
+    assert len(groups) == 9 and len(set(groups.values())) == 3
+    assert all(groups[i] == groups[i % 3] for i in groups)
