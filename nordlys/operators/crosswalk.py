@@ -70,17 +70,14 @@ def _roll(codes: DataFrame, steps: DataFrame, key: str, value: str, forward: boo
     ``codes`` has ``code, cur``; ``steps`` has ``date, key, value`` with one
     row per (date, key). ``forward`` applies dates in ascending order.
     """
-    state = stored(codes.withColumn("_at", F.lit(None).cast("date")))
+    state = codes.withColumn("_at", F.lit(None).cast("date"))
     st = stored(steps.select(F.col("date").alias("_d"), F.col(key).alias("_k"), F.col(value).alias("_v")))
     moved = True
     while moved:
-        after = (F.col("_at").isNull() | (F.col("_d") > F.col("_at"))) if forward else \
-                (F.col("_at").isNull() | (F.col("_d") < F.col("_at")))
-        hits = (state.join(st, (F.col("cur") == F.col("_k")) & after, "inner")
-                     .groupBy("code")
-                     .agg((F.min_by if forward else F.max_by)(
-                          F.struct("_d", "_v"), F.col("_d")).alias("_h")))
-        state = stored(state.join(hits, "code", "left")
+        after = (F.col("_d") > F.col("_at")) if forward else (F.col("_d") < F.col("_at"))
+        near = (F.min_by if forward else F.max_by)(F.struct("_d", "_v"), F.col("_d"))
+        state = stored(state.join(st, (F.col("cur") == F.col("_k")) & (F.col("_at").isNull() | after), "left")
+                       .groupBy("code", "cur", "_at").agg(near.alias("_h"))
                        .select("code", F.coalesce(F.col("_h._v"), F.col("cur")).alias("cur"),
                                F.coalesce(F.col("_h._d"), F.col("_at")).alias("_at"),
                                F.col("_h").isNotNull().alias("_moved")))
@@ -115,3 +112,29 @@ def apply_crosswalk(facts: DataFrame, crosswalk: DataFrame, code_col: str, targe
     cw = crosswalk.select(F.col("code").alias(code_col), F.col(target).alias(out_col))
     return facts.join(cw, code_col, "left").withColumn(
         out_col, F.coalesce(F.col(out_col), F.col(code_col)))
+
+
+def linked_codes(log: DataFrame) -> DataFrame:
+    """(code, region) for every code of a patched change log: codes linked by
+    changes of any date and direction share a region, named by its smallest code.
+
+    Every round gives a code the smallest region among its neighbours and then
+    the region of that region, so long chains of changes need few rounds. Rounds
+    are checkpointed and end when no region changes.
+    """
+    edges = log.where("munid_from is not null and munid_to is not null").select("munid_from", "munid_to")
+    a, b = F.col("munid_from"), F.col("munid_to")
+    pairs = F.array(F.struct(a.alias("code"), b.alias("near")), F.struct(b.alias("code"), a.alias("near")),
+                    F.struct(a.alias("code"), a.alias("near")), F.struct(b.alias("code"), b.alias("near")))
+    near = stored(edges.select(F.inline(pairs)).distinct())
+    regions = stored(near.groupBy("code").agg(F.min("near").alias("region")))
+    moved = True
+    while moved:
+        of = lambda name, column: regions.select(F.col("code").alias(name), F.col("region").alias(column))
+        lowest = (near.join(of("near", "_r"), "near").groupBy("code").agg(F.min("_r").alias("_low"))
+                      .join(of("_low", "_jump"), "_low"))
+        new = stored(lowest.join(regions, "code").select(
+            "code", F.col("_jump").alias("region"), (F.col("_jump") != F.col("region")).alias("_moved")))
+        moved = not new.where("_moved").isEmpty()
+        regions = new.select("code", "region")
+    return regions

@@ -20,6 +20,7 @@ from nordlys.dimensions import AREA_TAGS, REQUEST_PAIRS, psr_short_name
 from nordlys.functions import clean_double, count_where, day_at_offset, parse_timestamp, \
     safe_ratio, split_unit_label, utc_text, year_start
 from nordlys.operators.payloads import COUNT_ONLY, market_points, parse_market, parse_traffic
+from nordlys.operators.relational import lookup_required
 from nordlys.session import output_dir, stored, use_utc
 from nordlys.sources import publish, read_payloads, read_table, write_csv, write_monthly_csv
 
@@ -284,16 +285,56 @@ def _is_acknowledgement() -> F.Column:
     return F.col("body").contains("<Acknowledgement_MarketDocument") & F.col("status").isin(200, 400)
 
 
+def _document_class() -> F.Column:
+    """Label of a parsed market document."""
+    return (F.when(_is_acknowledgement(), "no_data").when(F.col("status") != 200, "http_error")
+             .when(~F.col("well_formed"), "malformed")
+             .when(F.coalesce(F.size("doc.TimeSeries"), F.lit(0)) <= 0, "no_data")
+             .otherwise("ok"))
+
+
 def document_classes_from(grid_documents: DataFrame) -> DataFrame:
     """Label landed market documents, parsed already or not."""
     parsed = grid_documents if "counting" in grid_documents.columns else parse_market(
         grid_documents.select("doc_id", "status", "body"))
-    label = (F.when(_is_acknowledgement(), "no_data").when(F.col("status") != 200, "http_error")
-              .when(~F.col("well_formed"), "malformed")
-              .when(F.coalesce(F.size("doc.TimeSeries"), F.lit(0)) <= 0, "no_data")
-              .otherwise("ok"))
     return parsed.select(F.lit("grid").alias("feed"), F.col("doc_id").cast("bigint").alias("response_id"),
-                         "status", label.alias("class"))
+                         "status", _document_class().alias("class"))
+
+
+# Span over which electricity series are kept complete.
+REQUEST_SPAN = ("2015-01-01 00:00:00", "2025-01-01 00:00:00")
+
+
+def pending_requests_from(grid_areas: DataFrame, grid_documents: DataFrame, zones: list[str] | None = None,
+                          span: tuple[str, str] = REQUEST_SPAN) -> DataFrame:
+    """Stretches of each electricity series that no landed response settles.
+
+    A response with data, or one saying that there is none, settles its period.
+    ``zones`` limits the series to some bidding zones; naming one without an
+    area code fails the job. The window holds the distinct periods of one
+    series, which the span bounds.
+    """
+    first, last = (F.to_timestamp(F.lit(t)) for t in span)
+    series = (request_manifest_from(grid_areas).where(F.col("in_domain").isNotNull())
+              .select("bzn", "in_domain", "document_type", "process_type").distinct())
+    if zones is not None:
+        asked = grid_areas.sparkSession.createDataFrame([(z,) for z in sorted(set(zones))], "bzn string")
+        series = lookup_required(asked, series, "bzn", "bidding zone").select(*series.columns)
+    keys = ["in_domain", "document_type", "process_type"]
+    landed = grid_documents.where(
+        F.col("status").isin(200, 400) & (F.col("period_end") > F.col("period_start"))
+        & (F.col("period_end") > first) & (F.col("period_start") < last))
+    parsed = parse_market(landed.select(*keys, "period_start", "period_end", "status", "body"))
+    settled = (parsed.groupBy(*keys, "period_start", "period_end")
+               .agg(F.bool_or(_document_class().isin("ok", "no_data")).alias("_done")).where("_done"))
+    # The end of the span closes the last gap.
+    bounds = (series.join(settled, keys).select(*series.columns, "period_start", "period_end")
+              .unionByName(series.select("*", last.alias("period_start"), last.alias("period_end"))))
+    before = (Window.partitionBy(*series.columns).orderBy("period_start", "period_end")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.greatest(first, F.max("period_end").over(before))
+    return (bounds.select(*series.columns, reached.alias("gap_start"), F.col("period_start").alias("gap_end"))
+                  .where("gap_start < gap_end"))
 
 
 def payload_classification_from(grid_documents: DataFrame, road_payloads: DataFrame) -> DataFrame:
@@ -402,6 +443,24 @@ def forecast_vs_actual_from(forecast: DataFrame, actual: DataFrame) -> DataFrame
     return agg.withColumn("error", F.col("forecast") - F.col("actual"))
 
 
+def zone_hourly_balance_from(docs: DataFrame) -> DataFrame:
+    """Generation, mean load and net export of each bidding zone and UTC hour.
+
+    Points weigh by their step. A side without points is NULL, and so is the
+    net export then. Both sides meet in one aggregate instead of a join.
+    """
+    hour = lambda time: F.date_trunc("hour", time).alias("hour")
+    nothing = F.lit(None).cast("double")
+    energy = F.col("quantity") * F.col("step_minutes") / F.lit(60.0)
+    made = document_points(docs, "A75", ["A16"]).select(
+        "bzn", hour("timestamp"), energy.alias("made"), nothing.alias("used"))
+    used = total_load_from(docs).where(F.col("Actual").isNotNull()).select(
+        "bzn", hour("datetime"), nothing.alias("made"), F.col("Actual").alias("used"))
+    return (made.unionByName(used).groupBy("bzn", "hour")
+            .agg(F.sum("made").alias("generation_mwh"), F.avg("used").alias("load_mwh"))
+            .withColumn("net_export_mwh", F.col("generation_mwh") - F.col("load_mwh")))
+
+
 def load_peaks_from(load: DataFrame) -> DataFrame:
     """Per bidding zone and month (at UTC+01:00), the hour of the highest
     actual load and that load; ties go to the earliest hour."""
@@ -511,6 +570,14 @@ def unit_generation(spark: SparkSession, root: str) -> DataFrame:
     return unit_generation_from(read_table(spark, root, "unit_frames"), _docs(spark, root))
 
 
+def zone_hourly_balance(spark: SparkSession, root: str) -> DataFrame:
+    return zone_hourly_balance_from(_docs(spark, root))
+
+
+def grid_pending_requests(spark: SparkSession, root: str, zones: list[str] | None = None) -> DataFrame:
+    return pending_requests_from(read_table(spark, root, "grid_areas"), _docs(spark, root), zones)
+
+
 def load_peaks(spark: SparkSession, root: str) -> DataFrame:
     return load_peaks_from(total_load_from(_docs(spark, root)))
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from nordlys.functions import clean_double, clean_int, clean_long, month_date, quarter_start, \
     safe_ratio, top_coded_age
-from nordlys.operators.crosswalk import apply_crosswalk, code_crosswalk, patch_change_log
+from nordlys.operators.crosswalk import apply_crosswalk, code_crosswalk, linked_codes, patch_change_log
 from nordlys.operators.relational import drop_zero_groups, pivot_strict, weighted_mean
 from nordlys.operators.timeseries import interpolate_linear
 from nordlys.session import output_dir, stored, use_utc
@@ -167,6 +167,16 @@ def population_growth_from(panel: DataFrame) -> DataFrame:
                                     F.col("prev_total")).alias("rate"))
 
 
+def stable_region_population_from(region_cells: DataFrame, code_changes: DataFrame) -> DataFrame:
+    """Yearly population of groups of municipalities that stay comparable
+    through all changes. A code without changes is a region of its own."""
+    regions = linked_codes(patch_change_log(change_log_from(code_changes)))
+    cells = apply_crosswalk(population_cells_from(region_cells), regions, "Region", "region", "_region")
+    return (cells.groupBy("year", F.col("_region").alias("region"))
+                 .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("population"),
+                      F.count_distinct("Region").alias("n_codes")))
+
+
 # ----------------------------------------------------------------- income
 
 def income_per_code_from(region_cells: DataFrame) -> DataFrame:
@@ -371,6 +381,12 @@ def population_growth(spark: SparkSession, root: str) -> DataFrame:
     return population_growth_from(_population(spark, root))
 
 
+def stable_region_population(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return stable_region_population_from(read_table(spark, root, "region_cells"),
+                                         read_table(spark, root, "code_changes"))
+
+
 def income_harmonised(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the income panel."""
     return publish(_income(spark, root), output_dir(spark, "income_harmonised", root))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_root, duckdb_rows
-from nordlys.plans import air, electricity, statistics, traffic
+from nordlys.plans import air, electricity, panels, statistics, traffic
 from nordlys.plans.reference_sql import available, reference_sql
 from nordlys.streaming import ingest
 
@@ -61,6 +61,9 @@ JOBS = {
     "grid_request_manifest": electricity.grid_request_manifest,
     "poisoned_batches": electricity.poisoned_batches,
     "landing_lag_report": electricity.landing_lag_report,
+    "stable_region_population": statistics.stable_region_population,
+    "municipality_year_panel": panels.municipality_year_panel,
+    "roadside_air_panel": panels.roadside_air_panel,
 }
 
 
