@@ -6,9 +6,10 @@ that consist of little else are rejected, next to documents that fail simple
 rules on length and repetition. Everything runs as built-in SQL functions.
 
 Copies of one document share all their lines without any of them being
-boilerplate, so a line counts as boilerplate only when the documents that
-hold it mostly differ: each document carries the smallest hash of its word
-shingles, which near copies have in common.
+boilerplate, so each group of copies counts as one document. Equal texts have
+a hash in common. Near copies are found by several independent minimum hashes
+of their word windows and confirmed by a comparison of many windows, so that
+documents which share a long menu but differ in the rest stay apart.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from nordlys.sources.io import read_table
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3
+SKETCH = 128
+BANDS = 8
 
 
 def normal_line(line: Column) -> Column:
@@ -69,8 +72,8 @@ def text_profile(text: Column) -> Column:
     """Counts of one text as a struct; all 0 for NULL.
 
     ``lines`` and ``line_words`` list each distinct line (as a hash of its
-    normal form) with the words it holds in total, ``signature`` is the
-    smallest window hash.
+    normal form) with the words it holds in total, ``signature`` is a hash of
+    all words in order, and ``sketch`` lists the low bits of the smallest window hashes.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
@@ -86,17 +89,48 @@ def text_profile(text: Column) -> Column:
             F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             repeated_words(windows).alias("n_repeat_words"),
-            F.array_min(windows).alias("signature"),
+            F.xxhash64(words).alias("signature"),
+            F.transform(F.slice(F.sort_array(F.array_distinct(windows)), 1, SKETCH),
+                        lambda h: h.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"),
             hashed.alias("lines")))
 
     return let(words, lambda w: let(lines, lambda s: profile(w, s)))
 
 
+def near_copies(profiles: DataFrame) -> DataFrame:
+    """(host, signature, leader) of the texts that nearly equal another one.
+
+    The window hashes of a sketch fall into ``BANDS`` classes, and texts that
+    agree in the two smallest hashes of a class meet there. Each is compared
+    with one leader per class only, so large groups cost no more than small
+    ones. Near copies have at least 80% of all their windows in common.
+    """
+    smallest = lambda band: F.slice(F.filter("sketch", lambda h: F.pmod(h, F.lit(BANDS)) == band), 1, 2)
+    bands = (profiles.select("host", "signature", F.explode(F.array(*[
+        F.when(F.size(smallest(b)) > 0, F.xxhash64(F.lit(b), smallest(b))) for b in range(BANDS)])).alias("band"))
+        .where("band is not null"))
+    same = lambda name: F.col("host").eqNullSafe(F.col("h")) & (F.col(name) == F.col("s"))
+    leaders = (bands.groupBy("host", "band").agg(F.min("signature").alias("leader"), F.max("signature").alias("last"))
+               .where("leader != last").select(F.col("host").alias("h"), F.col("band").alias("s"), "leader"))
+    pairs = durable(bands.join(leaders, same("band")).where("signature != leader")
+                    .select("host", "signature", "leader").distinct())
+    compared = (pairs.select(F.col("host").alias("h"), F.explode(F.array("signature", "leader")).alias("s"))
+                .distinct())
+    texts = durable(profiles.select("host", "signature", "sketch").join(compared, same("signature"), "left_semi")
+                    .groupBy("host", "signature").agg(F.first("sketch").alias("sketch")))
+    side = lambda sketch: texts.select(F.col("host").alias("h"), F.col("signature").alias("s"),
+                                       F.col("sketch").alias(sketch))
+    common = F.size(F.array_intersect("own", "other"))
+    return (pairs.join(side("other"), same("leader")).drop("h", "s").join(side("own"), same("signature"))
+            .where(9 * common >= 4 * (F.size("own") + F.size("other")))
+            .groupBy("host", "signature").agg(F.min("leader").alias("leader")))
+
+
 def boilerplate_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
-    """(host, line) of the lines above the limit.
+    """(host, line) of the lines that more than ``max_documents`` different
+    documents of the host hold, each group of copies counted once, if these are
+    at least half of all documents that hold it.
 
-    A line is above it when more than ``max_documents`` different documents of
-    the host hold it and at least half of all documents that hold it differ.
     A first count, merged on the map side, leaves only frequent lines to the
     count of different documents.
     """
@@ -104,10 +138,12 @@ def boilerplate_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
     frequent = (held.groupBy("host", "line").count().where(F.col("count") > max_documents)
                 .select(F.col("host").alias("h"), F.col("line").alias("l")))
     by_text = (held.join(frequent, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")),
-                         "left_semi")
-               .groupBy("host", "line", "signature").count())
-    return (by_text.groupBy("host", "line").agg(F.count(F.lit(1)).alias("different"),
-                                                F.sum("count").alias("documents"))
+                         "left_semi").groupBy("host", "line", "signature").count())
+    copies = near_copies(profiles).select(F.col("host").alias("h"), F.col("signature").alias("s"), "leader")
+    return (by_text.join(copies, F.col("host").eqNullSafe(F.col("h")) & (F.col("signature") == F.col("s")), "left")
+            .select("host", "line", F.coalesce("leader", "signature").alias("document"), "count")
+            .groupBy("host", "line").agg(F.countDistinct("document").alias("different"),
+                                         F.sum("count").alias("documents"))
             .where((F.col("different") > max_documents) & (2 * F.col("different") >= F.col("documents")))
             .select("host", "line"))
 

@@ -53,6 +53,26 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert kept[305]["text"] == copied and "rights" in kept[400]["text"]
 
 
+def letters(i: int) -> str:
+    return chr(97 + i // 26) + chr(97 + i % 26)
+
+
+def distinct_words(name: str, count: int) -> str:
+    return " ".join(name + letters(i) for i in range(count))
+
+
+def test_long_menus_do_not_make_documents_copies(spark):
+    menu = distinct_words("menu", 90).replace("menuba", "\nmenuba").replace("menuca", "\nmenuca")
+    rows = [(i, menu + "\n" + distinct_words(f"own{letters(i)}", 12), "en", "a", 0) for i in range(60)]
+    # Near copies: one page with another word replaced in each.
+    page = distinct_words("page", 150).split()
+    for i in range(60):
+        words = [*page[:2 * i], f"edit{letters(i)}", *page[2 * i + 1:]]
+        rows.append((100 + i, "\n".join(" ".join(words[k:k + 30]) for k in range(0, 150, 30)), "en", "a", 0))
+    kept = lf.keep_good_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {r[0]: r[1] for r in rows[60:]}
+
+
 def test_odd_rows_keep_their_columns(odd_docs, make_docs):
     kept = lf.keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns
