@@ -128,8 +128,7 @@ def near_copies(profiles: DataFrame) -> DataFrame:
 
 def boilerplate_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
     """(host, line) of the lines that more than ``max_documents`` different
-    documents of the host hold, each group of copies counted once, if these are
-    at least half of all documents that hold it.
+    documents of the host hold, each group of copies counted once.
 
     A first count, merged on the map side, leaves only frequent lines to the
     count of different documents.
@@ -138,13 +137,11 @@ def boilerplate_lines(profiles: DataFrame, max_documents: int) -> DataFrame:
     frequent = (held.groupBy("host", "line").count().where(F.col("count") > max_documents)
                 .select(F.col("host").alias("h"), F.col("line").alias("l")))
     by_text = (held.join(frequent, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")),
-                         "left_semi").groupBy("host", "line", "signature").count())
+                         "left_semi").distinct())
     copies = near_copies(profiles).select(F.col("host").alias("h"), F.col("signature").alias("s"), "leader")
     return (by_text.join(copies, F.col("host").eqNullSafe(F.col("h")) & (F.col("signature") == F.col("s")), "left")
-            .select("host", "line", F.coalesce("leader", "signature").alias("document"), "count")
-            .groupBy("host", "line").agg(F.countDistinct("document").alias("different"),
-                                         F.sum("count").alias("documents"))
-            .where((F.col("different") > max_documents) & (2 * F.col("different") >= F.col("documents")))
+            .select("host", "line", F.coalesce("leader", "signature").alias("document")).distinct()
+            .groupBy("host", "line").count().where(F.col("count") > max_documents)
             .select("host", "line"))
 
 

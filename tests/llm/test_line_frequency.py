@@ -73,6 +73,14 @@ def test_long_menus_do_not_make_documents_copies(spark):
     assert {r["doc_id"]: r["text"] for r in kept} == {r[0]: r[1] for r in rows[60:]}
 
 
+def test_copies_do_not_shield_a_shared_footer(spark):
+    footer = distinct_words("footer", 12)
+    pages = [distinct_words(f"own{letters(i)}", 80) for i in range(30)] + [distinct_words("copied", 80)] * 70
+    rows = [(i, f"{page}\n{footer}", "en", "a", 0) for i, page in enumerate(pages)]
+    kept = lf.keep_good_documents(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == dict(enumerate(pages))
+
+
 def test_odd_rows_keep_their_columns(odd_docs, make_docs):
     kept = lf.keep_good_documents(odd_docs)
     assert kept.columns == odd_docs.columns
