@@ -4,9 +4,9 @@ Addresses, card and phone numbers are found by their shape. They then serve as
 seeds: the two words in front of them form patterns ("account number:"), and a
 pattern is trusted as far as the words that follow it in the whole corpus are
 known identifiers. Trusted patterns mark new identifiers, which in turn raise
-the score of other patterns; after a few rounds, identifier-like words behind
-high-scoring patterns count as personal data although their shape alone would
-not tell.
+the score of other patterns. After a few rounds, whatever follows a
+high-scoring pattern counts as personal data although its shape alone would not
+tell. Between the rounds, only words with four digits in a row raise scores.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9]{4,}")
+_WORD = re.compile(r"\S+")
+# Digits in groups, which end where a word ends: 202) 555-0143, 22 33 44 55.
+_GROUPS = re.compile(r"[0-9][0-9()./-]*(?:\x20\(?[0-9][0-9()./-]*)+(?!\w)")
 _SPACE = " \t\n\x0b\x0c\r"
 _LOOK_BACK = 256
 _FILTER_BITS = 1 << 26
@@ -83,8 +87,8 @@ def _word_id(word: str) -> int:
 
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Words that may be identifiers, with the pattern in front of them: those
-    with known data (seeds) and others with four digits in a row."""
+    """Words that patterns are learned from, with the patterns in front of them:
+    those with known data (seeds) and others with four digits in a row."""
     found, taken = [], 0
     numbers = [(m.start(), 1, m.end()) for m in _NUMBER.finditer(text)]
     for start, shapeless, end in sorted([(s, 0, e) for _, s, e in known] + numbers):
@@ -106,16 +110,27 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
         overlap = not seed and (start < taken or any(s < end and start < e for _, s, e in known))
         taken = max(taken, end)
         if len(before) == 2 and not overlap:
-            found.append({"start": start, "end": end, "seed": seed, "pattern": pattern_id(*before),
+            found.append({"seed": seed, "patterns": [pattern_id(*before)],
                           "value": zlib.crc32(text[start:end].encode("utf-8", "surrogatepass"))})
     return found
 
 
+def value_span(text: str, start: int, end: int) -> tuple[int, int]:
+    """Place of the value that begins in a word: without punctuation around it,
+    and with all groups of a number."""
+    while start < end and not text[start].isalnum():
+        start += 1
+    groups = _GROUPS.match(text, start)
+    end = groups.end() if groups else end
+    while end > start and not text[end - 1].isalnum():
+        end -= 1
+    return start, end
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """(key, spans, mentions) for every row of ``docs`` (key, text)."""
     span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-    mention = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_()),
-                         ("pattern", pa.int64()), ("value", pa.int64())])
+    mention = pa.struct([("seed", pa.bool_()), ("patterns", pa.list_(pa.int64())), ("value", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,58 +146,99 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     found = T.StructType.fromDDL(
         "spans array<struct<kind:int,start:int,end:int>>, "
-        "mentions array<struct<start:int,end:int,seed:boolean,pattern:bigint,value:bigint>>")
+        "mentions array<struct<seed:boolean,patterns:array<bigint>,value:bigint>>")
     return docs.select("key", "text").mapInArrow(run, T.StructType([docs.schema["key"], *found.fields]))
 
 
-def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(pattern, total): how often any word follows each of ``patterns``.
-
-    A bit filter of fixed size (8 MB, built by an aggregate) tells the tasks
-    which patterns to count at all; its rare false hits fall out in a join.
-    """
+def pattern_filter(patterns: DataFrame) -> Broadcast:
+    """A bit filter of fixed size (8 MB, built by an aggregate) that tells the
+    tasks which patterns to look at; its rare false hits fall out in a join."""
     place = F.col("pattern").bitwiseXOR(F.shiftright("pattern", 31)).bitwiseAND(_FILTER_BITS - 1) + 1
     pieces = (patterns.groupBy(F.bitmap_bucket_number(place).alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     bits = np.zeros((_FILTER_BITS // _PIECE_BITS, _PIECE_BITS // 8), np.uint8)
     for piece in pieces:
         bits[piece["piece"] - 1] = np.frombuffer(piece["bits"], np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    return patterns.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+
+def filtered_patterns(text: str, wanted: np.ndarray, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of a text that pass the filter, and which word follows each.
+    ``numbers`` keeps the numbers of words between calls."""
+    words = text.lower().split()
+    if len(numbers) > _CACHED_WORDS:
+        numbers.clear()
+    for word in set(words).difference(numbers):
+        numbers[word] = _word_id(word)
+    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    patterns = np.concatenate([ids[:-2] << 31 | ids[1:-1], ids[:-1]])
+    at = (patterns ^ patterns >> 31) & (_FILTER_BITS - 1)
+    hits = np.flatnonzero(wanted[at >> 3] >> (at & 7) & 1)
+    pairs = max(len(words) - 2, 0)
+    return patterns[hits], np.where(hits < pairs, hits + 2, hits - pairs + 1)
+
+
+def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, total): how often any word follows each of ``patterns``."""
+    sent = pattern_filter(patterns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, numbers = sent.value, {}
+        numbers = {}
         for batch in batches:
-            found = [np.empty(0, np.int64)]
-            for text in batch.column(0):
-                words = (text.as_py() or "").lower().split()
-                if len(numbers) > _CACHED_WORDS:
-                    numbers.clear()
-                for word in set(words).difference(numbers):
-                    numbers[word] = _word_id(word)
-                ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                pairs = ids[:-2] << 31 | ids[1:-1]
-                at = (pairs ^ pairs >> 31) & (_FILTER_BITS - 1)
-                found.append(pairs[(wanted[at >> 3] >> (at & 7) & 1).astype(bool)])
-            pairs, totals = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(totals)], names=["pattern", "total"])
+            found = [filtered_patterns(text.as_py() or "", sent.value, numbers)[0] for text in batch.column(0)]
+            found, totals = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals)], names=["pattern", "total"])
 
     counted = docs.select("text").mapInArrow(count, "pattern bigint, total bigint")
     return (counted.groupBy("pattern").agg(F.sum("total").alias("total"))
             .join(patterns, "pattern", "left_semi"))
 
 
+def values_behind(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(key, start, end) of every value that follows one of ``patterns`` and
+    holds no data of a known shape."""
+    sent = pattern_filter(patterns)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {}
+        for batch in batches:
+            rows, found = [], []
+            for row, text in enumerate(batch.column(1)):
+                text = text.as_py() or ""
+                hits, following = filtered_patterns(text, sent.value, numbers)
+                if not len(hits):
+                    continue
+                known = shaped_spans(text)
+                words = [m.span() for m in _WORD.finditer(text)]
+                for pattern, word in zip(hits.tolist(), following.tolist()):
+                    start, end = value_span(text, *words[word])
+                    if start < end and not any(s < end and start < e for _, s, e in known):
+                        rows.append(row)
+                        found.append((pattern, start, end))
+            columns = list(zip(*found)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows, pa.int32())), pa.array(columns[0], pa.int64()),
+                 pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())],
+                names=["key", "pattern", "start", "end"])
+
+    places = T.StructType.fromDDL("pattern bigint, start int, end int")
+    return (docs.select("key", "text").mapInArrow(find, T.StructType([docs.schema["key"], *places.fields]))
+            .join(patterns, "pattern", "left_semi").select("key", "start", "end"))
+
+
 def trusted_patterns(scanned: DataFrame, docs: DataFrame, least_values: int = 3,
                      least_score: float = 0.5, rounds: int = 3) -> DataFrame:
     """Patterns (pattern, score) that known identifiers mostly follow.
 
     Patterns and the values behind them form a graph. In each round a pattern
     scores the share of its followers that are known, weighted by how sure
-    they are, and a value is as sure as its patterns together make it; seeds
-    stay certain. A trusted pattern scores ``least_score`` and has
+    they are, and a value is as sure as its patterns together make it, those of
+    one word or those of two, whichever say more; seeds stay certain. A trusted pattern scores ``least_score`` and has
     ``least_values`` different known values.
     """
-    edges = (scanned.select(F.explode("mentions").alias("m")).groupBy("m.pattern", "m.value")
-             .agg(F.max("m.seed").alias("seed"), F.count(F.lit(1)).alias("n")))
+    edges = (scanned.select(F.explode("mentions").alias("m"))
+             .select("m.seed", "m.value", F.explode("m.patterns").alias("pattern")).groupBy("pattern", "value")
+             .agg(F.max("seed").alias("seed"), F.count(F.lit(1)).alias("n")))
     edges = durable(edges)
     used = durable(edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"))
                    .where(F.col("values") >= least_values).select("pattern"))
@@ -195,7 +251,9 @@ def trusted_patterns(scanned: DataFrame, docs: DataFrame, least_values: int = 3,
             F.when(known >= least_values, score).otherwise(0.0).alias("score"))
         if turn == rounds - 1:
             return patterns.where(F.col("score") >= least_score)
-        doubt = F.exp(F.sum(F.log(1 - F.least("score", F.lit(0.999)))))
+        left = F.log(1 - F.least("score", F.lit(0.999)))
+        short = F.col("pattern") < 1 << 31
+        doubt = F.exp(F.least(F.sum(F.when(short, left).otherwise(0.0)), F.sum(F.when(short, 0.0).otherwise(left))))
         values = graph.join(patterns, "pattern").groupBy("value").agg((1 - doubt).alias("together"))
         graph = durable(graph.join(values, "value").select(
             "pattern", "value", "seed", "n", "total",
@@ -212,11 +270,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     source = docs.select(document_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     scanned = durable(scan_documents(source))
-    patterns = trusted_patterns(scanned, source, least_values, least_score)
-    learned = (scanned.select("key", F.explode("mentions").alias("m")).where("not m.seed")
-               .join(patterns.select(F.col("pattern").alias("trusted")), F.col("m.pattern") == F.col("trusted"))
-               .groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
-                   F.lit(_CONTEXT).alias("kind"), "m.start", "m.end"))).alias("learned")))
+    patterns = durable(trusted_patterns(scanned, source, least_values, least_score).select("pattern"))
+    learned = (values_behind(source, patterns).groupBy("key").agg(F.array_sort(F.collect_set(F.struct(
+        F.lit(_CONTEXT).alias("kind"), "start", "end"))).alias("learned")))
     return scanned.join(learned, "key", "left").select(
         "key", F.when(F.col("learned").isNull(), F.col("spans"))
         .otherwise(F.concat("spans", "learned")).alias("spans"))
