@@ -1,8 +1,8 @@
 """Personal data in texts: known shapes, and identifiers learned from context.
 
 Addresses, card and phone numbers are found by their shape. They then serve as
-seeds: the two words in front of them form patterns ("account number:"), and a
-pattern is trusted as far as the words that follow it in the whole corpus are
+seeds: the word and the two words in front of them form patterns ("number:",
+"account number:"), and a pattern is trusted as far as the words that follow it in the whole corpus are
 known identifiers. Trusted patterns mark new identifiers, which in turn raise
 the score of other patterns. After a few rounds, whatever follows a
 high-scoring pattern counts as personal data although its shape alone would not
@@ -109,8 +109,9 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
                 end -= 1
         overlap = not seed and (start < taken or any(s < end and start < e for _, s, e in known))
         taken = max(taken, end)
-        if len(before) == 2 and not overlap:
-            found.append({"seed": seed, "patterns": [pattern_id(*before)],
+        if before and not overlap:
+            patterns = [_word_id(before[-1]), *([pattern_id(*before)] if len(before) == 2 else [])]
+            found.append({"seed": seed, "patterns": patterns,
                           "value": zlib.crc32(text[start:end].encode("utf-8", "surrogatepass"))})
     return found
 

@@ -60,13 +60,13 @@ def test_context_reveals_other_identifiers(spark):
 
 def test_any_value_behind_a_trusted_label(spark):
     # Labels and identifiers are made up for the test.
-    known = [f"office Phone: +1 202 555 01{i:02} {prose(i, 9)}" for i in range(20)]
+    known = [f"{w} Phone: +1 202 555 01{i:02} {prose(i, 9)}" for i, w in enumerate(prose(1, 20).split())]
     values = ["202 555 0143", "22 33 44 55", "AB-123-XY", "fe80::1", "anna_k", "12345678"]
-    texts = [f"{before}Phone: {v}, {prose(3, 9)}" for v in values for before in ("office ",)]
+    texts = [f"{before}Phone: {v}, {prose(3, 9)}" for v in values for before in ("", "regards, ", "office ")]
     docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(known + texts)], DOCUMENTS)
     masked = {r["doc_id"]: r["text"] for r in pd_.mask_personal_data(docs).collect()}
     assert [masked[len(known) + i] for i in range(len(texts))] == [
-        t.replace(v, "[context]") for t, v in zip(texts, [v for v in values])]
+        t.replace(v, "[context]") for t, v in zip(texts, [v for v in values for _ in range(3)])]
 
 
 def test_odd_rows(odd_docs, make_docs):
