@@ -138,3 +138,52 @@ def linked_codes(log: DataFrame) -> DataFrame:
         moved = not new.where("_moved").isEmpty()
         regions = new.select("code", "region")
     return regions
+
+
+def target_shares(edges: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Divide each code that changes among its targets.
+
+    ``edges`` has ``date, key, target, size_year`` and ``sizes`` has ``code, year,
+    size``. A target's share is its size in ``size_year`` over that of all targets
+    of the same key and date; targets without any size share equally. Returns
+    ``date, key, targets`` with an array of ``target, share``.
+    """
+    sized = edges.join(sizes.select(F.col("code").alias("target"), F.col("year").alias("size_year"), "size"),
+                       ["target", "size_year"], "left")
+    grouped = sized.groupBy("date", "key").agg(
+        F.collect_list(F.struct("target", F.coalesce("size", F.lit(0)).alias("size"))).alias("_t"),
+        F.sum("size").alias("_all"))
+    share = lambda t: F.when(F.col("_all") > 0, t["size"] / F.col("_all")).otherwise(F.lit(1.0) / F.size("_t"))
+    return grouped.select("date", "key", F.transform("_t", lambda t: F.struct(
+        t["target"].alias("target"), share(t).cast("double").alias("share"))).alias("targets"))
+
+
+def carry_shares(units: DataFrame, changes: DataFrame, keys: Sequence[str], forward: bool = True) -> DataFrame:
+    """Follow codes through dated changes that may divide them.
+
+    ``units`` has ``keys``, the code ``cur`` and the date ``at``; ``changes`` comes
+    from ``target_shares``. Changes dated after ``at`` (before it when not
+    ``forward``) apply one date at a time, and the shares of successive changes
+    multiply. Returns ``keys, cur, share``; the shares of a unit sum to 1.
+
+    As with ``code_crosswalk``, each round moves every code by its next change,
+    and paths that meet on one code and date are added up, so the state stays
+    within codes times dates.
+    """
+    changes = stored(changes.select(F.col("date").alias("_d"), F.col("key").alias("_k"), "targets"))
+    state = stored(units.select(*keys, "cur", "at", F.lit(1.0).alias("share")))
+    moved = True
+    while moved:
+        due = (F.col("_d") > F.col("at")) if forward else (F.col("_d") < F.col("at"))
+        near = (F.min_by if forward else F.max_by)(F.struct("_d", "targets"), F.col("_d"))
+        steps = (state.join(changes, (F.col("cur") == F.col("_k")) & due, "left")
+                      .groupBy(*keys, "cur", "at").agg(F.first("share").alias("share"), near.alias("_next")))
+        stay = F.array(F.struct(F.col("cur").alias("target"), F.lit(1.0).alias("share")))
+        state = stored(steps
+                       .select(*keys, F.coalesce("_next._d", "at").alias("at"), F.col("share").alias("_before"),
+                               F.col("_next").isNotNull().alias("_moved"),
+                               F.inline(F.coalesce("_next.targets", stay)))
+                       .groupBy(*keys, F.col("target").alias("cur"), "at")
+                       .agg(F.sum(F.col("_before") * F.col("share")).alias("share"), F.max("_moved").alias("_moved")))
+        moved = not state.where("_moved").isEmpty()
+    return state.groupBy(*keys, "cur").agg(F.sum("share").alias("share"))

@@ -173,8 +173,8 @@ def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = Fals
 
     Each Period uses its own start and step (``PT15M`` is 15 minutes, any
     other resolution one hour). Periods without a parsable start and points
-    without position or quantity are skipped. Adds ``psr_type``,
-    ``step_minutes``, ``timestamp``, ``quantity`` and the document order
+    without position or quantity are skipped. Adds ``psr_type``, ``unit`` (the
+    series' last registered unit), ``step_minutes``, ``timestamp``, ``quantity`` and the document order
     ``ts_pos, period_pos, point_pos``. ``fixed_step_minutes`` forces one
     step for every period whatever its resolution (for comparisons with
     series built under that assumption). With ``only_counting`` the points
@@ -187,7 +187,9 @@ def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = Fals
         ts_arr = F.when(F.col("counting"), ts_arr)
     series = (parsed.select(*keep, F.posexplode_outer(ts_arr).alias("ts_pos", "ts"))
                     .filter(F.col("ts_pos").isNotNull()))
+    units = F.col("ts.MktPSRType.RegisteredResource")
     periods = (series.select(*keep, "ts_pos", F.col("ts.MktPSRType.psrType").alias("psr_type"),
+                             F.try_element_at(units, F.lit(-1))["name"].alias("unit"),
                              F.posexplode_outer("ts.Period").alias("period_pos", "p"))
                      .filter(F.col("period_pos").isNotNull()))
     periods = (periods
@@ -196,7 +198,7 @@ def market_points(parsed: DataFrame, keep: list[str], only_counting: bool = Fals
                            F.lit(fixed_step_minutes) if fixed_step_minutes is not None else
                            F.when(F.trim(F.col("p.resolution")) == "PT15M", F.lit(15)).otherwise(60))
                .filter(F.col("start").isNotNull()))
-    points = (periods.select(*keep, "ts_pos", "psr_type", "period_pos", "start", "step_minutes",
+    points = (periods.select(*keep, "ts_pos", "psr_type", "unit", "period_pos", "start", "step_minutes",
                              F.posexplode_outer("p.Point").alias("point_pos", "pt"))
                      .filter(F.col("point_pos").isNotNull()))
     points = (points.withColumn("position", _to_int(F.col("pt.position")))

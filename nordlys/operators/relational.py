@@ -93,6 +93,15 @@ def drop_zero_groups(df: DataFrame, group_keys: Sequence[str], value: str) -> Da
     return df.withColumn("_group_total", total).filter(F.col("_group_total") != 0).drop("_group_total")
 
 
+def content_digest(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key a ``digest`` of the rows' ``columns``: equal for equal rows in any
+    order, repeats counted."""
+    row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    total = F.sum(F.xxhash64(row).cast("decimal(20,0)"))
+    return df.groupBy(*keys).agg(F.concat_ws(":", F.count(F.lit(1)), total, F.bit_xor(F.xxhash64(F.lit(1), row)))
+                                  .alias("digest"))
+
+
 def lookup_required(df: DataFrame, dim: DataFrame, key: str, what: str = "key") -> DataFrame:
     """Join ``dim`` on ``key`` and fail the job when a key has no match.
 

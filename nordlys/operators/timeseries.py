@@ -81,7 +81,29 @@ def interpolate_linear(df: DataFrame, series: Sequence[str], x: str, y: str,
     return staged.withColumn(out, filled).drop("_k", "_prev", "_next", "_xn", "_yn")
 
 
-def splice(old: DataFrame, new: DataFrame, time_col: str, cutover) -> DataFrame:
-    """Rows of ``old`` before the cutover, then all rows of ``new`` from it on."""
-    cut = F.lit(cutover) if not isinstance(cutover, Column) else cutover
-    return old.filter(F.col(time_col) < cut).unionByName(new.filter(F.col(time_col) >= cut))
+def trailing_means(points: DataFrame, series: Sequence[str], hours: int, at_least: int) -> DataFrame:
+    """Mean of the last ``hours`` before and at each point of a series.
+
+    ``points`` has ``series, time, value``, one row per time. A mean covers the
+    points later than ``time - hours`` and no later than ``time``, wherever they
+    lie; with fewer than ``at_least`` it is left out. Adds ``mean``.
+
+    Windows hold one year of a series. Points of a year's last hours are also
+    given to the next year, whose first means reach back to them.
+    """
+    span = F.expr(f"INTERVAL {hours} HOURS")
+    own, reaches = F.year("time"), F.year(F.col("time") + span)
+    placed = points.select(*series, "time", "value", F.explode(F.sequence(own, reaches)).alias("_year"))
+    micros = hours * 3_600_000_000
+    frame = (Window.partitionBy(*series, "_year").orderBy(F.unix_micros("time")).rangeBetween(1 - micros, 0))
+    means = placed.select(*series, "time", "value", "_year", F.avg("value").over(frame).alias("mean"),
+                          F.count("value").over(frame).alias("_n"))
+    return means.where((F.col("_n") >= at_least) & (F.col("_year") == F.year("time"))).drop("_year", "_n")
+
+
+def runs_of_days(days: DataFrame, series: Sequence[str], day: str, start: str, end: str) -> DataFrame:
+    """Longest runs of consecutive days per series, as first and last day."""
+    order = Window.partitionBy(*series).orderBy(day)
+    run = F.date_sub(day, F.row_number().over(order)).alias("_run")
+    return (days.select(*series, day).distinct().select(*series, day, run).groupBy(*series, "_run")
+                .agg(F.min(day).alias(start), F.max(day).alias(end)).drop("_run"))

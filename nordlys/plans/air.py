@@ -18,7 +18,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
     StructType, TimestampType
 
 from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_ratio
-from nordlys.operators.timeseries import expand_years
+from nordlys.operators.timeseries import expand_years, runs_of_days, trailing_means
 from nordlys.session import output_dir, stored, use_utc
 from nordlys.sources import compact_checkpoints, done_partitions, publish, read_payloads, read_table, write_csv, \
     write_parquet, write_partitioned_checkpoints
@@ -114,6 +114,26 @@ def air_daily_means_from(aq_stations: DataFrame, aq_blocks: DataFrame) -> DataFr
     return daily_means_from_readings(_valid_readings(aq_stations, aq_blocks))
 
 
+def eight_hour_peaks_from_readings(readings: DataFrame) -> DataFrame:
+    """Highest 8-hour mean per station, component and day at UTC+01:00.
+
+    A mean needs 6 readings and belongs to the day in which its 8 hours end.
+    ``readings`` have a time and a value; repeated times count as their mean.
+    """
+    points = readings.groupBy("id", "component", "time").agg(F.avg("value").alias("value"))
+    means = trailing_means(points, ["id", "component"], hours=8, at_least=6)
+    return (means.groupBy("id", "component", day_at_offset("time").alias("day"))
+                 .agg(F.max("mean").alias("peak"), F.count(F.lit(1)).alias("n_means")))
+
+
+def pollution_episodes_from(daily: DataFrame, component: str = LIMIT_COMPONENT,
+                            threshold: float = LIMIT_VALUE) -> DataFrame:
+    """Runs of days on which a station's daily mean is above the limit:
+    ``id, episode_start, episode_end``."""
+    over = daily.filter((F.col("component") == component) & (F.col("mean_value") > threshold))
+    return runs_of_days(over, ["id"], "day", "episode_start", "episode_end")
+
+
 def limit_exceedances_from(daily: DataFrame, component: str = LIMIT_COMPONENT,
                            threshold: float = LIMIT_VALUE) -> DataFrame:
     return (daily.filter(F.col("component") == component)
@@ -229,6 +249,10 @@ def air_daily_means(spark: SparkSession, root: str) -> DataFrame:
     return air_daily_means_from(*_tables(spark, root))
 
 
+def air_eight_hour_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return eight_hour_peaks_from_readings(_valid_readings(*_tables(spark, root)))
+
+
 def air_limit_exceedances(spark: SparkSession, root: str) -> DataFrame:
     return limit_exceedances_from(air_daily_means(spark, root))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nordlys.functions import clean_int, year_start
 from nordlys.operators.crosswalk import apply_crosswalk
+from nordlys.operators.intervals import join_overlapping
 from nordlys.operators.nearest import nearest_place, valid_place
 from nordlys.operators.payloads import edge_rows, edges_type, first_landing_per_hour, length_rows, parse_market, \
     parse_traffic
@@ -67,6 +68,32 @@ def municipality_year_panel(spark: SparkSession, root: str) -> DataFrame:
     return publish(panel, output_dir(spark, "municipality_year_panel", root))
 
 
+# ------------------------------------------- outages in pollution episodes
+
+def episode_outages_from(stations: DataFrame, episodes: DataFrame, points: DataFrame,
+                         outages: DataFrame) -> DataFrame:
+    """Counter outages that share some time with a pollution episode in the same
+    municipality, with the hours shared. Days are those at UTC+01:00."""
+    midnight = lambda day: F.to_utc_timestamp(day, "+01:00")
+    polluted = episodes.join(stations.select("id", "municipality"), "id").select(
+        "*", midnight("episode_start").alias("_from"), midnight(F.date_add("episode_end", 1)).alias("_to"))
+    out = outages.join(points.select("npra_id", F.lpad(F.col("municipality").cast("string"), 4, "0")
+                                     .alias("municipality")), "npra_id")
+    pairs = join_overlapping(polluted, out, ["municipality"], ("_from", "_to"), ("outage_start", "outage_end"))
+    shared = (F.unix_seconds(F.least("_to", "outage_end")) - F.unix_seconds(F.greatest("_from", "outage_start"))) / 3600
+    return pairs.select("id", "episode_start", "episode_end", "npra_id", "outage_start", "outage_end",
+                        shared.cast("bigint").alias("overlap_hours"))
+
+
+def pollution_episode_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Traffic counters that were out while particle pollution was high nearby."""
+    episodes = air.pollution_episodes_from(air.air_daily_means(spark, root))
+    hours = traffic.traffic_volume_from(read_payloads(spark, root, "road_payloads", "request_id"))
+    points = traffic.traffic_stations_from(read_table(spark, root, "road_points"))
+    return episode_outages_from(read_table(spark, root, "aq_stations"), episodes, points,
+                                traffic.outages_from_hours(hours))
+
+
 # ------------------------------------------------------- air beside traffic
 
 def roadside_air_from(daily_means: DataFrame, stations: DataFrame, points: DataFrame,

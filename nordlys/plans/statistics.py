@@ -19,11 +19,13 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from nordlys.functions import clean_double, clean_int, clean_long, month_date, quarter_start, \
     safe_ratio, top_coded_age
-from nordlys.operators.crosswalk import apply_crosswalk, code_crosswalk, linked_codes, patch_change_log
-from nordlys.operators.relational import drop_zero_groups, pivot_strict, weighted_mean
+from nordlys.operators.crosswalk import apply_crosswalk, carry_shares, code_crosswalk, linked_codes, \
+    patch_change_log, target_shares
+from nordlys.operators.fitting import fit_groups
+from nordlys.operators.relational import content_digest, drop_zero_groups, pivot_strict, weighted_mean
 from nordlys.operators.timeseries import interpolate_linear
 from nordlys.session import output_dir, stored, use_utc
-from nordlys.sources import done_partitions, publish, read_table, write_csv, write_parquet, \
+from nordlys.sources import publish, read_table, table_exists, write_csv, write_parquet, \
     write_partitioned_checkpoints
 
 ANCHOR_DATE = "2020-01-01"
@@ -119,7 +121,10 @@ def population_cells_from(region_cells: DataFrame) -> DataFrame:
 
 def harmonise_population_cells(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Sum kept population cells per (year, anchor-date code, age)."""
-    mapped = apply_crosswalk(cells, crosswalk, "Region", "code_anchor")
+    return sum_population(apply_crosswalk(cells, crosswalk, "Region", "code_anchor"))
+
+
+def sum_population(mapped: DataFrame) -> DataFrame:
     return (mapped.groupBy("year", "munid", "age")
                   .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("bigint").alias("population"))
                   .select("year", "munid", "age", "population"))
@@ -132,15 +137,67 @@ def population_harmonised_from(region_cells: DataFrame, code_changes: DataFrame,
     return harmonise_population_cells(population_cells_from(region_cells), cw)
 
 
+def code_shares_from(cells: DataFrame, code_changes: DataFrame, anchor: str = ANCHOR_DATE) -> DataFrame:
+    """How the municipalities of each year divide among anchor-date codes.
+
+    A split municipality goes to all its successors in proportion to their
+    population in the year of the split. Undoing a later merger divides it like
+    the year before. Returns ``year, code, munid, share``.
+    """
+    anchor_d = F.to_date(F.lit(anchor))
+    log = stored(patch_change_log(change_log_from(code_changes)).select("munid_from", "munid_to", "date").distinct())
+    sizes = stored(cells.groupBy(F.col("Region").alias("code"), "year").agg(F.sum("value").alias("size")))
+    ahead = log.where(F.col("date") <= anchor_d).select(
+        "date", F.col("munid_from").alias("key"), F.col("munid_to").alias("target"), F.year("date").alias("size_year"))
+    back = log.where(F.col("date") > anchor_d).select(
+        "date", F.col("munid_to").alias("key"), F.col("munid_from").alias("target"),
+        (F.year("date") - 1).alias("size_year"))
+    jan1 = F.make_date("year", F.lit(1), F.lit(1))
+    units = sizes.select("year", "code", F.col("code").alias("cur"), jan1.alias("at"))
+    older = carry_shares(units.where(jan1 <= anchor_d), target_shares(ahead, sizes), ["year", "code"])
+    # A change on 1 January already shapes the codes of that year.
+    newer = carry_shares(units.where(jan1 > anchor_d).withColumn("at", F.date_add("at", 1)),
+                         target_shares(back, sizes), ["year", "code"], forward=False)
+    return older.unionByName(newer).withColumnRenamed("cur", "munid")
+
+
+def population_apportioned_from(cells: DataFrame, shares: DataFrame) -> DataFrame:
+    """Population by year, anchor-date municipality and age from kept cells and
+    the ``shares`` of their codes."""
+    return (cells.join(shares.withColumnRenamed("code", "Region"), ["year", "Region"])
+                 .groupBy("year", "munid", "age")
+                 .agg(F.coalesce(F.sum(F.col("share") * F.col("value")), F.lit(0.0)).alias("population")))
+
+
+def county_controls_from(region_cells: DataFrame) -> DataFrame:
+    """Published county cells ``county, year, age, value``."""
+    return (region_cells
+            .filter((F.col("table_id") == POPULATION_TABLE) & (F.length("Region") == 2))
+            .select(F.col("Region").alias("county"), clean_int("Tid").alias("year"),
+                    top_coded_age("Alder").alias("age"), clean_long("value").alias("value")))
+
+
+def population_fitted_from(region_cells: DataFrame) -> DataFrame:
+    """Municipal cells with ``fitted``, which adds up to the county's published
+    figure for each age while municipalities keep their share of the county.
+
+    ``fitted`` is NULL for a whole county and year that cannot be fitted; the
+    column ``problem`` then says why.
+    """
+    county = F.substring("Region", 1, 2).alias("county")
+    cells = population_cells_from(region_cells).select(
+        "year", county, F.col("Region").alias("region"), "age", F.col("value").alias("population"))
+    controls = (county_controls_from(region_cells).groupBy("year", "county", "age")
+                .agg(F.sum("value").alias("control")))
+    return fit_groups(cells, controls, ["year", "county"], "region", "age", "population", "control", "fitted")
+
+
 def population_reconciliation_from(region_cells: DataFrame) -> DataFrame:
     """Yearly county sums of municipal cells against published county totals."""
     parts = (population_cells_from(region_cells)
              .select("year", F.substring("Region", 1, 2).alias("county"), "value")
              .groupBy("county", "year").agg(F.sum("value").cast("bigint").alias("parts_total")))
-    controls = (region_cells
-                .filter((F.col("table_id") == POPULATION_TABLE) & (F.length("Region") == 2))
-                .select(F.col("Region").alias("county"), clean_int("Tid").alias("year"),
-                        clean_long("value").alias("value"))
+    controls = (county_controls_from(region_cells)
                 .groupBy("county", "year").agg(F.sum("value").cast("bigint").alias("control_total")))
     return (parts.join(controls, ["county", "year"], "left")
                  .select("county", "year", "parts_total", "control_total",
@@ -387,6 +444,27 @@ def stable_region_population(spark: SparkSession, root: str) -> DataFrame:
                                          read_table(spark, root, "code_changes"))
 
 
+def population_apportioned(spark: SparkSession, root: str) -> DataFrame:
+    """Write the shares of split municipalities; return the population panel in
+    which each successor gets its part."""
+    use_utc(spark)
+    cells = stored(population_cells_from(read_table(spark, root, "region_cells")))
+    shares = publish(code_shares_from(cells, read_table(spark, root, "code_changes")),
+                     os.path.join(output_dir(spark, "population_apportioned", root), "shares"))
+    return population_apportioned_from(cells, shares)
+
+
+def population_fitted(spark: SparkSession, root: str) -> DataFrame:
+    """Write the fitted population and the counties and years that could not be
+    fitted; return the fitted population."""
+    use_utc(spark)
+    out = output_dir(spark, "population_fitted", root)
+    fitted = stored(population_fitted_from(read_table(spark, root, "region_cells")))
+    publish(fitted.where("problem is not null").select("year", "county", "problem").distinct(),
+            os.path.join(out, "not_fitted"))
+    return publish(fitted.select("year", "region", "age", "population", "fitted"), os.path.join(out, "fitted"))
+
+
 def income_harmonised(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the income panel."""
     return publish(_income(spark, root), output_dir(spark, "income_harmonised", root))
@@ -467,15 +545,27 @@ POPULATION_CHECKPOINT_SCHEMA = StructType([
 
 
 def write_population(spark: SparkSession, cells: DataFrame, crosswalk: DataFrame, out: str) -> DataFrame:
-    """Write years without a checkpoint, then the panel from all checkpoints and
-    its reconciliation; return the panel."""
-    ckpt = os.path.join(out, "population_checkpoints")
-    kept = population_cells_from(cells)
-    done = done_partitions(spark, ckpt, ["year"], POPULATION_CHECKPOINT_SCHEMA)
-    todo = kept if done is None else kept.join(done, "year", "left_anti")
-    write_partitioned_checkpoints(harmonise_population_cells(todo, crosswalk), ckpt, ["year"], fmt="csv")
-    panel = (spark.read.schema(POPULATION_CHECKPOINT_SCHEMA).option("header", True).csv(ckpt)
-             .select("year", "munid", "age", "population"))
+    """Write the checkpoints of new and changed years, then the panel from all
+    checkpoints and its reconciliation; return the panel.
+
+    A digest of each year's cells on anchor-date codes is kept beside the
+    checkpoints. It changes with the cells and with the change log, so a year is
+    skipped exactly when its checkpoint would come out the same.
+    """
+    ckpt, digest_path = (os.path.join(out, name) for name in ("population_checkpoints", "population_digests"))
+    mapped = apply_crosswalk(population_cells_from(cells), crosswalk, "Region", "code_anchor")
+    digests = stored(content_digest(mapped, ["year"], ["munid", "age", "value"]))
+    todo = digests
+    if table_exists(spark, digest_path):
+        known = spark.read.parquet(digest_path).select(F.col("year").alias("_year"), F.col("digest").alias("_digest"))
+        todo = digests.join(known, F.col("year").eqNullSafe(F.col("_year")) & (F.col("digest") == F.col("_digest")),
+                            "left_anti")
+    of_years = lambda rows, years: rows.join(years.select(F.col("year").alias("_year")),
+                                             F.col("year").eqNullSafe(F.col("_year")), "left_semi")
+    write_partitioned_checkpoints(sum_population(of_years(mapped, todo)), ckpt, ["year"], replace=True)
+    write_parquet(digests, digest_path)
+    panel = of_years(spark.read.schema(POPULATION_CHECKPOINT_SCHEMA).option("header", True).csv(ckpt), digests) \
+        .select("year", "munid", "age", "population")
     write_csv(panel, os.path.join(out, "population_panel"))
     write_csv(population_reconciliation_from(cells), os.path.join(out, "population_reconciliation"))
     return panel
@@ -487,7 +577,7 @@ def municipal_panel_run(spark: SparkSession, root: str, out: str | None = None)
     Also writes the patched change log with its code snapshots and span of
     years, and the quarantine of cells whose code is not on the valid list.
     The change log and crosswalk are built once and shared by population and
-    income. Population years that already have a checkpoint under ``out``
+    income. Population years whose checkpoint under ``out`` still holds
     are not recomputed; each year's checkpoint is a compressed CSV folder and
     the panel CSV is rebuilt from all checkpoints. Returns the panel.
     """

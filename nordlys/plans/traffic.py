@@ -23,8 +23,8 @@ from nordlys.operators.payloads import LONG_RANGE, SHORT_RANGE, edge_rows, edges
 from nordlys.operators.relational import global_rank, pick_per_key
 from nordlys.operators.timeseries import chunk_intervals, interpolate_linear
 from nordlys.session import output_dir, stored, use_utc
-from nordlys.sources import append_new_keys, publish, read_payloads, read_table, table_exists, \
-    write_csv, write_parquet
+from nordlys.sources import merge_partitions, publish, read_payloads, read_table, replace_partitions, \
+    table_exists, write_csv, write_parquet
 
 AS_OF = "2025-01-01 00:00:00"
 WINDOW_HOURS = 100
@@ -155,6 +155,55 @@ def gap_interpolation_from_hours(hours: DataFrame) -> DataFrame:
     return filled.select("npra_id", "time", "volume", "volume_filled")
 
 
+def month_outages_from_hours(hours: DataFrame) -> DataFrame:
+    """One row per point and UTC month of its hourly rows.
+
+    An hour counts when its row has a volume and a coverage other than 0.
+    ``gaps`` are the outages between two counted hours of the month. Counted
+    hours at either end, ``first_good`` and ``last_good``, and the month's whole
+    extent, ``first_hour`` and ``last_hour``, let ``join_month_outages`` find the
+    outages that reach beyond the month.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    good = F.when(F.col("volume").isNotNull() & ~F.col("coverage").eqNullSafe(0.0), F.col("time"))
+    following = F.min(good).over(Window.partitionBy("npra_id", "month").orderBy(F.col("time").desc())
+                                       .rowsBetween(Window.unboundedPreceding, -1))
+    rows = hours.select("npra_id", "time", F.date_format("time", "yyyy-MM").alias("month"), "volume", "coverage") \
+        .select("npra_id", "month", "time", good.alias("_good"), following.alias("_next"))
+    gap = F.struct((F.col("_good") + hour).alias("outage_start"), F.col("_next").alias("outage_end"))
+    return rows.groupBy("npra_id", "month").agg(
+        F.min("time").alias("first_hour"), F.max("time").alias("last_hour"),
+        F.min("_good").alias("first_good"), F.max("_good").alias("last_good"),
+        F.collect_list(F.when(F.col("_next") > F.col("_good") + hour, gap)).alias("gaps"))
+
+
+def join_month_outages(months: DataFrame) -> DataFrame:
+    """Every unbroken run of hours in which a counting point was out.
+
+    Between two months with counted hours lies one more gap; outages before the
+    first and after the last counted hour end with the point's hourly rows. The
+    window sees one row per month of a point.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    extent = months.groupBy("npra_id").agg((F.min("first_hour") - hour).alias("_before"),
+                                           (F.max("last_hour") + hour).alias("_after"))
+    counted = (months.select("npra_id", F.col("first_good").alias("_from"), F.col("last_good").alias("_to"))
+                     .where("_from is not null")
+                     .unionByName(extent.select("npra_id", F.col("_before").alias("_from"), F.col("_before").alias("_to")))
+                     .unionByName(extent.select("npra_id", F.col("_after").alias("_from"), F.col("_after").alias("_to"))))
+    following = F.lead("_from").over(Window.partitionBy("npra_id").orderBy("_from"))
+    between = counted.select("npra_id", (F.col("_to") + hour).alias("outage_start"), following.alias("outage_end")) \
+        .where("outage_end > outage_start")
+    hours = (F.unix_seconds("outage_end") - F.unix_seconds("outage_start")) / 3600
+    return (months.select("npra_id", F.inline("gaps")).unionByName(between)
+                  .withColumn("hours", hours.cast("bigint")))
+
+
+def outages_from_hours(hours: DataFrame) -> DataFrame:
+    """Outages ``npra_id, outage_start, outage_end, hours`` of hourly rows."""
+    return join_month_outages(month_outages_from_hours(hours))
+
+
 def payload_rerun_audit_from(road_payloads: DataFrame) -> DataFrame:
     """Request windows landed more than once, and whether the bodies differ.
 
@@ -271,6 +320,28 @@ def per_capita_from_hours(stations: DataFrame, hourly: DataFrame,
                            safe_ratio("volume", "population").alias("volume_per_capita")))
 
 
+def region_totals_from(stations: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Monthly totals of every point, municipality, county and the country.
+
+    Hours are first added up per point and month, so the four levels are formed
+    from one small table. The grouping tells a missing code (points without a
+    municipality, kept as a municipality and county of their own) from a total.
+    """
+    monthly = (_local_hours(hourly).groupBy("npra_id", F.trunc("day", "month").alias("month"))
+               .agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("hours")))
+    code = F.lpad(F.col("municipality").cast("string"), 4, "0")
+    where = stations.select("npra_id", F.substring(code, 1, 2).alias("county"), code.alias("municipality"))
+    month, county, municipality, point = (F.col(c) for c in ("month", "county", "municipality", "npra_id"))
+    level = (F.when(F.grouping("county") == 1, "country").when(F.grouping("municipality") == 1, "county")
+              .when(F.grouping("npra_id") == 1, "municipality").otherwise("point"))
+    return (monthly.join(where, "npra_id", "left")
+            .groupingSets([[month], [month, county], [month, county, municipality],
+                           [month, county, municipality, point]], month, county, municipality, point)
+            .agg(level.alias("level"), F.sum("volume").cast("bigint").alias("volume"),
+                 F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("n_points"))
+            .select("level", "month", "county", "municipality", "npra_id", "volume", "hours", "n_points"))
+
+
 def hourly_quantiles_from(road_payloads: DataFrame) -> DataFrame:
     return hourly_quantiles_from_hours(hourly_rows_from(road_payloads))
 
@@ -422,6 +493,10 @@ def heavy_vehicle_share(spark: SparkSession, root: str) -> DataFrame:
     return heavy_vehicle_share_from(read_payloads(spark, root, "road_payloads", "request_id"))
 
 
+def traffic_region_totals(spark: SparkSession, root: str) -> DataFrame:
+    return region_totals_from(_stations(spark, root), hourly_rows_from(_landed(spark, root)))
+
+
 def traffic_per_capita(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return per_capita_from(read_table(spark, root, "road_points"),
@@ -457,11 +532,12 @@ def load_hourly_tables(spark: SparkSession, root: str, out: str) -> tuple[DataFr
     and the length-range rows.
 
     ``landings`` records every response already taken in and whether it was
-    usable. Only new ones are parsed, once, and only hours and length ranges
-    whose keys are missing are appended (with the hour's ``from`` text, so the
-    ``*_from_hours`` indicators run on the stored tables). Both tables are
-    partitioned by month. The record is written last: after a stop in between,
-    the same responses are taken again and add nothing twice.
+    usable; only new ones are parsed, once. The hourly table keeps the landing
+    that each hour comes from, so an earlier landing that arrives later still
+    replaces it. It also keeps the hour's ``from`` text, so the ``*_from_hours``
+    indicators run on it. Both tables are partitioned by month, and only the
+    months that new responses touch are rewritten. The record is written last:
+    after a stop in between, the same responses are taken again and change nothing.
     """
     totals_path, lengths_path, landings_path = (
         os.path.join(out, name) for name in ("hourly_volume", "hourly_volume_by_length", "landings"))
@@ -469,18 +545,20 @@ def load_hourly_tables(spark: SparkSession, root: str, out: str) -> tuple[DataFr
     if table_exists(spark, landings_path):
         landed = landed.join(spark.read.parquet(landings_path).select("request_id"), "request_id", "left_anti")
     parsed = stored(parse_traffic(landed, edges_type(with_lengths=True)).drop("body"))
-    month = F.date_format("time", "yyyy-MM").alias("month")
-    hours = stored(first_landing_per_hour(edge_rows(parsed, with_lengths=True)))
-    append_new_keys(spark, hours.select("npra_id", "time", "volume", "coverage", "from_text", month),
-                    totals_path, ["npra_id", "time"], partition_by="month")
-    lengths = length_rows(hours).select("npra_id", "time", "length", "volume", "coverage", "from_text", month)
-    append_new_keys(spark, lengths, lengths_path, ["npra_id", "time", "length"], partition_by="month")
+    month = F.date_format("time", "yyyy-MM")
+    hours = first_landing_per_hour(edge_rows(parsed, with_lengths=True)).withColumn("month", month)
+    length_table = lambda h: length_rows(h).withColumn("month", month)
+    merged = merge_partitions(hours, totals_path, "month", first_landing_per_hour)
+    if merged is not None:
+        replace_partitions(length_table(merged), lengths_path, "month")
+    elif not table_exists(spark, totals_path):
+        write_parquet(hours.limit(0), totals_path)
+        write_parquet(length_table(hours).limit(0), lengths_path)
     usable = ((F.col("status") == 200) & F.col("well_formed")).alias("usable")
     write_parquet(parsed.select("request_id", "npra_id", "window_from", usable), landings_path, mode="append")
-    read = lambda path, like, *columns: spark.read.schema(like.schema).parquet(path).select(*columns)
-    return (read(totals_path, hours.select("npra_id", "time", "volume", "coverage", "from_text"),
-                 "npra_id", "time", "volume", "coverage"),
-            read(lengths_path, lengths.drop("month"), "npra_id", "time", "length", "volume", "coverage"))
+    read = lambda path, like: spark.read.schema(like.drop("month").schema).parquet(path)
+    return (read(totals_path, hours).select("npra_id", "time", "volume", "coverage"),
+            read(lengths_path, length_table(hours)).select("npra_id", "time", "length", "volume", "coverage"))
 
 
 def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -490,8 +568,8 @@ def traffic_full_run(spark: SparkSession, root: str, out: str | None = None) ->
     totals and length-range rows, their CSV exports, and the windows that
     still lack a usable response, from which the next download resumes.
     Responses of earlier runs are not parsed again: a rerun on the same input
-    changes nothing, a run after more responses land adds exactly the new
-    keys. Returns the hourly total table.
+    changes nothing, a run after more responses land gives what one run over
+    all of them gives. Returns the hourly total table.
     """
     use_utc(spark)
     out = out or output_dir(spark, "traffic", root)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_KEY = "spark.nordlys.outputDir"
 # Version of the layout of job output tables; part of every output folder
 # name, so tables written by an older layout are never appended to.
-OUTPUT_LAYOUT = "layout3"
+OUTPUT_LAYOUT = "layout4"
 
 
 def build_session(master: str = "local[*]", app: str = "nordlys",
@@ -35,9 +35,13 @@ def build_session(master: str = "local[*]", app: str = "nordlys",
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC; all parsing and formatting relies on it."""
+    """Pin the session zone to UTC; all parsing and formatting relies on it.
+
+    JSON objects that repeat a key are well-formed, so parsing must accept them.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

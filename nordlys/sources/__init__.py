@@ -1,7 +1,6 @@
 """Readers and writers for landed tables and job outputs."""
 
 from nordlys.sources.io import (
-    append_new_keys,
     compact_checkpoints,
     done_partitions,
     publish,
@@ -15,9 +14,10 @@ from nordlys.sources.io import (
     write_parquet,
     write_partitioned_checkpoints,
 )
+from nordlys.sources.partitions import merge_partitions, replace_partitions
 
 __all__ = [
-    "append_new_keys", "compact_checkpoints", "done_partitions", "publish", "read_csv_parts",
-    "read_payloads", "read_table", "spread_for_parsing", "table_exists", "write_csv", "write_monthly_csv", "write_parquet",
-    "write_partitioned_checkpoints",
+    "compact_checkpoints", "done_partitions", "merge_partitions", "publish", "read_csv_parts",
+    "read_payloads", "read_table", "replace_partitions", "spread_for_parsing", "table_exists",
+    "write_csv", "write_monthly_csv", "write_parquet", "write_partitioned_checkpoints",
 ]

@@ -1,10 +1,9 @@
 """Table I/O.
 
 Landed feeds are Parquet tables named ``<root>/<name>.parquet``. Outputs are
-headed UTF-8 CSV (no byte-order mark, no index column) or Parquet. Appends
-are idempotent on a natural key, and per-unit checkpoints are partitioned
-folders written with dynamic partition overwrite so a rerun replaces whole
-units instead of duplicating them.
+headed UTF-8 CSV (no byte-order mark, no index column) or Parquet. Per-unit
+checkpoints are partitioned folders, so a rerun adds or replaces whole units
+instead of duplicating them.
 """
 
 from __future__ import annotations
@@ -110,16 +109,17 @@ def done_partitions(spark: SparkSession, path: str, keys: list[str],
 
 
 def write_partitioned_checkpoints(df: DataFrame, path: str, keys: list[str],
-                                  fmt: str = "csv") -> None:
+                                  fmt: str = "csv", replace: bool = False) -> None:
     """Write one compressed file per unit (distinct ``keys``) under ``path``.
 
-    Callers pass only units that are not written yet (see
-    ``done_partitions``), so the rows are appended as new unit folders and
-    no existing folder is touched or renamed. Rows of a unit go to one task,
-    so each unit folder holds a single file; the commit protocol keeps the
-    units of a failed job invisible.
+    Without ``replace``, callers pass only units that are not written yet (see
+    ``done_partitions``); they are appended as new unit folders and no existing
+    folder is touched or renamed. With it, units written before are replaced.
+    Rows of a unit go to one task, so each unit folder holds a single file; the
+    commit protocol keeps the units of a failed job invisible.
     """
-    w = df.repartition(*keys).write.mode("append").partitionBy(*keys)
+    w = df.repartition(*keys).write.partitionBy(*keys)
+    w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replace else w.mode("append")
     if fmt == "csv":
         w.option("header", True).option("compression", "gzip").csv(path)
     else:
@@ -155,27 +155,3 @@ def compact_checkpoints(spark: SparkSession, parts_path: str, schema: StructType
     consolidated = spark.read.parquet(parquet_path)
     write_csv(consolidated, csv_path)
     return consolidated
-
-
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: str | None = None) -> None:
-    """Append rows whose key is not yet in the Parquet table at ``path``.
-
-    With ``partition_by`` (a column that the key determines) only the
-    partitions that ``df`` touches are looked at.
-
-    A rerun over the same input appends nothing. The anti-join reads only the
-    key columns of the existing table (the file listing is fixed when the plan
-    is built, so the files being appended are never read back). Assumes a
-    single writer per table.
-    """
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        if partition_by:
-            touched = [r[0] for r in df.select(partition_by).distinct().collect()]
-            existing = existing.where(F.col(partition_by).cast("string").isin(touched))
-        existing = existing.select(*keys)
-        new = df.join(existing, on=keys, how="left_anti")
-    else:
-        new = df
-    write_parquet(new, path, mode="append", partition_by=[partition_by] if partition_by else None)

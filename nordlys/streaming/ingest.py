@@ -22,7 +22,6 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from nordlys.dimensions import psr_short_name
 from nordlys.operators.payloads import first_landing_per_hour, length_rows, market_points, \
@@ -30,61 +29,14 @@ from nordlys.operators.payloads import first_landing_per_hour, length_rows, mark
 from nordlys.operators.relational import pick_per_key
 from nordlys.plans import air as air_plans
 from nordlys.plans.electricity import REQUEST_KEYS, latest_counting_documents
-from nordlys.plans.traffic import daily_totals_from_hours
-from nordlys.session import checkpoint_dir, output_dir, use_utc
-from nordlys.sources import spread_for_parsing, table_exists, write_csv
+from nordlys.plans.traffic import daily_totals_from_hours, join_month_outages, month_outages_from_hours
+from nordlys.session import output_dir, use_utc
+from nordlys.sources import merge_partitions, publish, replace_partitions, spread_for_parsing, \
+    table_exists, write_csv
 
 
-# Landed files taken into one micro-batch, and files written per time partition.
+# Landed files taken into one micro-batch.
 BATCH_FILES = 1000
-FILES_PER_PARTITION = 8
-
-
-def merge_partitions(batch_rows: DataFrame, path: str, part_col: str,
-                     reduce: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-    """Rewrite the partitions of ``path`` that ``batch_rows`` touches.
-
-    The touched partition values (a short list of months or years) are the
-    only thing brought to the driver. The merged rows are checkpointed
-    before the overwrite, so the write never reads the files it replaces.
-    Returns the merged rows of the touched partitions.
-    """
-    spark = batch_rows.sparkSession
-    checkpoint_dir(spark)
-    part_type = batch_rows.schema[part_col].dataType
-    # The batch is read twice (touched partitions, then the merge); keep it
-    # so the landed bodies are parsed once. A lost block is recomputed from
-    # the batch's files.
-    batch_rows = batch_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    touched = [r[0] for r in batch_rows.select(part_col).distinct().collect()]
-    if not touched:
-        batch_rows.unpersist()
-        return None
-    combined = batch_rows
-    if table_exists(spark, path):
-        try:
-            current = (spark.read.option("basePath", path).parquet(path)
-                       .withColumn(part_col, F.col(part_col).cast(part_type))
-                       .filter(F.col(part_col).isin(touched)))
-            combined = current.select(*batch_rows.columns).unionByName(batch_rows)
-        except AnalysisException:
-            combined = batch_rows
-    merged = reduce(combined).select(*batch_rows.columns).checkpoint(eager=True)
-    batch_rows.unpersist()
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _few_files(merged, part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    return merged
-
-
-def _few_files(df: DataFrame, part_col: str) -> DataFrame:
-    """Deal each time partition to at most ``FILES_PER_PARTITION`` tasks, so that
-    it is written as a few files by more than one task."""
-    spread = F.pmod(F.xxhash64(*[c for c in df.columns[:2]]), F.lit(FILES_PER_PARTITION))
-    return df.repartition(part_col, spread)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -146,25 +98,15 @@ def ingest_traffic(spark: SparkSession, source: str, out: str,
         if merged is None:
             return
         lengths = length_rows(merged).withColumn("month", F.substring("from_text", 1, 7))
-        _replace_partitions(lengths.select("npra_id", "time", "length", "volume", "coverage", "month"),
+        replace_partitions(lengths.select("npra_id", "time", "length", "volume", "coverage", "month"),
                             length_path, "month")
         daily = daily_totals_from_hours(merged).withColumn("month", F.date_format("day", "yyyy-MM"))
-        _replace_partitions(daily, daily_path, "month")
+        replace_partitions(daily, daily_path, "month")
 
     progress = os.path.join(out, "_progress")
     run_available(landed_stream(spark, source, like, max_files), handle, progress)
 
 
-def _replace_partitions(df: DataFrame, path: str, part_col: str) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _few_files(df, part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
 def traffic_incremental_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Hourly totals kept current from the landed responses under ``root``."""
     out = out or output_dir(spark, "traffic_stream", root)
@@ -181,6 +123,38 @@ def traffic_daily_totals_stream(spark: SparkSession, root: str, out: str | None
             .select("npra_id", "day", "hours", "volume", "hours_full"))
 
 
+def ingest_outages(spark: SparkSession, source: str, out: str, max_files: int = BATCH_FILES) -> DataFrame:
+    """Keep the outages of each counting point current and return them.
+
+    ``hourly`` holds each hour's earliest landing and ``months`` the outages
+    inside each month; a batch rewrites only the months that it touches. Outages
+    across months are joined from one row per point and month, so hours that
+    land late shorten, split, join or remove outages reported before.
+    """
+    use_utc(spark)
+    like = spark.read.parquet(source)
+    months_path = os.path.join(out, "months")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        hours = first_landing_per_hour(traffic_edges(spread_for_parsing(batch, "request_id")))
+        hours = hours.withColumn("month", F.date_format("time", "yyyy-MM"))
+        merged = merge_partitions(hours, os.path.join(out, "hourly"), "month", first_landing_per_hour)
+        if merged is not None:
+            replace_partitions(month_outages_from_hours(merged), months_path, "month")
+
+    run_available(landed_stream(spark, source, like, max_files), handle, os.path.join(out, "_progress"))
+    if table_exists(spark, months_path):
+        months = spark.read.parquet(months_path)
+    else:
+        months = month_outages_from_hours(first_landing_per_hour(traffic_edges(like.limit(0))))
+    return publish(join_month_outages(months), os.path.join(out, "outages"))
+
+
+def traffic_outages_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Outages of each counting point, kept current as responses land."""
+    return ingest_outages(spark, _source(root, "road_payloads"), out or output_dir(spark, "traffic_outages", root))
+
+
 # ---------------------------------------------------------------- electricity
 
 def _latest_landing(rows: DataFrame) -> DataFrame:
@@ -235,7 +209,7 @@ def ingest_generation(spark: SparkSession, source: str, out: str,
             combined = current.select(*new_rows.columns).unionByName(new_rows)
         merged = (combined.join(winners, [*REQUEST_KEYS, "fetched_at", "doc_id"], "left_semi")
                           .checkpoint(eager=True))
-        _replace_partitions(merged, rows_path, "pmonth")
+        replace_partitions(merged, rows_path, "pmonth")
         latest.unpersist()
 
     progress = os.path.join(out, "_progress")

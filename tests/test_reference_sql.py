@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_root, duckdb_rows
-from nordlys.plans import air, electricity, panels, statistics, traffic
+from nordlys.plans import air, electricity, panels, revisions, statistics, traffic
 from nordlys.plans.reference_sql import available, reference_sql
 from nordlys.streaming import ingest
 
@@ -64,6 +64,12 @@ JOBS = {
     "stable_region_population": statistics.stable_region_population,
     "municipality_year_panel": panels.municipality_year_panel,
     "roadside_air_panel": panels.roadside_air_panel,
+    "population_apportioned": statistics.population_apportioned,
+    "air_eight_hour_peaks": air.air_eight_hour_peaks,
+    "traffic_outages": ingest.traffic_outages_stream,
+    "traffic_region_totals": traffic.traffic_region_totals,
+    "pollution_episode_outages": panels.pollution_episode_outages,
+    "traffic_landing_revisions": lambda spark, root: revisions.landing_revisions(spark, root).where("feed = 'traffic'"),
 }
 
 
