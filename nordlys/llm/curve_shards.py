@@ -10,14 +10,13 @@ and maximum values. Everything runs as built-in SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nordlys.llm.common import durable, let
 from nordlys.sources.io import read_table
 
 RANGE_BITS = 5
-_PREFIX_BYTES = 6
 
 
 def hilbert_index(cell: Column, dimensions: int, bits: int = RANGE_BITS) -> Column:
@@ -54,19 +53,36 @@ def hilbert_index(cell: Column, dimensions: int, bits: int = RANGE_BITS) -> Colu
     return let(turned, lambda t: let(gray(t), lambda g: let(untangle(g), interleave)))
 
 
-def ordered_number(column: Column, kind: str) -> Column:
-    """A number that sorts like the column: strings by their first bytes."""
-    if kind != "string":
-        return column.cast("double")
-    prefix = F.substring(F.rpad(F.encode(column, "UTF-8"), _PREFIX_BYTES, F.lit(b"\0")), 1, _PREFIX_BYTES)
-    return F.conv(F.hex(prefix), 16, 10).cast("double")
+def range_of(value: Column, borders: list) -> Column:
+    """Number of borders at or below the value; 0 for NULL."""
+    if not borders:
+        return F.lit(0)
+    array = F.array(*map(F.lit, borders))
+    return F.when(value.isNull(), F.lit(0)).otherwise(F.size(F.filter(array, lambda b: b <= value)))
 
 
-def range_of(value: Column, borders: list[float]) -> Column:
-    """Number of borders at or below the value; 0 for NULL."""
-    array = F.array(*[F.lit(float(b)) for b in borders]).cast("array<double>")
-    return F.when(value.isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(array, lambda b: b <= value)))
+def text_borders(rows: DataFrame, column: str) -> list[str]:
+    """Values that cut the rows, sorted by a string column, into ranges of about equal
+    weight. Whole values are compared, so it does not matter how they begin.
+
+    Each distinct value is counted once and sorted across tasks; only the borders
+    come back.
+    """
+    counts = durable(rows.select(F.col(column).alias("value")).where("value is not null")
+                     .groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+                     .repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    sizes = sorted((r["part"], r["n"]) for r in counts.groupBy("part").agg(F.sum("n").alias("n")).collect())
+    if not sizes:
+        return []
+    before = [sum(n for _, n in sizes[:i]) for i in range(len(sizes))]
+    total = before[-1] + sizes[-1][1]
+    starts = rows.sparkSession.createDataFrame(
+        [(part, first) for (part, _), first in zip(sizes, before)], "part int, first bigint")
+    upto = F.col("first") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    ranges = lambda weight: F.floor(weight * 2 ** RANGE_BITS / total)
+    crossing = (counts.join(starts, "part").select("value", "n", upto.alias("upto"))
+                .where((ranges(F.col("upto") - F.col("n")) < ranges(F.col("upto"))) & (F.col("upto") > F.col("n"))))
+    return sorted(r["value"] for r in crossing.select("value").collect())
 
 
 def curve_shards(rows: DataFrame, dimensions: list[str], shards: int, tie_breakers: list[str]) -> DataFrame:
@@ -78,11 +94,14 @@ def curve_shards(rows: DataFrame, dimensions: list[str], shards: int, tie_breake
     once. NULL falls into the first range of its dimension.
     """
     kinds = dict(rows.dtypes)
-    numbers = [ordered_number(F.col(c), kinds[c]) for c in dimensions]
     parts = [i / 2 ** RANGE_BITS for i in range(1, 2 ** RANGE_BITS)]
-    # One row of at most 31 borders per dimension comes back.
-    borders = rows.select(*[F.percentile_approx(n, parts, 10_000) for n in numbers]).first()
-    cell = F.array(*[range_of(n, sorted(set(b or []))) for n, b in zip(numbers, borders)])
+    # At most 32 borders per dimension come back.
+    borders = {c: text_borders(rows, c) for c in dimensions if kinds[c] == "string"}
+    numbers = {c: F.col(c).cast("double") for c in dimensions if c not in borders}
+    if numbers:
+        found = rows.select(*[F.percentile_approx(n, parts, 10_000) for n in numbers.values()]).first()
+        borders |= {c: sorted(set(b or [])) for c, b in zip(numbers, found)}
+    cell = F.array(*[range_of(numbers.get(c, F.col(c)), borders[c]) for c in dimensions])
     placed = rows.select(F.struct("*").alias("row"), hilbert_index(cell, len(dimensions)).alias("place"))
     order = ["place", *[F.col("row")[c] for c in tie_breakers]]
     part = F.shiftright(F.monotonically_increasing_id(), 33)
@@ -90,14 +109,13 @@ def curve_shards(rows: DataFrame, dimensions: list[str], shards: int, tie_breake
     ordered = durable(placed.repartitionByRange(*order).sortWithinPartitions(*order)
                       .select("row", "place", part.alias("part"), offset.alias("offset")))
     # One count per partition of the sorted table gives each its first rank.
-    counts, before = {r["part"]: r["count"] for r in ordered.groupBy("part").count().collect()}, 0
-    starts = []
+    counts, before, starts = {r["part"]: r["count"] for r in ordered.groupBy("part").count().collect()}, 0, []
     for number in sorted(counts):
-        starts += [F.lit(number), F.lit(before)]
+        starts.append((number, before))
         before += counts[number]
     total = max(before, 1)
-    first = F.create_map(*starts)[F.col("part")] if starts else F.lit(0)
-    rank = (first + F.col("offset")).cast("bigint")
+    ordered = ordered.join(rows.sparkSession.createDataFrame(starts, "part bigint, first bigint"), "part")
+    rank = F.col("first") + F.col("offset")
     return (ordered.select("row", "place", rank.alias("rank"))
             .withColumn("shard", F.expr(f"(rank * {shards}L) div {total}L"))
             .select("row.*", "place", F.col("shard").cast("int").alias("shard"),

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 from collections import defaultdict
 
 import pytest
-from llm.rows import prose
+from llm.rows import odd_rows, prose
 from pyspark.sql import functions as F
 
 from nordlys.llm import curve_shards as cs
@@ -47,6 +48,31 @@ def test_equal_runs_and_pruning(spark):
     assert all(n <= 28 for n in opened.values()), opened
 
 
+def test_values_that_begin_alike_fall_into_different_ranges(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, 'https://example.org/hot', "
+                                        "format_string('https://example.org/%03d', pmod(hash(id), 20))) as source",
+                                        "pmod(xxhash64(id), 1000) as size")
+    borders = cs.text_borders(docs, "source")
+    assert 15 <= len(borders) <= 32 and borders == sorted(set(borders))
+    assert cs.text_borders(docs.where("false"), "source") == []
+    rows = cs.curve_shards(docs, ["size", "source"], 40, ["doc_id"]).collect()
+    check_law(rows, 40)
+    by_shard = defaultdict(list)
+    for r in rows:
+        by_shard[r["shard"]].append(r["source"])
+    assert sum(min(s) <= "https://example.org/007" <= max(s) for s in by_shard.values()) <= 20
+
+
+def test_law_holds_for_documents(spark, tmp_path, make_docs):
+    rows = [(i, prose(i % 50, 20), "en" if i % 2 else None, f"s{i % 7}", 1) for i in range(500)] + odd_rows()
+    make_docs(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = cs.document_shards(spark, str(tmp_path)).collect()
+    check_law(got, 40)
+    plain = lambda text: (text or "").encode()
+    assert sorted((r["doc_id"] or -1, r["size"], r["text_crc32"]) for r in got) == sorted(
+        (i or -1, len(plain(t)) + 16, zlib.crc32(plain(t))) for i, t, *_ in rows)
+
+
 def test_odd_and_few_rows(spark, odd_docs, make_docs, tmp_path):
     few = cs.curve_shards(odd_docs.drop("shard", "slot"), ["n_chars", "lang", "source"], 4, ["doc_id"])
     rows = few.collect()
@@ -60,4 +86,3 @@ def test_odd_and_few_rows(spark, odd_docs, make_docs, tmp_path):
 def test_same_values_everywhere(spark):
     rows = cs.curve_shards(spark.range(100).selectExpr("1 as size", "'x' as lang"), ["size", "lang"], 7, ["size"])
     check_law(rows.collect(), 7)
-    assert prose(1, 3)
