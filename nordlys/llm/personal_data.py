@@ -2,21 +2,22 @@
 
 Addresses, card and phone numbers are found by their shape. They then serve as
 seeds: the word and the two words in front of them form patterns ("number:",
-"account number:"), and a pattern is trusted as far as the words that follow it in the whole corpus are
-known identifiers. Trusted patterns mark new identifiers, which in turn raise
-the score of other patterns. After a few rounds, whatever follows a
-high-scoring pattern counts as personal data although its shape alone would not
-tell. Between the rounds, only words with four digits in a row raise scores.
+"account number:"), and a pattern is trusted as far as the words that follow it in
+the whole corpus are known identifiers. Values behind patterns raise the score of
+their other patterns. After a few rounds, what follows a high-scoring pattern counts
+as personal data although its shape alone would not tell. Like the seeds, such a
+value holds digits or a sign that joins parts of a name; plain words never count.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,12 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9]{4,}")
+# What tells a value from a plain word: a digit, or a sign that joins two parts.
+_TELLING = re.compile(r"[0-9]+|(?<=\w)[_@:#=+](?=\w)|(?<=[^\W_])_+(?=[^\W_])")
 _WORD = re.compile(r"\S+")
 # Digits in groups, which end where a word ends: 202) 555-0143, 22 33 44 55.
 _GROUPS = re.compile(r"[0-9][0-9()./-]*(?:\x20\(?[0-9][0-9()./-]*)+(?!\w)")
-_SPACE = " \t\n\x0b\x0c\r"
-_LOOK_BACK = 256
+_MIX = 0x9E3779B97F4A7C15
 _FILTER_BITS = 1 << 26
 _PIECE_BITS = 1 << 15
 _CACHED_WORDS = 300_000
@@ -77,42 +78,59 @@ def shaped_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def pattern_id(first: str, second: str) -> int:
-    """Number of the pattern that two consecutive words form."""
-    return _word_id(first) << 31 | _word_id(second)
+def _hash(text: str) -> int:
+    """64-bit hash as a signed integer."""
+    value = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"))
+    return value - (value >> 63 << 64)
 
 
-def _word_id(word: str) -> int:
-    return zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) >> 1
+def patterns_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns that each word and each two consecutive words form, from the hashes
+    of the words in lower case. Those of two words are odd."""
+    return ids & ~1, (ids[:-1] * np.uint64(_MIX).astype("int64") + ids[1:]) | 1
+
+
+class Covered:
+    """Spans to test others against, however many there are."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1:]):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        following = bisect_right(self.ends, start)
+        return following < len(self.starts) and self.starts[following] < end
 
 
 def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Words that patterns are learned from, with the patterns in front of them:
-    those with known data (seeds) and others with four digits in a row."""
-    found, taken = [], 0
-    numbers = [(m.start(), 1, m.end()) for m in _NUMBER.finditer(text)]
-    for start, shapeless, end in sorted([(s, 0, e) for _, s, e in known] + numbers):
-        seed = not shapeless
-        if start < taken:
+    """Values that patterns are learned from, with the patterns in front of them:
+    known data (seeds) and other words that do not look like plain ones."""
+    places = sorted([(s, False, e) for _, s, e in known] + [(m.start(), True, m.end()) for m in _TELLING.finditer(text)])
+    if not places:
+        return []
+    words, covered = [m.span() for m in _WORD.finditer(text)], Covered(known)
+    starts = [start for start, _ in words]
+    found, taken, last = [], 0, -1
+    for start, shapeless, end in places:
+        word = bisect_right(starts, start) - 1
+        if start < taken or shapeless and word == last:
             continue
-        word = start
-        while word > max(0, start - _LOOK_BACK) and text[word - 1] not in _SPACE:
-            word -= 1
-        before = text[max(0, word - _LOOK_BACK):word].split()[-2:]
-        if not seed:
-            while end < len(text) and text[end] not in _SPACE:
-                end += 1
-            start = word
-            while start < end and not text[start].isalnum():
-                start += 1
-            while end > start and not text[end - 1].isalnum():
-                end -= 1
-        overlap = not seed and (start < taken or any(s < end and start < e for _, s, e in known))
-        taken = max(taken, end)
-        if before and not overlap:
-            patterns = [_word_id(before[-1]), *([pattern_id(*before)] if len(before) == 2 else [])]
-            found.append({"seed": seed, "patterns": patterns,
-                          "value": zlib.crc32(text[start:end].encode("utf-8", "surrogatepass"))})
+        if shapeless:
+            last = word
+            start, end = value_span(text, *words[word])
+            if start >= end or start < taken or covered.meets(start, end):
+                continue
+        taken = end
+        if word > 0:
+            before = np.array([_hash(text[a:b].lower()) for a, b in words[max(0, word - 2):word]], np.int64)
+            single, double = patterns_of(before)
+            found.append({"seed": not shapeless, "patterns": [int(single[-1]), *double.tolist()],
+                          "value": _hash(text[start:end])})
     return found
 
 
@@ -154,7 +172,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 def pattern_filter(patterns: DataFrame) -> Broadcast:
     """A bit filter of fixed size (8 MB, built by an aggregate) that tells the
     tasks which patterns to look at; its rare false hits fall out in a join."""
-    place = F.col("pattern").bitwiseXOR(F.shiftright("pattern", 31)).bitwiseAND(_FILTER_BITS - 1) + 1
+    place = F.shiftright("pattern", 1).bitwiseAND(_FILTER_BITS - 1) + 1
     pieces = (patterns.groupBy(F.bitmap_bucket_number(place).alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     bits = np.zeros((_FILTER_BITS // _PIECE_BITS, _PIECE_BITS // 8), np.uint8)
@@ -170,10 +188,11 @@ def filtered_patterns(text: str, wanted: np.ndarray, numbers: dict[str, int]) ->
     if len(numbers) > _CACHED_WORDS:
         numbers.clear()
     for word in set(words).difference(numbers):
-        numbers[word] = _word_id(word)
-    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    patterns = np.concatenate([ids[:-2] << 31 | ids[1:-1], ids[:-1]])
-    at = (patterns ^ patterns >> 31) & (_FILTER_BITS - 1)
+        numbers[word] = _hash(word)
+    # The last word has nothing behind it.
+    single, double = patterns_of(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))[:-1])
+    patterns = np.concatenate([double, single])
+    at = patterns >> 1 & (_FILTER_BITS - 1)
     hits = np.flatnonzero(wanted[at >> 3] >> (at & 7) & 1)
     pairs = max(len(words) - 2, 0)
     return patterns[hits], np.where(hits < pairs, hits + 2, hits - pairs + 1)
@@ -196,8 +215,8 @@ def pattern_totals(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def values_behind(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(key, start, end) of every value that follows one of ``patterns`` and
-    holds no data of a known shape."""
+    """(key, start, end) of every value that follows one of ``patterns``, does not look
+    like a plain word and holds no data of a known shape."""
     sent = pattern_filter(patterns)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,11 +228,11 @@ def values_behind(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                 hits, following = filtered_patterns(text, sent.value, numbers)
                 if not len(hits):
                     continue
-                known = shaped_spans(text)
+                known = Covered(shaped_spans(text))
                 words = [m.span() for m in _WORD.finditer(text)]
                 for pattern, word in zip(hits.tolist(), following.tolist()):
                     start, end = value_span(text, *words[word])
-                    if start < end and not any(s < end and start < e for _, s, e in known):
+                    if _TELLING.search(text, start, end) and not known.meets(start, end):
                         rows.append(row)
                         found.append((pattern, start, end))
             columns = list(zip(*found)) or [(), (), ()]
@@ -233,9 +252,9 @@ def trusted_patterns(scanned: DataFrame, docs: DataFrame, least_values: int = 3,
 
     Patterns and the values behind them form a graph. In each round a pattern
     scores the share of its followers that are known, weighted by how sure
-    they are, and a value is as sure as its patterns together make it, those of
-    one word or those of two, whichever say more; seeds stay certain. A trusted pattern scores ``least_score`` and has
-    ``least_values`` different known values.
+    they are, and a value is as sure as its patterns together make it, those of one
+    word or those of two, whichever say more; seeds stay certain. A trusted pattern
+    scores ``least_score`` and has ``least_values`` different known values.
     """
     edges = (scanned.select(F.explode("mentions").alias("m"))
              .select("m.seed", "m.value", F.explode("m.patterns").alias("pattern")).groupBy("pattern", "value")
@@ -253,7 +272,7 @@ def trusted_patterns(scanned: DataFrame, docs: DataFrame, least_values: int = 3,
         if turn == rounds - 1:
             return patterns.where(F.col("score") >= least_score)
         left = F.log(1 - F.least("score", F.lit(0.999)))
-        short = F.col("pattern") < 1 << 31
+        short = F.col("pattern").bitwiseAND(1) == 0
         doubt = F.exp(F.least(F.sum(F.when(short, left).otherwise(0.0)), F.sum(F.when(short, 0.0).otherwise(left))))
         values = graph.join(patterns, "pattern").groupBy("value").agg((1 - doubt).alias("together"))
         graph = durable(graph.join(values, "value").select(
@@ -262,7 +281,7 @@ def trusted_patterns(scanned: DataFrame, docs: DataFrame, least_values: int = 3,
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  least_values: int = 3, least_score: float = 0.5) -> DataFrame:
+                  least_values: int = 3, least_score: float = 0.8) -> DataFrame:
     """(key, spans) for every row of ``docs``.
 
     ``spans`` lists (kind, start, end) by kind, then start; ``kind`` indexes

@@ -34,7 +34,8 @@ def test_shapes_match_a_plain_search():
 
 
 def test_long_runs_take_linear_time():
-    for run in ("a" * 400_000, "1" * 400_000, "1." * 200_000, "a@" * 200_000, "+1" * 200_000):
+    for run in ("a" * 400_000, "1" * 400_000, "1." * 200_000, "a@" * 200_000, "+1" * 200_000,
+                "ann@mail.example.com/7;" * 50_000, "ann@mail.example.com 7-" * 50_000):
         pd_.mentions(run, pd_.shaped_spans(run))
 
 
@@ -69,6 +70,34 @@ def test_any_value_behind_a_trusted_label(spark):
         t.replace(v, "[context]") for t, v in zip(texts, [v for v in values for _ in range(3)])]
 
 
+def test_plain_words_behind_a_label_stay(spark):
+    known = [f"{prose(i, 9)} Phone: +1 202 555 01{i:02}" for i in range(40)]
+    plain = [f"Phone: {w}" for w in ("please", "reception", "broken", "on-site", "e.g. later", "don't")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate([*known, *plain, "Phone: 77 88 99"])], DOCUMENTS)
+    masked = {r["doc_id"]: r["text"] for r in pd_.mask_personal_data(docs).collect()}
+    assert [masked[40 + i] for i in range(7)] == [*plain, "Phone: [context]"]
+
+
+def test_words_before_a_long_word_are_its_label():
+    text = "my account number: " + "x/" * 500 + "4111111111111111" + "/y"
+    seed = next(m for m in pd_.mentions(text, pd_.shaped_spans(text)) if m["seed"])
+    short = "account number: 4111111111111111"
+    assert seed == pd_.mentions(short, pd_.shaped_spans(short))[0]
+
+
+def test_values_without_long_numbers_reveal_other_labels(spark):
+    """Codes known from one label make another label trusted, which never stands
+    before data of a known shape."""
+    codes = [f"K{i}-{chr(65 + i)}" for i in range(8)]
+    rows = [f"{prose(i, 9)} Client code: 4111111111111111" for i in range(40)]
+    rows = [r.replace("4111111111111111", f"10.0.0.{i}") for i, r in enumerate(rows)]
+    rows += [f"{prose(i, 9)} Client code: {c}" for i, c in enumerate(codes)]
+    rows += [f"{prose(i, 8)} Member ref: {c}" for i, c in enumerate(codes)] + ["Member ref: Z9-Q"]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in enumerate(rows)], DOCUMENTS)
+    masked = {r["doc_id"]: r["text"] for r in pd_.mask_personal_data(docs).collect()}
+    assert masked[len(rows) - 1] == "Member ref: [context]"
+
+
 def test_odd_rows(odd_docs, make_docs):
     masked = pd_.mask_personal_data(odd_docs)
     assert masked.columns == odd_docs.columns
