@@ -1,9 +1,9 @@
 """Web archives packaged as ZIP files, written and read in parallel.
 
-Every package holds WARC records, each compressed on its own, in one stored
-(uncompressed) member, and an index of their places in another. A reader
-therefore needs the package's directory and index, and can then fetch any run
-of records by its byte range without unpacking anything. Pages with a payload
+Every package holds WARC records, each compressed on its own, in stored
+(uncompressed) members below ``archive/``, and CDXJ indexes of their places below
+``indexes/``. A reader therefore needs the package's directory and indexes, and can
+then fetch any run of records by its byte range without unpacking anything. Pages with a payload
 that was already archived become revisit records, which name the first page
 instead of repeating the payload.
 """
@@ -19,7 +19,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,14 +30,20 @@ from nordlys.llm.common import durable
 from nordlys.session import checkpoint_dir
 from nordlys.sources.io import read_table
 
-RECORDS_MEMBER = "archive/data.warc.gz"
-INDEX_MEMBER = "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+RECORDS_NAME, INDEX_NAME = "data.warc.gz", "index.cdxj"
 PACKAGE_BYTES = 256 << 20
 RANGE_BYTES = 4 << 20
 _CAPTURED = "1970-01-01T00:00:00Z"
 _PAGE = "urn:page:"
 
 
+def store_uri(uri: str) -> str:
+    """The URI as the file systems here know it; Spark has names of its own for S3."""
+    scheme, _, rest = uri.partition("://")
+    return f"s3://{rest}" if scheme in ("s3a", "s3n") else uri
+
+
 # --- ZIP directories -------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -96,10 +102,37 @@ def stored_start(file, member: Member) -> int:
     """Place of the first byte of a stored member; ValueError if it is packed."""
     if member.method != zipfile.ZIP_STORED:
         raise ValueError(f"{member.name} is compressed and cannot be read by range")
+    return data_start(file, member)
+
+
+def data_start(file, member: Member) -> int:
     name_size, extra_size = struct.unpack_from("<HH", _read(file, member.header, 30), 26)
     return member.header + 30 + name_size + extra_size
 
 
+def index_entries(file, members: dict[str, Member]) -> list[tuple[str, int, int]]:
+    """(member, offset, length) of every record that the indexes of a package list.
+
+    A line holds a search key, a time and a JSON object with the file name, or the
+    object alone. An archive member that no index mentions is one entry, so that none
+    of its records is lost.
+    """
+    found = []
+    archives = {name: m for name, m in members.items() if name.startswith(ARCHIVES) and not name.endswith("/")}
+    for name, member in members.items():
+        if not name.startswith(INDEXES) or not name.removesuffix(".gz").endswith((".cdxj", ".cdx")):
+            continue
+        data = _read(file, data_start(file, member), member.size)
+        data = data if member.method == zipfile.ZIP_STORED else zlib.decompress(data, -15)
+        data = b"".join(split_records(data)) if name.endswith(".gz") else data
+        for line in data.decode().splitlines():
+            if "{" in line:
+                entry = json.loads(line[line.index("{"):])
+                found.append((ARCHIVES + entry["filename"].removeprefix(ARCHIVES), int(entry["offset"]), int(entry["length"])))
+    listed = {name for name, *_ in found}
+    return sorted({*found, *((name, 0, m.size) for name, m in archives.items() if name not in listed)})
+
+
 # --- WARC records ----------------------------------------------------------
 
 def _page_uri(page_id, copy: int = 0) -> str:
@@ -107,8 +140,18 @@ def _page_uri(page_id, copy: int = 0) -> str:
 
 
 def _page_of(uri: str) -> int | None:
-    number = uri.strip("<>")[len(_PAGE):].split(":")[0]
-    return int(number) if number else None
+    """Page number of a record that this module wrote; NULL for others."""
+    number = uri.strip("<>").removeprefix(_PAGE).split(":")[0]
+    return int(number) if number.isdecimal() else None
+
+
+def index_line(page: dict, offset: int, length: int) -> str:
+    """CDXJ line of a record: host from the top domain down, path, time and place."""
+    url = urlsplit(quote(page["url"] or "about:blank", safe=":/?#@!$&'()*+,;=%~"))
+    host = ",".join(reversed(url.netloc.lower().split(".")))
+    key = f"{host}){url.path or '/'}" + (f"?{url.query}" if url.query else "")
+    return f"{key} {_CAPTURED.translate({ord(c): None for c in '-:TZ'})} " + json.dumps(
+        {"url": url.geturl(), "filename": RECORDS_NAME, "offset": offset, "length": length})
 
 
 def warc_record(page: dict) -> bytes:
@@ -133,21 +176,24 @@ def warc_record(page: dict) -> bytes:
 
 def read_record(data: bytes) -> dict:
     """Fields of one unpacked WARC record. The payload of a response is checked
-    against its digest; a revisit tells the length of the payload it stands for."""
+    against its SHA-1 digest, where it has one; a revisit tells the length of the
+    payload it stands for. Records of other kinds have their block as payload."""
+    names = lambda lines: {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = next(int(line[15:]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length:"))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    kind = fields["WARC-Type"]
-    if kind == "response" and (len(payload), digest) != (
-            length, base64.b32encode(hashlib.sha1(payload).digest()).decode()):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    return {"page_id": _page_of(fields["WARC-Record-ID"]), "payload_bytes": length,
+    fields = names(head.decode("utf-8", "replace").split("\r\n")[1:])
+    payload, length = rest[:int(fields["content-length"])], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        length = names(http.decode("latin-1").split("\r\n")[1:]).get("content-length")
+    kind, digest = fields["warc-type"], fields.get("warc-payload-digest", "")
+    length = int(length) if kind == "revisit" and length else len(payload)
+    digest = digest[5:] if digest.startswith("sha1:") else None
+    if kind == "response" and digest not in (None, base64.b32encode(hashlib.sha1(payload).digest()).decode()):
+        raise ValueError(f"damaged record {fields['warc-record-id']}")
+    return {"page_id": _page_of(fields["warc-record-id"]), "payload_bytes": length,
             "payload_digest": digest, "record_type": kind,
-            "refers_to": _page_of(fields["WARC-Refers-To"]) if kind == "revisit" else None,
-            "url": fields["WARC-Target-URI"], "payload": payload if kind == "response" else None}
+            "refers_to": _page_of(fields.get("warc-refers-to", "")) if kind == "revisit" else None,
+            "url": fields.get("warc-target-uri"), "payload": None if kind == "revisit" else payload}
 
 
 def split_records(data: bytes) -> Iterator[bytes]:
@@ -197,7 +243,7 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
     records. Returns (package, size), stored so that nothing is written twice.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = fs.FileSystem.from_uri(store_uri(folder))
         store.create_dir(path, recursive=True)
         pages = (page for batch in batches for part in range(0, len(batch), 256)
                  for page in batch.slice(part, 256).to_pylist())
@@ -206,13 +252,13 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
             name, index, at = f"{uuid.uuid4().hex}.wacz", [], 0
             with store.open_output_stream(f"{path}/{name}") as out:
                 with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-                    with package.open(RECORDS_MEMBER, "w", force_zip64=True) as member:
+                    with package.open(ARCHIVES + RECORDS_NAME, "w", force_zip64=True) as member:
                         while page is not None and at < PACKAGE_BYTES:
                             record = warc_record(page)
                             member.write(record)
-                            index.append(json.dumps({"offset": at, "length": len(record)}))
+                            index.append(index_line(page, at, len(record)))
                             at, page = at + len(record), next(pages, None)
-                    package.writestr(INDEX_MEMBER, "\n".join(index))
+                    package.writestr(INDEXES + INDEX_NAME, "\n".join(sorted(index)))
             size = store.get_file_info(f"{path}/{name}").size
             yield pa.RecordBatch.from_pydict({"package": [f"{folder.rstrip('/')}/{name}"], "size": [size]})
 
@@ -224,23 +270,24 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     A first step reads directories and indexes and cuts each package into runs
     of about ``RANGE_BYTES``; these are dealt to all tasks, which fetch them by
-    range. Columns: page_id, payload_bytes, payload_digest, record_type,
+    range. All members below ``archive/`` are read, whoever wrote them; ``page_id`` is
+    NULL for records that do not name a page. Columns: page_id, payload_bytes, payload_digest, record_type,
     refers_to, url, payload.
     """
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["package"])
+                store, path = fs.FileSystem.from_uri(store_uri(row["package"]))
                 with store.open_input_file(path) as file:
                     members = zip_members(file, row["size"])
-                    start = stored_start(file, members[RECORDS_MEMBER])
-                    listed = members[INDEX_MEMBER]
-                    index = _read(file, stored_start(file, listed), listed.size).decode().splitlines()
+                    index = index_entries(file, members)
+                    starts = {name: stored_start(file, members[name]) for name in {name for name, *_ in index}}
                 runs: list[list[int]] = []
-                for entry in map(json.loads, index):
-                    if not runs or runs[-1][1] >= RANGE_BYTES:
-                        runs.append([start + entry["offset"], 0])
-                    runs[-1][1] += entry["length"]
+                for name, offset, length in index:
+                    at = starts[name] + offset
+                    if not runs or runs[-1][1] >= RANGE_BYTES or at != sum(runs[-1]):
+                        runs.append([at, 0])
+                    runs[-1][1] += length
                 yield pa.RecordBatch.from_pydict({
                     "package": [row["package"]] * len(runs), "start": [r[0] for r in runs],
                     "length": [r[1] for r in runs]})
@@ -248,7 +295,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(run["package"])
+                store, path = fs.FileSystem.from_uri(store_uri(run["package"]))
                 with store.open_input_file(path) as file:
                     data = _read(file, run["start"], run["length"])
                 yield pa.RecordBatch.from_pylist(list(map(read_record, split_records(data))), schema=_RECORDS)

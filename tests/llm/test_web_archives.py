@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import zipfile
@@ -37,6 +38,41 @@ def test_pages_come_back_from_packages(spark, tmp_path, monkeypatch):
     assert set(payloads.values()) == {(r[2] or "").encode() for r in rows}
 
 
+def test_package_of_another_writer(spark, tmp_path):
+    """Two archive members with an ordinary index each, packed or not, and one without."""
+    def record(n, kind="response", body=b"hello"):
+        block = b"HTTP/1.1 200 OK\r\ncontent-length: %d\r\n\r\n" % len(body) + body
+        if kind == "warcinfo":
+            block = b"software: x"
+        http = "" if kind == "warcinfo" else "Content-Type: application/http; msgtype=response\r\n"
+        return gzip.compress((f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{n}>\r\n{http}"
+                              f"WARC-Target-URI: http://h/{n}\r\nContent-Length: {len(block)}\r\n\r\n").encode()
+                             + block + b"\r\n\r\n")
+
+    with zipfile.ZipFile(f"{tmp_path}/other.wacz", "w") as package:
+        for name, numbers, method in (("a", range(3), zipfile.ZIP_DEFLATED), ("b", range(3, 6), zipfile.ZIP_STORED)):
+            data, lines = b"", []
+            for n in numbers:
+                one = record(n)
+                lines.append(f'h)/{n} 20240101000000 {{"filename": "{name}.warc.gz", "offset": "{len(data)}", "length": "{len(one)}"}}')
+                data += one
+            package.writestr(f"archive/{name}.warc.gz", data)
+            package.writestr(f"indexes/{name}.cdxj", "\n".join(reversed(lines)), method)
+        package.writestr("archive/rest.warc.gz", record(6, "warcinfo") + record(7))
+        package.writestr("datapackage.json", "{}")
+    size = (tmp_path / "other.wacz").stat().st_size
+    packages = spark.createDataFrame([(f"file://{tmp_path}/other.wacz", size)], "package string, size bigint")
+    got = wa.read_packages(packages).collect()
+    assert sorted(r["url"] for r in got) == [f"http://h/{n}" for n in range(8)]
+    assert all(bytes(r["payload"]) == b"hello" and r["payload_bytes"] == 5 for r in got if r["record_type"] == "response")
+    assert {r["page_id"] for r in got} == {None}
+
+
+def test_stores_by_sparks_names():
+    assert wa.store_uri("s3a://bucket/x") == wa.store_uri("s3n://bucket/x") == "s3://bucket/x"
+    assert wa.store_uri("hdfs://host/x") == "hdfs://host/x" and wa.store_uri("/x") == "/x"
+
+
 def test_no_pages(spark, tmp_path):
     none = wa.page_records(spark.createDataFrame([], PAGES))
     assert wa.read_packages(wa.write_packages(none, f"file://{tmp_path}")).collect() == []
