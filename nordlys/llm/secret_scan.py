@@ -25,6 +25,9 @@ from nordlys.sources.io import read_table
 
 _GAP = "\0"
 _MOST_ALTERNATIVES = 64
+# Trigrams asked for per alternative, and letters from common to rare.
+_ASKED = 2
+_COMMON_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 _SPANS = "array<struct<start:int,order:int,kind:string,end:int>>"
 _PLACED = "array<struct<start:int,order:int,kind:string,end:int,fits:boolean>>"
 
@@ -95,10 +98,17 @@ def trigram_query(pattern: str) -> set[frozenset[str]]:
     return {o for o in options if not any(other < o for other in options)}
 
 
+def index_query(pattern: str) -> set[frozenset[str]]:
+    """``trigram_query`` with the rarest trigrams of each alternative only. That keeps
+    the index small; it can add candidates but misses none."""
+    rarity = lambda gram: (sum(_COMMON_LETTERS.find(c) % 99 for c in gram), gram)
+    return {frozenset(sorted(grams, key=rarity, reverse=True)[:_ASKED]) for grams in trigram_query(pattern)}
+
+
 def trigram_index(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """Postings (trigram, key) of ``docs`` (key, text) for the given trigrams."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(g)), F.lit(g)) for g in trigrams]))
+    held = let(F.lower("text"), lambda text: F.array_compact(F.array(*[
+        F.when(F.contains(text, F.lit(g)), F.lit(g)) for g in trigrams])))
     return docs.select("key", F.explode(held).alias("trigram"))
 
 
@@ -106,7 +116,7 @@ def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(key, rules): which rules may match which documents, by intersecting the
     postings of each alternative's trigrams."""
     asked = [(rule.kind, number, gram, len(grams)) for rule in rules
-             for number, grams in enumerate(sorted(map(sorted, trigram_query(rule.pattern))))
+             for number, grams in enumerate(sorted(map(sorted, index_query(rule.pattern))))
              for gram in grams]
     query = index.sparkSession.createDataFrame(asked, "kind string, option int, trigram string, needed int")
     # Repeated rows count repeatedly, which can only add a candidate.
@@ -151,7 +161,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     keyed = docs.select(document_key(id_col, text_col).alias("key"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
+    queries = {rule.kind: index_query(rule.pattern) for rule in rules}
     trigrams = sorted({gram for query in queries.values() for grams in query for gram in grams})
     likely = candidates(trigram_index(keyed, trigrams), rules)
     found = [spans(F.col("text"), rule, n) if not queries[rule.kind] else
