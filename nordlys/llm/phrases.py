@@ -3,15 +3,15 @@
 Frequent phrases are found by partitioning. A phrase that occurs ``min_count`` times
 in a language reaches its proportional share of that in at least one shard of the
 text. So each shard is mined completely with its share as the limit, the phrases
-found anywhere are joined into one set, and a second pass counts those exactly.
+found anywhere are joined into one set, and a last pass counts those exactly.
 
-The set travels as a bitmap of phrase hashes of fixed size. A phrase that only
-shares a hash with a member is counted as well and then fails the limit, so the
-result is exact. Every part of a frequent phrase is frequent, which lets both passes
-build longer phrases from shorter ones that are still in question.
+There are few shards whatever the size of the text, so that their limits stay well
+above 1. A shard spreads over many tasks, which add up their counts by phrase hash.
+Every part of a frequent phrase is frequent: mining goes from short phrases to long
+ones and looks only at phrases whose parts are still in the set.
 
-The lowest useful limit of a shard is 2, so keep the number of shards (words over
-``SHARD_WORDS``) well below ``min_count``: raise ``min_count`` with the corpus.
+The set is a bitmap of phrase hashes of fixed size. A phrase that only shares a hash
+with a member is counted as well and then fails the limit, so the result is exact.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ from pyspark.sql import functions as F
 from nordlys.llm.common import durable
 from nordlys.sources.io import read_table
 
-# Words that one task holds and mines at a time, and shards below which no tasks are joined.
-SHARD_WORDS = 4_000_000
-FEWEST_SHARDS = 24
+SHARDS = 4
+# Lengths that are mined in one pass.
+PASSES = ((1, 1), (2, 2), (3, 3), (4, 99))
+# Words that a task holds at a time, and tasks below which none are joined.
+CHUNK_WORDS = 3_000_000
+FEWEST_TASKS = 24
 FILTER_BITS = 27
 _BITS_PER_ROW = 32_768
 _SALTS = 64
@@ -41,30 +44,30 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # A-Z in lower case, every mark that ends a piece as '.', tabs as spaces.
 _TEXT_BYTES = bytes(0x2E if b in _BREAKS else 0x20 if b == 9 else b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
-Shard = tuple[str, np.ndarray, list[bytes]]
+Chunk = tuple[int, np.ndarray, list[bytes]]
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    """The words of up to ``SHARD_WORDS`` words of text by language, as numbers into a
-    word list. Number 0 stands between pieces."""
+def chunks(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Chunk]:
+    """Up to about ``most_words`` words of (part, text) rows at a time: for each part its
+    words as numbers into a word list. Number 0 stands between pieces."""
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     texts, size = defaultdict(list), 0
 
-    def filled() -> Iterator[Shard]:
+    def filled() -> Iterator[Chunk]:
         words = list(numbers)
-        for lang in list(texts):
-            yield lang, np.concatenate(texts.pop(lang)), words
+        for part in list(texts):
+            yield part, np.concatenate(texts.pop(part)), words
         numbers.clear()
 
-    for batch in batches:
-        for lang, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+    for rows in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+        for part, body in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist()):
             if not numbers:
                 numbers[b"."] = 0
             words = (body.translate(_TEXT_BYTES).replace(b".", b" . ") + b" .").split()
-            texts[lang].append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
+            texts[part].append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
             size += len(words)
-            if size >= SHARD_WORDS:
+            if size >= most_words:
                 yield from filled()
                 size = 0
     yield from filled()
@@ -78,22 +81,33 @@ def phrase_hashes(text: np.ndarray, word_hashes: np.ndarray, starts: np.ndarray,
     return value ^ (value >> np.uint64(29))
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each distinct key, with one place and the count of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else order
+    counts = np.diff(first, append=len(keys))
+    number = np.empty(len(keys), "int32")
+    number[order] = np.repeat(np.arange(len(first), dtype="int32"), counts)
+    return order[first], number, counts
+
+
 def frequent_phrases(text: np.ndarray, longest: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
                      ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per length the phrases of a shard that ``keep`` lets through: where each first
-    occurs and how often. ``keep`` gets the length, first places and counts; a phrase
-    is looked at only if both its parts that are one word shorter were kept."""
-    starts = np.flatnonzero(text)
-    keys = text[starts].astype("int64")
+    """Per length the phrases of a text that ``keep`` lets through: where each
+    occurs and how often. ``keep`` gets the length, places and counts; a phrase is
+    looked at only if both its parts that are one word shorter were kept."""
+    starts = np.flatnonzero(text).astype("int32")
+    keys = text[starts]
     for length in range(1, longest + 1):
-        _, first, phrase, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        first, phrase, counts = numbered(keys)
         first = starts[first]
         kept = keep(length, first, counts)
         yield length, first[kept], counts[kept]
         stays = kept[phrase]
         starts, phrase = starts[stays], phrase[stays]
         following = np.flatnonzero(starts[1:] == starts[:-1] + 1)
-        keys = phrase[following] * len(kept) + phrase[following + 1]
+        keys = phrase[following].astype("int64") * len(kept) + phrase[following + 1]
         starts = starts[following]
 
 
@@ -101,52 +115,85 @@ def _hashed(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), "uint64", len(words))
 
 
-def candidate_filter(texts: DataFrame, words: dict[str, int], min_count: int, longest: int) -> np.ndarray:
-    """Bitmap of the hashes of all phrases that reach their share in some shard."""
+def members(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are in the set."""
+    bit = hashes & np.uint64(8 * len(bitmap) - 1)
+    return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("uint8") & 1 == 1
+
+
+def frequent_in_a_shard(texts: DataFrame, limits: list[int], known: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """Bitmap of the phrases of ``shortest`` to ``longest`` words that reach the limit
+    of some shard. ``texts`` has the shard as ``part``; ``known`` holds the shorter
+    phrases that do."""
+    sent, most_words = texts.sparkSession.sparkContext.broadcast(known), CHUNK_WORDS
+
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text, vocabulary in shards(batches):
-            size, hashes = int(np.count_nonzero(text)), _hashed(vocabulary)
-            limit = -(-min_count * size // max(words[lang], 1))
-            for length, first, _ in frequent_phrases(text, longest, lambda _, first, counts: counts >= limit):
-                bits = phrase_hashes(text, hashes, first, length) & np.uint64((1 << FILTER_BITS) - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(bits).astype("int64"))], ["bit"])
-
-    found = (texts.mapInArrow(mine, "bit bigint")
-                  .groupBy(F.expr(f"bit div {_BITS_PER_ROW}").alias("row"))
-                  .agg(F.bitmap_construct_agg(F.col("bit") % _BITS_PER_ROW).alias("bits")))
+        for part, text, vocabulary in chunks(batches, most_words):
+            words = _hashed(vocabulary)
+            keep = lambda length, first, counts: members(sent.value, phrase_hashes(text, words, first, length)) \
+                if length < shortest else np.ones(len(first), bool)
+            for length, first, counts in frequent_phrases(text, longest, keep):
+                if length >= shortest:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(pa.scalar(part, pa.int32()), len(first)),
+                         pa.array(phrase_hashes(text, words, first, length).view("int64")),
+                         pa.array(counts.astype("int64"))], ["part", "phrase", "n"])
+
+    limit = F.get(F.array(*map(F.lit, limits)), F.col("part"))
+    bit = F.col("phrase").bitwiseAND((1 << FILTER_BITS) - 1)
+    found = (texts.select("part", "text").mapInArrow(mine, "part int, phrase bigint, n bigint")
+                  .groupBy("part", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= limit)
+                  .groupBy(F.shiftright(bit, 15).alias("row"))
+                  .agg(F.bitmap_construct_agg(bit.bitwiseAND(_BITS_PER_ROW - 1)).alias("bits")))
     bitmap = np.zeros(((1 << FILTER_BITS) // _BITS_PER_ROW, _BITS_PER_ROW // 8), "uint8")
     for row in found.collect():
         bitmap[row["row"]] = np.frombuffer(row["bits"], "uint8")
     return bitmap.reshape(-1)
 
 
-def phrase_counts(texts: DataFrame, words: dict[str, int], min_count: int, longest: int) -> DataFrame:
-    """``lang, phrase, length, f`` for every phrase of up to ``longest`` words that
-    occurs at least ``min_count`` times in its language."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(candidate_filter(texts, words, min_count, longest))
+def phrase_counts(texts: DataFrame, candidates: np.ndarray, langs: list[str], min_count: int, longest: int) -> DataFrame:
+    """``lang, phrase, length, f`` for every phrase of up to ``longest`` words among the
+    ``candidates`` that occurs at least ``min_count`` times in its language. ``texts``
+    has the number of the language as ``part``."""
+    sent, most_words = texts.sparkSession.sparkContext.broadcast(candidates), CHUNK_WORDS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = bitmap.value
-        for lang, text, vocabulary in shards(batches):
-            hashes = _hashed(vocabulary)
-
-            def member(length: int, first: np.ndarray, _: np.ndarray) -> np.ndarray:
-                bit = phrase_hashes(text, hashes, first, length) & np.uint64((1 << FILTER_BITS) - 1)
-                return members[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("uint8") & 1 == 1
-
-            for length, first, counts in frequent_phrases(text, longest, member):
+        for part, text, vocabulary in chunks(batches, most_words):
+            words = _hashed(vocabulary)
+            keep = lambda length, first, _: members(sent.value, phrase_hashes(text, words, first, length))
+            for length, first, counts in frequent_phrases(text, longest, keep):
                 for at in range(0, len(first), 100_000):
                     some = first[at:at + 100_000]
                     phrases = [b" ".join([vocabulary[w] for w in text[s:s + length].tolist()]) for s in some.tolist()]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(pa.scalar(lang, pa.string()), len(some)), pa.array(phrases, pa.binary()).cast(pa.string()),
+                        [pa.repeat(pa.scalar(langs[part], pa.string()), len(some)),
+                         pa.array(phrases, pa.binary()).cast(pa.string()),
                          pa.repeat(pa.scalar(length, pa.int32()), len(some)), pa.array(counts[at:at + 100_000], pa.int64())],
                         ["lang", "phrase", "length", "f"])
 
-    return (texts.mapInArrow(count, "lang string, phrase string, length int, f bigint")
+    return (texts.select("part", "text").mapInArrow(count, "lang string, phrase string, length int, f bigint")
                  .groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count))
 
 
+def frequent_by_partitioning(texts: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, dict[str, int]]:
+    """Frequent phrases of (lang, text) rows as ``phrase_counts`` gives them, and the
+    number of words of each language."""
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")
+    sizes = {(r["lang"], r["shard"]): r["n"] for r in texts.groupBy("lang", shard.alias("shard")).agg(
+        F.sum(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("n")).collect()}
+    langs = sorted({lang for lang, _ in sizes})
+    words = {lang: sum(sizes.get((lang, s), 0) for s in range(SHARDS)) for lang in langs}
+    limits = [max(1, -(-min_count * sizes.get((lang, s), 0) // max(words[lang], 1))) for lang in langs for s in range(SHARDS)]
+    texts = texts.coalesce(max(FEWEST_TASKS, math.ceil(sum(words.values()) / CHUNK_WORDS)))
+    number = F.array_position(F.array(*map(F.lit, langs)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    candidates = np.zeros((1 << FILTER_BITS) // 8, "uint8")
+    sharded = texts.select((number * SHARDS + shard).alias("part"), "text")
+    for shortest, most in PASSES:
+        if langs and shortest <= longest:
+            candidates |= frequent_in_a_shard(sharded, limits, candidates, shortest, min(most, longest))
+    return phrase_counts(texts.select(number.alias("part"), "text"), candidates, langs, min_count, longest), words
+
+
 def cohesion(a: Column, left: Column, right: Column, n: Column) -> Column:
     """floor(1000 * a * n / (left * right)), exact beyond 64 bits."""
     wide = lambda c: c.cast("decimal(19,0)")
@@ -175,10 +222,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sizes = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("n")).collect()
-    words = {r["lang"]: r["n"] for r in sizes}
-    texts = texts.coalesce(max(FEWEST_SHARDS, math.ceil(sum(words.values()) / SHARD_WORDS)))
-    found = durable(phrase_counts(texts, words, min_count, longest))
+    found, words = frequent_by_partitioning(texts, min_count, longest)
+    found = durable(found)
 
     part = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("f").alias(count))
     cuts = (found.where("length > 1")

@@ -35,9 +35,9 @@ def plain(rows, min_count, top=2000):
     return out
 
 
-@pytest.mark.parametrize("shard_words, filter_bits", [(4_000_000, 27), (300, 16)])
-def test_equals_counting_every_phrase(make_docs, monkeypatch, shard_words, filter_bits):
-    monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
+@pytest.mark.parametrize("chunk_words, filter_bits", [(4_000_000, 27), (300, 16)])
+def test_equals_counting_every_phrase(make_docs, monkeypatch, chunk_words, filter_bits):
+    monkeypatch.setattr(phrases, "CHUNK_WORDS", chunk_words)
     monkeypatch.setattr(phrases, "FILTER_BITS", filter_bits)
     rows = [(i, prose(i % 70, 80).replace("river", "New York,").replace("stone", "stone\tlamp é𝄞 Ünder"),
              "en" if i % 3 else None, "a", 1) for i in range(160)] + odd_rows()
