@@ -33,9 +33,12 @@ SHARDS = 4
 # Lengths that are mined in one pass.
 PASSES = ((1, 1), (2, 2), (3, 3), (4, 99))
 # Words that a task holds at a time, and tasks below which none are joined.
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 5_000_000
 FEWEST_TASKS = 24
 FILTER_BITS = 27
+# Bits of a phrase hash that travel while shards are mined; phrases that share them are
+# added up, which can only add a candidate.
+HASH_BITS = 48
 _BITS_PER_ROW = 32_768
 _SALTS = 64
 
@@ -134,9 +137,10 @@ def frequent_in_a_shard(texts: DataFrame, limits: list[int], known: np.ndarray,
                 if length < shortest else np.ones(len(first), bool)
             for length, first, counts in frequent_phrases(text, longest, keep):
                 if length >= shortest:
+                    hashes = phrase_hashes(text, words, first, length) & np.uint64((1 << HASH_BITS) - 1)
                     yield pa.RecordBatch.from_arrays(
                         [pa.repeat(pa.scalar(part, pa.int32()), len(first)),
-                         pa.array(phrase_hashes(text, words, first, length).view("int64")),
+                         pa.array(hashes.view("int64")),
                          pa.array(counts.astype("int64"))], ["part", "phrase", "n"])
 
     limit = F.get(F.array(*map(F.lit, limits)), F.col("part"))
