@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import data_root
 from nordlys.operators.fitting import fit_table
-from nordlys.plans.statistics import population_fitted_from
+from nordlys.plans.statistics import county_controls_from, population_fitted_from
 
 CELLS = "table_id string, Region string, Alder string, ContentsCode string, Tid string, value string"
 
@@ -93,3 +95,13 @@ def test_population_meets_county_figures(spark):
     assert first["0101", 0] + first["0101", 105] == pytest.approx(40 * 66 / 60, abs=1e-6)
     assert all(r["fitted"] is None and r["problem"] for k, r in by.items() if k[0] in (2021, 2023))
     assert all(r["fitted"] == pytest.approx(r["population"]) for k, r in by.items() if k[0] == 2022)
+
+
+def test_landed_counties_meet_their_figures(spark):
+    cells = spark.read.parquet(f"{data_root('sf0.01')}/region_cells.parquet")
+    fitted = population_fitted_from(cells).where("problem is null").groupBy("year", "county", "age").agg(
+        F.sum("fitted").alias("fitted"))
+    controls = county_controls_from(cells)
+    compared = fitted.join(controls, ["year", "county", "age"]).collect()
+    assert len(compared) == fitted.count() > 0
+    assert all(abs(r["fitted"] - r["value"]) < 1e-6 for r in compared)
