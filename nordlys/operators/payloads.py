@@ -122,13 +122,12 @@ def length_rows(hours: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- XML
 
-MARKET_SCHEMA = (
-    "TimeSeries array<struct<"
-    "MktPSRType: struct<psrType: string, RegisteredResource: "
+SERIES_FIELDS = (
+    "MktPSRType struct<psrType: string, RegisteredResource: "
     "array<struct<name: string, productionType: string>>>, "
-    "Period: array<struct<timeInterval: struct<start: string>, resolution: string, "
-    "Point: array<struct<position: string, quantity: string>>>>>>, "
-    "_corrupt_record string")
+    "Period array<struct<timeInterval: struct<start: string>, resolution: string, "
+    "Point: array<struct<position: string, quantity: string>>>>")
+MARKET_SCHEMA = f"TimeSeries array<struct<{SERIES_FIELDS}>>, _corrupt_record string"
 
 _XML_OPTS = {"ignoreNamespace": "true", "mode": "PERMISSIVE",
              "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -158,6 +157,18 @@ def parse_market(docs: DataFrame) -> DataFrame:
                               & ~F.col("is_ack")))
 
 
+def parse_series(pieces: DataFrame, text: str = "value") -> DataFrame:
+    """Add ``doc``, as ``parse_market`` does, for text that holds one series each.
+
+    What stands before the series is skipped, so a piece may begin with the head
+    of its document. Element names may carry a prefix. A piece without a whole
+    series gives no points.
+    """
+    plain = F.regexp_replace(text, r"<(/?)[A-Za-z_][\w.-]*:", "<$1")
+    series = F.from_xml(F.regexp_extract(plain, r"(?s)<TimeSeries[\s>].*", 0), SERIES_FIELDS, _XML_OPTS)
+    return pieces.withColumn("doc", F.struct(F.array(series).alias("TimeSeries")))
+
+
 def _to_int(c: Column) -> Column:
     return F.when(F.trim(c).rlike(r"^[+-]?[0-9]+$"), F.trim(c).try_cast("int"))
 

@@ -21,7 +21,7 @@ from nordlys.functions import count_where, day_at_offset, parse_timestamp, safe_
 from nordlys.operators.timeseries import expand_years, runs_of_days, trailing_means
 from nordlys.session import output_dir, stored, use_utc
 from nordlys.sources import compact_checkpoints, done_partitions, publish, read_payloads, read_table, write_csv, \
-    write_parquet, write_partitioned_checkpoints
+    write_parquet, write_partitioned_checkpoints, write_ranges
 
 READING_COLUMNS = ["value", "qualityControlled", "component", "id", "time"]
 STATION_COLUMNS = ["id", "station", "firstMeasurment", "lastMeasurment", "zone", "municipality",
@@ -310,6 +310,13 @@ def air_compaction(spark: SparkSession, root: str, out: str | None = None) -> Da
     return compact(spark, ckpt, out)
 
 
+def air_readings_by_station(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All readings, stored so that those of one station and period lie in few files."""
+    path = os.path.join(out or output_dir(spark, "air_readings_by_station", root), "readings")
+    write_ranges(air_measurements_from(*_tables(spark, root)), path, ["id", "time", "component"])
+    return spark.read.parquet(path)
+
+
 def air_full_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Station table, pending station-years, checkpoints, failure ledger and
     consolidated readings. Station-years already checkpointed are skipped,

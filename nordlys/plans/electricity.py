@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from nordlys.dimensions import AREA_TAGS, REQUEST_PAIRS, psr_short_name
 from nordlys.functions import clean_double, count_where, day_at_offset, parse_timestamp, \
     safe_ratio, split_unit_label, utc_text, year_start
-from nordlys.operators.payloads import COUNT_ONLY, market_points, parse_market, parse_traffic
+from nordlys.operators.payloads import COUNT_ONLY, market_points, parse_market, parse_series, parse_traffic
 from nordlys.operators.relational import lookup_required
 from nordlys.session import output_dir, stored, use_utc
-from nordlys.sources import publish, read_payloads, read_table, write_csv, write_monthly_csv
+from nordlys.sources import publish, read_market_archive, read_payloads, read_table, write_csv, write_monthly_csv
 
 REQUEST_KEYS = ["area", "document_type", "process_type", "period_start", "period_end"]
 MANIFEST_YEARS = (2015, 2024)
@@ -259,6 +259,31 @@ def unit_generation_from(unit_frames: DataFrame, docs: DataFrame, first_day: str
     return filled_units_from(unit_frames, docs, first_day, last_day).select(*UNIT_COLUMNS)
 
 
+def unit_daily_energy_from(units: DataFrame) -> DataFrame:
+    """Energy in MWh per unit, country and delivery day, with the hours that had a
+    value and those that were filled. ``units`` come from ``filled_units_from``.
+
+    Energy is NULL where no hour had a value, so an outage of the download does
+    not read as a unit that stood still.
+    """
+    return (units.groupBy("country", "day", "Type", "Generation Unit")
+                 .agg(F.sum("generation_MW").alias("energy_mwh"), F.count("generation_MW").alias("hours_reported"),
+                      F.count_if("filled").alias("hours_filled")))
+
+
+def unit_daily_energy(spark: SparkSession, root: str) -> DataFrame:
+    return unit_daily_energy_from(filled_units_from(read_table(spark, root, "unit_frames"), _docs(spark, root)))
+
+
+def archived_generation(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """Generation per zone, type and time from an archive of market documents:
+    folders ``area=<zone>`` of XML files of any size."""
+    use_utc(spark)
+    points = market_points(parse_series(read_market_archive(spark, path, prefix)), ["area"])
+    return points.select(F.col("area").alias("bzn"), psr_short_name(F.col("psr_type")).alias("prodtype"),
+                         "timestamp", "quantity")
+
+
 def unit_generation_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the unit table as one sorted CSV file per month, and report days
     reported and filled, rows and discarded batches per country and month."""

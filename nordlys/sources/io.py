@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -68,6 +68,43 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, **totals: Column) -> dict[str, object]:
+    """Replace the Parquet table at ``path`` and return ``totals`` of the rows written.
+
+    The aggregates are taken by the tasks that write, so the rows are neither
+    computed nor read a second time. No shuffle follows them: a task that is
+    repeated after a lost executor counts once.
+    """
+    written = Observation()
+    write_parquet(df.observe(written, *[total.alias(name) for name, total in totals.items()]), path)
+    return written.get
+
+
+def write_ranges(df: DataFrame, path: str, order: list[str], rows_per_file: int = 5_000_000) -> None:
+    """Replace the Parquet table at ``path`` by files that each hold one range of ``order``.
+
+    A filter on the first columns of ``order`` then skips most files by their
+    statistics. All columns take part in the ranges, so a value that holds
+    many rows spreads over several tasks.
+    """
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+       .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path))
+
+
+def read_market_archive(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """Pieces ``value`` of large XML files, each ending with one market series.
+
+    The end tag of a series serves as line separator, so Spark splits a file
+    among tasks and no task holds a whole document. ``prefix`` is the namespace
+    prefix of the elements, if any, with its colon. Folders named ``key=value``
+    give columns.
+    """
+    end = f"</{prefix}TimeSeries>"
+    pieces = spark.read.option("lineSep", end).text(path)
+    return pieces.where(F.col("value").contains(f"<{prefix}TimeSeries")).withColumn(
+        "value", F.concat("value", F.lit(end)))
+
+
 def write_monthly_csv(df: DataFrame, path: str, time_col: str, sort_cols: list[str]) -> None:
     """One sorted CSV file per month of ``time_col`` at UTC+01:00.
 

@@ -53,6 +53,7 @@ JOBS = {
     "air_data_capture": air.air_data_capture,
     "air_traffic_correlation": air.air_traffic_correlation,
     "air_compaction": air.air_compaction,
+    "air_readings_by_station": air.air_readings_by_station,
     "traffic_daily_totals_stream": ingest.traffic_daily_totals_stream,
     "traffic_incremental_ingest": ingest.traffic_incremental_ingest,
     "air_incremental_ingest": ingest.air_incremental_ingest,
