@@ -28,7 +28,7 @@ from nordlys.llm.common import document_key, durable
 from nordlys.sources.io import read_table
 
 HASH_SEED = 42
-TREE_LIMIT = 50_000
+TREE_LIMIT = 2_000
 _SHINGLE_BLOCK = 65_536
 
 
