@@ -185,12 +185,20 @@ def apply_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
 
 def repeating_weights(docs: DataFrame, pattern: tuple[int, ...], source_col: str = "source") -> DataFrame:
     """(source, weight): the weights of ``pattern``, repeating over the sources
-    in code-point order, documents without a source last. The window sees one
-    row per source."""
-    names = docs.select(F.col(source_col).alias("source")).distinct()
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return names.select("source", F.element_at(
-        F.array(*map(F.lit, pattern)), place % len(pattern) + 1).alias("weight"))
+    in code-point order, documents without a source last.
+
+    Sources may be as many as hosts: they are sorted over all tasks and stored,
+    and each stored part counts on from the parts before it.
+    """
+    names = durable(docs.select(F.col(source_col).alias("source")).distinct()
+                    .orderBy(F.col("source").asc_nulls_last())).withColumn("part", F.spark_partition_id())
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = names.groupBy("part").count().select(
+        "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("part").orderBy(F.col("source").asc_nulls_last())) - 1
+    place = (F.col("offset") + F.col("inside")) % len(pattern)
+    return (names.withColumn("inside", inside).join(offsets, "part")
+            .select("source", F.element_at(F.array(*map(F.lit, pattern)), (place + 1).cast("int")).alias("weight")))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,15 @@ def test_mix_meets_its_targets(spark):
     assert copies(mix(docs.repartition(13))) == copies(first)
 
 
+def test_weights_repeat_over_many_sources(spark):
+    names = [f"host{i * 7919 % 5003}.example" for i in range(5000)] + ["é", "z", "\U0001d11e", "", None]
+    rows = [(i, "a", "en", name, 1) for i, name in enumerate(names * 2)]
+    got = {r["source"]: r["weight"] for r in sm.repeating_weights(
+        spark.createDataFrame(rows, DOCUMENTS).repartition(11), (5, 2, 1)).collect()}
+    ordered = sorted(set(names) - {None}) + [None]
+    assert got == {name: (5, 2, 1)[i % 3] for i, name in enumerate(ordered)}
+
+
 def test_rows_repeat_as_often_as_they_are_taken(odd_docs, make_docs):
     weights = sm.repeating_weights(odd_docs, (5, 2, 1))
     assert [tuple(r) for r in weights.orderBy("weight").collect()] == [(None, 1), ("b", 2), ("a", 5)]
