@@ -1,7 +1,8 @@
 """Approximate nearest neighbours with a hierarchical k-means tree.
 
 The tree is fitted on a bounded sample and splits the space into leaves. Every
-vector goes into its leaf. A query visits leaves best bin first: a priority
+vector goes into its leaf, and leaves that hold too many are split again, so
+that their number follows the table. A query visits leaves best bin first: a priority
 queue holds the nodes seen so far, and the one whose centre is most similar to
 the query is opened next. How many leaves queries visit is calibrated against
 exact results for some of them and widened until the wanted share of true
@@ -11,6 +12,7 @@ neighbours lies inside.
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,6 +27,11 @@ from nordlys.sources.io import read_table
 SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 BLOCK_ROWS = 8_192
+# Leaves with more rows are split again by a sample of about SPLIT_SAMPLE of them. From
+# MOST_LEAVES on leaves grow instead, as every task holds the tree.
+LEAF_ROWS = 8_192
+SPLIT_SAMPLE = 4_000
+MOST_LEAVES = 20_000
 _ROUND = 12
 
 
@@ -48,6 +55,21 @@ class VectorTree:
                 for child, near in zip(below, np.array([self.centres[c] for c in below]) @ query):
                     heapq.heappush(queue, (-float(near), child))
 
+    def graft(self, leaf: int, branch: VectorTree) -> None:
+        """Replace a leaf by a tree that was fitted on its rows. Its first leaf
+        takes the old number, the others get new ones."""
+        at = next(node for node, number in self.leaf.items() if number == leaf)
+        moved = [at, *range(len(self.centres), len(self.centres) + len(branch.centres) - 1)]
+        self.centres += branch.centres[1:]
+        self.children += [[] for _ in moved[1:]]
+        for node, below in enumerate(branch.children):
+            self.children[moved[node]] = [moved[child] for child in below]
+        numbers, count = {}, len(self.leaf)
+        for node, number in branch.leaf.items():
+            numbers[moved[node]] = leaf if number == 0 else count + number - 1
+        del self.leaf[at]
+        self.leaf |= numbers
+
     def assign(self, vectors: np.ndarray) -> np.ndarray:
         """Leaf of each vector, going to the nearest centre at every level."""
         leaves, open_nodes = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
@@ -148,6 +170,42 @@ def _with_leaves(vectors: DataFrame, tree: VectorTree) -> DataFrame:
     return vectors.mapInArrow(run, "vec_id bigint, vector array<float>, leaf int")
 
 
+def planted(vectors: DataFrame) -> tuple[VectorTree, DataFrame, dict[int, int]]:
+    """The tree of (vec_id, vector) rows, the rows with their leaves, and the number
+    of rows in each leaf. The table must not be empty.
+
+    Leaves of equal vectors cannot be split and stay as large as they are.
+    """
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toArrow()
+    tree, whole = fit_tree(unit(_matrix(sample["vector"]))), set()
+    sample_rows = SPLIT_SAMPLE
+
+    def fit(rows: pa.Table) -> pa.Table:
+        branch = fit_tree(unit(_matrix(rows["vector"])), leaf_rows=sample_rows // 2)
+        return pa.table({"leaf": rows["leaf"][:1], "branch": pa.array([pickle.dumps(branch)], pa.binary())})
+
+    while True:
+        placed = durable(_with_leaves(vectors, tree))
+        # One count per leaf; MOST_LEAVES bounds their number.
+        rows_in = dict(placed.groupBy("leaf").count().collect())
+        most = max(LEAF_ROWS, sum(rows_in.values()) // MOST_LEAVES)
+        # A branch has about 8 leaves, so the largest leaves are split while there is room.
+        room = max(0, MOST_LEAVES - len(tree.leaf)) // 16
+        large = sorted(((leaf, n) for leaf, n in rows_in.items() if n > most and leaf not in whole),
+                       key=lambda held: -held[1])[:room]
+        if not large:
+            return tree, placed, rows_in
+        sizes = placed.sparkSession.createDataFrame(large, "leaf int, n bigint")
+        branches = (placed.join(F.broadcast(sizes), "leaf").where(F.rand(0) * F.col("n") < sample_rows)
+                    .select("leaf", "vector").groupBy("leaf").applyInArrow(fit, "leaf int, branch binary").collect())
+        for row in sorted(branches):
+            branch = pickle.loads(row["branch"])
+            if len(branch.leaf) > 1:
+                tree.graft(row["leaf"], branch)
+            else:
+                whole.add(row["leaf"])
+
+
 def calibrated_visits(placed: DataFrame, queries: DataFrame, tree: VectorTree, k: int,
                       recall: float) -> int:
     """Leaves to visit so that ``recall`` of the true neighbours are found.
@@ -189,16 +247,12 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, recall: f
     end up in one task.
     """
     vectors = usable_vectors(table, id_col, vector_col)
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector").toArrow()
-    if not len(sample):
+    if vectors.isEmpty():
         return vectors.sparkSession.createDataFrame(
             [], "query_id bigint, rank int, vec_id bigint, score double")
-    tree = fit_tree(unit(_matrix(sample["vector"])))
-    placed = durable(_with_leaves(vectors, tree))
+    tree, placed, rows_in = planted(vectors)
     queries = placed.where(is_query)
     visits = calibrated_visits(placed, queries, tree, k, recall)
-    # One count per leaf; the sample bounds the number of leaves.
-    rows_in = dict(placed.groupBy("leaf").count().collect())
     sent = placed.sparkSession.sparkContext.broadcast((tree, rows_in))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,15 +273,16 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 5, recall: f
 
     visiting = durable(queries.mapInArrow(traverse, "query_id bigint, query array<float>, leaf int"))
     queries_in = dict(visiting.groupBy("leaf").count().collect())
-    blocks = lambda counts: F.array(*[F.lit(1 + counts.get(leaf, 0) // BLOCK_ROWS)
-                                      for leaf in range(len(tree.leaf))])[F.col("leaf")]
-    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
-    own = lambda name, count: F.pmod(F.xxhash64(name), count).cast("int")
+    blocks = placed.sparkSession.createDataFrame(
+        [(leaf, 1 + rows_in[leaf] // BLOCK_ROWS, 1 + n // BLOCK_ROWS)
+         for leaf, n in queries_in.items() if leaf in rows_in], "leaf int, row_blocks int, query_blocks int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda name, count: F.pmod(F.xxhash64(name), F.col(count)).cast("int")
     keys = ["leaf", "row_block", "query_block"]
-    left = (visiting.withColumn("query_block", own("query_id", blocks(queries_in)))
-            .withColumn("row_block", every(blocks(rows_in))))
-    right = (placed.withColumn("row_block", own("vec_id", blocks(rows_in)))
-             .withColumn("query_block", every(blocks(queries_in))))
+    left = (visiting.join(F.broadcast(blocks), "leaf").withColumn("query_block", own("query_id", "query_blocks"))
+            .withColumn("row_block", every("row_blocks")).select(*keys, "query_id", "query"))
+    right = (placed.join(F.broadcast(blocks), "leaf").withColumn("row_block", own("vec_id", "row_blocks"))
+             .withColumn("query_block", every("query_blocks")).select(*keys, "vec_id", "vector"))
 
     def compare(asked: pa.Table, rows: pa.Table) -> pa.Table:
         query_ids, ids = np.asarray(asked["query_id"]), np.asarray(rows["vec_id"])

@@ -55,6 +55,28 @@ def test_common_vectors_and_ties(spark, monkeypatch):
     assert got[400][0][1] > 1 - 1e-12
 
 
+def test_leaves_follow_the_table(spark, monkeypatch):
+    for name, value in {"SAMPLE_ROWS": 600, "LEAF_ROWS": 150, "SPLIT_SAMPLE": 100}.items():
+        monkeypatch.setattr(vs, name, value)
+    rng, shares = np.random.default_rng(5), []
+    centres = rng.normal(size=(30, 12))
+    for count in (1_500, 12_000):
+        vectors = (centres[rng.integers(0, 30, count)] + 0.2 * rng.normal(size=(count, 12))).astype(np.float32)
+        # Equal vectors fill a leaf that cannot be split.
+        vectors[:400] = vectors[0]
+        table = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], TABLE)
+        tree, placed, rows_in = vs.planted(vs.usable_vectors(table, "vec_id", "embedding"))
+        assert sorted(tree.leaf.values()) == list(range(len(tree.leaf))) and sum(rows_in.values()) == count
+        assert sum(n > 150 for n in rows_in.values()) <= 1
+        is_query = F.col("vec_id") % 50 == 0
+        shares.append(vs.calibrated_visits(placed, placed.where(is_query), tree, 5, 0.97) / len(tree.leaf))
+        got = by_query(vs.nearest_neighbours(table, is_query).collect())
+        want = plain_neighbours(np.arange(count), vectors.astype(float))
+        hits = sum(len(set(dict(got[q])) & set(dict(want[q]))) for q in want)
+        assert hits / sum(map(len, want.values())) >= 0.9
+    assert shares[1] < shares[0] / 2, shares
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0], "x"), (1, [2.0, 0.1], "x"), (2, None, "x"), (3, [0.0, 0.0], "x"), (4, [nan, 1.0], "x"),
