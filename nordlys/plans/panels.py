@@ -3,6 +3,7 @@ panel, air quality next to road traffic, and the catalogue of all datasets."""
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from nordlys.operators.payloads import edge_rows, edges_type, first_landing_per_
     parse_traffic
 from nordlys.plans import air, electricity, statistics, traffic
 from nordlys.session import output_dir, stored, use_utc
-from nordlys.sources import publish, read_payloads, read_table
+from nordlys.sources import kept_table, publish, read_payloads, read_table
 
 
 # ------------------------------------------------------- municipality panel
@@ -141,8 +142,9 @@ def dataset_catalogue(spark: SparkSession, root: str) -> DataFrame:
         *electricity.REQUEST_KEYS, "doc_id", "fetched_at", "status", "body")))
     landed = read_payloads(spark, root, "road_payloads", "request_id").where("status = 200").select(
         "request_id", "npra_id", "fetched_at", "status", "body")
-    hours = stored(first_landing_per_hour(edge_rows(
-        parse_traffic(landed, edges_type(with_lengths=True)), with_lengths=True)))
+    out = output_dir(spark, "dataset_catalogue", root)
+    hours = kept_table(first_landing_per_hour(edge_rows(
+        parse_traffic(landed, edges_type(with_lengths=True)), with_lengths=True)), os.path.join(out, "hours"))
     crosswalk = stored(statistics.changed_codes_from(changes))
     population = statistics.harmonise_population_cells(statistics.population_cells_from(cells), crosswalk)
     income = statistics.income_harmonised_from(cells, changes, crosswalk=crosswalk)
@@ -171,4 +173,4 @@ def dataset_catalogue(spark: SparkSession, root: str) -> DataFrame:
         catalogue_entry("cpi_yearly", statistics.cpi_yearly_from(macro), year),
         catalogue_entry("gdp_population", statistics.gdp_population_from(macro), time),
     ]
-    return publish(reduce(DataFrame.unionByName, entries), output_dir(spark, "dataset_catalogue", root))
+    return publish(reduce(DataFrame.unionByName, entries), out)

@@ -3,6 +3,7 @@
 from nordlys.sources.io import (
     compact_checkpoints,
     done_partitions,
+    kept_table,
     publish,
     read_csv_parts,
     read_market_archive,
@@ -20,7 +21,8 @@ from nordlys.sources.io import (
 from nordlys.sources.partitions import merge_partitions, replace_partitions
 
 __all__ = [
-    "compact_checkpoints", "done_partitions", "merge_partitions", "publish", "read_csv_parts",
+    "compact_checkpoints", "done_partitions", "kept_table", "merge_partitions", "publish",
+    "read_csv_parts",
     "read_market_archive", "read_payloads", "read_table", "replace_partitions", "spread_for_parsing", "table_exists",
     "write_counted", "write_csv", "write_monthly_csv", "write_parquet", "write_partitioned_checkpoints", "write_ranges",
 ]
