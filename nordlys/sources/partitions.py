@@ -5,12 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from nordlys.session import stored
 from nordlys.sources.io import table_exists
 
 # Files written per time partition.
@@ -22,19 +20,17 @@ def merge_partitions(new_rows: DataFrame, path: str, part_col: str,
     """Rewrite the partitions of ``path`` that ``new_rows`` touches.
 
     Each becomes ``reduce`` of its stored and its new rows, so merging the same
-    rows again changes nothing. The touched partition values (a short list of
-    months or years) are the only thing brought to the driver. The merged rows
-    are checkpointed before the overwrite, so the write never reads the files it
-    replaces. Returns the merged rows of the touched partitions, or None.
+    rows again changes nothing. ``new_rows`` is read twice; callers keep it in a
+    table (``kept_table``) where it is costly to compute. The touched partition
+    values (a short list of months or years) are the only thing brought to the
+    driver. A dynamic overwrite replaces the old files once all new ones are
+    written, so the merge can read the partitions that it rewrites. Returns the
+    touched partitions as they are stored then, or None.
     """
     spark = new_rows.sparkSession
     part_type = new_rows.schema[part_col].dataType
-    # The rows are read twice (touched partitions, then the merge); keep them
-    # so that landed bodies are parsed once. A lost block is recomputed.
-    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
     touched = [r[0] for r in new_rows.select(part_col).distinct().collect()]
     if not touched:
-        new_rows.unpersist()
         return None
     combined = new_rows
     if table_exists(spark, path):
@@ -45,10 +41,9 @@ def merge_partitions(new_rows: DataFrame, path: str, part_col: str,
             combined = current.select(*new_rows.columns).unionByName(new_rows)
         except AnalysisException:
             combined = new_rows
-    merged = stored(reduce(combined).select(*new_rows.columns))
-    new_rows.unpersist()
-    replace_partitions(merged, path, part_col)
-    return merged
+    replace_partitions(reduce(combined).select(*new_rows.columns), path, part_col)
+    return (spark.read.schema(new_rows.schema).parquet(path).select(*new_rows.columns)
+            .filter(F.col(part_col).isin(touched)))
 
 
 def replace_partitions(df: DataFrame, path: str, part_col: str) -> None:

@@ -31,7 +31,7 @@ from nordlys.plans import air as air_plans
 from nordlys.plans.electricity import REQUEST_KEYS, latest_counting_documents
 from nordlys.plans.traffic import daily_totals_from_hours, join_month_outages, month_outages_from_hours
 from nordlys.session import output_dir, use_utc
-from nordlys.sources import merge_partitions, publish, replace_partitions, spread_for_parsing, \
+from nordlys.sources import kept_table, merge_partitions, publish, replace_partitions, spread_for_parsing, \
     table_exists, write_csv
 
 
@@ -93,7 +93,7 @@ def ingest_traffic(spark: SparkSession, source: str, out: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         edges = traffic_edges(spread_for_parsing(batch, "request_id"), with_lengths=True)
-        rows = first_landing_per_hour(edges).withColumn("month", F.substring("from_text", 1, 7))
+        rows = kept_table(edges.withColumn("month", F.substring("from_text", 1, 7)), os.path.join(out, "new_hours"))
         merged = merge_partitions(rows, hourly_path, "month", first_landing_per_hour)
         if merged is None:
             return
@@ -136,8 +136,8 @@ def ingest_outages(spark: SparkSession, source: str, out: str, max_files: int =
     months_path = os.path.join(out, "months")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        hours = first_landing_per_hour(traffic_edges(spread_for_parsing(batch, "request_id")))
-        hours = hours.withColumn("month", F.date_format("time", "yyyy-MM"))
+        edges = traffic_edges(spread_for_parsing(batch, "request_id"))
+        hours = kept_table(edges.withColumn("month", F.date_format("time", "yyyy-MM")), os.path.join(out, "new_hours"))
         merged = merge_partitions(hours, os.path.join(out, "hourly"), "month", first_landing_per_hour)
         if merged is not None:
             replace_partitions(month_outages_from_hours(merged), months_path, "month")

@@ -52,3 +52,13 @@ def test_length_ranges_keep_gaps_and_come_from_the_earliest_landing(spark):
     rows = [_response(2, 1, 9, [_range("[...,5.6)", 9)]), _response(1, 0, 5, [_range("[...,5.6)", None), _range("[5.6,...)", 2)])]
     got = traffic.traffic_volume_by_length_from(spark.createDataFrame(rows, PAYLOADS)).collect()
     assert sorted((r.length, r.volume, r.coverage) for r in got) == [("[...,5.6)", None, 1.0), ("[5.6,...)", 2, 1.0)]
+
+
+def test_late_landing_replaces_a_stored_hour_without_other_copies(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for response in (_response(2, 1, 9), _response(1, 0, 5)):
+        spark.createDataFrame([response], PAYLOADS).write.mode("append").parquet(landing)
+        ingest.ingest_traffic(spark, landing, out)
+    assert [r.volume for r in spark.read.parquet(os.path.join(out, "daily")).collect()] == [5]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= persisted
