@@ -62,3 +62,28 @@ def test_late_landing_replaces_a_stored_hour_without_other_copies(spark, scratch
         ingest.ingest_traffic(spark, landing, out)
     assert [r.volume for r in spark.read.parquet(os.path.join(out, "daily")).collect()] == [5]
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= persisted
+
+
+def test_blocks_are_shuffled_once_and_copies_count_once(spark):
+    stations = spark.createDataFrame(
+        [(1, "2024-01-01T00:00:00Z", "2024-12-31T00:00:00Z", *[None] * 10)], STATIONS)
+    reading = lambda v: [("2024-01-01T00:00:00Z", None, v, True)]
+    blocks = spark.createDataFrame([
+        (1, 2024, DAY, "NO2", reading(1.0)), (1, 2024, DAY, "NO2", reading(1.0)), (1, 2024, DAY, "NO2", reading(2.0)),
+        (1, 2024, DAY + dt.timedelta(days=1), "NO2", reading(3.0))], BLOCKS)
+    counting = air.counting_blocks_from(stations, blocks)
+    # One shuffle of the blocks and one of the station-years that they are matched with.
+    assert _executed(counting).count("Exchange hashpartitioning(station_id") == 2
+    assert sorted(r["values"][0]["value"] for r in counting.collect()) == [1.0, 2.0]
+
+
+def test_failure_ledger_compares_landing_times_alone(spark):
+    stations = spark.createDataFrame(
+        [(1, "2023-01-01T00:00:00Z", "2024-12-31T00:00:00Z", *[None] * 10)], STATIONS)
+    reading = [("2024-01-01T00:00:00Z", None, 1.0, True)]
+    blocks = spark.createDataFrame([
+        (1, 2023, DAY, "NO2", []), (1, 2023, DAY + dt.timedelta(days=1), "NO2", reading),
+        (1, 2024, DAY, "NO2", []), (1, 2024, DAY, "O3", reading)], BLOCKS)
+    ledger = air.failure_ledger_from(stations, blocks)
+    assert [(r.station_id, r.year) for r in ledger.collect()] == [(1, 2023)]
+    assert "Window" not in _executed(ledger)
