@@ -87,3 +87,9 @@ def test_failure_ledger_compares_landing_times_alone(spark):
     ledger = air.failure_ledger_from(stations, blocks)
     assert [(r.station_id, r.year) for r in ledger.collect()] == [(1, 2023)]
     assert "Window" not in _executed(ledger)
+
+
+def test_negative_zero_is_read_as_zero(spark):
+    block = (1, 2024, DAY, "NO2", [("2024-01-01T00:00:00Z", None, -0.0, True), ("2024-01-01T01:00:00Z", None, None, True)])
+    values = [r.value for r in air.readings_from_blocks(spark.createDataFrame([block], BLOCKS)).collect()]
+    assert [str(v) for v in values] == ["0.0", "None"]
