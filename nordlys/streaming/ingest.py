@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,12 @@ from nordlys.plans.electricity import REQUEST_KEYS, latest_counting_documents
 from nordlys.plans.traffic import daily_totals_from_hours, join_month_outages, month_outages_from_hours
 from nordlys.session import output_dir, use_utc
 from nordlys.sources import kept_table, merge_partitions, publish, replace_partitions, spread_for_parsing, \
-    table_exists, write_csv
+    table_exists, write_csv, write_partitions
 
 
-# Landed files taken into one micro-batch.
-BATCH_FILES = 1000
+# Landed files taken into one micro-batch. A batch rewrites the months that it touches,
+# so a run over many files should take few batches.
+BATCH_FILES = 100_000
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -94,12 +96,13 @@ def ingest_traffic(spark: SparkSession, source: str, out: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         edges = traffic_edges(spread_for_parsing(batch, "request_id"), with_lengths=True)
         rows = kept_table(edges.withColumn("month", F.substring("from_text", 1, 7)), os.path.join(out, "new_hours"))
-        merged = merge_partitions(rows, hourly_path, "month", first_landing_per_hour)
+        merged = merge_partitions(rows, hourly_path, "month", partial(first_landing_per_hour, zone="Europe/Oslo"),
+                                  deals=True)
         if merged is None:
             return
         lengths = length_rows(merged).withColumn("month", F.substring("from_text", 1, 7))
-        replace_partitions(lengths.select("npra_id", "time", "length", "volume", "coverage", "month"),
-                            length_path, "month")
+        write_partitions(lengths.select("npra_id", "time", "length", "volume", "coverage", "month"),
+                         length_path, "month")
         daily = daily_totals_from_hours(merged).withColumn("month", F.date_format("day", "yyyy-MM"))
         replace_partitions(daily, daily_path, "month")
 
@@ -138,7 +141,8 @@ def ingest_outages(spark: SparkSession, source: str, out: str, max_files: int =
     def handle(batch: DataFrame, epoch: int) -> None:
         edges = traffic_edges(spread_for_parsing(batch, "request_id"))
         hours = kept_table(edges.withColumn("month", F.date_format("time", "yyyy-MM")), os.path.join(out, "new_hours"))
-        merged = merge_partitions(hours, os.path.join(out, "hourly"), "month", first_landing_per_hour)
+        merged = merge_partitions(hours, os.path.join(out, "hourly"), "month", first_landing_per_hour,
+                                  deals=True)
         if merged is not None:
             replace_partitions(month_outages_from_hours(merged), months_path, "month")
 

@@ -8,8 +8,11 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from nordlys.operators.payloads import first_landing_per_hour, traffic_edges
 from nordlys.plans import air, traffic
+from nordlys.sources import merge_partitions, partitions
 from nordlys.streaming import ingest
 
 PAYLOADS = "request_id bigint, npra_id string, window_from string, fetched_at timestamp, status int, body string"
@@ -48,6 +51,27 @@ def test_scan_tasks_pass_hours_on_without_sorting(spark):
     assert "Generate" in tail and "Sort" not in tail and "Aggregate" not in tail
 
 
+def test_monthly_table_is_shuffled_once_by_tasks_that_follow_its_rows(spark, scratch_dir, monkeypatch):
+    hours = spark.range(900).select(
+        F.concat(F.lit("P"), F.col("id") % 9).alias("npra_id"), F.timestamp_add("DAY", (F.col("id") % 300).cast("int"), F.lit(DAY)).alias("time"),
+        F.lit(DAY).alias("fetched_at"), F.col("id").alias("request_id"), F.lit(0).alias("pos"), F.col("id").alias("volume")) \
+        .withColumn("month", F.date_format("time", "yyyy-MM"))
+    taken = []
+
+    def first(rows, tasks, slices):
+        kept = first_landing_per_hour(rows, tasks, slices)
+        taken.append((tasks, slices, _executed(kept).count("Exchange ")))
+        return kept
+
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 45)
+    merged = merge_partitions(hours, os.path.join(scratch_dir, "t"), "month", first, deals=True)
+    assert taken == [(20, 4, 1)]
+    want = hours.groupBy("npra_id", "time").agg(F.min("volume").alias("volume"))
+    assert sorted(merged.select("npra_id", "time", "volume").collect()) == sorted(want.collect())
+    files = merged.select("month", F.input_file_name().alias("file")).distinct().groupBy("month").count().collect()
+    assert len(files) == 10 and max(r["count"] for r in files) <= 4
+
+
 def test_length_ranges_keep_gaps_and_come_from_the_earliest_landing(spark):
     rows = [_response(2, 1, 9, [_range("[...,5.6)", 9)]), _response(1, 0, 5, [_range("[...,5.6)", None), _range("[5.6,...)", 2)])]
     got = traffic.traffic_volume_by_length_from(spark.createDataFrame(rows, PAYLOADS)).collect()
