@@ -1,14 +1,11 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Frequent phrases are found by partitioning. A phrase that occurs ``min_count`` times
-in a language reaches its proportional share of that in at least one shard of the
-text. So each shard is mined completely with its share as the limit, the phrases
-found anywhere are joined into one set, and a last pass counts those exactly.
-
-There are few shards whatever the size of the text, so that their limits stay well
-above 1. A shard spreads over many tasks, which add up their counts by phrase hash.
-Every part of a frequent phrase is frequent: mining goes from short phrases to long
-ones and looks only at phrases whose parts are still in the set.
+Frequent phrases are found by their hashes first. A language spreads over many tasks,
+which add up their counts by phrase hash; hashes that occur ``min_count`` times in the
+language make up one set, and a last pass counts the phrases in it exactly. Every part
+of a frequent phrase is frequent: mining goes from short phrases to long ones and looks
+only at phrases whose parts are still in the set. The words of the text are numbered
+once and stored, as most of the time goes into splitting texts.
 
 The set is a bitmap of phrase hashes of fixed size. A phrase that only shares a hash
 with a member is counted as well and then fails the limit, so the result is exact.
@@ -17,6 +14,7 @@ with a member is counted as well and then fails the limit, so the result is exac
 from __future__ import annotations
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -29,14 +27,13 @@ from pyspark.sql import functions as F
 from nordlys.llm.common import durable
 from nordlys.sources.io import read_table
 
-SHARDS = 4
 # Lengths that are mined in one pass.
 PASSES = ((1, 1), (2, 2), (3, 3), (4, 99))
 # Words that a task holds at a time, and tasks below which none are joined.
 CHUNK_WORDS = 3_000_000
 FEWEST_TASKS = 24
 FILTER_BITS = 27
-# Bits of a phrase hash that travel while shards are mined; phrases that share them are
+# Bits of a phrase hash that travel while phrases are sought; phrases that share them are
 # added up, which can only add a candidate.
 HASH_BITS = 48
 _BITS_PER_ROW = 32_768
@@ -52,23 +49,21 @@ Chunk = tuple[int, np.ndarray, list[bytes]]
 
 def chunks(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Chunk]:
     """Up to about ``most_words`` words of (part, text) rows at a time: for each part its
-    words as numbers into a word list. Number 0 stands between pieces."""
-    numbers: dict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
+    words as numbers into its word list. Number 0 stands between pieces."""
+    numbers: dict[int, dict[bytes, int]] = {}
     texts, size = defaultdict(list), 0
 
     def filled() -> Iterator[Chunk]:
-        words = list(numbers)
         for part in list(texts):
-            yield part, np.concatenate(texts.pop(part)), words
-        numbers.clear()
+            yield part, np.concatenate(texts.pop(part)), list(numbers.pop(part))
 
     for rows in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
         for part, body in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist()):
-            if not numbers:
-                numbers[b"."] = 0
+            if part not in numbers:
+                numbers[part] = defaultdict(None, {b".": 0})
+                numbers[part].default_factory = numbers[part].__len__
             words = (body.translate(_TEXT_BYTES).replace(b".", b" . ") + b" .").split()
-            texts[part].append(np.fromiter(map(numbers.__getitem__, words), "int32", len(words)))
+            texts[part].append(np.fromiter(map(numbers[part].__getitem__, words), "int32", len(words)))
             size += len(words)
             if size >= most_words:
                 yield from filled()
@@ -76,6 +71,29 @@ def chunks(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Chunk
     yield from filled()
 
 
+def stored_chunks(texts: DataFrame) -> DataFrame:
+    """The ``chunks`` of (part, text) rows, one in a row: ``text`` as 32-bit
+    numbers and ``words``, the word list, both compressed."""
+    most_words = CHUNK_WORDS
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, text, words in chunks(batches, most_words):
+            packed = [pa.array([zlib.compress(b, 1)], pa.binary()) for b in (text.tobytes(), b" ".join(words))]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *packed], ["part", "text", "words"])
+
+    return durable(texts.mapInArrow(number, "part int, text binary, words binary"))
+
+
+def _read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        part, text, words = (column[0].as_py() for column in row.columns)
+        yield part, np.frombuffer(zlib.decompress(text), "int32"), zlib.decompress(words).split(b" ")
+
+
+def _hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), "uint64", len(words))
+
+
 def phrase_hashes(text: np.ndarray, word_hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Hashes of the phrases of ``length`` words that begin at ``starts``."""
     value = word_hashes[text[starts]]
@@ -114,24 +132,20 @@ def frequent_phrases(text: np.ndarray, longest: int, keep: Callable[[int, np.nda
         starts = starts[following]
 
 
-def _hashed(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), "uint64", len(words))
-
-
 def members(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes are in the set."""
     bit = hashes & np.uint64(8 * len(bitmap) - 1)
     return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("uint8") & 1 == 1
 
 
-def frequent_in_a_shard(texts: DataFrame, limits: list[int], known: np.ndarray, shortest: int, longest: int) -> np.ndarray:
-    """Bitmap of the phrases of ``shortest`` to ``longest`` words that reach the limit
-    of some shard. ``texts`` has the shard as ``part``; ``known`` holds the shorter
-    phrases that do."""
-    sent, most_words = texts.sparkSession.sparkContext.broadcast(known), CHUNK_WORDS
+def frequent_hashes(stored: DataFrame, min_count: int, known: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+    """Bitmap of the phrases of ``shortest`` to ``longest`` words that occur at least
+    ``min_count`` times in some language. ``stored`` has the chunks of the text, with the
+    number of the language as ``part``; ``known`` holds the shorter phrases that do."""
+    sent = stored.sparkSession.sparkContext.broadcast(known)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text, vocabulary in chunks(batches, most_words):
+        for part, text, vocabulary in _read_chunks(batches):
             words = _hashed(vocabulary)
             keep = lambda length, first, counts: members(sent.value, phrase_hashes(text, words, first, length)) \
                 if length < shortest else np.ones(len(first), bool)
@@ -143,10 +157,9 @@ def frequent_in_a_shard(texts: DataFrame, limits: list[int], known: np.ndarray,
                          pa.array(hashes.view("int64")),
                          pa.array(counts.astype("int64"))], ["part", "phrase", "n"])
 
-    limit = F.get(F.array(*map(F.lit, limits)), F.col("part"))
     bit = F.col("phrase").bitwiseAND((1 << FILTER_BITS) - 1)
-    found = (texts.select("part", "text").mapInArrow(mine, "part int, phrase bigint, n bigint")
-                  .groupBy("part", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= limit)
+    found = (stored.mapInArrow(mine, "part int, phrase bigint, n bigint")
+                  .groupBy("part", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
                   .groupBy(F.shiftright(bit, 15).alias("row"))
                   .agg(F.bitmap_construct_agg(bit.bitwiseAND(_BITS_PER_ROW - 1)).alias("bits")))
     bitmap = np.zeros(((1 << FILTER_BITS) // _BITS_PER_ROW, _BITS_PER_ROW // 8), "uint8")
@@ -155,14 +168,14 @@ def frequent_in_a_shard(texts: DataFrame, limits: list[int], known: np.ndarray,
     return bitmap.reshape(-1)
 
 
-def phrase_counts(texts: DataFrame, candidates: np.ndarray, langs: list[str], min_count: int, longest: int) -> DataFrame:
+def phrase_counts(stored: DataFrame, candidates: np.ndarray, langs: list[str], min_count: int, longest: int) -> DataFrame:
     """``lang, phrase, length, f`` for every phrase of up to ``longest`` words among the
-    ``candidates`` that occurs at least ``min_count`` times in its language. ``texts``
-    has the number of the language as ``part``."""
-    sent, most_words = texts.sparkSession.sparkContext.broadcast(candidates), CHUNK_WORDS
+    ``candidates`` that occurs at least ``min_count`` times in its language. ``stored``
+    has the chunks of the text, with the number of the language as ``part``."""
+    sent = stored.sparkSession.sparkContext.broadcast(candidates)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text, vocabulary in chunks(batches, most_words):
+        for part, text, vocabulary in _read_chunks(batches):
             words = _hashed(vocabulary)
             keep = lambda length, first, _: members(sent.value, phrase_hashes(text, words, first, length))
             for length, first, counts in frequent_phrases(text, longest, keep):
@@ -175,27 +188,24 @@ def phrase_counts(texts: DataFrame, candidates: np.ndarray, langs: list[str], mi
                          pa.repeat(pa.scalar(length, pa.int32()), len(some)), pa.array(counts[at:at + 100_000], pa.int64())],
                         ["lang", "phrase", "length", "f"])
 
-    return (texts.select("part", "text").mapInArrow(count, "lang string, phrase string, length int, f bigint")
+    return (stored.mapInArrow(count, "lang string, phrase string, length int, f bigint")
                  .groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count))
 
 
-def frequent_by_partitioning(texts: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, dict[str, int]]:
+def frequent_phrase_counts(texts: DataFrame, min_count: int, longest: int) -> tuple[DataFrame, dict[str, int]]:
     """Frequent phrases of (lang, text) rows as ``phrase_counts`` gives them, and the
     number of words of each language."""
-    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).cast("int")
-    sizes = {(r["lang"], r["shard"]): r["n"] for r in texts.groupBy("lang", shard.alias("shard")).agg(
+    words = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(
         F.sum(F.regexp_count("text", F.lit(_WORD))).cast("bigint").alias("n")).collect()}
-    langs = sorted({lang for lang, _ in sizes})
-    words = {lang: sum(sizes.get((lang, s), 0) for s in range(SHARDS)) for lang in langs}
-    limits = [max(1, -(-min_count * sizes.get((lang, s), 0) // max(words[lang], 1))) for lang in langs for s in range(SHARDS)]
+    langs = sorted(words)
     texts = texts.coalesce(max(FEWEST_TASKS, math.ceil(sum(words.values()) / CHUNK_WORDS)))
     number = F.array_position(F.array(*map(F.lit, langs)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    stored = stored_chunks(texts.select(number.alias("part"), "text"))
     candidates = np.zeros((1 << FILTER_BITS) // 8, "uint8")
-    sharded = texts.select((number * SHARDS + shard).alias("part"), "text")
     for shortest, most in PASSES:
         if langs and shortest <= longest:
-            candidates |= frequent_in_a_shard(sharded, limits, candidates, shortest, min(most, longest))
-    return phrase_counts(texts.select(number.alias("part"), "text"), candidates, langs, min_count, longest), words
+            candidates |= frequent_hashes(stored, min_count, candidates, shortest, min(most, longest))
+    return phrase_counts(stored, candidates, langs, min_count, longest), words
 
 
 def cohesion(a: Column, left: Column, right: Column, n: Column) -> Column:
@@ -226,7 +236,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found, words = frequent_by_partitioning(texts, min_count, longest)
+    found, words = frequent_phrase_counts(texts, min_count, longest)
     found = durable(found)
 
     part = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("f").alias(count))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from conftest import data_root
 from llm.rows import odd_rows, prose
@@ -61,3 +62,13 @@ def test_scores_beyond_64_bits_are_exact(spark):
 def test_clashing_columns_and_no_documents(odd_docs, make_docs):
     assert {tuple(r) for r in phrases.collocations(odd_docs, min_count=2).collect()} == plain(odd_rows(), 2)
     assert phrases.collocations(make_docs([])).collect() == []
+
+
+def test_only_frequent_phrases_are_sought(spark, make_docs):
+    """Words spread unevenly over the texts: what is rare in the language stays out of the
+    set, even if it is common in a part of the text."""
+    rows = [(i, f"red fox {i}. rare bird {i}" if i < 40 else f"red fox {i}", "en", "a", 1) for i in range(160)]
+    texts = make_docs(rows).select(F.lit(0).alias("part"), "text")
+    none = np.zeros((1 << phrases.FILTER_BITS) // 8, "uint8")
+    found = phrases.frequent_hashes(phrases.stored_chunks(texts), 100, none, 1, 1)
+    assert int(np.unpackbits(found).sum()) == 2
