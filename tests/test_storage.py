@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from conftest import assert_same_rows, data_root
 from nordlys.operators.payloads import market_points, parse_market
 from nordlys.plans import electricity, snapshots
 from nordlys.sources import read_market_archive, read_payloads, write_counted, write_ranges
+from nordlys.sources.io import write_unit_files
 
 START = dt.datetime(2023, 1, 1)
 
@@ -101,3 +104,20 @@ def test_daily_energy_of_units(spark):
     got = {tuple(r) for r in electricity.unit_daily_energy_from(units).collect()}
     assert got == {("XA", day, "Gas", "North", 7.5, 2, 0), ("XA", dt.date(2023, 1, 2), "Gas", "North", None, 0, 1),
                    ("XA", day, None, None, None, 0, 1)}
+
+
+def test_unit_files_equal_those_of_the_table_writer(spark, scratch_dir):
+    rows = spark.createDataFrame(
+        [(i / 3 if i % 5 else None, 'a,"b" c' if i % 7 else "", i % 2 == 0, i % 4, 2000 + i % 3) for i in range(30_000)],
+        "value double, component string, checked boolean, id bigint, year bigint").repartition(3, "id", "year")
+    direct, usual = os.path.join(scratch_dir, "direct"), os.path.join(scratch_dir, "usual")
+    write_unit_files(rows, direct, ["id", "year"])
+    rows.write.partitionBy("id", "year").option("header", True).option("compression", "gzip").csv(usual)
+
+    def lines(path):
+        files = glob.glob(os.path.join(path, "id=*", "year=*", "*"))
+        return {os.path.relpath(os.path.dirname(f), path): sorted(gzip.open(f, "rt", newline="").read().split("\n")) for f in files}
+
+    assert lines(direct) == lines(usual) and len(lines(direct)) == 12
+    # One file for each unit, and none that is unfinished.
+    assert all(os.listdir(folder) == ["part-0.csv.gz"] for folder in glob.glob(os.path.join(direct, "id=*", "year=*")))
