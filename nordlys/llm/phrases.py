@@ -33,9 +33,10 @@ PASSES = ((1, 1), (2, 2), (3, 3), (4, 99))
 CHUNK_WORDS = 3_000_000
 FEWEST_TASKS = 24
 FILTER_BITS = 27
-# Bits of a phrase hash that travel while phrases are sought; phrases that share them are
-# added up, which can only add a candidate.
-HASH_BITS = 48
+# Bits of a phrase hash that travel while phrases are sought. They are most of what is
+# shuffled. Phrases that share them are added up, which can only add a candidate. The
+# bitmap needs FILTER_BITS of them.
+HASH_BITS = 32
 _BITS_PER_ROW = 32_768
 _SALTS = 64
 

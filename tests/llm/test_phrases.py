@@ -47,6 +47,14 @@ def test_equals_counting_every_phrase(make_docs, monkeypatch, chunk_words, filte
         assert {tuple(r) for r in got} == plain(rows, 9, top) and len(got) == len(plain(rows, 9, top))
 
 
+def test_phrases_that_share_a_hash_are_counted_apart(make_docs, monkeypatch):
+    """So few bits that many phrases share them with others."""
+    monkeypatch.setattr(phrases, "HASH_BITS", 15)
+    monkeypatch.setattr(phrases, "FILTER_BITS", 15)
+    rows = [(i, prose(i % 70, 80), "en" if i % 3 else None, "a", 1) for i in range(160)]
+    assert {tuple(r) for r in phrases.collocations(make_docs(rows), min_count=9).collect()} == plain(rows, 9)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_landed_documents(spark, scale):
     rows = spark.read.parquet(f"{data_root(scale)}/documents.parquet").select("doc_id", "text", "lang").collect()
